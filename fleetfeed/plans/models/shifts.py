@@ -39,15 +39,16 @@ def shift_clusters(
         .groupBy("src_file", "id")
         .agg(F.count("*").alias("n_records"), F.expr(f"array({shares}) AS profile"))
         .where(F.col("n_records") >= least_records),
-        n_profiles=F.count("*"),
+        lowest=F.min("profile"),
+        highest=F.max("profile"),
     )
-    if not found["n_profiles"]:
-        folder.report(**found, centres=[])
+    if found["lowest"] == found["highest"]:
+        folder.report(centres=[found["lowest"]] if found["lowest"] else [])
         return profiles.withColumn("cluster", F.lit(0))
 
     vectors = profiles.withColumn("features", array_to_vector("profile"))
     learner = KMeans(k=n_clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster")
     model = learner.fit(vectors)
     folder.save(model)
-    folder.report(**found, centres=[centre.tolist() for centre in model.clusterCenters()])
+    folder.report(centres=[centre.tolist() for centre in model.clusterCenters()])
     return model.transform(vectors).drop("features")

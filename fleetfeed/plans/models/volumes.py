@@ -13,7 +13,7 @@ from fleetfeed.sources.archive import Archive
 # Days below this share of the median day were only partly recorded and are not learnt from.
 LEAST_VOLUME = 0.6
 
-# A weekday's own days are blended with this many days' worth of similar weekdays.
+# The weight, in days, that similar weekdays have beside a weekday's own days.
 PRIOR_DAYS = 2
 
 
@@ -63,25 +63,20 @@ def _fully_recorded_hours(archive: Archive) -> DataFrame:
 def learn_volumes(hours: DataFrame) -> DataFrame:
     """`forecast_reports` for each feed, `weekday` (Monday is 0) and hour of the day.
 
-    An archive may hold a weekday only once or not at all, so its median is drawn towards that of
-    all working days or all weekend days. Medians keep an outage out of the forecast.
+    It is the median of the weekday's own days together with `PRIOR_DAYS` typical working or
+    weekend days. An archive may hold a weekday only once or not at all, and an outage on that day
+    must not decide the forecast.
     """
     same_kind = "(weekday(file_day) >= 5) = (weekday >= 5)"
+    typical = f"coalesce(median(if({same_kind}, n_reports, NULL)), median(n_reports))"
+    own = "collect_list(if(weekday(file_day) = weekday, double(n_reports), NULL))"
     return (
         hours.selectExpr("*", "explode(sequence(0, 6)) AS weekday")
         .groupBy("feed", "weekday", "hour_of_day")
-        .agg(
-            F.expr("count_if(weekday(file_day) = weekday) AS n_own"),
-            F.expr("median(if(weekday(file_day) = weekday, n_reports, NULL)) AS own"),
-            F.expr(f"median(if({same_kind}, n_reports, NULL)) AS alike"),
-            F.expr("median(n_reports) AS overall"),
-        )
+        .agg(F.expr(f"sort_array({own} || array_repeat({typical}, {PRIOR_DAYS})) AS days"))
         .selectExpr(
-            "feed",
-            "weekday",
-            "hour_of_day",
-            f"(n_own * coalesce(own, 0) + {PRIOR_DAYS} * coalesce(alike, overall))"
-            f" / (n_own + {PRIOR_DAYS}) AS forecast_reports",
+            "* EXCEPT (days)",
+            "(days[(size(days) - 1) DIV 2] + days[size(days) DIV 2]) / 2 AS forecast_reports",
         )
     )
 

@@ -21,8 +21,9 @@ from fleetfeed.operators.calendar import Day
 from fleetfeed.operators.draws import DEFAULT_SEED
 from fleetfeed.operators.rows import local_table, union_all
 from fleetfeed.session import output_folder, run_together
-from fleetfeed.sinks.days import FINISHED_MARK, DayFolders
+from fleetfeed.sinks.days import DayFolders
 from fleetfeed.sinks.quarantine import handle_bad_lines, report_rejected_rows
+from fleetfeed.sinks.text import FINISHED_MARK
 from fleetfeed.sources.archive import Archive
 
 DEFAULT_RUN_DATE = date(2016, 12, 21)

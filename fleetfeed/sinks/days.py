@@ -18,10 +18,9 @@ from fleetfeed.errors import OutputExistsError
 from fleetfeed.operators.calendar import DAY_SCHEMA, Day
 from fleetfeed.operators.rows import local_table
 from fleetfeed.session import run_together
-from fleetfeed.sinks.text import write_lines
+from fleetfeed.sinks.text import FINISHED_MARK, write_lines
 from fleetfeed.storage import Storage
 
-FINISHED_MARK = "_SUCCESS"
 SYNTHETIC_MARK = "_SYNTHETIC"
 
 

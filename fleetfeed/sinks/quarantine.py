@@ -40,10 +40,14 @@ def handle_bad_lines(lines: Mapping[Feed, DataFrame], output: str, on_bad: OnBad
 
 
 def report_rejected_rows(checked: DataFrame, output: str, name: str) -> None:
-    """Save the rows of the list `name` that have a `problem`, and warn of them."""
+    """Save the rows of the list `name` that have a `problem`, unless they are saved already."""
     table = StoredTable(checked.sparkSession, f"{output}/rejected_{name}")
+    rejected = checked.where("problem IS NOT NULL")
+    if table.exists:
+        saved = table.read()
+        if saved.exceptAll(rejected).union(rejected.exceptAll(saved)).isEmpty():
+            return
     seen = Observation()
-    rejected = checked.where("problem IS NOT NULL").observe(seen, F.count("*").alias("n_rows"))
-    table.replace(rejected)
+    table.replace(rejected.observe(seen, F.count("*").alias("n_rows")))
     if n_rows := seen.get["n_rows"]:
         log.warning("%d rows of %s are not valid; see %s", n_rows, name, table.folder)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetfeed.storage import Storage
 
+FINISHED_MARK = "_SUCCESS"
+
 
 def write_lines(
     rows: DataFrame,
@@ -37,10 +39,17 @@ def write_single_files(
     if not storage.can_concatenate(folder):
         write_lines(rows.repartition(by), folder, by=[by], line=line, order=order)
         return
-    write_lines(rows.repartitionByRange(by, *order), folder, by=[by], line=line, order=order)
-    for subfolder in (f"{folder}/{name}" for name in storage.names(folder)):
-        parts = sorted(storage.names(subfolder), key=lambda name: int(name.split("-")[1]))
-        storage.concatenate([f"{subfolder}/{name}" for name in parts])
+
+    storage.require_absent(folder)
+    with storage.staging_folder(folder) as staging:
+        ranges = rows.repartitionByRange(by, *order)
+        write_lines(ranges, f"{staging}/parts", by=[by], line=line, order=order)
+        for name in storage.names(f"{staging}/parts"):
+            staged = f"{staging}/parts/{name}"
+            parts = sorted(storage.names(staged), key=lambda part: int(part.split("-")[1]))
+            storage.concatenate([f"{staged}/{part}" for part in parts], f"{staged}/joined")
+            storage.move(f"{staged}/joined", f"{folder}/{name}/part-00000.txt")
+    storage.write_text(f"{folder}/{FINISHED_MARK}", "")
 
 
 def read_written_lines(spark: SparkSession, folder: str, by: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Raw feed files as numbered lines."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,8 +22,9 @@ def read_text_lines(spark: SparkSession, paths: Sequence[str], feed: Feed) -> Da
     the file; the high bits come from the file's name. The files are read only once, because the
     jobs pass over their input several times and must see the same numbers each time.
     """
+    not_as_patterns = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
     lines = materialize(
-        spark.read.text(list(paths)).selectExpr(
+        spark.read.text(not_as_patterns).selectExpr(
             "url_decode(replace(_metadata.file_name, '+', '%2B')) AS src_file",
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS place",

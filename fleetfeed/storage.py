@@ -65,14 +65,13 @@ class Storage:
     def can_concatenate(self, folder: str) -> bool:
         return self._fs.hasPathCapability(self._path(folder), "fs.capability.paths.concat")
 
-    def concatenate(self, paths: Sequence[str]) -> None:
-        """Join the files into the first of them. HDFS does this without copying any data."""
-        first, *others = paths
-        if others:
-            sources = self._gateway.new_array(self._path, len(others))
-            for place, path in enumerate(others):
-                sources[place] = self._path(path)
-            self._fs.concat(self._path(first), sources)
+    def concatenate(self, parts: Sequence[str], target: str) -> None:
+        """Join files into a new one beside them. HDFS does this without copying any data."""
+        sources = self._gateway.new_array(self._path, len(parts))
+        for place, part in enumerate(parts):
+            sources[place] = self._path(part)
+        self.write_text(target, "")
+        self._fs.concat(self._path(target), sources)
 
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:

@@ -1,6 +1,7 @@
 """Building small archives. All vehicles, plates and addresses are made up for the tests."""
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 from pathlib import Path
 
@@ -15,7 +16,8 @@ _ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "timestamp": pa.tim
 
 
 def compact_json(values: Mapping) -> str:
-    return json.dumps(values, ensure_ascii=False, separators=(",", ":"))
+    text = json.dumps(values, ensure_ascii=False, separators=(",", ":"))
+    return re.sub(r"\\u(....)|\\.", lambda m: f"\\u{m[1].upper()}" if m[1] else m[0], text)
 
 
 def taxi_line(vehicle: object = "0000001", time: object = "2016-06-01 08:00:00", **changes) -> str:
