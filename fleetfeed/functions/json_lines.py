@@ -1,11 +1,13 @@
 """Reading and writing the lines of the JSON feeds.
 
-The *standard layout* is `{"key":"value",...}` with a feed's fields in order, all as strings and
-without blanks. A line in that layout with nothing escaped is *plain*. Nearly all lines are, and
-their values can be cut out by position; only the others need a JSON parser.
+The *standard layout* is `{"key":"value",...}` with a feed's fields in order, all as strings,
+without blanks and with no more escapes than JSON needs. Nearly all lines arrive in it; only the
+others go through a JSON parser, which brings them into it. From then on a value is found by the
+keys around it, so a job pays only for the fields it reads or changes.
 """
 
 from collections.abc import Mapping
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,75 +21,136 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "malformed",
 }
 
-_UNESCAPED_TEXT = r'[^"\\\x00-\x1f]*'
+_PLAIN_TEXT = r'[^"\\\x00-\x1f]*'
+_ESCAPED_TEXT = rf'{_PLAIN_TEXT}+(?:\\(?:["\\bfnrt]|u000[0-7BEF]|u001[0-9A-F]){_PLAIN_TEXT}+)*+'
 
 # Everything up to the next number that stands outside a string, and that number.
 _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 
+# The time up to its second blank, and the remark that some terminals send after it.
+_TIME_AND_REMARK = r'(,"time":"[^ "]*+ [^ "]*+) (?:[^"\\]++|\\.)*+'
 
-def is_plain(line: Column, feed: Feed) -> Column:
-    """Whether the line is plain and its time has the expected pattern."""
-    members = (
-        f'"{field}":"{times.TIME_PATTERN if field == "time" else _UNESCAPED_TEXT}"'
-        for field in feed.fields
-    )
-    return times.matches(line, r"\{" + ",".join(members) + r"\}")
 
+def _layout_pattern(feed: Feed, text_pattern: str) -> str:
+    values = dict.fromkeys(feed.fields, text_pattern) | {"time": times.TIME_PATTERN}
+    return r"\A\{" + ",".join(f'"{field}":"{text}"' for field, text in values.items()) + r"\}\z"
 
-def plain_value(line: Column, feed: Feed, field: str) -> Column:
-    """A field of a plain line, in which every field has exactly four quotes."""
-    up_to_value = F.substring_index(line, '"', 4 * (feed.fields.index(field) + 1))
-    return F.substring_index(up_to_value, '"', -1)
 
+def is_standard(raw_line: Column, feed: Feed) -> Column:
+    """Whether the line is in the standard layout and its time has the expected pattern.
 
-def record_type(feed: Feed) -> str:
-    """The feed's fields as a struct type. Values stay text, so they can be written unchanged."""
-    return "struct<" + ", ".join(f"`{field}`: string" for field in feed.fields) + ">"
+    Lines without escapes are tried first, which takes a third less time.
+    """
+    patterns = (_layout_pattern(feed, text) for text in (_PLAIN_TEXT, _ESCAPED_TEXT))
+    return raw_line.rlike("|".join(patterns))
 
 
-def parse_enveloped(line: Column, object_type: str) -> Column:
-    """Parse the line inside an envelope, which `only_object` opens.
+def only_object(raw_line: Column, object_type: str) -> Column:
+    """The line as a struct or map; null unless it is exactly one JSON object.
 
-    `from_json` ignores whatever follows the first JSON value. Inside the envelope such text
+    `from_json` ignores whatever follows the first JSON value. Inside an envelope such text
     either breaks the syntax or changes the number of items, so it is noticed.
     """
-    envelope = F.concat(F.lit('{"items":['), line, F.lit(',null],"closed":true}'))
+
+    def opened(envelope: Column) -> Column:
+        intact = envelope["closed"] & envelope["malformed"].isNull()
+        return F.when(intact & (F.size(envelope["items"]) == 2), F.get(envelope["items"], 0))
+
+    enveloped = F.concat(F.lit('{"items":['), raw_line, F.lit(',null],"closed":true}'))
     schema = f"items array<{object_type}>, closed boolean, malformed string"
-    ends_like_object = F.rtrim(line, F.lit(" \t\r\n")).endswith("}")
-    return F.when(ends_like_object, F.from_json(envelope, schema, _STRICT_JSON))
+    parsed = F.transform(F.array(F.from_json(enveloped, schema, _STRICT_JSON)), opened)
+    return F.when(F.rtrim(raw_line, F.lit(" \t\r\n")).endswith("}"), F.get(parsed, 0))
 
 
-def only_object(envelope: Column) -> Column:
-    """The line's object; null unless the line is exactly one JSON object."""
-    intact = envelope["closed"] & envelope["malformed"].isNull()
-    return F.when(intact & (F.size(envelope["items"]) == 2), F.get(envelope["items"], 0))
+def record_type(feed: Feed) -> str:
+    """The feed's fields as a struct type. Values stay text, so they can be written unchanged."""
+    return "struct<" + ", ".join(f"`{field}`: string" for field in feed.fields) + ">"
 
 
-def parse_number_texts(line: Column, feed: Feed) -> Column:
-    """The line's fields with unquoted numbers as they are spelt; null if it has none.
+def _with_numbers_as_spelt(raw_line: Column, feed: Feed) -> Column:
+    """The line's fields. `only_object` alone would turn an unquoted 5.10 into 5.1."""
 
-    `from_json` alone would turn 5.10 into 5.1.
-    """
-    quoted = F.regexp_replace(line, _NEXT_NUMBER, '$1"$2"')
-    return F.when(line.rlike(r'"\s*+:\s*+[\d-]'), F.from_json(quoted, record_type(feed)))
+    def merged(parsed: Column, spelt: Column) -> Column:
+        values = (
+            F.when(spelt[name].rlike(r"\A[\d-]"), spelt[name]).otherwise(parsed[name]).alias(name)
+            for name in feed.fields
+        )
+        return F.when(parsed.isNull() | spelt.isNull(), parsed).otherwise(F.struct(*values))
+
+    quoted = F.from_json(F.regexp_replace(raw_line, _NEXT_NUMBER, '$1"$2"'), record_type(feed))
+    spelt = F.when(raw_line.rlike(r'"\s*+:\s*+[\d-]'), quoted)
+    parsed = only_object(raw_line, record_type(feed))
+    return F.get(F.zip_with(F.array(parsed), F.array(spelt), merged), 0)
+
+
+def standard_line(raw_line: Column, feed: Feed) -> Column:
+    """The line in the standard layout; null if a field is lacking or the time has another form."""
+    rewritten = F.to_json(_with_numbers_as_spelt(raw_line, feed))
+    laid_out = F.regexp_replace(rewritten, _TIME_AND_REMARK, "$1")
+    if_complete = F.regexp_extract_all(laid_out, F.lit(_layout_pattern(feed, _ESCAPED_TEXT)), 0)
+    return F.when(is_standard(raw_line, feed), raw_line).otherwise(F.get(if_complete, 0))
 
 
-def spelt_value(parsed: Column, number_text: Column) -> Column:
-    """One field's text, from its results in `only_object` and `parse_number_texts`."""
-    is_nested = number_text.startswith("{") | number_text.startswith("[")
-    return F.when(~is_nested, number_text).otherwise(parsed)
+def _opening(feed: Feed, field: str) -> str:
+    """What stands before a field's value. It can stand nowhere else, as values escape quotes."""
+    return ("{" if field == feed.fields[0] else '",') + f'"{field}":"'
 
 
-def standard_line(feed: Feed, changes: Mapping[str, Column] | None = None) -> Column:
-    """The columns named like the feed's fields, or their `changes`, in the standard layout."""
-    changes = changes or {}
-    values = [changes[field].alias(field) if field in changes else field for field in feed.fields]
-    return F.to_json(F.struct(*values))
+def _stretch(record: Column, feed: Feed, first: str, last: str) -> Column:
+    """A standard line from the value of the field `first` to that of `last`, still escaped."""
+    n_before, later_fields = feed.fields.index(first), feed.fields[feed.fields.index(last) + 1 :]
 
+    def without_head(text: Column) -> Column:
+        return F.substring_index(text, _opening(feed, first), -1)
 
-def unescaped_line(feed: Feed) -> Column:
-    """Like `standard_line` with nothing escaped, as older readers expect. Not always valid JSON."""
+    def without_tail(text: Column) -> Column:
+        if later_fields:
+            return F.substring_index(text, _opening(feed, later_fields[0]), 1)
+        return F.left(text, F.length(text) - len('"}'))
+
+    # The line is searched from the nearer end.
+    if n_before <= len(later_fields):
+        return without_head(without_tail(record))
+    return without_tail(without_head(record))
+
+
+def time_text(record: Column, feed: Feed) -> Column:
+    """The time of a standard line."""
+    return _stretch(record, feed, "time", "time")
+
+
+def value(record: Column, feed: Feed, field: str) -> Column:
+    """The decoded text of one field of a standard line."""
+    text = _stretch(record, feed, field, field)
+    decoded = F.get_json_object(F.concat(F.lit('"'), text, F.lit('"')), "$")
+    return F.when(text.contains("\\"), decoded).otherwise(text)
+
+
+def _escaped(text: Column) -> Column:
+    members = F.to_json(F.struct(text.alias("a"), F.lit("").alias("b")))
+    return F.substr(F.substring_index(members, '","b":"', 1), F.lit(len('{"a":"') + 1))
+
+
+def _joined(feed: Feed, stretches: Mapping[str, Column]) -> Column:
     pieces = []
-    for place, field in enumerate(feed.fields):
-        pieces += [F.lit(('",' if place else "{") + f'"{field}":"'), F.col(field)]
+    for field, text in stretches.items():
+        pieces += [F.lit(_opening(feed, field)), text]
     return F.concat(*pieces, F.lit('"}'))
+
+
+def with_values(record: Column, feed: Feed, changes: Mapping[str, Column]) -> Column:
+    """A standard line with other texts in some fields. What lies between them is only copied."""
+    stretches = {}
+    for is_changed, neighbours in groupby(feed.fields, lambda field: field in changes):
+        fields = list(neighbours)
+        if is_changed:
+            stretches |= {f: changes[f] if f == "time" else _escaped(changes[f]) for f in fields}
+        else:
+            stretches[fields[0]] = _stretch(record, feed, fields[0], fields[-1])
+    return _joined(feed, stretches)
+
+
+def unescaped_line(record: Column, feed: Feed) -> Column:
+    """A standard line with nothing escaped, as older readers expect. Not always valid JSON."""
+    decoded = _joined(feed, {field: value(record, feed, field) for field in feed.fields})
+    return F.when(record.contains("\\"), decoded).otherwise(record)

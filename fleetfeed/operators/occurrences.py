@@ -1,10 +1,8 @@
 """Finding and replacing many ids at once in the text of framed lines.
 
-Testing every id against every line would take lines times ids steps. Instead each place in a
-line proposes the few texts that could be an id there, and an equi-join keeps those that are.
-
-Places and lengths count bytes, which can be sliced in constant time. In UTF-8 the bytes of a
-text only ever match at the boundaries of characters, so this finds the same occurrences.
+Testing every id against every line would take lines times ids steps. Instead each line proposes
+the few texts in it that are spelt like an id, and an equi-join keeps those that are one. Only the
+*body* of a line is searched, which is all that follows its time.
 """
 
 from collections.abc import Sequence
@@ -16,110 +14,118 @@ from fleetfeed.functions.frames import HEADER_TIME_LENGTH
 from fleetfeed.operators.lookup import LookupTable
 from fleetfeed.session import shuffle_partitions
 
-LINE_KEY = ("src_file", "line_id")
-FIRST_START = HEADER_TIME_LENGTH + 1
+LETTER_OR_NUMBER = r"[\p{L}\p{N}]"
 
-# Places are screened by their first bytes, hashed into a table with a fixed number of slots.
-LEAD_BYTES = 4
-LEAD_SLOTS = 1 << 16
+# Texts are screened by up to this many of their first characters.
+SCREENED_PLACES = 10
 
 # Lines whose ids agree but for this many low bits stay together when lines are shuffled.
 NEIGHBOURHOOD_BITS = 16
 
+_NOTHING = "(?!)"
 
-def find_occurrences(
-    lines: DataFrame, ids: LookupTable, *, shortest: int, scope: Sequence[str] = ()
-) -> DataFrame:
-    """One row per place after a line's time at which the `device_id` of an entry starts.
-
-    A row has the line's key, the `start` (from 1), the `stop` (just past the end), enough of the
-    surrounding text for `touches`, and the entry's columns. Overlapping occurrences all count. No
-    id may be shorter than `shortest`. An entry applies to the lines that share its `scope`.
-    """
-
-    def slot(text: str, start: str) -> str:
-        lead = f"substring({text}, {start}, {min(shortest, LEAD_BYTES)})"
-        return f"pmod(hash({lead}), {LEAD_SLOTS}) AS slot"
-
-    lengths = ids.entries.selectExpr(
-        slot("binary(device_id)", "1"), "octet_length(device_id) AS id_length"
-    ).distinct()
-    last_start = f"greatest(length(line_bytes) + 1 - {shortest}, {FIRST_START})"
-    candidates = (
-        lines.selectExpr(*LINE_KEY, "binary(raw_line) AS line_bytes")
-        .selectExpr("*", f"explode(sequence({FIRST_START}, {last_start})) AS start")
-        .selectExpr("*", slot("line_bytes", "start"))
-        .join(F.broadcast(lengths), "slot")
-        .selectExpr(
-            *LINE_KEY,
-            "line_bytes",
-            "start",
-            "start + id_length AS stop",
-            "string(substring(line_bytes, start, id_length)) AS device_id",
-        )
-        .where("stop <= length(line_bytes) + 1")
-        .selectExpr(
-            *LINE_KEY,
-            "start",
-            "stop",
-            "device_id",
-            "string(substring(line_bytes, start - 4, 4)) AS text_before",
-            "string(substring(line_bytes, stop, 4)) AS text_after",
-        )
-    )
-    return ids.attach(candidates, [*scope, "device_id"], "inner")
 
+def _body() -> Column:
+    return F.substr("raw_line", F.lit(HEADER_TIME_LENGTH + 1))
 
-def touches(character_class: str) -> Column:
-    """Whether an occurrence has a character of a regex class directly before or after it."""
-    before, after = F.col("text_before"), F.col("text_after")
-    return before.rlike(rf"{character_class}\z") | after.rlike(rf"\A{character_class}")
 
+def _one_of(characters: Sequence[str]) -> str:
+    return "[" + "".join(rf"\x{{{ord(character):x}}}" for character in sorted(characters)) + "]"
 
-def cut_at_occurrences(lines: DataFrame, occurrences: DataFrame, carry: Sequence[str]) -> DataFrame:
-    """Each line as its `hits` from left to right and the `gaps` of text around them.
 
-    Of overlapping occurrences the leftmost wins, then the longest. A hit has the `device_id` and
-    the columns `carry`. There is always one gap more than there are hits.
-    """
-    key = [*LINE_KEY, "neighbourhood"]
-    tasks = shuffle_partitions(lines.sparkSession)
+class IdSearch:
+    """A search for the `device_id` of `entries`, each in the lines that share its `scope`."""
 
-    def spread(rows: DataFrame) -> DataFrame:
-        # A fixed number of tasks, because each line may yet be multiplied by many dates.
-        near = rows.withColumn("neighbourhood", F.shiftright("line_id", NEIGHBOURHOOD_BITS))
-        return near.repartition(tasks, "src_file", "neighbourhood")
-
-    hit = f"struct(start, -stop AS shortness, stop, {', '.join(['device_id', *carry])})"
-    parts = lines.select(*LINE_KEY, "raw_line").unionByName(
-        occurrences.selectExpr(*LINE_KEY, f"{hit} AS hit"), allowMissingColumns=True
-    )
-    return (
-        spread(parts)
-        .groupBy(*key)
-        .agg(
-            F.expr("binary(max(raw_line)) AS line_bytes"),
-            F.expr("sort_array(collect_list(hit)) AS found"),
+    def __init__(self, entries: DataFrame, scope: Sequence[str] = ()):
+        places = (f"collect_set(substr(device_id, {no + 1}, 1))" for no in range(SCREENED_PLACES))
+        self._key = [*scope, "device_id"]
+        self._table = LookupTable.of(
+            entries,
+            lengths=F.collect_set(F.length("device_id")),
+            alphabets=F.expr(f"array({', '.join(places)})"),
         )
-        .selectExpr(
-            *LINE_KEY,
-            "line_bytes",
-            """aggregate(found, slice(found, 1, 0), (kept, hit) ->
-                   if(hit.start < try_element_at(kept, -1).stop, kept, concat(kept, array(hit)))
-               ) AS hits""",
+        self._lengths = sorted(self._table.measures["lengths"], reverse=True) or [0]
+        alphabets = self._table.measures["alphabets"][: min(self._lengths)]
+        self._start = "".join(map(_one_of, alphabets)) or _NOTHING
+        self._most_after_start = max(self._lengths) - len(alphabets)
+
+    def hits(self, lines: DataFrame) -> DataFrame:
+        """One row per place at which an id starts, overlapping ones included.
+
+        A row has the `line_id`, the entry's columns and the characters `before` and `after` the
+        id; the latter is empty at the end of a field.
+        """
+        in_context = rf"(?s)(?=(.{self._start}[^,*]{{0,{self._most_after_start + 1}}}))."
+        from_last_digit = F.substr("raw_line", F.lit(HEADER_TIME_LENGTH))
+        windows = F.regexp_extract_all(from_last_digit, F.lit(in_context), 1)
+        candidates = (
+            lines.select("src_file", "line_id", F.explode(windows).alias("window"))
+            .withColumn("n", F.explode(F.lit(self._lengths)))
+            .where("n < length(window)")
+            .selectExpr(
+                "src_file",
+                "line_id",
+                "left(window, 1) AS before",
+                "substr(window, 2, n) AS device_id",
+                "substr(window, n + 2, 1) AS after",
+            )
         )
-        .selectExpr(
-            *LINE_KEY,
-            "hits",
-            """zip_with(
-                   concat(array(1), hits.stop),
-                   concat(hits.start, array(length(line_bytes) + 1)),
-                   (first, stop) -> string(substring(line_bytes, first, stop - first))
-               ) AS gaps""",
+        return self._table.attach(candidates, self._key, "inner")
+
+    def cut_at_ids(self, lines: DataFrame) -> DataFrame:
+        """Each body as the `old_ids` in it, from left to right, and the `gaps` of text around them.
+
+        Of overlapping ids the leftmost wins, then the longest. The map `found` gives the
+        `replacement` of the entry for each.
+        """
+        starts = rf"(?=({self._start}[^,*]{{0,{self._most_after_start}}}))"
+        windows = F.array_distinct(F.regexp_extract_all(_body(), F.lit(starts), 1))
+        prefixes = F.transform(
+            windows, lambda window: F.array(*(F.substring(window, 1, n) for n in self._lengths))
         )
-    )
 
+        # In descending order, an id comes before those that it begins with.
+        longest_first = F.sort_array(F.map_keys("found"), asc=False)
+        quoted = F.transform(longest_first, lambda text: F.regexp_replace(text, r"\W", r"\\$0"))
+        pattern = F.concat(F.lit(f"(?={self._start})(?:"), F.concat_ws("|", quoted), F.lit(")"))
+        any_id = F.when(F.size("found") > 0, pattern).otherwise(_NOTHING)
+        return self._with_found(lines, F.flatten(prefixes)).withColumns(
+            {"old_ids": F.regexp_extract_all(_body(), any_id, 0), "gaps": F.split(_body(), any_id)}
+        )
 
-def filled(gaps: Column, replacements: Column) -> Column:
-    """The line that has `replacements` between its `gaps`. All take effect at once."""
-    return F.array_join(F.zip_with(gaps, replacements, lambda a, b: F.concat_ws("", a, b)), "")
+    def cut_at_tokens(self, lines: DataFrame) -> DataFrame:
+        """Like `cut_at_ids`, for ids that stand as maximal runs of letters and numbers.
+
+        `old_ids` may also hold texts that only look like ids, and are not among those `found`.
+        """
+        other_text = rf"(?:(?!{self._start}){LETTER_OR_NUMBER}++|[^{LETTER_OR_NUMBER}]++)*+"
+        step = F.lit(rf"\G({other_text})({LETTER_OR_NUMBER}*+)")
+        gaps, tokens = (F.regexp_extract_all(_body(), step, group) for group in (1, 2))
+        found = self._with_found(lines, F.array_remove(tokens, ""))
+        return found.withColumns({"old_ids": tokens, "gaps": gaps})
+
+    def _with_found(self, lines: DataFrame, candidates: Column) -> DataFrame:
+        """The lines with the map `found`. A line's text travels with its first candidate only."""
+        proposed = lines.select(
+            "*", F.posexplode_outer(F.array_distinct(candidates)).alias("place", "device_id")
+        ).selectExpr(
+            "src_file",
+            "line_id",
+            f"shiftright(line_id, {NEIGHBOURHOOD_BITS}) AS neighbourhood",
+            "device_id",
+            "if(place > 0, NULL, raw_line) AS raw_line",
+        )
+        entry = "if(replacement IS NULL, NULL, struct(device_id, replacement))"
+
+        # A fixed number of tasks, because each line may yet be multiplied by many dates.
+        return (
+            self._table.attach(proposed, self._key)
+            .where("replacement IS NOT NULL OR raw_line IS NOT NULL")
+            .repartition(shuffle_partitions(lines.sparkSession), "src_file", "neighbourhood")
+            .groupBy("line_id", "src_file", "neighbourhood")
+            .agg(
+                F.max("raw_line").alias("raw_line"),
+                F.expr(f"map_from_entries(collect_list({entry})) AS found"),
+            )
+            .drop("neighbourhood")
+        )

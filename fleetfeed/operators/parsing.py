@@ -8,8 +8,7 @@ record with a usable position.
 Nothing here shuffles, and everything works on streams too.
 """
 
-import operator
-from functools import cache, reduce
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,39 +24,20 @@ Projection = list[Column | str]
 
 @cache
 def _json_projections(feed: Feed) -> list[Projection]:
-    line = F.col("raw_line")
-    loose, parsed = F.col("loose"), F.col("parsed")
-    is_plain = loose.isNull()
-    parser_output = F.struct(
-        json_lines.parse_enveloped(line, json_lines.record_type(feed)).alias("envelope"),
-        json_lines.parse_number_texts(line, feed).alias("numbers"),
-    )
-
-    parsed_time = F.substring_index(parsed["time"], " ", 2)
-    complete = reduce(operator.and_, (parsed[field].isNotNull() for field in feed.fields))
-    time = F.when(is_plain, json_lines.plain_value(line, feed, "time")).when(
-        complete & times.matches(parsed_time, times.TIME_PATTERN), parsed_time
-    )
-    values = [
-        F.when(is_plain, json_lines.plain_value(line, feed, field))
-        .otherwise(json_lines.spelt_value(parsed[field], loose["numbers"][field]))
-        .alias(field)
-        for field in feed.fields
-        if field != "time"
-    ]
+    laid_out, record = F.col("laid_out"), F.col("record")
+    event_time = times.utc_time(json_lines.time_text(laid_out, feed))
+    texts = (field for field in feed.fields if field != "time")
     return [
-        ["*", evaluated_once({"loose": F.when(~json_lines.is_plain(line, feed), parser_output)})],
-        ["*", json_lines.only_object(loose["envelope"]).alias("parsed")],
-        ["*", time.alias("time")],
-        ["*", evaluated_once({"event_time": times.utc_time(F.col("time"))})],
+        ["*", json_lines.standard_line(F.col("raw_line"), feed).alias("laid_out")],
+        ["*", evaluated_once({"record": laid_out, "event_time": event_time})],
         [
             *LINE_COLUMNS,
             times.file_day(F.col("src_file"), feed).alias("file_day"),
             F.col("event_time").isNotNull().alias("is_good"),
-            (is_plain | parsed.isNotNull()).alias("is_object"),
             "event_time",
-            F.when(is_plain, F.col("time")).otherwise(parsed_time).alias("time"),
-            *values,
+            "record",
+            json_lines.time_text(record, feed).alias("time"),
+            *(json_lines.value(record, feed, field).alias(field) for field in texts),
         ],
     ]
 
@@ -81,8 +61,8 @@ def _framed_projections() -> list[Projection]:
 def classified(lines: DataFrame, feed: Feed) -> DataFrame:
     """Every line with `file_day`, `is_good` and, if it is good, `event_time`.
 
-    JSON lines also get one text column per field, framed lines their `header`. Fields that no
-    later step uses are never cut out of the line.
+    Framed lines also get their `header`. Good JSON lines get `record`, the line in the standard
+    layout, and one text column per field; those that no later step uses are never cut out.
     """
     for projection in _json_projections(feed) if feed.is_json else _framed_projections():
         lines = lines.select(projection)
@@ -108,12 +88,14 @@ def _diagnosis(feed: Feed) -> Projection:
     line = F.col("raw_line")
     reason = F.when(F.col("is_good"), "undated_file").when(F.trim(line) == "", "blank")
     if feed.is_json:
-        wanted = F.lit(list(feed.fields))
-        absent = F.get(F.array_except(wanted, F.json_object_keys(line)), 0)
-        null = F.coalesce(*(F.when(F.isnull(name), name) for name in feed.fields))
-        field = F.when(F.col("is_object"), F.coalesce(absent, null))
+        parsed = json_lines.only_object(line, json_lines.record_type(feed))
+        absent, null = (
+            F.get(F.array_except(F.lit(list(feed.fields)), F.json_object_keys(members)), 0)
+            for members in (line, F.to_json(parsed, {"ignoreNullFields": "true"}))
+        )
+        field = F.when(null.isNotNull(), F.coalesce(absent, null))
         reason = (
-            reason.when(~F.col("is_object"), "not_object")
+            reason.when(parsed.isNull(), "not_object")
             .when(absent.isNotNull(), "missing_field")
             .when(null.isNotNull(), "null_field")
             .otherwise("bad_time")
