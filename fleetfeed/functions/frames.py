@@ -15,8 +15,9 @@ HEADER_TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss.SSS")
 _SEGMENT_WITHOUT_ID = r"\*[^*,]*+(?:,(?:,[^*]*+)?)?\*"
 
 
-def _without_end_marks(line: Column) -> Column:
-    return F.rtrim(line, F.lit("*"))
+def _without_final(text: Column, separator: str) -> Column:
+    """`rtrim` reads the whole text, so it is used only where there is something to drop."""
+    return F.when(text.endswith(separator), F.rtrim(text, F.lit(separator))).otherwise(text)
 
 
 def header(line: Column) -> Column:
@@ -36,9 +37,7 @@ def address(header_text: Column) -> Column:
 
 def segment_count(line: Column) -> Column:
     """The number of pieces between header and trailer."""
-    text = _without_end_marks(line)
-    separators = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("*")))
-    return F.greatest(separators - 1, F.lit(0))
+    return F.greatest(F.size(F.split(_without_final(line, "*"), r"\*")) - 2, F.lit(0))
 
 
 def segments(line: Column) -> Column:
@@ -48,18 +47,18 @@ def segments(line: Column) -> Column:
 
 def trailer(line: Column) -> Column:
     """The last of two or more pieces; null for a bare header."""
-    text = _without_end_marks(line)
+    text = _without_final(line, "*")
     return F.when(text.contains("*"), F.substring_index(text, "*", -1))
 
 
 def has_segment_without_id(line: Column) -> Column:
     """Whether the second field of some segment is absent or empty."""
-    return _without_end_marks(line).rlike(_SEGMENT_WITHOUT_ID)
+    return _without_final(line, "*").rlike(_SEGMENT_WITHOUT_ID)
 
 
 def fields(segment: Column) -> Column:
     """The comma-separated fields of a segment."""
-    return F.split(F.rtrim(segment, F.lit(",")), ",")
+    return F.split(_without_final(segment, ","), ",")
 
 
 def device_id(segment: Column) -> Column:

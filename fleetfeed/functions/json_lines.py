@@ -1,9 +1,9 @@
 """Reading and writing the lines of the JSON feeds.
 
 The *standard layout* is `{"key":"value",...}` with a feed's fields in order, all as strings,
-without blanks and with no more escapes than JSON needs. Nearly all lines arrive in it; only the
-others go through a JSON parser, which brings them into it. From then on a value is found by the
-keys around it, so a job pays only for the fields it reads or changes.
+without blanks and with no more escapes than JSON needs. A standard line without any escape is
+*plain*. Nearly all lines arrive plain, and their values are found by the keys around them, so a
+job pays only for the fields it reads or changes. The other lines go through `from_json`.
 """
 
 from collections.abc import Mapping
@@ -21,31 +21,28 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "malformed",
 }
 
-_PLAIN_TEXT = r'[^"\\\x00-\x1f]*'
-_ESCAPED_TEXT = rf'{_PLAIN_TEXT}+(?:\\(?:["\\bfnrt]|u000[0-7BEF]|u001[0-9A-F]){_PLAIN_TEXT}+)*+'
+# The characters that JSON escapes, as the inside of a regex class.
+_ESCAPED = r'"\\\x00-\x1f'
 
 # Everything up to the next number that stands outside a string, and that number.
 _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 
-# The time up to its second blank, and the remark that some terminals send after it.
-_TIME_AND_REMARK = r'(,"time":"[^ "]*+ [^ "]*+) (?:[^"\\]++|\\.)*+'
+_CLOSING = '"}'
 
 
-def _layout_pattern(feed: Feed, text_pattern: str) -> str:
-    values = dict.fromkeys(feed.fields, text_pattern) | {"time": times.TIME_PATTERN}
-    return r"\A\{" + ",".join(f'"{field}":"{text}"' for field, text in values.items()) + r"\}\z"
-
+def record_type(feed: Feed) -> str:
+    """The feed's fields as a struct type. Values stay text, so they can be written unchanged."""
+    return "struct<" + ", ".join(f"`{field}`: string" for field in feed.fields) + ">"
 
-def is_standard(raw_line: Column, feed: Feed) -> Column:
-    """Whether the line is in the standard layout and its time has the expected pattern.
 
-    Lines without escapes are tried first, which takes a third less time.
-    """
-    patterns = (_layout_pattern(feed, text) for text in (_PLAIN_TEXT, _ESCAPED_TEXT))
-    return raw_line.rlike("|".join(patterns))
+def is_plain(line: Column, feed: Feed) -> Column:
+    """Whether the line is plain and its time has the expected pattern."""
+    values = dict.fromkeys(feed.fields, f"[^{_ESCAPED}]*") | {"time": times.TIME_PATTERN}
+    members = ",".join(f'"{field}":"{value}"' for field, value in values.items())
+    return times.matches(line, rf"\{{{members}\}}")
 
 
-def only_object(raw_line: Column, object_type: str) -> Column:
+def only_object(line: Column, object_type: str) -> Column:
     """The line as a struct or map; null unless it is exactly one JSON object.
 
     `from_json` ignores whatever follows the first JSON value. Inside an envelope such text
@@ -56,41 +53,36 @@ def only_object(raw_line: Column, object_type: str) -> Column:
         intact = envelope["closed"] & envelope["malformed"].isNull()
         return F.when(intact & (F.size(envelope["items"]) == 2), F.get(envelope["items"], 0))
 
-    enveloped = F.concat(F.lit('{"items":['), raw_line, F.lit(',null],"closed":true}'))
+    enveloped = F.concat(F.lit('{"items":['), line, F.lit(',null],"closed":true}'))
     schema = f"items array<{object_type}>, closed boolean, malformed string"
     parsed = F.transform(F.array(F.from_json(enveloped, schema, _STRICT_JSON)), opened)
-    return F.when(F.rtrim(raw_line, F.lit(" \t\r\n")).endswith("}"), F.get(parsed, 0))
-
+    return F.when(line.endswith("}") | line.rlike(r"\}\s++\z"), F.get(parsed, 0))
 
-def record_type(feed: Feed) -> str:
-    """The feed's fields as a struct type. Values stay text, so they can be written unchanged."""
-    return "struct<" + ", ".join(f"`{field}`: string" for field in feed.fields) + ">"
 
+def parsed_values(line: Column, feed: Feed) -> Column:
+    """The fields of any line as a struct, which is itself never null.
 
-def _with_numbers_as_spelt(raw_line: Column, feed: Feed) -> Column:
-    """The line's fields. `only_object` alone would turn an unquoted 5.10 into 5.1."""
+    `time` loses the remark that some terminals send after it. It is null if it then has another
+    pattern than expected, or if any field is lacking.
+    """
 
     def merged(parsed: Column, spelt: Column) -> Column:
-        values = (
-            F.when(spelt[name].rlike(r"\A[\d-]"), spelt[name]).otherwise(parsed[name]).alias(name)
-            for name in feed.fields
-        )
-        return F.when(parsed.isNull() | spelt.isNull(), parsed).otherwise(F.struct(*values))
-
-    quoted = F.from_json(F.regexp_replace(raw_line, _NEXT_NUMBER, '$1"$2"'), record_type(feed))
-    spelt = F.when(raw_line.rlike(r'"\s*+:\s*+[\d-]'), quoted)
-    parsed = only_object(raw_line, record_type(feed))
+        values = {
+            field: F.when(spelt[field].rlike(r"\A[\d-]"), spelt[field]).otherwise(parsed[field])
+            for field in feed.fields
+        }
+        is_complete = F.concat(*(parsed[field] for field in feed.fields)).isNotNull()
+        time = F.substring_index(parsed["time"], " ", 2)
+        values["time"] = F.when(is_complete & times.matches(time, times.TIME_PATTERN), time)
+        return F.struct(*(value.alias(field) for field, value in values.items()))
+
+    # `from_json` would turn an unquoted 5.10 into 5.1, so numbers are read once more in quotes.
+    quoted = F.from_json(F.regexp_replace(line, _NEXT_NUMBER, '$1"$2"'), record_type(feed))
+    spelt = F.when(line.rlike(r'"\s*+:\s*+[\d-]'), quoted)
+    parsed = only_object(line, record_type(feed))
     return F.get(F.zip_with(F.array(parsed), F.array(spelt), merged), 0)
 
 
-def standard_line(raw_line: Column, feed: Feed) -> Column:
-    """The line in the standard layout; null if a field is lacking or the time has another form."""
-    rewritten = F.to_json(_with_numbers_as_spelt(raw_line, feed))
-    laid_out = F.regexp_replace(rewritten, _TIME_AND_REMARK, "$1")
-    if_complete = F.regexp_extract_all(laid_out, F.lit(_layout_pattern(feed, _ESCAPED_TEXT)), 0)
-    return F.when(is_standard(raw_line, feed), raw_line).otherwise(F.get(if_complete, 0))
-
-
 def _opening(feed: Feed, field: str) -> str:
     """What stands before a field's value. It can stand nowhere else, as values escape quotes."""
     return ("{" if field == feed.fields[0] else '",') + f'"{field}":"'
@@ -98,7 +90,8 @@ def _opening(feed: Feed, field: str) -> str:
 
 def _stretch(record: Column, feed: Feed, first: str, last: str) -> Column:
     """A standard line from the value of the field `first` to that of `last`, still escaped."""
-    n_before, later_fields = feed.fields.index(first), feed.fields[feed.fields.index(last) + 1 :]
+    n_earlier_fields = feed.fields.index(first)
+    later_fields = feed.fields[feed.fields.index(last) + 1 :]
 
     def without_head(text: Column) -> Column:
         return F.substring_index(text, _opening(feed, first), -1)
@@ -106,36 +99,30 @@ def _stretch(record: Column, feed: Feed, first: str, last: str) -> Column:
     def without_tail(text: Column) -> Column:
         if later_fields:
             return F.substring_index(text, _opening(feed, later_fields[0]), 1)
-        return F.left(text, F.length(text) - len('"}'))
+        return F.left(text, F.length(text) - len(_CLOSING))
 
     # The line is searched from the nearer end.
-    if n_before <= len(later_fields):
+    if n_earlier_fields <= len(later_fields):
         return without_head(without_tail(record))
     return without_tail(without_head(record))
 
 
-def time_text(record: Column, feed: Feed) -> Column:
-    """The time of a standard line."""
-    return _stretch(record, feed, "time", "time")
-
-
-def value(record: Column, feed: Feed, field: str) -> Column:
-    """The decoded text of one field of a standard line."""
-    text = _stretch(record, feed, field, field)
-    decoded = F.get_json_object(F.concat(F.lit('"'), text, F.lit('"')), "$")
-    return F.when(text.contains("\\"), decoded).otherwise(text)
+def plain_value(line: Column, feed: Feed, field: str) -> Column:
+    """One field of a plain line."""
+    return _stretch(line, feed, field, field)
 
 
 def _escaped(text: Column) -> Column:
-    members = F.to_json(F.struct(text.alias("a"), F.lit("").alias("b")))
-    return F.substr(F.substring_index(members, '","b":"', 1), F.lit(len('{"a":"') + 1))
+    in_array = F.regexp_extract(F.to_json(F.array(text)), r'(?s)\A\["(.*)"\]\z', 1)
+    return F.when(text.rlike(f"[{_ESCAPED}]"), in_array).otherwise(text)
 
 
 def _joined(feed: Feed, stretches: Mapping[str, Column]) -> Column:
+    """A line from stretches of it, each given under the name of its first field."""
     pieces = []
     for field, text in stretches.items():
         pieces += [F.lit(_opening(feed, field)), text]
-    return F.concat(*pieces, F.lit('"}'))
+    return F.concat(*pieces, F.lit(_CLOSING))
 
 
 def with_values(record: Column, feed: Feed, changes: Mapping[str, Column]) -> Column:
@@ -151,6 +138,9 @@ def with_values(record: Column, feed: Feed, changes: Mapping[str, Column]) -> Co
 
 
 def unescaped_line(record: Column, feed: Feed) -> Column:
-    """A standard line with nothing escaped, as older readers expect. Not always valid JSON."""
-    decoded = _joined(feed, {field: value(record, feed, field) for field in feed.fields})
+    """A standard line with nothing escaped, as older readers expect. Not always valid JSON.
+
+    The decoded values are taken from the columns named like the feed's fields.
+    """
+    decoded = _joined(feed, {field: F.col(field) for field in feed.fields})
     return F.when(record.contains("\\"), decoded).otherwise(record)

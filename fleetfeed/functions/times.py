@@ -17,7 +17,8 @@ TIME_PATTERN = DATE_PATTERN + r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 COMPACT_PATTERN = r"(?!0000)\d{8}(?:[01]\d|2[0-3])[0-5]\d[0-5]\d"
 
 DATE_LENGTH = len("yyyy-MM-dd")
-SECONDS_PER_HOUR = 3600
+SECONDS_PER_MINUTE = 60
+SECONDS_PER_HOUR = 60 * SECONDS_PER_MINUTE
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
 

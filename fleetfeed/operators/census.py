@@ -11,7 +11,7 @@ from fleetfeed.session import materialize
 
 
 class Census(NamedTuple):
-    """Each file's distinct `senders`, its `bad_lines`, and the `files` (with repeats)."""
+    """The distinct `senders` of each file, its `bad_lines`, and the `files` (with repeats)."""
 
     senders: DataFrame
     bad_lines: DataFrame
@@ -19,22 +19,20 @@ class Census(NamedTuple):
 
 
 def take_census(lines: DataFrame, feed: Feed, **measures: Column) -> Census:
-    """Senders have `src_file`, the feed's identity, `n_reports` and the aggregates `measures`."""
+    """Senders get `src_file`, the feed's identity and `measures`, which aggregate their reports."""
     if feed.is_json:
         rows = parsing.classified(lines, feed)
     else:
         rows = parsing.segments(lines, keep_all_lines=True)
-    sender = (f"if(is_good, {name}, NULL) AS {name}" for name in feed.identity)
-    bad_line = (f"if(is_good, NULL, {name}) AS bad_{name}" for name in ("line_id", "raw_line"))
-    named = (measure.alias(name) for name, measure in measures.items())
-    found = materialize(
-        rows.groupBy("src_file", *map(F.expr, (*sender, *bad_line))).agg(
-            F.count("*").alias("n_reports"), *named
-        )
-    )
-    bad = found.selectExpr("bad_line_id AS line_id", "src_file", "bad_raw_line AS raw_line")
+
+    # Each bad line is a group of its own.
+    sender = [F.expr(f"if(is_good, {name}, NULL) AS {name}") for name in feed.identity]
+    bad_line = [F.expr(f"if(is_good, NULL, {name}) AS {name}") for name in ("line_id", "raw_line")]
+    aggregates = [measure.alias(name) for name, measure in measures.items()]
+    groups = rows.groupBy("src_file", *sender, *bad_line)
+    found = materialize(groups.agg(F.bool_and("is_good").alias("is_good"), *aggregates))
     return Census(
-        senders=found.dropna(subset=feed.vehicle).drop("bad_line_id", "bad_raw_line"),
-        bad_lines=parsing.with_reason(bad.dropna(), feed),
+        senders=found.dropna(subset=feed.vehicle).select("src_file", *feed.identity, *measures),
+        bad_lines=parsing.with_reason(found.where("NOT is_good"), feed),
         files=found.select(F.lit(feed.name).alias("feed"), "src_file"),
     )

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from fleetfeed.feeds import BUS, FRAMED, TAXI, Feed
 from fleetfeed.functions import json_lines, times
-from fleetfeed.operators import occurrences
 from fleetfeed.operators.lookup import LookupTable
+from fleetfeed.operators.occurrences import LETTER_OR_NUMBER, IdSearch, filled
+from fleetfeed.operators.rewrite import identity_changes
 
 LISTED_FEEDS = (TAXI, FRAMED)
 
-LETTER_OR_NUMBER = r"[\p{L}\p{N}]"
-
 # The names in a bus list, after `old_` or `new_`, of the fields of a bus's identity.
 _BUS_LIST_NAMES = {
     "vehicleNo": "vehicle_no",
@@ -52,9 +51,10 @@ def with_listed_id(reports: DataFrame, feed: Feed, id_maps: DataFrame) -> DataFr
 
 def relabel_taxis(records: DataFrame, id_maps: DataFrame) -> DataFrame:
     """Add `new_id`, `mapped` and `out_line`. A listed taxi shows its new id as its plate too."""
-    changes = {"id": F.col("new_id"), "vehicleNo": F.expr("if(mapped, new_id, vehicleNo)")}
-    relabelled = with_listed_id(records, TAXI, id_maps)
-    return relabelled.withColumn("out_line", json_lines.standard_line(TAXI, changes))
+    record = F.col("record")
+    changes = identity_changes(TAXI, {"id": F.col("new_id")})
+    out_line = F.when(F.col("mapped"), json_lines.with_values(record, TAXI, changes))
+    return with_listed_id(records, TAXI, id_maps).withColumn("out_line", out_line.otherwise(record))
 
 
 def relabel_buses(records: DataFrame, bus_maps: DataFrame) -> DataFrame:
@@ -80,8 +80,8 @@ def relabel_buses(records: DataFrame, bus_maps: DataFrame) -> DataFrame:
                 WHEN for_plate IS NOT NULL THEN 'plate'
                 ELSE 'none' END AS matched""",
     )
-    changes = {field: F.col(f"image.{field}") for field in BUS.identity}
-    return matched.withColumn("out_line", json_lines.standard_line(BUS, changes))
+    changes = identity_changes(BUS, F.col("image"))
+    return matched.withColumn("out_line", json_lines.with_values(F.col("record"), BUS, changes))
 
 
 def relabel_tokens(lines: DataFrame, id_maps: DataFrame) -> DataFrame:
@@ -90,16 +90,10 @@ def relabel_tokens(lines: DataFrame, id_maps: DataFrame) -> DataFrame:
     Only whole tokens, maximal runs of letters and numbers after the line's time, are replaced.
     """
     is_token = times.matches(F.col("device_id"), f"{LETTER_OR_NUMBER}+")
-    entries = LookupTable.of(
-        _entries_of(id_maps, FRAMED).where(is_token), shortest=F.min(F.octet_length("device_id"))
-    )
-    found = occurrences.find_occurrences(lines, entries, shortest=entries.measures["shortest"] or 1)
-    follows_time = F.col("start") == occurrences.FIRST_START
-    tokens = found.withColumn(
-        "text_before", F.when(follows_time, "").otherwise(F.col("text_before"))
-    ).where(~occurrences.touches(LETTER_OR_NUMBER))
-    return occurrences.cut_at_occurrences(lines, tokens, ["listed_id"]).select(
-        *occurrences.LINE_KEY,
-        F.size("hits").cast("long").alias("n_replaced"),
-        occurrences.filled(F.col("gaps"), F.col("hits.listed_id")).alias("out_line"),
+    entries = _entries_of(id_maps, FRAMED).withColumnRenamed("listed_id", "replacement")
+    return (
+        IdSearch(entries.where(is_token))
+        .cut_at_tokens(lines)
+        .withColumn("n_replaced", F.size("old_ids").cast("long"))
+        .withColumn("out_line", F.concat("time", filled(F.col("replacements"))))
     )

@@ -54,13 +54,13 @@ class LookupTable:
         on = list(on)
         if self.is_small:
             return rows.join(F.broadcast(self.entries), on, how)
-        if rows.isStreaming:
+        hot = None if rows.isStreaming else hot_keys(rows, on, spread_by)
+        if hot is None:
             return rows.join(self.entries.hint("merge"), on, how)
 
-        hot = F.broadcast(materialize(hot_keys(rows, on, spread_by)))
-
         def salted(side: DataFrame, salt: str) -> DataFrame:
-            return side.join(hot, on, "left").withColumn("salt", F.expr(salt)).drop("n_parts")
+            marked = side.join(F.broadcast(hot), on, "left")
+            return marked.withColumn("salt", F.expr(salt)).drop("n_parts")
 
         dealt = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(n_parts, 1))")
         repeated = salted(self.entries, "explode(sequence(0L, coalesce(n_parts, 1) - 1))")

@@ -1,40 +1,35 @@
 """Finding and replacing many ids at once in the text of framed lines.
 
 Testing every id against every line would take lines times ids steps. Instead each line proposes
-the few texts in it that are spelt like an id, and an equi-join keeps those that are one. Only the
-*body* of a line is searched, which is all that follows its time.
+the few texts in it that are spelt like an id, and an equi-join keeps those that are one. Only
+good lines are searched, and of them only the *body*, which is all that follows the time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetfeed.functions.frames import HEADER_TIME_LENGTH
+from fleetfeed.feeds import FRAMED
+from fleetfeed.functions import frames
+from fleetfeed.operators import parsing
 from fleetfeed.operators.lookup import LookupTable
 from fleetfeed.session import shuffle_partitions
 
 LETTER_OR_NUMBER = r"[\p{L}\p{N}]"
 
-# Texts are screened by up to this many of their first characters.
+# A text is proposed only if, in each of this many first places, some id has the same character.
 SCREENED_PLACES = 10
 
-# Lines whose ids agree but for this many low bits stay together when lines are shuffled.
-NEIGHBOURHOOD_BITS = 16
-
+_LINE_KEY = ("src_file", "line_id")
 _NOTHING = "(?!)"
 
 
-def _body() -> Column:
-    return F.substr("raw_line", F.lit(HEADER_TIME_LENGTH + 1))
-
-
-def _one_of(characters: Sequence[str]) -> str:
-    return "[" + "".join(rf"\x{{{ord(character):x}}}" for character in sorted(characters)) + "]"
-
-
 class IdSearch:
-    """A search for the `device_id` of `entries`, each in the lines that share its `scope`."""
+    """A search for the `device_id` of `entries`, each in the lines that share its `scope`.
+
+    No id may be empty or contain a separator of the log, which is `*` or a comma.
+    """
 
     def __init__(self, entries: DataFrame, scope: Sequence[str] = ()):
         places = (f"collect_set(substr(device_id, {no + 1}, 1))" for no in range(SCREENED_PLACES))
@@ -44,27 +39,27 @@ class IdSearch:
             lengths=F.collect_set(F.length("device_id")),
             alphabets=F.expr(f"array({', '.join(places)})"),
         )
-        self._lengths = sorted(self._table.measures["lengths"], reverse=True) or [0]
-        alphabets = self._table.measures["alphabets"][: min(self._lengths)]
+        self._lengths = sorted(self._table.measures["lengths"]) or [0]
+        alphabets = self._table.measures["alphabets"][: self._lengths[0]]
         self._start = "".join(map(_one_of, alphabets)) or _NOTHING
-        self._most_after_start = max(self._lengths) - len(alphabets)
+        self._window = f"{self._start}[^,*]{{0,{self._lengths[-1] - len(alphabets)}}}"
 
     def hits(self, lines: DataFrame) -> DataFrame:
         """One row per place at which an id starts, overlapping ones included.
 
         A row has the `line_id`, the entry's columns and the characters `before` and `after` the
-        id; the latter is empty at the end of a field.
+        id; the latter is empty at the end of the line.
         """
-        in_context = rf"(?s)(?=(.{self._start}[^,*]{{0,{self._most_after_start + 1}}}))."
-        from_last_digit = F.substr("raw_line", F.lit(HEADER_TIME_LENGTH))
-        windows = F.regexp_extract_all(from_last_digit, F.lit(in_context), 1)
+        in_context = F.lit(f"(?s)(?=(.{self._window}.?)).")
+        from_last_digit = F.substr("raw_line", F.lit(frames.HEADER_TIME_LENGTH))
+        windows = F.regexp_extract_all(from_last_digit, in_context, 1)
         candidates = (
-            lines.select("src_file", "line_id", F.explode(windows).alias("window"))
+            parsing.good_lines(lines, FRAMED)
+            .select(*_LINE_KEY, F.explode_outer(windows).alias("window"))
             .withColumn("n", F.explode(F.lit(self._lengths)))
             .where("n < length(window)")
             .selectExpr(
-                "src_file",
-                "line_id",
+                *_LINE_KEY,
                 "left(window, 1) AS before",
                 "substr(window, 2, n) AS device_id",
                 "substr(window, n + 2, 1) AS after",
@@ -75,57 +70,72 @@ class IdSearch:
     def cut_at_ids(self, lines: DataFrame) -> DataFrame:
         """Each body as the `old_ids` in it, from left to right, and the `gaps` of text around them.
 
-        Of overlapping ids the leftmost wins, then the longest. The map `found` gives the
-        `replacement` of the entry for each.
+        Of overlapping ids the leftmost wins, then the longest. `replacements` has the column
+        `replacement` of each one's entry. The lines come out in their original order.
         """
-        starts = rf"(?=({self._start}[^,*]{{0,{self._most_after_start}}}))"
-        windows = F.array_distinct(F.regexp_extract_all(_body(), F.lit(starts), 1))
-        prefixes = F.transform(
-            windows, lambda window: F.array(*(F.substring(window, 1, n) for n in self._lengths))
-        )
 
+        def prefixes(window: Column) -> Column:
+            return F.transform(F.lit(self._lengths), lambda length: F.left(window, length))
+
+        windows = F.regexp_extract_all(_body(), F.lit(f"(?=({self._window}))"), 1)
+        return self._cut(lines, F.flatten(F.transform(F.array_distinct(windows), prefixes)))
+
+    def cut_at_tokens(self, lines: DataFrame) -> DataFrame:
+        """Like `cut_at_ids`, for the ids that have no letter or number next to them."""
+        before, after = f"(?<!{LETTER_OR_NUMBER})", f"(?!{LETTER_OR_NUMBER})"
+        token = f"(?={self._start}){before}{LETTER_OR_NUMBER}++"
+        return self._cut(lines, F.regexp_extract_all(_body(), F.lit(token), 0), before, after)
+
+    def _cut(
+        self, lines: DataFrame, candidates: Column, before: str = "", after: str = ""
+    ) -> DataFrame:
+        """Cut each line by a pattern of its own, which lists just the ids that occur in it."""
         # In descending order, an id comes before those that it begins with.
-        longest_first = F.sort_array(F.map_keys("found"), asc=False)
-        quoted = F.transform(longest_first, lambda text: F.regexp_replace(text, r"\W", r"\\$0"))
-        pattern = F.concat(F.lit(f"(?={self._start})(?:"), F.concat_ws("|", quoted), F.lit(")"))
+        longest_first = F.array_join(F.sort_array(F.map_keys("found"), asc=False), ",")
+        quoted = F.regexp_replace(longest_first, r"[^\w,]", r"\\$0")
+        choices = F.replace(quoted, F.lit(","), F.lit("|"))
+        pattern = F.concat(F.lit(f"{before}(?:"), choices, F.lit(f"){after}"))
         any_id = F.when(F.size("found") > 0, pattern).otherwise(_NOTHING)
-        return self._with_found(lines, F.flatten(prefixes)).withColumns(
-            {"old_ids": F.regexp_extract_all(_body(), any_id, 0), "gaps": F.split(_body(), any_id)}
+        return (
+            self._with_found(lines, candidates)
+            .select(
+                *_LINE_KEY,
+                F.left("raw_line", F.lit(frames.HEADER_TIME_LENGTH)).alias("time"),
+                F.regexp_extract_all(_body(), any_id, 0).alias("old_ids"),
+                F.split(_body(), any_id).alias("gaps"),
+                "found",
+            )
+            .selectExpr("* EXCEPT (found)", "transform(old_ids, id -> found[id]) AS replacements")
         )
 
-    def cut_at_tokens(self, lines: DataFrame) -> DataFrame:
-        """Like `cut_at_ids`, for ids that stand as maximal runs of letters and numbers.
-
-        `old_ids` may also hold texts that only look like ids, and are not among those `found`.
-        """
-        other_text = rf"(?:(?!{self._start}){LETTER_OR_NUMBER}++|[^{LETTER_OR_NUMBER}]++)*+"
-        step = F.lit(rf"\G({other_text})({LETTER_OR_NUMBER}*+)")
-        gaps, tokens = (F.regexp_extract_all(_body(), step, group) for group in (1, 2))
-        found = self._with_found(lines, F.array_remove(tokens, ""))
-        return found.withColumns({"old_ids": tokens, "gaps": gaps})
-
     def _with_found(self, lines: DataFrame, candidates: Column) -> DataFrame:
-        """The lines with the map `found`. A line's text travels with its first candidate only."""
-        proposed = lines.select(
-            "*", F.posexplode_outer(F.array_distinct(candidates)).alias("place", "device_id")
-        ).selectExpr(
-            "src_file",
-            "line_id",
-            f"shiftright(line_id, {NEIGHBOURHOOD_BITS}) AS neighbourhood",
-            "device_id",
-            "if(place > 0, NULL, raw_line) AS raw_line",
+        """The lines with `found`: a map of the `candidates` that are ids to their replacements."""
+        candidate = F.explode_outer(F.array_distinct(candidates)).alias("device_id")
+        entries = self._table.attach(lines.select(*_LINE_KEY, candidate), self._key, "inner")
+        texts = parsing.good_lines(lines, FRAMED).select(*_LINE_KEY, "raw_line")
+        parts = texts.unionByName(
+            entries.select(*_LINE_KEY, F.struct("device_id", "replacement").alias("entry")),
+            allowMissingColumns=True,
         )
-        entry = "if(replacement IS NULL, NULL, struct(device_id, replacement))"
+        found = F.collect_list("entry").over(Window.partitionBy(*_LINE_KEY))
 
         # A fixed number of tasks, because each line may yet be multiplied by many dates.
         return (
-            self._table.attach(proposed, self._key)
-            .where("replacement IS NOT NULL OR raw_line IS NOT NULL")
-            .repartition(shuffle_partitions(lines.sparkSession), "src_file", "neighbourhood")
-            .groupBy("line_id", "src_file", "neighbourhood")
-            .agg(
-                F.max("raw_line").alias("raw_line"),
-                F.expr(f"map_from_entries(collect_list({entry})) AS found"),
-            )
-            .drop("neighbourhood")
+            parts.repartitionByRange(shuffle_partitions(lines.sparkSession), *_LINE_KEY)
+            .withColumn("found", F.map_from_entries(found))
+            .where("raw_line IS NOT NULL")
         )
+
+
+def filled(new_ids: Column, spelt: Callable[[Column], Column] = lambda text: text) -> Column:
+    """The body that has `new_ids` between the `gaps` of a cut line. All take effect at once."""
+    pieces = F.zip_with("gaps", new_ids, lambda gap, new_id: F.concat_ws("", gap, spelt(new_id)))
+    return F.array_join(pieces, "")
+
+
+def _body() -> Column:
+    return F.substr("raw_line", F.lit(frames.HEADER_TIME_LENGTH + 1))
+
+
+def _one_of(characters: Sequence[str]) -> str:
+    return "[" + "".join(rf"\x{{{ord(character):x}}}" for character in sorted(characters)) + "]"

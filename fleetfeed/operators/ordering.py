@@ -1,7 +1,7 @@
 """Order-dependent work on groups that may be too large for one task.
 
 A window over a vehicle puts all its rows into one task, and one factory id can hold a third of a
-feed. These operators cut each group's ordered rows into *blocks*, work on the blocks in parallel
+feed. These operators cut such a group's ordered rows into *blocks*, work on the blocks in parallel
 and then mend the seams from the blocks' ends alone. Their results are those of a plain window.
 
 *Report order* is by `event_time`, then `line_id`.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetfeed.functions import times
 from fleetfeed.operators.lookup import LookupTable
-from fleetfeed.operators.skew import has_hot_key
+from fleetfeed.operators.skew import hot_keys
 from fleetfeed.session import materialize
 
 REPORT_ORDER = ("event_time", "line_id")
@@ -34,12 +34,21 @@ def _range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def _report_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Blocks of one hour, which cost nothing, unless a single hour of some key is too large."""
-    hours = rows.withColumn("block", times.period_no(F.col("event_time"), times.SECONDS_PER_HOUR))
-    if has_hot_key(hours, [*keys, "block"]):
-        return _range_blocks(rows, [*keys, *REPORT_ORDER]).drop("place")
-    return hours
+def _report_blocks(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
+    """The rows with their `block`, and whether any key had to be split into several.
+
+    Hot keys are split by the minute, which needs no pass of its own. Only if a single minute is
+    hot too, as with a stuck clock, are the rows sorted into ranges.
+    """
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return rows.withColumn("block", F.lit(0)), False
+    minute = times.period_no(F.col("event_time"), times.SECONDS_PER_MINUTE)
+    if hot_keys(rows.withColumn("minute", minute), [*keys, "minute"]) is not None:
+        return _range_blocks(rows, [*keys, *REPORT_ORDER]).drop("place"), True
+    marked = rows.join(F.broadcast(hot), list(keys), "left")
+    block = F.when(F.isnull("n_parts"), 0).otherwise(minute)
+    return marked.withColumn("block", block).drop("n_parts"), True
 
 
 def number_rows(rows: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -74,10 +83,13 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
     They are null at the ends of a key's rows.
     """
     values = F.struct(*columns)
+    blocks, is_split = _report_blocks(rows, keys)
     in_block = Window.partitionBy(*keys, "block").orderBy(*REPORT_ORDER)
-    linked = _report_blocks(rows, keys).withColumns(
+    linked = blocks.withColumns(
         {"previous": F.lag(values).over(in_block), "next": F.lead(values).over(in_block)}
-    )
+    ).drop("block")
+    if not is_split:
+        return linked
 
     at_seam = F.expr("previous IS NULL OR next IS NULL")
     across_blocks = Window.partitionBy(*keys).orderBy(*REPORT_ORDER)
@@ -87,7 +99,7 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
             "next": F.coalesce("next", F.lead(values).over(across_blocks)),
         }
     )
-    return linked.where(~at_seam).unionByName(mended).drop("block")
+    return linked.where(~at_seam).unionByName(mended)
 
 
 @dataclass(frozen=True)
@@ -95,9 +107,8 @@ class RunRule:
     """What holds a run of consecutive rows together, and what to measure along it.
 
     Neighbours belong to one run if they agree in `keys` and `same` and are at most
-    `max_gap_seconds` apart. A *step* joins two neighbours of a run. Step expressions see them as
-    the structs `origin` and `target`, which hold `event_time`, `line_id` and the `ends` columns.
-    `step_sums` are added up along the run; of `step_firsts` the first value not null is kept.
+    `max_gap_seconds` apart. `step_sums` are added up over the neighbours of a run. They see the two
+    as the structs `origin` and `target`, which hold `event_time`, `line_id` and the `ends` columns.
     """
 
     keys: Sequence[str]
@@ -105,7 +116,6 @@ class RunRule:
     max_gap_seconds: int | None = None
     ends: Sequence[str] = ()
     step_sums: Mapping[str, Column] = field(default_factory=dict)
-    step_firsts: Mapping[str, Column] = field(default_factory=dict)
 
     @property
     def end_columns(self) -> list[str]:
@@ -115,13 +125,15 @@ class RunRule:
 def collapse_runs(rows: DataFrame, rule: RunRule) -> DataFrame:
     """One row per maximal run of rows in report order.
 
-    It has the rule's `keys` and `same`, `n_rows`, the step measures (null without a step), and
+    It has the rule's `keys` and `same`, `n_rows`, the `step_sums` (null for a single row), and
     `first_<name>` and `last_<name>` for `event_time`, `line_id` and each of the rule's `ends`.
     """
     narrow = rows.select(*rule.keys, *rule.same, *rule.end_columns)
+    blocks, is_split = _report_blocks(narrow, rule.keys)
+
+    # Each row starts as a piece of a run. It is widened to one only after the shuffle.
     single_rows = (
-        _report_blocks(narrow, rule.keys)
-        .withColumnRenamed("block", "stretch")
+        blocks.withColumnRenamed("block", "stretch")
         .repartition(*rule.keys, "stretch")
         .selectExpr(
             *rule.keys,
@@ -130,14 +142,14 @@ def collapse_runs(rows: DataFrame, rule: RunRule) -> DataFrame:
             "stretch AS block",
             "1L AS n_rows",
             *(f"{name} AS {end}_{name}" for name in rule.end_columns for end in ("first", "last")),
-            *(f"NULL AS {name}" for name in (*rule.step_sums, *rule.step_firsts)),
+            *(f"NULL AS {name}" for name in rule.step_sums),
         )
     )
-    pieces = _join_pieces(single_rows, rule, "true")
-
-    # Only the first and last piece of a block can go on in another, so only these meet.
-    regrouped = pieces.withColumn("stretch", F.expr("if(at_seam, NULL, block)"))
-    runs = _join_pieces(regrouped, rule, "origin.block != block")
+    runs = _join_pieces(single_rows, rule, "true")
+    if is_split:
+        # Only the first and last piece of a block can go on in another, so only these meet.
+        regrouped = runs.withColumn("stretch", F.expr("if(at_seam, NULL, block)"))
+        runs = _join_pieces(regrouped, rule, "origin.block != block")
     return runs.drop("stretch", "block", "at_seam")
 
 
@@ -169,9 +181,6 @@ def _join_pieces(pieces: DataFrame, rule: RunRule, may_join: str) -> DataFrame:
     for name, value in rule.step_sums.items():
         own, step = F.col(name), F.when(F.col("goes_on"), value)
         measures.append(F.sum(F.coalesce(own + step, own, step)).alias(name))
-    for name, value in rule.step_firsts.items():
-        found = F.coalesce(F.when(F.col("goes_on"), value), name)
-        measures.append(F.min_by(found, F.when(found.isNotNull(), F.col("place"))).alias(name))
     summary = [
         *(f"min_by(first_{name}, place) AS first_{name}" for name in rule.end_columns),
         *(f"max_by(last_{name}, place) AS last_{name}" for name in rule.end_columns),

@@ -24,20 +24,24 @@ Projection = list[Column | str]
 
 @cache
 def _json_projections(feed: Feed) -> list[Projection]:
-    laid_out, record = F.col("laid_out"), F.col("record")
-    event_time = times.utc_time(json_lines.time_text(laid_out, feed))
-    texts = (field for field in feed.fields if field != "time")
+    line = F.col("raw_line")
+
+    def value(parsed: Column, field: str) -> Column:
+        cut_out = json_lines.plain_value(line, feed, field)
+        return F.when(parsed.isNull(), cut_out).otherwise(parsed[field]).alias(field)
+
+    unless_plain = F.when(~json_lines.is_plain(line, feed), json_lines.parsed_values(line, feed))
+    draft, parsed, time = F.col("draft"), F.col("parsed"), F.col("time")
     return [
-        ["*", json_lines.standard_line(F.col("raw_line"), feed).alias("laid_out")],
-        ["*", evaluated_once({"record": laid_out, "event_time": event_time})],
+        ["*", unless_plain.alias("draft")],
+        ["*", evaluated_once({"parsed": draft, "time": value(draft, "time")})],
         [
             *LINE_COLUMNS,
             times.file_day(F.col("src_file"), feed).alias("file_day"),
-            F.col("event_time").isNotNull().alias("is_good"),
-            "event_time",
-            "record",
-            json_lines.time_text(record, feed).alias("time"),
-            *(json_lines.value(record, feed, field).alias(field) for field in texts),
+            time.try_cast("date").isNotNull().alias("is_good"),
+            times.utc_time(time).alias("event_time"),
+            F.coalesce(F.to_json(parsed), line).alias("record"),
+            *(time if field == "time" else value(parsed, field) for field in feed.fields),
         ],
     ]
 
@@ -75,12 +79,17 @@ def good_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def bad_lines(lines: DataFrame, feed: Feed, *, undated_too: bool = False) -> DataFrame:
-    """The bad lines, each with the first `reason` that applies and the `field` concerned.
+    """The bad lines, as `with_reason` gives them.
 
     With `undated_too`, the good lines of files without a day in their name are included.
     """
     unusable = "NOT is_good OR file_day IS NULL" if undated_too else "NOT is_good"
-    return classified(lines, feed).where(unusable).select(_diagnosis(feed))
+    return with_reason(classified(lines, feed).where(unusable), feed)
+
+
+def with_reason(unusable: DataFrame, feed: Feed) -> DataFrame:
+    """Lines that cannot be used, with the first `reason` that applies and the `field` concerned."""
+    return unusable.select(_diagnosis(feed))
 
 
 @cache
@@ -88,11 +97,13 @@ def _diagnosis(feed: Feed) -> Projection:
     line = F.col("raw_line")
     reason = F.when(F.col("is_good"), "undated_file").when(F.trim(line) == "", "blank")
     if feed.is_json:
+
+        def first_field_not_in(members: Column) -> Column:
+            return F.get(F.array_except(F.lit(list(feed.fields)), F.json_object_keys(members)), 0)
+
         parsed = json_lines.only_object(line, json_lines.record_type(feed))
-        absent, null = (
-            F.get(F.array_except(F.lit(list(feed.fields)), F.json_object_keys(members)), 0)
-            for members in (line, F.to_json(parsed, {"ignoreNullFields": "true"}))
-        )
+        absent = first_field_not_in(line)
+        null = first_field_not_in(F.to_json(parsed, {"ignoreNullFields": "true"}))
         field = F.when(null.isNotNull(), F.coalesce(absent, null))
         reason = (
             reason.when(parsed.isNull(), "not_object")

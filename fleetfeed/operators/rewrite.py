@@ -3,45 +3,70 @@
 Any number of days are made in one pass. A template is parsed and joined to its mapping once,
 with one entry per vehicle that holds its images for all dates. Lines are multiplied by their
 dates only after the last shuffle.
+
+`senders` are the distinct identities of each template, as a census finds them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetfeed.feeds import FRAMED, TAXI, Feed
-from fleetfeed.functions import frames, json_lines, times
-from fleetfeed.operators import occurrences, parsing
-from fleetfeed.operators.calendar import DAY_SCHEMA, Day
+from fleetfeed.functions import json_lines, times
+from fleetfeed.operators import parsing
+from fleetfeed.operators.calendar import Day, as_table
 from fleetfeed.operators.draws import permute
 from fleetfeed.operators.lookup import LookupTable
-from fleetfeed.operators.rows import local_table
+from fleetfeed.operators.occurrences import IdSearch, filled
 
 ID_WIDTH = 10
 
 
-def _plan(rows: DataFrame, days: Sequence[Day]) -> DataFrame:
-    return local_table(rows.sparkSession, days, DAY_SCHEMA)
+@dataclass(frozen=True)
+class SwapRule:
+    """How the vehicles of a template trade names.
+
+    Bus records are matched by plate, or with `whole_identity` by plate, id and code. In framed
+    logs the ids of at least `id_width` characters are swapped; shorter ones would match by
+    accident and stay. With `cut_ids`, only the first `id_width` characters of a new id are written.
+    """
+
+    seed: int
+    whole_identity: bool = False
+    id_width: int = ID_WIDTH
+    cut_ids: bool = True
 
+    def __post_init__(self) -> None:
+        if self.id_width < 1:
+            raise ValueError("id_width must be at least 1")
 
-def _daily_images(rows: DataFrame, feed: Feed, days: Sequence[Day], seed: int) -> DataFrame:
+
+def rewrite_lines(
+    lines: DataFrame, senders: DataFrame, feed: Feed, days: Sequence[Day], rule: SwapRule
+) -> DataFrame:
+    """One row per good line and day made from it, with `target_date`, `new_time` and `out_line`."""
+    if feed.is_json:
+        return rewrite_records(lines, feed, draw_record_mapping(senders, feed, days, rule))
+    return rewrite_framed_lines(lines, senders, days, rule)
+
+
+def _daily_images(senders: DataFrame, feed: Feed, days: Sequence[Day], seed: int) -> DataFrame:
     """A permutation of its template's identities for each day."""
-    identities = rows.select("src_file", *feed.identity).distinct()
-    per_day = identities.join(F.broadcast(_plan(rows, days)), "src_file")
+    per_day = senders.join(F.broadcast(as_table(senders.sparkSession, days)), "src_file")
     return permute(per_day, feed.identity, ["src_file", "target_date"], seed)
 
 
 def draw_record_mapping(
-    lines: DataFrame, feed: Feed, days: Sequence[Day], seed: int, *, whole_identity: bool = False
+    senders: DataFrame, feed: Feed, days: Sequence[Day], rule: SwapRule
 ) -> LookupTable:
     """For each template and vehicle of a JSON feed, its `moves`: an `image` for each day.
 
-    A bus plate that has several identities gets the smallest of their images. With
-    `whole_identity` each of them keeps an entry of its own instead.
+    A bus plate that stands for several identities gets the smallest of their images.
     """
-    match = feed.identity if whole_identity else [feed.vehicle]
-    images = _daily_images(parsing.good_lines(lines, feed), feed, days, seed)
+    match = feed.identity if rule.whole_identity else [feed.vehicle]
+    images = _daily_images(senders, feed, days, rule.seed)
     dates = ["file_day", "target_date", "prev_date"]
     if len(match) < len(feed.identity):
         images = images.groupBy("src_file", *match, *dates).agg(F.min("image").alias("image"))
@@ -49,78 +74,51 @@ def draw_record_mapping(
     return LookupTable.of(images.groupBy("src_file", *match).agg(moves))
 
 
-def taxi_id_changes(new_id: Column) -> dict[str, Column]:
-    """A taxi that gets a new id also shows it as its plate."""
-    return {"id": new_id, "vehicleNo": new_id}
+def identity_changes(feed: Feed, image: Column | Mapping[str, Column]) -> dict[str, Column]:
+    """The fields that take a new identity. A taxi also shows its new id as its plate."""
+    changes = {field: image[field] for field in feed.identity}
+    return changes | {"vehicleNo": image["id"]} if feed == TAXI else changes
 
 
 def rewrite_records(lines: DataFrame, feed: Feed, mapping: LookupTable) -> DataFrame:
-    """One row per record and day made from it, with `image`, `new_time` and `out_line`."""
+    """`rewrite_lines` for a JSON feed. A row keeps the record's old fields beside its `image`."""
     match = [name for name in mapping.entries.columns if name != "moves"]
     records = parsing.good_lines(lines, feed).drop("file_day")
     new_time = times.moved_time(*map(F.col, ("time", "file_day", "target_date", "prev_date")))
-    if feed == TAXI:
-        changes = taxi_id_changes(F.col("image.id"))
-    else:
-        changes = {name: F.col(f"image.{name}") for name in feed.identity}
-    out_line = json_lines.standard_line(feed, {**changes, "time": F.col("new_time")})
+    changes = identity_changes(feed, F.col("image")) | {"time": F.col("new_time")}
     return (
         mapping.attach(records, match)
-        .selectExpr("* EXCEPT (moves)", "inline(moves)")
+        .selectExpr("* EXCEPT (moves)", "inline_outer(moves)")
         .withColumn("new_time", new_time)
-        .withColumn("out_line", out_line)
+        .withColumn("out_line", json_lines.with_values(F.col("record"), feed, changes))
     )
 
 
 def rewrite_framed_lines(
-    lines: DataFrame, days: Sequence[Day], seed: int, *, width: int = ID_WIDTH, cut: bool = True
+    lines: DataFrame, senders: DataFrame, days: Sequence[Day], rule: SwapRule
 ) -> DataFrame:
-    """One row per good line and day made from it: `old_ids`, `new_ids`, `new_time`, `out_line`.
+    """`rewrite_lines` for the framed log, whose ids are swapped wherever they stand in a line.
 
-    A file's device ids of at least `width` characters are swapped wherever they stand in its
-    lines. Shorter ones would match by accident and stay. An image is written with its first
-    `width` characters, or whole if `cut` is false.
+    `old_ids` lists the replaced occurrences and `new_ids` their uncut images.
     """
-    if width < 1:
-        raise ValueError("width must be at least 1")
-    long_ids = parsing.segments(lines).where(F.length("device_id") >= width)
-    by_date = "sort_array(collect_list(struct(target_date, image.device_id))).device_id AS images"
-    pool = LookupTable.of(
-        _daily_images(long_ids, FRAMED, days, seed)
+    pool = senders.where(F.length("device_id") >= rule.id_width)
+    by_date = F.sort_array(F.collect_list(F.struct("target_date", "image.device_id")))
+    images = (
+        _daily_images(pool, FRAMED, days, rule.seed)
         .groupBy("src_file", "device_id")
-        .agg(F.expr(by_date))
-    )
-    good = parsing.good_lines(lines, FRAMED)
-    found = occurrences.find_occurrences(good, pool, shortest=width, scope=["src_file"])
-    dates = (
-        _plan(lines, days)
-        .groupBy("src_file", "file_day")
-        .agg(F.expr("sort_array(collect_list(target_date)) AS dates"))
+        .agg(by_date["device_id"].alias("replacement"))
     )
+    turn = "row_number() OVER (PARTITION BY src_file ORDER BY target_date) - 1"
+    dates = as_table(lines.sparkSession, days).withColumn("turn", F.expr(turn))
 
-    def moved(target_date: Column, place: Column) -> Column:
-        new_ids = F.transform("hits", lambda hit: F.get(hit["images"], place))
-        written = F.transform(new_ids, lambda text: F.substring(text, 1, width)) if cut else new_ids
-        line = times.with_date(occurrences.filled(F.col("gaps"), written), target_date)
-        return F.struct(
-            target_date.alias("target_date"), new_ids.alias("new_ids"), line.alias("out_line")
-        )
+    def as_written(new_id: Column) -> Column:
+        return F.substring(new_id, 1, rule.id_width) if rule.cut_ids else new_id
 
     return (
-        occurrences.cut_at_occurrences(good, found, ["images"])
+        IdSearch(images, scope=["src_file"])
+        .cut_at_ids(lines)
         .join(F.broadcast(dates), "src_file")
-        .select(
-            *occurrences.LINE_KEY,
-            "file_day",
-            F.col("hits.device_id").alias("old_ids"),
-            F.inline(F.transform("dates", moved)),
-        )
-        .withColumn("new_time", F.substring("out_line", 1, frames.HEADER_TIME_LENGTH))
+        .withColumn("new_time", times.with_date(F.col("time"), F.col("target_date")))
+        .withColumn("new_ids", F.expr("transform(replacements, images -> images[turn])"))
+        .withColumn("out_line", F.concat("new_time", filled(F.col("new_ids"), as_written)))
     )
-
-
-def rewrite_lines(lines: DataFrame, feed: Feed, days: Sequence[Day], seed: int) -> DataFrame:
-    """The `out_line` of every day in `days`, for any feed and with its usual settings."""
-    if feed.is_json:
-        return rewrite_records(lines, feed, draw_record_mapping(lines, feed, days, seed))
-    return rewrite_framed_lines(lines, days, seed)

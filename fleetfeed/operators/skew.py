@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetfeed.session import shuffle_partitions
+from fleetfeed.session import materialize_measured, shuffle_partitions
 
 # The probe looks at one row in 2 ** PROBE_BITS.
 PROBE_BITS = 5
@@ -17,29 +17,25 @@ PROBE_BITS = 5
 # Keys that the probe meets less often than this are too small to matter.
 LEAST_PROBE_COUNT = 16
 
+# A key is hot if an average task of a shuffle could hold fewer than this many of its size.
+KEYS_PER_TASK = 4
 
-def _probe(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """Choosing by a hash of `row_id` lets Spark choose before it parses the lines."""
-    chosen = f"shiftrightunsigned(xxhash64('probe', {row_id}), {64 - PROBE_BITS}) = 0"
-    return rows.where(chosen).groupBy(*keys).count()
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], row_id: str = "line_id") -> DataFrame | None:
+    """The hot keys, each with the `n_parts` into which to split it; None if there is none.
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str], row_id: str = "line_id") -> bool:
-    """Whether some key has more rows than an average task of a shuffle would get."""
-    largest, total = _probe(rows, keys, row_id).selectExpr("max(count)", "sum(count)").first()
-    average_task = (total or 0) / shuffle_partitions(rows.sparkSession)
-    return (largest or 0) > max(average_task, LEAST_PROBE_COUNT)
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str], row_id: str = "line_id") -> DataFrame:
-    """The keys larger than a quarter of an average task, with the `n_parts` that cures this.
-
-    There can be no more than four such keys per shuffle partition, however large the data is.
+    There can be only `KEYS_PER_TASK` of them per shuffle partition, however large the data is, so
+    they may be broadcast. Rows are probed by a hash of `row_id`, which lets Spark choose them
+    before it parses the lines.
     """
-    counts = _probe(rows, keys, row_id)
-    part_size = counts.agg(F.sum("count")).scalar() / (4 * shuffle_partitions(rows.sparkSession))
-    return (
+    is_probed = f"shiftrightunsigned(xxhash64('probe', {row_id}), {64 - PROBE_BITS}) = 0"
+    counts = rows.where(is_probed).groupBy(*keys).count()
+    most_parts = KEYS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    part_size = counts.agg(F.sum("count")).scalar() / most_parts
+    hot, found = materialize_measured(
         counts.where(F.col("count") > LEAST_PROBE_COUNT)
         .select(*keys, F.ceil(F.col("count") / part_size).alias("n_parts"))
-        .where("n_parts > 1")
+        .where("n_parts > 1"),
+        n_keys=F.count("*"),
     )
+    return hot if found["n_keys"] else None

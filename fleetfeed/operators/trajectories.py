@@ -5,7 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetfeed.feeds import FRAMED
 from fleetfeed.functions import frames, times
+from fleetfeed.operators.census import Census, take_census
 from fleetfeed.operators.draws import drawn_position
 from fleetfeed.operators.lookup import LookupTable
 from fleetfeed.operators.ordering import number_rows
@@ -14,18 +16,16 @@ DEVICE_KEY = ("src_file", "device_id")
 SEGMENT_ORDER = ("event_time", "line_id", "segment_no")
 
 
-def device_spans(segments: DataFrame) -> DataFrame:
-    """Each device's `n_segments` and the places of its first and last segment."""
+def device_census(lines: DataFrame) -> Census:
+    """A census whose senders are *spans*: `n_segments` and the places of the first and last."""
     place = F.struct(*SEGMENT_ORDER)
-    return segments.groupBy(*DEVICE_KEY).agg(
-        F.count("*").alias("n_segments"),
-        F.min(place).alias("first_place"),
-        F.max(place).alias("last_place"),
+    return take_census(
+        lines, FRAMED, n_segments=F.count("*"), first_place=F.min(place), last_place=F.max(place)
     )
 
 
 def without_ends(segments: DataFrame, spans: LookupTable) -> DataFrame:
-    """All segments but each device's first and last, given its `device_spans`.
+    """All segments but each device's first and last, given its span.
 
     No trajectory is sorted or gathered for this, so its length does not matter.
     """
@@ -34,9 +34,9 @@ def without_ends(segments: DataFrame, spans: LookupTable) -> DataFrame:
     return spans.attach(segments, DEVICE_KEY).where(~is_end)
 
 
-def device_pool(segments: DataFrame) -> LookupTable:
-    """The `device_spans`, numbered within their file so that one can be drawn by its number."""
-    return LookupTable.of(number_rows(device_spans(segments), ["src_file"], ["device_id"]))
+def device_pool(spans: DataFrame) -> LookupTable:
+    """The `spans`, numbered within their file so that a device can be drawn by its number."""
+    return LookupTable.of(number_rows(spans, ["src_file"], ["device_id"]))
 
 
 def with_drawn_ids(

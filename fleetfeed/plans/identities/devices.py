@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from fleetfeed.feeds import FRAMED
 from fleetfeed.functions import frames
-from fleetfeed.operators import occurrences, parsing
+from fleetfeed.operators import parsing
 from fleetfeed.operators.lookup import LookupTable
+from fleetfeed.operators.occurrences import IdSearch
 from fleetfeed.operators.rewrite import ID_WIDTH
 from fleetfeed.operators.trajectories import DEVICE_KEY
 from fleetfeed.sources.archive import Archive
@@ -39,14 +40,11 @@ def embedded_id_hits(spark: SparkSession, source: str, *, id_width: int = ID_WID
     touch an ASCII letter or digit, would even survive a replacement of whole tokens.
     """
     lines = Archive(spark, source).lines(FRAMED)
-    ids = LookupTable.of(_long_ids(lines, id_width))
-    found = occurrences.find_occurrences(
-        parsing.good_lines(lines, FRAMED), ids, shortest=id_width, scope=["src_file"]
-    )
-    return found.groupBy(*DEVICE_KEY, "n_segments").agg(
+    hits = IdSearch(_long_ids(lines, id_width), scope=["src_file"]).hits(lines)
+    return hits.groupBy(*DEVICE_KEY, "n_segments").agg(
         F.count_distinct("line_id").alias("n_lines"),
         F.count("*").alias("n_hits"),
-        F.count_if(occurrences.touches("[A-Za-z0-9]")).alias("n_inside"),
+        F.count_if(F.concat("before", "after").rlike("[A-Za-z0-9]")).alias("n_inside"),
     )
 
 

@@ -47,8 +47,7 @@ def bus_remap_by_list(spark: SparkSession, source: str, output: str | None = Non
 def framed_remap_by_list(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Replace the device ids in `id_maps` wherever they stand as whole tokens in framed lines."""
     archive = Archive(spark, source)
-    lines = parsing.good_lines(archive.lines(FRAMED), FRAMED)
-    relabelled = id_lists.relabel_tokens(lines, archive.list("id_maps")).select(
+    relabelled = id_lists.relabel_tokens(archive.lines(FRAMED), archive.list("id_maps")).select(
         "line_id", "src_file", "n_replaced", "out_line"
     )
     return _written(relabelled, output, FRAMED)

@@ -43,8 +43,8 @@ def json_fixed_layout(
         parsing.good_lines(archive.lines(feed), feed).select(
             F.lit(feed.name).alias("feed"),
             "line_id",
-            json_lines.standard_line(feed).alias("out_line"),
-            json_lines.unescaped_line(feed).alias("plain_line"),
+            F.col("record").alias("out_line"),
+            json_lines.unescaped_line(F.col("record"), feed).alias("plain_line"),
             "raw_line",
         )
         for feed in JSON_FEEDS

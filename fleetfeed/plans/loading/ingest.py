@@ -11,7 +11,7 @@ from fleetfeed.operators import parsing
 from fleetfeed.operators.lookup import LookupTable
 from fleetfeed.operators.rows import union_all
 from fleetfeed.session import output_folder, run_together
-from fleetfeed.sinks.quarantine import handle_bad_lines, quarantine_table
+from fleetfeed.sinks.quarantine import quarantine_bad_lines, quarantine_table
 from fleetfeed.sinks.tables import StoredTable
 from fleetfeed.sources.archive import Archive
 
@@ -89,7 +89,7 @@ def _ingest(
     run_together(
         spark,
         lambda: table.reload(typed(lines), lines.select("src_file")),
-        lambda: handle_bad_lines({feed: lines}, output, "quarantine"),
+        lambda: quarantine_bad_lines({feed: lines}, output),
     )
     return table.read()
 
@@ -128,7 +128,7 @@ def bad_line_quarantine(spark: SparkSession, source: str, output: str | None = N
     """Set aside the unusable lines of all feeds in `<output>/quarantine`, each with its reason."""
     archive = Archive(spark, source)
     output = output_folder(spark, output)
-    handle_bad_lines({feed: archive.lines(feed) for feed in ALL_FEEDS}, output, "quarantine")
+    quarantine_bad_lines({feed: archive.lines(feed) for feed in ALL_FEEDS}, output)
     return quarantine_table(spark, output).read()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfeed.feeds import ALL_FEEDS, TAXI, Feed
-from fleetfeed.functions import json_lines, times
+from fleetfeed.functions import times
 from fleetfeed.operators import parsing
 from fleetfeed.operators.rows import in_even_parts, union_all
 from fleetfeed.session import output_folder
@@ -46,7 +46,7 @@ def late_record_merge(
             times.date_of(F.col("event_time")).alias("event_date"),
             "line_id",
             "file_day",
-            json_lines.standard_line(TAXI).alias("out_line"),
+            F.col("record").alias("out_line"),
         )
         table.upsert(records, _latest_records)
     return table.read()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetfeed.feeds import FRAMED
 from fleetfeed.functions import frames, positions, times
 from fleetfeed.operators import parsing, trajectories
+from fleetfeed.operators.census import take_census
 from fleetfeed.operators.draws import DEFAULT_SEED
 from fleetfeed.plans.models.saving import ModelFolder
 from fleetfeed.session import materialize_measured, run_together
@@ -30,9 +31,9 @@ def resampled_track_detector(
     its area under the ROC curve are saved in `<output>/resampling_model/`.
     """
     folder = ModelFolder(spark, output, "resampling_model")
-    segments = parsing.segments(Archive(spark, source).dated_lines(FRAMED))
-    pool = trajectories.device_pool(segments)
-    examples = trajectories.with_drawn_ids(segments, pool, seed).selectExpr(
+    lines = Archive(spark, source).dated_lines(FRAMED)
+    pool = trajectories.device_pool(take_census(lines, FRAMED).senders)
+    examples = trajectories.with_drawn_ids(parsing.segments(lines), pool, seed).selectExpr(
         "* EXCEPT (device_id, drawn_id)",
         "stack(2, device_id, 'recorded', drawn_id, 'resampled') AS (device_id, kind)",
     )

@@ -1,6 +1,6 @@
 """Jumps, trips and stop visits along the trajectories of taxis and buses."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfeed.feeds import BUS, JSON_FEEDS, TAXI
@@ -17,10 +17,6 @@ MAX_GAP_SECONDS = 600
 _POINT = ["event_time", "line_id", "try_cast(lon AS double) lon", "try_cast(lat AS double) lat"]
 
 
-def _step_km() -> Column:
-    return great_circle_km(*map(F.col, ("origin.lon", "origin.lat", "target.lon", "target.lat")))
-
-
 def track_jump_check(
     spark: SparkSession, source: str, *, least_km: float = 1.0, top_speed_kmh: float = 200.0
 ) -> DataFrame:
@@ -36,21 +32,22 @@ def track_jump_check(
         )
         for feed in JSON_FEEDS
     )
-    km = _step_km()
-    seconds = F.expr("unix_seconds(target.event_time) - unix_seconds(origin.event_time)")
-    is_jump = km > F.greatest(F.lit(least_km), seconds * top_speed_kmh / SECONDS_PER_HOUR)
-    rule = RunRule(
-        keys=["feed", "src_file", "vehicle"],
-        ends=["lon", "lat"],
-        step_sums={"n_jumps": is_jump.cast("long"), "driven_km": F.when(~is_jump, km)},
-        step_firsts={"first_jump_line_id": F.when(is_jump, F.col("target.line_id"))},
-    )
-    return collapse_runs(fixes, rule).selectExpr(
-        *rule.keys,
-        "n_rows AS n_fixes",
-        "coalesce(n_jumps, 0) AS n_jumps",
-        "first_jump_line_id",
-        "coalesce(driven_km, 0) AS driven_km",
+    track = ["feed", "src_file", "vehicle"]
+    km = great_circle_km(*map(F.col, ("previous.lon", "previous.lat", "lon", "lat")))
+    seconds = F.expr("unix_seconds(event_time) - unix_seconds(previous.event_time)")
+    reach_km = F.greatest(F.lit(least_km), seconds * top_speed_kmh / SECONDS_PER_HOUR)
+    return (
+        with_neighbours(fixes, track, ["event_time", "lon", "lat"])
+        .withColumns({"km": km, "reach_km": reach_km})
+        .groupBy(*track)
+        .agg(
+            F.count("*").alias("n_fixes"),
+            F.expr("count_if(km > reach_km) AS n_jumps"),
+            F.expr("min(if(km > reach_km, struct(event_time, line_id), NULL)).line_id").alias(
+                "first_jump_line_id"
+            ),
+            F.expr("sum(if(km <= reach_km, km, 0)) AS driven_km"),
+        )
     )
 
 
@@ -64,12 +61,13 @@ def taxi_trips(
     fixes = parsing.fixes(Archive(spark, source).lines(TAXI), TAXI).selectExpr(
         "src_file", "id", "vehicleNo AS vehicle_no", "carry = '1' AS hired", *_POINT
     )
+    km = great_circle_km(*map(F.col, ("origin.lon", "origin.lat", "target.lon", "target.lat")))
     rule = RunRule(
         keys=["src_file", "id", "vehicle_no"],
         same=["hired"],
         max_gap_seconds=max_gap_seconds,
         ends=["lon", "lat"],
-        step_sums={"length_km": _step_km()},
+        step_sums={"length_km": km},
     )
     trips = collapse_runs(fixes, rule).where("hired AND n_rows > 1")
     return trips.selectExpr(

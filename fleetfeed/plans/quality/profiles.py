@@ -112,9 +112,9 @@ def _key_counts(lines: DataFrame, feed: Feed) -> DataFrame:
     Lines with the same keys are counted together before the keys are taken apart.
     """
     line = F.col("raw_line")
-    envelope = json_lines.parse_enveloped(line, "map<string, string>").alias("envelope")
-    loose = F.when(~json_lines.is_plain(line, feed), F.struct(envelope))
-    members = json_lines.only_object(F.col("loose.envelope"))
+    as_map = json_lines.only_object(line, "map<string, string>").alias("members")
+    loose = F.when(~json_lines.is_plain(line, feed), F.struct(as_map))
+    members = F.col("loose.members")
     keys = F.when(F.isnull("loose"), F.lit(list(feed.fields))).otherwise(F.map_keys(members))
     nulls = F.transform(F.map_values(members), lambda value: value.isNull())
     last_is_null = "get(reverse(nulls), int(array_position(reverse(keys), json_key)) - 1)"

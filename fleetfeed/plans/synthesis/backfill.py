@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from fleetfeed.feeds import ALL_FEEDS, BUS, FRAMED, JSON_FEEDS, Feed
 from fleetfeed.functions import frames, times
-from fleetfeed.operators import calendar, parsing, rewrite
+from fleetfeed.operators import calendar, parsing
 from fleetfeed.operators.calendar import Day
+from fleetfeed.operators.census import take_census
 from fleetfeed.operators.draws import DEFAULT_SEED
+from fleetfeed.operators.rewrite import SwapRule, rewrite_lines
 from fleetfeed.operators.rows import local_table, union_all
 from fleetfeed.session import output_folder, run_together
 from fleetfeed.sinks.days import DayFolders
@@ -67,25 +69,29 @@ class Backfill:
             day: self.folders.as_finished(day) for day in days if self.folders.is_finished(day)
         }
         missing = [day for day in days if day not in finished]
-        lines = {
-            feed: self.template_lines(feed, missing)
-            for feed in ALL_FEEDS
-            if any(day.feed == feed.name for day in missing)
-        }
-        if lines:
-            run_together(
+        feeds = [feed for feed in ALL_FEEDS if any(day.feed == feed.name for day in missing)]
+        if feeds:
+            censuses = run_together(
                 self.spark,
-                partial(handle_bad_lines, lines, self.output, "quarantine"),
-                *(partial(self._write, feed, lines[feed], missing) for feed in lines),
+                *(partial(take_census, self.template_lines(feed, missing), feed) for feed in feeds),
+            )
+            writes = (
+                partial(self._write, feed, census.senders, missing)
+                for feed, census in zip(feeds, censuses, strict=True)
             )
+            quarantine = partial(handle_bad_lines, censuses, self.output, "quarantine")
+            run_together(self.spark, quarantine, *writes)
         return [finished.get(day, day) for day in days]
 
-    def _write(self, feed: Feed, lines: DataFrame, days: Sequence[Day]) -> None:
+    def rewritten(self, feed: Feed, senders: DataFrame, days: Sequence[Day]) -> DataFrame:
+        """The lines of the feed's `days`."""
+        lines = self.template_lines(feed, days)
+        return rewrite_lines(lines, senders, feed, days, SwapRule(self.seed))
+
+    def _write(self, feed: Feed, senders: DataFrame, days: Sequence[Day]) -> None:
         of_feed = (day for day in days if day.feed == feed.name)
         for batch in batched(sorted(of_feed, key=attrgetter("file_day")), DAYS_PER_JOB):
-            used = lines.where(F.col("src_file").isin(sorted({day.src_file for day in batch})))
-            rewritten = rewrite.rewrite_lines(used, feed, batch, self.seed)
-            self.folders.write(rewritten, batch, self.seed)
+            self.folders.write(self.rewritten(feed, senders, batch), batch, self.seed)
 
 
 def _is_one_of(feeds: Sequence[Feed]) -> Column:
@@ -198,7 +204,8 @@ def bus_weekday_backfill(
     targets = run.covered_targets([BUS])
     planned = calendar.with_weekday_template(targets, run.archive.templates([BUS]))
     days = run.make(calendar.as_days(planned))
-    return rewrite.rewrite_lines(run.template_lines(BUS, days), BUS, days, seed).selectExpr(
+    senders = take_census(run.template_lines(BUS, days), BUS).senders
+    return run.rewritten(BUS, senders, days).selectExpr(
         "target_date",
         "line_id",
         "src_file AS template_file",

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from fleetfeed.errors import FleetFeedError
 from fleetfeed.feeds import BUS, FRAMED, TAXI, Feed
 from fleetfeed.functions import frames, times
-from fleetfeed.operators import calendar, parsing, rewrite
+from fleetfeed.operators import calendar, parsing
 from fleetfeed.operators.calendar import Day
+from fleetfeed.operators.census import take_census
 from fleetfeed.operators.draws import DEFAULT_SEED
+from fleetfeed.operators.rewrite import ID_WIDTH, SwapRule, rewrite_lines
 from fleetfeed.operators.rows import evaluated_once, local_table
 from fleetfeed.session import output_folder, run_together
 from fleetfeed.sinks.days import DayFolders
@@ -82,7 +84,7 @@ def make_day(
     seed: int = DEFAULT_SEED,
     on_bad: OnBad = "quarantine",
     whole_identity: bool = False,
-    id_width: int = rewrite.ID_WIDTH,
+    id_width: int = ID_WIDTH,
     cut_ids: bool = True,
 ) -> DataFrame:
     """Make a synthetic day of any feed: shuffle a template's vehicles and give it a new date.
@@ -95,21 +97,18 @@ def make_day(
     logs the ids of at least `id_width` characters are swapped, and cut to it if `cut_ids`.
     Returns the written lines with their old and new ids.
     """
+    rule = SwapRule(seed, whole_identity, id_width, cut_ids)
     archive = Archive(spark, source)
     output = output_folder(spark, output)
     days = plan_day(archive, feed, new_date, prev_date, template, seed)
     folders = DayFolders(spark, output, per_template=True)
     folders.require_absent(days)
     lines = archive.lines(feed, [day.src_file for day in days])
-
-    def rewritten_lines() -> DataFrame:
-        if not feed.is_json:
-            return rewrite.rewrite_framed_lines(lines, days, seed, width=id_width, cut=cut_ids)
-        moves = rewrite.draw_record_mapping(lines, feed, days, seed, whole_identity=whole_identity)
-        return rewrite.rewrite_records(lines, feed, moves)
-
+    census = take_census(lines, feed)
     rewritten, _ = run_together(
-        spark, rewritten_lines, lambda: handle_bad_lines({feed: lines}, output, on_bad)
+        spark,
+        lambda: rewrite_lines(lines, census.senders, feed, days, rule),
+        lambda: handle_bad_lines([census], output, on_bad),
     )
     folders.write(rewritten, days, seed)
     return rewritten.selectExpr(
@@ -151,7 +150,7 @@ def framed_day_rewrite(
     output: str | None = None,
     *,
     new_date: date = DEFAULT_NEW_DATE,
-    id_width: int = rewrite.ID_WIDTH,
+    id_width: int = ID_WIDTH,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Turn every recorded framed day into a synthetic one, with ids swapped wherever they stand."""

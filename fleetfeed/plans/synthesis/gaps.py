@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from fleetfeed.feeds import ALL_FEEDS, FRAMED, Feed
 from fleetfeed.functions import frames
-from fleetfeed.operators import calendar, parsing, rewrite
+from fleetfeed.operators import calendar, parsing
 from fleetfeed.operators.calendar import Day
+from fleetfeed.operators.census import take_census
 from fleetfeed.operators.draws import DEFAULT_SEED
+from fleetfeed.operators.rewrite import SwapRule, rewrite_lines
 from fleetfeed.operators.rows import union_all
 from fleetfeed.session import materialize, output_folder, run_together
 from fleetfeed.sinks.tables import StoredTable
@@ -95,7 +97,8 @@ def _unbroken_lines(archive: Archive, feed: Feed, gaps: list[Day], seed: int) ->
     )
     if days := [day for day in gaps if day.feed == feed.name]:
         templates = archive.lines(feed, [day.src_file for day in days])
-        filled = rewrite.rewrite_lines(templates, feed, days, seed).selectExpr(
+        senders = take_census(templates, feed).senders
+        filled = rewrite_lines(templates, senders, feed, days, SwapRule(seed)).selectExpr(
             "target_date AS archive_day",
             "line_id",
             "src_file",

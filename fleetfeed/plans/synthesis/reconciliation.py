@@ -9,6 +9,7 @@ from fleetfeed.errors import CheckFailedError
 from fleetfeed.feeds import TAXI
 from fleetfeed.functions import times
 from fleetfeed.operators import parsing, rewrite
+from fleetfeed.operators.census import take_census
 from fleetfeed.operators.draws import DEFAULT_SEED
 from fleetfeed.operators.lookup import LookupTable
 from fleetfeed.plans.synthesis.days import DEFAULT_NEW_DATE, EVERY_DAY, plan_day
@@ -39,7 +40,8 @@ def rewrite_reconciliation(
     folders.require_absent(days)
 
     lines = archive.lines(TAXI, [day.src_file for day in days])
-    mapping = rewrite.draw_record_mapping(lines, TAXI, days, seed)
+    senders = take_census(lines, TAXI).senders
+    mapping = rewrite.draw_record_mapping(senders, TAXI, days, rewrite.SwapRule(seed))
     pairs = mapping.entries.selectExpr("src_file", "id AS old_id", "moves[0].image.id AS new_id")
     pairs_folder = f"{output}/mapping/{new_date}"
     run_together(

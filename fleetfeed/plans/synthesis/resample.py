@@ -46,14 +46,14 @@ def framed_log_resample(
     storage = Storage(spark, output)
     storage.require_absent(folder)
     lines = Archive(spark, source).lines(FRAMED, files)
-    segments = parsing.segments(lines)
+    census = trajectories.device_census(lines)
     pool, _ = run_together(
         spark,
-        lambda: trajectories.device_pool(segments),
-        lambda: handle_bad_lines({FRAMED: lines}, output, on_bad),
+        lambda: trajectories.device_pool(census.senders),
+        lambda: handle_bad_lines([census], output, on_bad),
     )
 
-    drawn = trajectories.with_drawn_ids(segments, pool, seed, drop_ends=drop_ends)
+    drawn = trajectories.with_drawn_ids(parsing.segments(lines), pool, seed, drop_ends=drop_ends)
     merged = trajectories.merge_by_header(drawn, new_date)
     numbered, inputs = run_together(
         spark,
@@ -134,7 +134,7 @@ def resample_loss(spark: SparkSession, source: str) -> DataFrame:
         )
     )
     segments = parsing.segments(lines)
-    spans = LookupTable.of(trajectories.device_spans(segments))
+    spans = LookupTable.of(trajectories.device_census(lines).senders)
     open_ended = "size(fields) >= 3 AND NOT endswith(element_at(fields, -1), '#')"
     of_kept = (
         trajectories.without_ends(segments, spans)

@@ -1,7 +1,7 @@
 """What jobs do with input they cannot use."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetfeed.errors import BadLinesError
 from fleetfeed.feeds import Feed
 from fleetfeed.operators import parsing
+from fleetfeed.operators.census import Census
 from fleetfeed.operators.rows import union_all
 from fleetfeed.sinks.tables import StoredTable
 
@@ -23,17 +24,24 @@ def quarantine_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/quarantine", ["feed", "src_file"])
 
 
-def handle_bad_lines(lines: Mapping[Feed, DataFrame], output: str, on_bad: OnBad) -> None:
-    """Quarantine the bad ones among `lines`, replacing those of the same files, or fail."""
+def quarantine_bad_lines(lines: Mapping[Feed, DataFrame], output: str) -> None:
+    """Quarantine the bad ones among `lines`, in the place of earlier ones of the same files."""
     bad = union_all(parsing.bad_lines(rows, feed) for feed, rows in lines.items())
+    files = union_all(
+        rows.select(F.lit(feed.name).alias("feed"), "src_file") for feed, rows in lines.items()
+    )
+    quarantine_table(bad.sparkSession, output).reload(bad, files)
+
+
+def handle_bad_lines(censuses: Sequence[Census], output: str, on_bad: OnBad) -> None:
+    """Quarantine the bad lines that `censuses` have found already, or fail on the first."""
+    bad = union_all(census.bad_lines for census in censuses)
     if on_bad == "quarantine":
-        files = union_all(
-            rows.select(F.lit(feed.name).alias("feed"), "src_file") for feed, rows in lines.items()
-        )
+        files = union_all(census.files for census in censuses)
         quarantine_table(bad.sparkSession, output).reload(bad, files)
     elif on_bad != "fail":
         raise ValueError(f"on_bad must be 'quarantine' or 'fail', not {on_bad!r}")
-    elif line := bad.first():
+    elif line := bad.orderBy("feed", "line_id").first():
         raise BadLinesError(
             f"{line.src_file}, line id {line.line_id} is bad ({line.reason}): {line.raw_line!r}"
         )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfeed.feeds import ALL_FEEDS, BUS, JSON_FEEDS
-from fleetfeed.functions import json_lines, positions, times
+from fleetfeed.functions import positions, times
 from fleetfeed.operators import parsing
 from fleetfeed.operators.rows import union_all
 from fleetfeed.session import materialize
@@ -23,7 +23,7 @@ def stream_bus_dedup(
     job = StreamJob(spark, source, output, pace)
     table = job.table("bus_records", ["event_date"])
     records = parsing.good_lines(job.lines(BUS), BUS).select(
-        json_lines.standard_line(BUS).alias("out_line"),
+        F.col("record").alias("out_line"),
         F.col("vehicleNo").alias("vehicle_no"),
         "event_time",
         times.date_of(F.col("event_time")).alias("event_date"),

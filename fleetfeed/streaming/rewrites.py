@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetfeed.feeds import FRAMED, TAXI
 from fleetfeed.functions import frames, json_lines, times
 from fleetfeed.operators import id_lists, parsing
-from fleetfeed.operators.rewrite import taxi_id_changes
+from fleetfeed.operators.rewrite import identity_changes
 from fleetfeed.plans.synthesis.days import DEFAULT_NEW_DATE
 from fleetfeed.streaming.runner import CATCH_UP, Pace, StreamJob
 
@@ -37,7 +37,7 @@ def stream_taxi_rewrite(
     new_time = times.moved_time(
         F.col("time"), F.col("file_day"), target_date, F.date_sub(target_date, 1)
     )
-    changes = {**taxi_id_changes(F.col("new_id")), "time": F.col("new_time")}
+    changes = identity_changes(TAXI, {"id": F.col("new_id")}) | {"time": F.col("new_time")}
     rewritten = (
         id_lists.with_listed_id(records, TAXI, job.archive.list("id_maps"))
         .withColumn("new_time", new_time)
@@ -46,7 +46,7 @@ def stream_taxi_rewrite(
             target_date.alias("target_date"),
             "new_id",
             "new_time",
-            json_lines.standard_line(TAXI, changes).alias("out_line"),
+            json_lines.with_values(F.col("record"), TAXI, changes).alias("out_line"),
             F.lit(True).alias("synthetic"),
         )
     )

@@ -17,14 +17,15 @@ from tests.support import model
 from tests.support.compare import assert_same_rows, grouped, rows_of
 
 
-@pytest.fixture(params=["spread over hours", "all in one second"])
+@pytest.fixture(params=["no hot vehicle", "spread over hours", "all in one second"])
 def skewed_reports(spark, request):
-    """Reports of which a third belong to one vehicle."""
+    """Reports of which a third may belong to one vehicle."""
     rng = random.Random(2)
     start = datetime(2016, 6, 1, tzinfo=UTC)
     rows = []
     for line_id in rng.sample(range(10**6), 6000):
-        vehicle = "hot" if rng.random() < 1 / 3 else f"v{rng.randrange(150)}"
+        is_hot = rng.random() < 1 / 3 and request.param != "no hot vehicle"
+        vehicle = "hot" if is_hot else f"v{rng.randrange(150)}"
         stuck = vehicle == "hot" and request.param == "all in one second"
         time = start + timedelta(seconds=0 if stuck else rng.randrange(0, 90000, 30))
         rows.append((vehicle, time, line_id, rng.choices("ab", [30, 1])[0], rng.randrange(100)))
@@ -47,8 +48,7 @@ def test_runs_are_joined_across_blocks(skewed_reports, either_size):
         keys=["vehicle"],
         same=["state"],
         ends=["x"],
-        step_sums={"travel": F.abs(climb)},
-        step_firsts={"first_leap": F.when(climb > 80, F.col("target.line_id"))},
+        step_sums={"travel": F.abs(climb), "leaps": F.when(climb > 80, F.col("target.line_id"))},
     )
     expected = []
     for vehicle, track in grouped(rows_of(skewed_reports), "vehicle").items():
@@ -56,12 +56,13 @@ def test_runs_are_joined_across_blocks(skewed_reports, either_size):
         for state, rows in groupby(track, key=lambda row: row["state"]):
             run = list(rows)
             steps = [(b["x"] - a["x"], b["line_id"]) for a, b in pairwise(run)]
+            leaps = [line_id for dx, line_id in steps if dx > 80]
             expected.append(
                 {"vehicle": vehicle, "state": state, "n_rows": len(run)}
                 | {f"first_{name}": run[0][name] for name in rule.end_columns}
                 | {f"last_{name}": run[-1][name] for name in rule.end_columns}
                 | {"travel": sum(abs(dx) for dx, _ in steps) if steps else None}
-                | {"first_leap": next((line_id for dx, line_id in steps if dx > 80), None)}
+                | {"leaps": sum(leaps) if leaps else None}
             )
     assert_same_rows(rows_of(ordering.collapse_runs(skewed_reports, rule)), expected)
 
