@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 
 from fleetfeed.errors import FleetFeedError
 from fleetfeed.feeds import Feed, feed_named
-from fleetfeed.plans.identities import buses, devices, lists, permutations, relabel
+from fleetfeed.plans.identities import buses, devices, lists, permutations, relabel, taxis
 from fleetfeed.plans.loading import exports, ingest, merging
 from fleetfeed.plans.models import resampling, shifts, speeds, volumes
 from fleetfeed.plans.movement import grid, tracks
 from fleetfeed.plans.quality import copies, estimates, profiles, screening
-from fleetfeed.plans.synthesis import backfill, days, gaps, reconciliation, resample
+from fleetfeed.plans.synthesis import audit, backfill, days, gaps, reconciliation, resample
 from fleetfeed.session import build_session
 from fleetfeed.streaming import device_state, monitors, replay, rewrites
 from fleetfeed.streaming.runner import Pace
@@ -40,6 +40,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     backfill.bus_weekday_backfill,
     backfill.backfill_resume,
     backfill.date_range_expansion,
+    audit.backfill_audit,
     gaps.archive_gap_fill,
     reconciliation.rewrite_reconciliation,
     ingest.taxi_feed_ingest,
@@ -60,8 +61,10 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     relabel.framed_remap_by_list,
     lists.id_list_check,
     lists.id_map_chains,
+    taxis.taxi_shared_ids,
     devices.id_cut_collisions,
     devices.embedded_id_hits,
+    devices.device_clock_offsets,
     devices.address_identity_leak,
     buses.bus_plate_conflicts,
     buses.bus_identity_history,
@@ -70,6 +73,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     profiles.feed_profile,
     profiles.json_key_census,
     profiles.spillover_profile,
+    profiles.resent_record_profile,
     profiles.fleet_turnover,
     screening.template_day_screening,
     screening.feed_outages,

@@ -37,11 +37,6 @@ def real_date(text: Column) -> Column:
     return F.when(matches(text, DATE_PATTERN), text.try_cast("date"))
 
 
-def real_time(text: Column) -> Column:
-    """The instant of a real yyyy-MM-dd HH:mm:ss."""
-    return F.when(matches(text, TIME_PATTERN), utc_time(text))
-
-
 def real_millisecond_time(text: Column) -> Column:
     """The instant of a real yyyy-MM-dd HH:mm:ss.SSS."""
     return F.when(matches(text, TIME_PATTERN + r"\.\d{3}"), utc_time(text))
@@ -92,9 +87,14 @@ def time_on(day: Column, seconds: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY + seconds)
 
 
+def without_date(text: Column) -> Column:
+    """What follows the date with which a text begins."""
+    return F.substr(text, F.lit(DATE_LENGTH + 1))
+
+
 def with_date(text: Column, day: Column) -> Column:
     """A text that begins with a date, with `day` in its place."""
-    return F.concat(day.cast("string"), F.substr(text, F.lit(DATE_LENGTH + 1)))
+    return F.concat(day.cast("string"), without_date(text))
 
 
 def moved_time(text: Column, template_day: Column, new_date: Column, prev_date: Column) -> Column:

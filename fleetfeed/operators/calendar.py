@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetfeed.feeds import ALL_FEEDS
 from fleetfeed.functions import times
 from fleetfeed.operators.draws import drawn_position
-from fleetfeed.operators.rows import local_table, pairs_in
+from fleetfeed.operators.rows import pairs_in
 
 
 class Day(NamedTuple):
@@ -38,11 +38,6 @@ def as_days(planned: DataFrame) -> list[Day]:
     return sorted(Day(*row) for row in rows)
 
 
-def as_table(spark: SparkSession, days: Sequence[Day]) -> DataFrame:
-    """The reverse of `as_days`."""
-    return local_table(spark, days, DAY_SCHEMA)
-
-
 def date_series(first: str | Column, last: str | Column) -> Column:
     """A select item with one row for each date from `first` to `last`, both included."""
     return F.explode(F.sequence(first, last, F.expr("INTERVAL 1 DAY")))
@@ -117,11 +112,14 @@ def _with_template(targets: DataFrame, templates: DataFrame, choice: Column) ->
 
     Both are null for a feed without templates.
     """
-    offered = templates.groupBy("feed").agg(
-        F.expr("sort_array(collect_set(struct(file_day, src_file))) AS templates")
+    by_feed = (
+        templates.groupBy("feed")
+        .agg(F.expr("sort_array(collect_set(struct(file_day, src_file))) AS templates"))
+        .agg(F.expr("map_from_entries(collect_list(struct(feed, templates)))"))
+        .scalar()
     )
-    chosen = targets.join(offered, "feed", "left").withColumn("choice", choice)
-    return chosen.select(*targets.columns, "choice.*")
+    offered = targets.withColumn("templates", F.try_element_at(by_feed, "feed"))
+    return offered.withColumn("choice", choice).select(*targets.columns, "choice.*")
 
 
 def with_drawn_template(targets: DataFrame, templates: DataFrame, seed: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """All that a rewrite has to know about its input beforehand, learnt in a single pass."""
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,12 @@ from fleetfeed.operators import parsing
 from fleetfeed.session import materialize
 
 
-class Census(NamedTuple):
-    """The distinct `senders` of each file, its `bad_lines`, and the `files` (with repeats)."""
+@dataclass(frozen=True)
+class Census:
+    """A feed's `lines`, with each file's distinct `senders`, the `bad_lines` and the `files`."""
 
+    feed: Feed
+    lines: DataFrame
     senders: DataFrame
     bad_lines: DataFrame
     files: DataFrame
@@ -20,19 +23,16 @@ class Census(NamedTuple):
 
 def take_census(lines: DataFrame, feed: Feed, **measures: Column) -> Census:
     """Senders get `src_file`, the feed's identity and `measures`, which aggregate their reports."""
-    if feed.is_json:
-        rows = parsing.classified(lines, feed)
-    else:
-        rows = parsing.segments(lines, keep_all_lines=True)
-
     # Each bad line is a group of its own.
     sender = [F.expr(f"if(is_good, {name}, NULL) AS {name}") for name in feed.identity]
     bad_line = [F.expr(f"if(is_good, NULL, {name}) AS {name}") for name in ("line_id", "raw_line")]
     aggregates = [measure.alias(name) for name, measure in measures.items()]
-    groups = rows.groupBy("src_file", *sender, *bad_line)
+    groups = parsing.parts(lines, feed).groupBy("src_file", *sender, *bad_line)
     found = materialize(groups.agg(F.bool_and("is_good").alias("is_good"), *aggregates))
     return Census(
+        feed,
+        lines,
         senders=found.dropna(subset=feed.vehicle).select("src_file", *feed.identity, *measures),
         bad_lines=parsing.with_reason(found.where("NOT is_good"), feed),
-        files=found.select(F.lit(feed.name).alias("feed"), "src_file"),
+        files=found.select(F.lit(feed.name).alias("feed"), "src_file").distinct(),
     )

@@ -73,9 +73,10 @@ def relabel_buses(records: DataFrame, bus_maps: DataFrame) -> DataFrame:
     by_plate = by_identity.narrowed(
         lambda entries: entries.groupBy(BUS.vehicle).agg(F.max("for_identity").alias("for_plate"))
     )
+    own = f"struct({', '.join(BUS.identity)})"
     matched = by_plate.attach(by_identity.attach(records, BUS.identity), [BUS.vehicle]).selectExpr(
         "* EXCEPT (for_identity, for_plate)",
-        f"coalesce(for_identity.image, for_plate.image, struct({', '.join(BUS.identity)})) AS image",
+        f"coalesce(for_identity.image, for_plate.image, {own}) AS image",
         """CASE WHEN for_identity IS NOT NULL THEN 'identity'
                 WHEN for_plate IS NOT NULL THEN 'plate'
                 ELSE 'none' END AS matched""",

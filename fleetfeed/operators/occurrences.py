@@ -67,48 +67,31 @@ class IdSearch:
         )
         return self._table.attach(candidates, self._key, "inner")
 
-    def cut_at_ids(self, lines: DataFrame) -> DataFrame:
+    def cut_at_ids(self, lines: DataFrame, *, by_range: bool = False) -> DataFrame:
         """Each body as the `old_ids` in it, from left to right, and the `gaps` of text around them.
 
         Of overlapping ids the leftmost wins, then the longest. `replacements` has the column
-        `replacement` of each one's entry. The lines come out in their original order.
+        `replacement` of each one's entry.
+
+        With `by_range` a task gets consecutive lines of few files. That takes a pass more, which
+        pays if each file is then written to many folders.
         """
 
         def prefixes(window: Column) -> Column:
-            return F.transform(F.lit(self._lengths), lambda length: F.left(window, length))
+            return F.array(*(F.substring(window, 1, length) for length in self._lengths))
 
         windows = F.regexp_extract_all(_body(), F.lit(f"(?=({self._window}))"), 1)
-        return self._cut(lines, F.flatten(F.transform(F.array_distinct(windows), prefixes)))
+        candidates = F.flatten(F.transform(F.array_distinct(windows), prefixes))
+        return _cut(self._with_found(lines, candidates, by_range))
 
     def cut_at_tokens(self, lines: DataFrame) -> DataFrame:
         """Like `cut_at_ids`, for the ids that have no letter or number next to them."""
-        before, after = f"(?<!{LETTER_OR_NUMBER})", f"(?!{LETTER_OR_NUMBER})"
-        token = f"(?={self._start}){before}{LETTER_OR_NUMBER}++"
-        return self._cut(lines, F.regexp_extract_all(_body(), F.lit(token), 0), before, after)
-
-    def _cut(
-        self, lines: DataFrame, candidates: Column, before: str = "", after: str = ""
-    ) -> DataFrame:
-        """Cut each line by a pattern of its own, which lists just the ids that occur in it."""
-        # In descending order, an id comes before those that it begins with.
-        longest_first = F.array_join(F.sort_array(F.map_keys("found"), asc=False), ",")
-        quoted = F.regexp_replace(longest_first, r"[^\w,]", r"\\$0")
-        choices = F.replace(quoted, F.lit(","), F.lit("|"))
-        pattern = F.concat(F.lit(f"{before}(?:"), choices, F.lit(f"){after}"))
-        any_id = F.when(F.size("found") > 0, pattern).otherwise(_NOTHING)
-        return (
-            self._with_found(lines, candidates)
-            .select(
-                *_LINE_KEY,
-                F.left("raw_line", F.lit(frames.HEADER_TIME_LENGTH)).alias("time"),
-                F.regexp_extract_all(_body(), any_id, 0).alias("old_ids"),
-                F.split(_body(), any_id).alias("gaps"),
-                "found",
-            )
-            .selectExpr("* EXCEPT (found)", "transform(old_ids, id -> found[id]) AS replacements")
-        )
+        token_start = f"(?={self._start})(?<!{LETTER_OR_NUMBER})"
+        tokens = F.regexp_extract_all(_body(), F.lit(f"{token_start}{LETTER_OR_NUMBER}++"), 0)
+        found = self._with_found(lines, tokens, by_range=False)
+        return _cut(found, f"$0(?<!{LETTER_OR_NUMBER}$0)(?!{LETTER_OR_NUMBER})")
 
-    def _with_found(self, lines: DataFrame, candidates: Column) -> DataFrame:
+    def _with_found(self, lines: DataFrame, candidates: Column, by_range: bool) -> DataFrame:
         """The lines with `found`: a map of the `candidates` that are ids to their replacements."""
         candidate = F.explode_outer(F.array_distinct(candidates)).alias("device_id")
         entries = self._table.attach(lines.select(*_LINE_KEY, candidate), self._key, "inner")
@@ -120,8 +103,9 @@ class IdSearch:
         found = F.collect_list("entry").over(Window.partitionBy(*_LINE_KEY))
 
         # A fixed number of tasks, because each line may yet be multiplied by many dates.
+        spread = parts.repartitionByRange if by_range else parts.repartition
         return (
-            parts.repartitionByRange(shuffle_partitions(lines.sparkSession), *_LINE_KEY)
+            spread(shuffle_partitions(lines.sparkSession), *_LINE_KEY)
             .withColumn("found", F.map_from_entries(found))
             .where("raw_line IS NOT NULL")
         )
@@ -133,6 +117,26 @@ def filled(new_ids: Column, spelt: Callable[[Column], Column] = lambda text: tex
     return F.array_join(pieces, "")
 
 
+def _cut(lines: DataFrame, id_pattern: str = "$0") -> DataFrame:
+    """Cut each line by a regex of its own: `id_pattern` with each id `found` in it as `$0`."""
+    # In descending order, an id comes before those that it begins with.
+    longest_first = F.array_join(F.sort_array(F.map_keys("found"), asc=False), ",")
+    quoted = F.regexp_replace(longest_first, r"[^\w,]", r"\\$0")
+    patterns = F.regexp_replace(quoted, "[^,]+", id_pattern.replace("\\", r"\\"))
+    any_id = F.replace(patterns, F.lit(","), F.lit("|"))
+    return (
+        lines.withColumn("pattern", F.when(F.size("found") > 0, any_id).otherwise(_NOTHING))
+        .select(
+            *_LINE_KEY,
+            F.left("raw_line", F.lit(frames.HEADER_TIME_LENGTH)).alias("time"),
+            F.regexp_extract_all(_body(), F.col("pattern"), 0).alias("old_ids"),
+            F.split(_body(), F.col("pattern")).alias("gaps"),
+            "found",
+        )
+        .selectExpr("* EXCEPT (found)", "transform(old_ids, id -> found[id]) AS replacements")
+    )
+
+
 def _body() -> Column:
     return F.substr("raw_line", F.lit(frames.HEADER_TIME_LENGTH + 1))
 

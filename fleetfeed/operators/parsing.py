@@ -89,6 +89,10 @@ def bad_lines(lines: DataFrame, feed: Feed, *, undated_too: bool = False) -> Dat
 
 def with_reason(unusable: DataFrame, feed: Feed) -> DataFrame:
     """Lines that cannot be used, with the first `reason` that applies and the `field` concerned."""
+    if feed.is_json:
+        as_object = json_lines.only_object(F.col("raw_line"), json_lines.record_type(feed))
+        members = F.to_json(as_object, {"ignoreNullFields": "true"})
+        unusable = unusable.withColumn("filled_members", members)
     return unusable.select(_diagnosis(feed))
 
 
@@ -101,12 +105,10 @@ def _diagnosis(feed: Feed) -> Projection:
         def first_field_not_in(members: Column) -> Column:
             return F.get(F.array_except(F.lit(list(feed.fields)), F.json_object_keys(members)), 0)
 
-        parsed = json_lines.only_object(line, json_lines.record_type(feed))
-        absent = first_field_not_in(line)
-        null = first_field_not_in(F.to_json(parsed, {"ignoreNullFields": "true"}))
+        absent, null = first_field_not_in(line), first_field_not_in(F.col("filled_members"))
         field = F.when(null.isNotNull(), F.coalesce(absent, null))
         reason = (
-            reason.when(parsed.isNull(), "not_object")
+            reason.when(F.isnull("filled_members"), "not_object")
             .when(absent.isNotNull(), "missing_field")
             .when(null.isNotNull(), "null_field")
             .otherwise("bad_time")
@@ -156,6 +158,11 @@ def segments(lines: DataFrame, *, keep_all_lines: bool = False) -> DataFrame:
     return exploded.withColumns(parts)
 
 
+def parts(lines: DataFrame, feed: Feed) -> DataFrame:
+    """One row per report, with the columns of its feed, and one for each line that has none."""
+    return classified(lines, feed) if feed.is_json else segments(lines, keep_all_lines=True)
+
+
 def reports(lines: DataFrame, feed: Feed, *, keep_all_lines: bool = False) -> DataFrame:
     """One row per report, in columns that are the same for all feeds.
 
@@ -163,12 +170,11 @@ def reports(lines: DataFrame, feed: Feed, *, keep_all_lines: bool = False) -> Da
     `keep_all_lines`, a line without reports has one row whose vehicle is null, so that lines and
     reports can be counted in one pass; `starts_line` is true once per line.
     """
-    if feed.is_json:
-        rows = classified(lines, feed) if keep_all_lines else good_lines(lines, feed)
-        starts_line = "true"
+    if keep_all_lines:
+        rows = parts(lines, feed)
     else:
-        rows = segments(lines, keep_all_lines=keep_all_lines)
-        starts_line = "coalesce(segment_no, 1) = 1"
+        rows = good_lines(lines, feed) if feed.is_json else segments(lines)
+    starts_line = "true" if feed.is_json else "coalesce(segment_no, 1) = 1"
     return rows.selectExpr(
         f"'{feed.name}' AS feed",
         "line_id",

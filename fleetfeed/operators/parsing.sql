@@ -52,7 +52,8 @@ json_lines AS (
     SELECT *,
         regexp_extract(sent[2], '^[^ ]* [^ ]*') AS time_text,
         CASE WHEN list_count(sent) = 11
-            AND time_text SIMILAR TO '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d' AND time_text > '0001'
+            AND time_text SIMILAR TO '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d'
+            AND time_text > '0001'
             THEN try_cast(time_text AS TIMESTAMP)
         END AS event_time
     FROM json_values
@@ -67,7 +68,8 @@ records AS (
         value[if(feed = 'taxi', 'id', 'vehicleNo')] AS vehicle,
         to_json(value)::VARCHAR AS standard_line,
         map(field_names, [
-            if(text SIMILAR TO '-?\d+(\.\d+)?', try_cast(text AS DOUBLE), NULL) FOR text IN map_values(value)
+            if(text SIMILAR TO '-?\d+(\.\d+)?', try_cast(text AS DOUBLE), NULL)
+            FOR text IN map_values(value)
         ]) AS number,
         if(number['lon'] IS NULL, NULL, try_cast(value['lon'] AS DECIMAL(33, 28))) AS exact_lon,
         if(number['lat'] IS NULL, NULL, try_cast(value['lat'] AS DECIMAL(33, 28))) AS exact_lat,

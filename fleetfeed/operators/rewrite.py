@@ -3,23 +3,25 @@
 Any number of days are made in one pass. A template is parsed and joined to its mapping once,
 with one entry per vehicle that holds its images for all dates. Lines are multiplied by their
 dates only after the last shuffle.
-
-`senders` are the distinct identities of each template, as a census finds them.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetfeed.feeds import FRAMED, TAXI, Feed
-from fleetfeed.functions import json_lines, times
+from fleetfeed.functions import json_lines, positions, times
 from fleetfeed.operators import parsing
-from fleetfeed.operators.calendar import Day, as_table
+from fleetfeed.operators.calendar import DAY_SCHEMA, Day
+from fleetfeed.operators.census import Census
 from fleetfeed.operators.draws import permute
 from fleetfeed.operators.lookup import LookupTable
 from fleetfeed.operators.occurrences import IdSearch, filled
+from fleetfeed.operators.rows import local_table
 
 ID_WIDTH = 10
 
@@ -43,82 +45,106 @@ class SwapRule:
             raise ValueError("id_width must be at least 1")
 
 
-def rewrite_lines(
-    lines: DataFrame, senders: DataFrame, feed: Feed, days: Sequence[Day], rule: SwapRule
-) -> DataFrame:
-    """One row per good line and day made from it, with `target_date`, `new_time` and `out_line`."""
-    if feed.is_json:
-        return rewrite_records(lines, feed, draw_record_mapping(senders, feed, days, rule))
-    return rewrite_framed_lines(lines, senders, days, rule)
+def rewrite_lines(census: Census, days: Sequence[Day], rule: SwapRule) -> DataFrame:
+    """One row per good line and day made from it, with `target_date`, `new_time` and `out_line`.
 
-
-def _daily_images(senders: DataFrame, feed: Feed, days: Sequence[Day], seed: int) -> DataFrame:
-    """A permutation of its template's identities for each day."""
-    per_day = senders.join(F.broadcast(as_table(senders.sparkSession, days)), "src_file")
-    return permute(per_day, feed.identity, ["src_file", "target_date"], seed)
+    The `census` must cover the templates of all `days`.
+    """
+    lines = census.lines.where(F.col("src_file").isin(sorted({day.src_file for day in days})))
+    mapping = draw_mapping(census, days, rule)
+    if census.feed.is_json:
+        return rewrite_records(lines, census.feed, LookupTable.of(mapping), days)
+    return rewrite_framed_lines(lines, mapping, days, rule)
 
 
-def draw_record_mapping(
-    senders: DataFrame, feed: Feed, days: Sequence[Day], rule: SwapRule
-) -> LookupTable:
-    """For each template and vehicle of a JSON feed, its `moves`: an `image` for each day.
+def draw_mapping(census: Census, days: Sequence[Day], rule: SwapRule) -> DataFrame:
+    """For each template and vehicle its `replacement`: an identity for each day, oldest first.
 
-    A bus plate that stands for several identities gets the smallest of their images.
+    Each day has a permutation of its own. A bus plate that stands for several identities gets the
+    smallest of their images.
     """
-    match = feed.identity if rule.whole_identity else [feed.vehicle]
-    images = _daily_images(senders, feed, days, rule.seed)
-    dates = ["file_day", "target_date", "prev_date"]
-    if len(match) < len(feed.identity):
-        images = images.groupBy("src_file", *match, *dates).agg(F.min("image").alias("image"))
-    moves = F.collect_list(F.struct(*dates, "image")).alias("moves")
-    return LookupTable.of(images.groupBy("src_file", *match).agg(moves))
+    feed, senders = census.feed, census.senders
+    if feed == FRAMED:
+        senders = senders.where(F.length("device_id") >= rule.id_width)
+    day = ["src_file", "target_date"]
+    images = permute(_for_each_day(senders, days), feed.identity, day, rule.seed)
+
+    match = feed.identity if rule.whole_identity else (feed.vehicle,)
+    if match != feed.identity:
+        images = images.groupBy(*day, *match).agg(F.min("image").alias("image"))
+    by_date = F.sort_array(F.collect_list(F.struct("target_date", "image")))
+    return images.groupBy("src_file", *match).agg(by_date["image"].alias("replacement"))
 
 
 def identity_changes(feed: Feed, image: Column | Mapping[str, Column]) -> dict[str, Column]:
     """The fields that take a new identity. A taxi also shows its new id as its plate."""
     changes = {field: image[field] for field in feed.identity}
-    return changes | {"vehicleNo": image["id"]} if feed == TAXI else changes
+    if feed == TAXI:
+        changes["vehicleNo"] = image["id"]
+    return changes
 
 
-def rewrite_records(lines: DataFrame, feed: Feed, mapping: LookupTable) -> DataFrame:
-    """`rewrite_lines` for a JSON feed. A row keeps the record's old fields beside its `image`."""
-    match = [name for name in mapping.entries.columns if name != "moves"]
-    records = parsing.good_lines(lines, feed).drop("file_day")
-    new_time = times.moved_time(*map(F.col, ("time", "file_day", "target_date", "prev_date")))
+def rewrite_records(
+    lines: DataFrame, feed: Feed, mapping: LookupTable, days: Sequence[Day]
+) -> DataFrame:
+    """Apply the `mapping` drawn for `days` to a JSON feed. Old fields stay beside the `image`."""
+    match = [name for name in mapping.entries.columns if name != "replacement"]
+    records = mapping.attach(parsing.good_lines(lines, feed).drop("file_day"), match)
+    new_time = times.moved_time(*map(F.col, ("time", "file_text", "target_text", "prev_text")))
     changes = identity_changes(feed, F.col("image")) | {"time": F.col("new_time")}
     return (
-        mapping.attach(records, match)
-        .selectExpr("* EXCEPT (moves)", "inline_outer(moves)")
-        .withColumn("new_time", new_time)
+        _for_each_day(records, days)
+        .withColumns({"image": F.expr("replacement[turn]"), "new_time": new_time})
         .withColumn("out_line", json_lines.with_values(F.col("record"), feed, changes))
     )
 
 
 def rewrite_framed_lines(
-    lines: DataFrame, senders: DataFrame, days: Sequence[Day], rule: SwapRule
+    lines: DataFrame, mapping: DataFrame, days: Sequence[Day], rule: SwapRule
 ) -> DataFrame:
-    """`rewrite_lines` for the framed log, whose ids are swapped wherever they stand in a line.
+    """Apply the `mapping` drawn for `days` to ids wherever they stand in framed lines.
 
     `old_ids` lists the replaced occurrences and `new_ids` their uncut images.
     """
-    pool = senders.where(F.length("device_id") >= rule.id_width)
-    by_date = F.sort_array(F.collect_list(F.struct("target_date", "image.device_id")))
-    images = (
-        _daily_images(pool, FRAMED, days, rule.seed)
-        .groupBy("src_file", "device_id")
-        .agg(by_date["device_id"].alias("replacement"))
-    )
-    turn = "row_number() OVER (PARTITION BY src_file ORDER BY target_date) - 1"
-    dates = as_table(lines.sparkSession, days).withColumn("turn", F.expr(turn))
 
     def as_written(new_id: Column) -> Column:
         return F.substring(new_id, 1, rule.id_width) if rule.cut_ids else new_id
 
+    entries = mapping.withColumn("replacement", F.col("replacement.device_id"))
+    templates_are_reused = len(days) > len({day.src_file for day in days})
+    cut = IdSearch(entries, scope=["src_file"]).cut_at_ids(lines, by_range=templates_are_reused)
     return (
-        IdSearch(images, scope=["src_file"])
-        .cut_at_ids(lines)
-        .join(F.broadcast(dates), "src_file")
-        .withColumn("new_time", times.with_date(F.col("time"), F.col("target_date")))
+        _for_each_day(cut, days)
+        .withColumn("new_time", times.with_date(F.col("time"), F.col("target_text")))
         .withColumn("new_ids", F.expr("transform(replacements, images -> images[turn])"))
         .withColumn("out_line", F.concat("new_time", filled(F.col("new_ids"), as_written)))
     )
+
+
+def untouched_part(feed: Feed) -> Column:
+    """The text of a record or segment without the identity and date that a rewrite changes."""
+    if feed.is_json:
+        blanks = identity_changes(feed, dict.fromkeys(feed.identity, F.lit("")))
+        clock = times.without_date(F.col("time"))
+        return json_lines.with_values(F.col("record"), feed, blanks | {"time": clock})
+
+    # Messages may mention ids, so only a segment's code, stamp and position are sure to stay.
+    code, stamp, lon, lat = (F.get("fields", place) for place in (0, 2, 3, 4))
+    position = F.when(positions.is_position(lon, lat), F.array(lon, lat))
+    return F.concat_ws(",", times.without_date(F.col("header")), code, stamp, position)
+
+
+def _for_each_day(rows: DataFrame, days: Sequence[Day]) -> DataFrame:
+    """Repeat a template's rows for its days, whose `turn` counts from 0 in the order of dates.
+
+    The dates also come as text, so that they are not formatted anew for every line.
+    """
+    turns = defaultdict(count)
+    numbered = [(*day, next(turns[day.src_file])) for day in sorted(days)]
+    dates = local_table(rows.sparkSession, numbered, f"{DAY_SCHEMA}, turn int").selectExpr(
+        "*",
+        "string(file_day) AS file_text",
+        "string(target_date) AS target_text",
+        "string(prev_date) AS prev_text",
+    )
+    return rows.join(F.broadcast(dates), "src_file")

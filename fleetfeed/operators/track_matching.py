@@ -1,15 +1,14 @@
 """Matching tracks of different days by the items they share.
 
 The input has the columns `day`, `id` and `item`. A *track* is the set of items of one day and id.
-Tracks that are equal as sets are compared once, through one of them, so a large group of copies
-does not multiply the work.
+A day's tracks that are equal as sets are one *kind*. A kind is compared once, through its smallest
+id, so a large group of copies does not multiply the work.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetfeed.operators.lookup import LookupTable
-from fleetfeed.operators.rows import pairs_in
 from fleetfeed.session import materialize
 
 # Tracks are paired directly through an item only if at most this many have it. Items with more
@@ -25,17 +24,6 @@ _TRACK = ["day", "id"]
 _PAIR = ["day_a", "id_a", "day_b", "id_b"]
 
 
-def _fingerprint() -> Column:
-    """128 bits that stand for a group's distinct items, whatever their order."""
-    halves = (f"hex(bit_xor(xxhash64('{half}', item)))" for half in ("left", "right"))
-    return F.expr(f"concat_ws('-', {', '.join(halves)}) AS fingerprint")
-
-
-def _side(rows: DataFrame, side: str, shared: tuple[str, ...] = ()) -> DataFrame:
-    """`rows` with `_<side>` after all column names but the `shared` ones."""
-    return rows.toDF(*(name if name in shared else f"{name}_{side}" for name in rows.columns))
-
-
 def best_later_matches(items: DataFrame, least_shared: int) -> DataFrame:
     """For each track and later day, that day's track with the most items in common. Exact.
 
@@ -43,16 +31,13 @@ def best_later_matches(items: DataFrame, least_shared: int) -> DataFrame:
     least `least_shared`, and their sizes `size_a` and `size_b`.
     """
     items = materialize(items.distinct())
-    crowds = LookupTable.of(
-        items.groupBy("item").count().where(F.col("count") > CROWD_SIZE), n_items=F.count("*")
-    )
-    if crowds.measures["n_items"]:
-        tagged = crowds.attach(items, ["item"], spread_by="id")
-        crowded = materialize(tagged.where("count IS NOT NULL").drop("count"))
-        direct = _with_crowded_items(_direct_pairs(tagged.where("count IS NULL")), crowded)
-        pairs = direct.unionByName(_best_by_crowded_items(crowded, least_shared))
-    else:
-        pairs = _direct_pairs(items)
+    recurring = _recurring(items, "item")
+    uncrowded = recurring.narrowed(lambda rows: rows.where(F.col("n_holders") <= CROWD_SIZE))
+    pairs = _across_days(uncrowded, "item").groupBy(*_PAIR).agg(F.count("*").alias("n_shared"))
+    if (recurring.measures["most_holders"] or 0) > CROWD_SIZE:
+        crowded = recurring.entries.where(F.col("n_holders") > CROWD_SIZE).select(*items.columns)
+        through_kinds = _best_by_crowded_items(crowded, least_shared)
+        pairs = _with_crowded_items(pairs, crowded).unionByName(through_kinds)
 
     best = _best(pairs.where(F.col("n_shared") >= least_shared), ["day_a", "id_a", "day_b"])
     sizes = LookupTable.of(items.groupBy(*_TRACK).agg(F.count("*").alias("size")))
@@ -67,29 +52,6 @@ def _best(pairs: DataFrame, keys: list[str]) -> DataFrame:
     return pairs.groupBy(*keys).agg(winner).select(*keys, "winner.id_b", "winner.n_shared")
 
 
-def _direct_pairs(items: DataFrame) -> DataFrame:
-    """`n_shared` for the tracks that meet in `items`, none of which is crowded."""
-    holders = F.sort_array(F.collect_list(F.struct(*_TRACK))).alias("holders")
-    return (
-        pairs_in(items.groupBy("item").agg(holders), "holders")
-        .where("a.day < b.day")
-        .select("a.*", "b.*")
-        .toDF(*_PAIR)
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("n_shared"))
-    )
-
-
-def _common_items(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of `pairs` with `n_common`, for those whose tracks have `items` in common."""
-    return (
-        pairs.join(_side(items, "a", ("item",)), ["day_a", "id_a"])
-        .join(_side(items, "b", ("item",)), ["day_b", "id_b", "item"], "left_semi")
-        .groupBy(*pairs.columns)
-        .agg(F.count("*").alias("n_common"))
-    )
-
-
 def _with_crowded_items(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
     """`pairs`, and once more with their full count those that also share `crowded` items."""
     pairs = materialize(pairs)
@@ -100,8 +62,8 @@ def _with_crowded_items(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
 def _best_by_crowded_items(crowded: DataFrame, least_shared: int) -> DataFrame:
     """Each track's best later matches if only the `crowded` items counted.
 
-    The tracks of a day that have the same crowded items are one *kind*. Its smallest id wins all
-    its ties, so only that track is matched, and its matches hold for the whole kind.
+    The smallest id of a kind wins all its ties, so only that track is matched, and its matches
+    hold for the whole kind.
     """
     tracks = materialize(
         crowded.groupBy(*_TRACK)
@@ -110,15 +72,12 @@ def _best_by_crowded_items(crowded: DataFrame, least_shared: int) -> DataFrame:
         .drop("size")
     )
     kinds = tracks.groupBy("day", "fingerprint").agg(F.min("id").alias("id"))
-    kind_items = LookupTable.of(crowded.join(kinds, _TRACK))
-    later = kind_items.narrowed(lambda rows: _side(rows, "b", ("item",)))
+    kind = ["day_a", "fingerprint_a"]
     kind_pairs = (
-        later.attach(_side(kind_items.entries, "a", ("item",)), ["item"], "inner", spread_by="id_a")
-        .where("day_a < day_b")
-        .groupBy("day_a", "fingerprint_a", "day_b", "id_b")
+        _across_days(_recurring(materialize(crowded.join(kinds, _TRACK)), "item"), "item")
+        .groupBy(*kind, "day_b", "id_b")
         .agg(F.count("*").alias("n_shared"))
     )
-    kind = ["day_a", "fingerprint_a"]
     matches = LookupTable.of(_best(kind_pairs, [*kind, "day_b"]))
     matched = matches.attach(_side(tracks, "a"), kind, "inner", spread_by="id_a")
     return matched.select(*_PAIR, "n_shared")
@@ -142,48 +101,62 @@ def similar_pairs(items: DataFrame, least_similarity: float, least_size: int) ->
         .where(F.col("size") >= least_size)
     )
     kinds = (
-        tracks.groupBy("fingerprint", "size", "buckets")
-        .agg(F.min(F.struct(*_TRACK)).alias("track"))
-        .select("fingerprint", "size", "track.*", F.explode("buckets").alias("bucket"))
+        tracks.groupBy("day", "fingerprint", "size", "buckets")
+        .agg(F.min("id").alias("id"))
+        .select(*_TRACK, "fingerprint", "size", F.explode("buckets").alias("bucket"))
     )
-    in_buckets = LookupTable.of(kinds)
-    partners = in_buckets.narrowed(lambda rows: _side(rows, "b", ("bucket",)))
     could_reach = F.expr("least(size_a, size_b) / greatest(size_a, size_b)") >= least_similarity
-    candidates = (
-        partners.attach(
-            _side(in_buckets.entries, "a", ("bucket",)), ["bucket"], "inner", spread_by="id_a"
-        )
-        .where(F.expr("fingerprint_a < fingerprint_b") & could_reach)
-        .drop("bucket")
-        .distinct()
-    )
-    similar_kinds = (
-        _common_items(candidates, items)
+    candidates = _across_days(_recurring(kinds, "bucket"), "bucket").where(could_reach)
+    similar = (
+        _common_items(candidates.drop("bucket").distinct(), items)
         .withColumn("similarity", F.expr("n_common / (size_a + size_b - n_common)"))
         .where(F.col("similarity") >= least_similarity)
-        .selectExpr(
-            "stack(2, fingerprint_a, fingerprint_b, fingerprint_b, fingerprint_a) "
-            "AS (fingerprint_a, fingerprint_b)",
-            "similarity",
-        )
+        .drop("id_a", "id_b")
     )
-    return _tracks_of_kinds(similar_kinds, tracks.select("fingerprint", *_TRACK))
+    for side in "ab":
+        members = _side(tracks.select(*_TRACK, "fingerprint"), side)
+        similar = similar.join(members, [f"day_{side}", f"fingerprint_{side}"])
+    return similar.select(*_PAIR, "similarity")
+
+
+def _fingerprint() -> Column:
+    """128 bits that stand for a group's distinct items, whatever their order."""
+    halves = (f"hex(bit_xor(xxhash64('{half}', item)))" for half in ("left", "right"))
+    return F.expr(f"concat_ws('-', {', '.join(halves)}) AS fingerprint")
+
 
+def _side(rows: DataFrame, side: str, shared: str | None = None) -> DataFrame:
+    """`rows` with `_<side>` after all column names but the `shared` one."""
+    return rows.toDF(*(name if name == shared else f"{name}_{side}" for name in rows.columns))
 
-def _tracks_of_kinds(similar_kinds: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Expand pairs of fingerprints, and each fingerprint with itself, to pairs of tracks.
 
-    Days are paired first, so that every pair of tracks that is formed is a row of the result.
+def _recurring(rows: DataFrame, shared: str) -> LookupTable:
+    """The rows whose `shared` value occurs on several `days`, with those and its `n_holders`."""
+    values = (
+        rows.groupBy(shared)
+        .agg(F.collect_set("day").alias("days"), F.count("*").alias("n_holders"))
+        .where("size(days) > 1")
+    )
+    holders = LookupTable.of(values).attach(rows, [shared], "inner", spread_by="id")
+    return LookupTable.of(holders, most_holders=F.max("n_holders"))
+
+
+def _across_days(recurring: LookupTable, shared: str) -> DataFrame:
+    """Each `_recurring` row `a` with the rows `b` of later days that have its `shared` value.
+
+    Days are paired first, so the rows of one day never meet one another.
     """
-    kind_days = tracks.select("fingerprint", "day").distinct()
-    earlier = _side(kind_days, "a")
-    equal = earlier.selectExpr("*", "fingerprint_a AS fingerprint_b", "1D AS similarity")
+    earlier = _side(recurring.entries.drop("n_holders"), "a", shared)
+    asking = earlier.withColumn("day_b", F.explode("days_a")).where("day_a < day_b").drop("days_a")
+    later = recurring.narrowed(lambda rows: _side(rows.drop("days", "n_holders"), "b", shared))
+    return later.attach(asking, [shared, "day_b"], "inner", spread_by="id_a")
+
+
+def _common_items(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of `pairs` with `n_common`, for those whose tracks have `items` in common."""
     return (
-        similar_kinds.join(earlier, "fingerprint_a")
-        .unionByName(equal)
-        .join(_side(kind_days, "b"), "fingerprint_b")
-        .where("day_a < day_b")
-        .join(_side(tracks, "a"), ["fingerprint_a", "day_a"])
-        .join(_side(tracks, "b"), ["fingerprint_b", "day_b"])
-        .select(*_PAIR, "similarity")
+        pairs.join(_side(items, "a", "item"), ["day_a", "id_a"])
+        .join(_side(items, "b", "item"), ["day_b", "id_b", "item"], "left_semi")
+        .groupBy(*pairs.columns)
+        .agg(F.count("*").alias("n_common"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfeed.feeds import FRAMED
-from fleetfeed.functions import frames
+from fleetfeed.functions import frames, times
 from fleetfeed.operators import parsing
 from fleetfeed.operators.lookup import LookupTable
 from fleetfeed.operators.occurrences import IdSearch
@@ -48,6 +48,36 @@ def embedded_id_hits(spark: SparkSession, source: str, *, id_width: int = ID_WID
     )
 
 
+def device_clock_offsets(
+    spark: SparkSession, source: str, *, tolerance_seconds: int = 300
+) -> DataFrame:
+    """Compare each device's stamps with the times at which its lines arrived.
+
+    Segments wait a while before they are sent, so the least lag shows best how far the clock is
+    off. In a rewritten log whose stamps were not shifted, all clocks are off by whole days.
+    """
+    stamp = times.real_compact_time(F.get("fields", 2))
+    least_lag = F.col("least_lag_seconds")
+    clock = (
+        F.when(least_lag.isNull(), "unknown")
+        .when(least_lag < -tolerance_seconds, "ahead")
+        .when(least_lag > tolerance_seconds, "behind")
+        .otherwise("right")
+    )
+    return (
+        parsing.segments(Archive(spark, source).lines(FRAMED))
+        .withColumn("lag", F.unix_seconds("event_time") - F.unix_seconds(stamp))
+        .groupBy(*DEVICE_KEY)
+        .agg(
+            F.count("*").alias("n_segments"),
+            F.count("lag").alias("n_stamped"),
+            F.min("lag").alias("least_lag_seconds"),
+            F.max("lag").alias("most_lag_seconds"),
+        )
+        .withColumn("clock", clock)
+    )
+
+
 def address_identity_leak(spark: SparkSession, source: str) -> DataFrame:
     """Show which devices their sender address gives away, since a rewrite leaves it unchanged.
 

@@ -10,5 +10,6 @@ whole_walks AS (
     QUALIFY row_number() OVER (PARTITION BY feed, old_id ORDER BY len(passed) DESC) = 1
 )
 SELECT feed, old_id, if(ring IS NULL, reached, NULL) AS final_id,
-    if(ring IS NULL, len(passed), NULL) AS n_moves, list_min(ring) AS ring_id, len(ring) AS ring_size
+    if(ring IS NULL, len(passed), NULL) AS n_moves,
+    list_min(ring) AS ring_id, len(ring) AS ring_size
 FROM whole_walks

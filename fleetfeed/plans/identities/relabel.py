@@ -29,7 +29,7 @@ def taxi_remap_by_list(spark: SparkSession, source: str, output: str | None = No
 
 
 def bus_remap_by_list(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Give buses the identity `bus_maps` lists for their whole identity, or else for their plate."""
+    """Relabel buses as `bus_maps` says for their whole identity, or else for their plate."""
     archive = Archive(spark, source)
     records = parsing.good_lines(archive.lines(BUS), BUS)
     relabelled = id_lists.relabel_buses(records, archive.list("bus_maps")).selectExpr(

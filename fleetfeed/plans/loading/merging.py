@@ -72,7 +72,7 @@ def vehicle_registry_upsert(
     `active` if it appears in its feed's latest file.
     """
     archive = Archive(spark, source)
-    table = StoredTable(spark, f"{output_folder(spark, output)}/registry", ["feed"])
+    table = StoredTable(spark, f"{output_folder(spark, output)}/registry")
     loaded = {feed.name: {} for feed in ALL_FEEDS} | table.notes.get("loaded_files", {})
     offered = _offered(archive, ALL_FEEDS, files)
     new_files = [file for file in offered if file.src_file not in loaded[file.feed]]

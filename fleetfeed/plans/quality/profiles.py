@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetfeed.feeds import ALL_FEEDS, JSON_FEEDS, Feed
 from fleetfeed.functions import json_lines, times
+from fleetfeed.operators import parsing
 from fleetfeed.operators.rows import evaluated_once, union_all
 from fleetfeed.session import materialize
 from fleetfeed.sources.archive import Archive
@@ -154,6 +155,34 @@ def spillover_profile(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def resent_record_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Count the records of each taxi and bus file that were sent more than once.
+
+    A rewrite keeps repeats, so they inflate every day made from the file. `n_repeats` are the
+    surplus copies within it. Of its distinct records, `n_seen_before` are also in an earlier file
+    and `n_new` are not; undated files count as the latest. Records are compared by 128-bit digests.
+    """
+    archive = Archive(spark, source)
+    records = union_all(
+        parsing.good_lines(archive.lines(feed), feed)
+        .groupBy("src_file", F.unhex(F.md5("record")).alias("digest"))
+        .agg(F.count("*").alias("n_copies"))
+        .withColumns({"feed": F.lit(feed.name), "day": times.file_day(F.col("src_file"), feed)})
+        for feed in JSON_FEEDS
+    )
+    by_age = Window.partitionBy("feed", "digest").orderBy(F.asc_nulls_last("day"), "src_file")
+    return (
+        records.withColumn("is_new", F.row_number().over(by_age) == 1)
+        .groupBy("feed", "src_file")
+        .agg(
+            F.sum("n_copies").alias("n_records"),
+            F.expr("sum(n_copies - 1) AS n_repeats"),
+            F.expr("count_if(NOT is_new) AS n_seen_before"),
+            F.count_if("is_new").alias("n_new"),
+        )
+    )
+
+
 def fleet_turnover(spark: SparkSession, source: str) -> DataFrame:
     """Count the vehicles that join and leave each feed from one recorded day to the next.
 

@@ -5,7 +5,7 @@ seed and its date, so a run that was stopped can be started again: finished days
 and the others come out as they would have in an unbroken run.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
 from functools import partial
 from itertools import batched
@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from fleetfeed.feeds import ALL_FEEDS, BUS, FRAMED, JSON_FEEDS, Feed
 from fleetfeed.functions import frames, times
-from fleetfeed.operators import calendar, parsing
+from fleetfeed.operators import calendar
 from fleetfeed.operators.calendar import Day
-from fleetfeed.operators.census import take_census
+from fleetfeed.operators.census import Census, take_census
 from fleetfeed.operators.draws import DEFAULT_SEED
 from fleetfeed.operators.rewrite import SwapRule, rewrite_lines
 from fleetfeed.operators.rows import local_table, union_all
-from fleetfeed.session import output_folder, run_together
+from fleetfeed.session import OPEN_FILES_PER_TASK, output_folder, run_together
 from fleetfeed.sinks.days import DayFolders
 from fleetfeed.sinks.quarantine import handle_bad_lines, report_rejected_rows
 from fleetfeed.sinks.text import FINISHED_MARK
@@ -32,7 +32,9 @@ DEFAULT_RUN_DATE = date(2016, 12, 21)
 
 # Days are published after each job, so this is the most work that a stop can cost. It also
 # bounds the number of images that a vehicle's entry in a mapping holds.
-DAYS_PER_JOB = 128
+DAYS_PER_JOB = OPEN_FILES_PER_TASK
+
+Batch = tuple[Day, ...]
 
 
 class Backfill:
@@ -44,6 +46,8 @@ class Backfill:
         self.output = output_folder(spark, output)
         self.folders = DayFolders(spark, self.output)
         self.seed = seed
+        self._censuses: dict[tuple[Feed, frozenset[str]], Census] = {}
+        self._rewrites: dict[tuple[Feed, Batch], DataFrame] = {}
 
     def listed_targets(self, feeds: Sequence[Feed]) -> DataFrame:
         """The dates that `run_dates` asks for. Its rows that are not valid are reported."""
@@ -60,8 +64,25 @@ class Backfill:
     def with_drawn_template(self, targets: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         return calendar.with_drawn_template(targets, self.archive.templates(feeds), self.seed)
 
-    def template_lines(self, feed: Feed, days: Sequence[Day]) -> DataFrame:
-        return self.archive.lines(feed, [day.src_file for day in days if day.feed == feed.name])
+    def census(self, feed: Feed, days: Sequence[Day]) -> Census:
+        """The census of the feed's templates for `days`. It is taken only once.
+
+        `n_strays` counts a sender's reports from outside the template's day.
+        """
+        key = feed, frozenset(day.src_file for day in days if day.feed == feed.name)
+        if key not in self._censuses:
+            n_strays = F.count_if(times.date_of(F.col("event_time")) != F.col("file_day"))
+            self._censuses[key] = take_census(self.archive.lines(*key), feed, n_strays=n_strays)
+        return self._censuses[key]
+
+    def rewrites(self, feed: Feed, days: Sequence[Day]) -> Iterator[tuple[Batch, DataFrame]]:
+        """The feed's `days` in batches, each with its lines. Its mappings are drawn only once."""
+        of_feed = sorted((day for day in days if day.feed == feed.name), key=attrgetter("file_day"))
+        for batch in list(batched(of_feed, DAYS_PER_JOB)) or [()]:
+            if (feed, batch) not in self._rewrites:
+                census = self.census(feed, days)
+                self._rewrites[feed, batch] = rewrite_lines(census, batch, SwapRule(self.seed))
+            yield batch, self._rewrites[feed, batch]
 
     def make(self, days: Sequence[Day]) -> list[Day]:
         """Write those of `days` that are not finished; returns all as they now are on disk."""
@@ -69,29 +90,18 @@ class Backfill:
             day: self.folders.as_finished(day) for day in days if self.folders.is_finished(day)
         }
         missing = [day for day in days if day not in finished]
-        feeds = [feed for feed in ALL_FEEDS if any(day.feed == feed.name for day in missing)]
-        if feeds:
-            censuses = run_together(
+        if feeds := [feed for feed in ALL_FEEDS if any(day.feed == feed.name for day in missing)]:
+            censuses = run_together(self.spark, *(partial(self.census, f, missing) for f in feeds))
+            run_together(
                 self.spark,
-                *(partial(take_census, self.template_lines(feed, missing), feed) for feed in feeds),
-            )
-            writes = (
-                partial(self._write, feed, census.senders, missing)
-                for feed, census in zip(feeds, censuses, strict=True)
+                partial(handle_bad_lines, censuses, self.output, "quarantine"),
+                *(partial(self._write, feed, missing) for feed in feeds),
             )
-            quarantine = partial(handle_bad_lines, censuses, self.output, "quarantine")
-            run_together(self.spark, quarantine, *writes)
         return [finished.get(day, day) for day in days]
 
-    def rewritten(self, feed: Feed, senders: DataFrame, days: Sequence[Day]) -> DataFrame:
-        """The lines of the feed's `days`."""
-        lines = self.template_lines(feed, days)
-        return rewrite_lines(lines, senders, feed, days, SwapRule(self.seed))
-
-    def _write(self, feed: Feed, senders: DataFrame, days: Sequence[Day]) -> None:
-        of_feed = (day for day in days if day.feed == feed.name)
-        for batch in batched(sorted(of_feed, key=attrgetter("file_day")), DAYS_PER_JOB):
-            self.folders.write(self.rewritten(feed, senders, batch), batch, self.seed)
+    def _write(self, feed: Feed, days: Sequence[Day]) -> None:
+        for batch, lines in self.rewrites(feed, days):
+            self.folders.write(lines, batch, self.seed)
 
 
 def _is_one_of(feeds: Sequence[Feed]) -> Column:
@@ -157,13 +167,10 @@ def json_feeds_backfill(
     run = Backfill(spark, source, output, seed)
     planned = run.with_drawn_template(run.listed_targets(JSON_FEEDS), JSON_FEEDS)
     days = run.make(calendar.as_days(planned))
-    strays = (
-        union_all(parsing.reports(run.template_lines(feed, days), feed) for feed in JSON_FEEDS)
-        .groupBy("feed", "src_file")
-        .agg(F.count_if(times.date_of(F.col("event_time")) != F.col("file_day")).alias("n_strays"))
-    )
+    senders = (run.census(feed, days).senders.select("src_file", "n_strays") for feed in JSON_FEEDS)
+    strays = union_all(senders).groupBy("src_file").agg(F.sum("n_strays").alias("n_strays"))
     written = run.folders.summarise(days, n_lines=F.count("*"))
-    return written.join(strays, ["feed", "src_file"], "left").selectExpr(
+    return written.join(strays, "src_file", "left").selectExpr(
         "feed",
         "target_date",
         "prev_date",
@@ -204,8 +211,7 @@ def bus_weekday_backfill(
     targets = run.covered_targets([BUS])
     planned = calendar.with_weekday_template(targets, run.archive.templates([BUS]))
     days = run.make(calendar.as_days(planned))
-    senders = take_census(run.template_lines(BUS, days), BUS).senders
-    return run.rewritten(BUS, senders, days).selectExpr(
+    return union_all(lines for _, lines in run.rewrites(BUS, days)).selectExpr(
         "target_date",
         "line_id",
         "src_file AS template_file",

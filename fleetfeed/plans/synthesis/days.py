@@ -86,12 +86,14 @@ def make_day(
     whole_identity: bool = False,
     id_width: int = ID_WIDTH,
     cut_ids: bool = True,
+    keep_order: bool = False,
 ) -> DataFrame:
     """Make a synthetic day of any feed: shuffle a template's vehicles and give it a new date.
 
     Without a `template`, one is drawn from those listed for the feed. Records from outside the
     template's own day move to `prev_date`, by default the day before `new_date`. The lines go to
-    `<output>/<feed>/<new_date>_from_<template's day>/`, which must not exist yet.
+    `<output>/<feed>/<new_date>_from_<template's day>/`, which must not exist yet. With
+    `keep_order`, its part files hold them in the template's order, at the price of a sort.
 
     Bus records are matched by plate, or with `whole_identity` by plate, id and code. In framed
     logs the ids of at least `id_width` characters are swapped, and cut to it if `cut_ids`.
@@ -103,14 +105,14 @@ def make_day(
     days = plan_day(archive, feed, new_date, prev_date, template, seed)
     folders = DayFolders(spark, output, per_template=True)
     folders.require_absent(days)
-    lines = archive.lines(feed, [day.src_file for day in days])
-    census = take_census(lines, feed)
+
+    census = take_census(archive.lines(feed, [day.src_file for day in days]), feed)
     rewritten, _ = run_together(
         spark,
-        lambda: rewrite_lines(lines, census.senders, feed, days, rule),
+        lambda: rewrite_lines(census, days, rule),
         lambda: handle_bad_lines([census], output, on_bad),
     )
-    folders.write(rewritten, days, seed)
+    folders.write(rewritten, days, seed, keep_order=keep_order)
     return rewritten.selectExpr(
         "line_id", "src_file", *_RESULT_COLUMNS[feed], "out_line", "true AS synthetic"
     )

@@ -96,9 +96,8 @@ def _unbroken_lines(archive: Archive, feed: Feed, gaps: list[Day], seed: int) ->
         "raw_line AS line",
     )
     if days := [day for day in gaps if day.feed == feed.name]:
-        templates = archive.lines(feed, [day.src_file for day in days])
-        senders = take_census(templates, feed).senders
-        filled = rewrite_lines(templates, senders, feed, days, SwapRule(seed)).selectExpr(
+        census = take_census(archive.lines(feed, [day.src_file for day in days]), feed)
+        filled = rewrite_lines(census, days, SwapRule(seed)).selectExpr(
             "target_date AS archive_day",
             "line_id",
             "src_file",

@@ -17,8 +17,6 @@ from fleetfeed.session import materialize_measured, output_folder, run_together
 from fleetfeed.sinks.days import DayFolders
 from fleetfeed.sources.archive import Archive
 
-_PAYLOAD = [field for field in TAXI.fields if field not in ("id", "time", "vehicleNo")]
-
 
 def rewrite_reconciliation(
     spark: SparkSession,
@@ -40,13 +38,13 @@ def rewrite_reconciliation(
     folders.require_absent(days)
 
     lines = archive.lines(TAXI, [day.src_file for day in days])
-    senders = take_census(lines, TAXI).senders
-    mapping = rewrite.draw_record_mapping(senders, TAXI, days, rewrite.SwapRule(seed))
-    pairs = mapping.entries.selectExpr("src_file", "id AS old_id", "moves[0].image.id AS new_id")
+    census = take_census(lines, TAXI)
+    mapping = LookupTable.of(rewrite.draw_mapping(census, days, rewrite.SwapRule(seed)))
+    pairs = mapping.entries.selectExpr("src_file", "id AS old_id", "replacement[0].id AS new_id")
     pairs_folder = f"{output}/mapping/{new_date}"
     run_together(
         spark,
-        lambda: folders.write(rewrite.rewrite_records(lines, TAXI, mapping), days, seed),
+        lambda: folders.write(rewrite.rewrite_records(lines, TAXI, mapping, days), days, seed),
         lambda: pairs.write.parquet(pairs_folder),
     )
     saved_pairs = spark.read.schema(pairs.schema).parquet(pairs_folder)
@@ -105,7 +103,7 @@ def reconcile(
 
 def _payload() -> Column:
     """A digest of the unchanged fields. It is compared only within one id and second."""
-    return F.xxhash64(*_PAYLOAD).alias("payload")
+    return F.xxhash64(rewrite.untouched_part(TAXI)).alias("payload")
 
 
 def _originals(lines: DataFrame) -> DataFrame:

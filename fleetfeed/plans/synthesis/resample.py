@@ -138,7 +138,7 @@ def resample_loss(spark: SparkSession, source: str) -> DataFrame:
     open_ended = "size(fields) >= 3 AND NOT endswith(element_at(fields, -1), '#')"
     of_kept = (
         trajectories.without_ends(segments, spans)
-        .groupBy("src_file", F.substr("header", F.lit(times.DATE_LENGTH + 1)))
+        .groupBy("src_file", times.without_date(F.col("header")))
         .agg(F.count("*").alias("n_kept"), F.expr(f"count_if({open_ended}) AS n_open_ended"))
         .groupBy("src_file")
         .agg(

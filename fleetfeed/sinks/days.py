@@ -76,13 +76,18 @@ class DayFolders:
         for day in days:
             self._storage.require_absent(self.path(day))
 
-    def write(self, rewritten: DataFrame, days: Sequence[Day], seed: int) -> None:
+    def write(
+        self, rewritten: DataFrame, days: Sequence[Day], seed: int, *, keep_order: bool = False
+    ) -> None:
         """Write the `out_line` of one feed's `days` in a single job, then publish day by day.
 
         What a stopped run left in a day's folder is kept under `<root>/leftovers/`.
         """
+        by, order = ["file_day", "target_date"], ["line_id"] if keep_order else []
+        if keep_order:
+            rewritten = rewritten.repartitionByRange(*by, *order)
         with self._storage.staging_folder(self.root) as staging:
-            write_lines(rewritten, f"{staging}/days", by=["file_day", "target_date"])
+            write_lines(rewritten, f"{staging}/days", by=by, order=order)
             steps = (partial(self._publish, f"{staging}/days", day, seed) for day in days)
             run_together(self.spark, *steps)
 
@@ -101,7 +106,8 @@ class DayFolders:
         if self.exists(day):
             if self.is_finished(day):
                 raise OutputExistsError(f"{folder} was finished by another run meanwhile")
-            self._storage.move(folder, f"{self.root}/leftovers/{self._name(day)}-{uuid.uuid4().hex}")
+            aside = f"{self.root}/leftovers/{self._name(day)}-{uuid.uuid4().hex}"
+            self._storage.move(folder, aside)
         self._storage.move(staged, folder)
         # The mark comes last, since a move is not atomic on object stores.
         self._storage.write_text(f"{folder}/{FINISHED_MARK}", "")

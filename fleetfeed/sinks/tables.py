@@ -3,7 +3,7 @@
 Overwriting a partition in place loses its rows if the job stops halfway. Here each update writes
 a new `update=` folder and then a small index of the partition folders that are current. An
 update that stops before its index is written has not happened and can simply be repeated. A table
-has one writer at a time.
+has one writer at a time, which removes those of its own updates that have been superseded.
 """
 
 import json
@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetfeed.errors import FleetFeedError
-from fleetfeed.session import materialize
 from fleetfeed.storage import Storage
 
 PartitionTest = Callable[[Mapping[str, str]], bool]
 
+# Reduces rows of a table's shape to one per key.
+Merge = Callable[[DataFrame], DataFrame]
+
 # Spark's name for the folder of an empty partition value.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -57,7 +59,8 @@ class StoredTable:
         self._storage = Storage(spark, self.folder)
         self._index = {"version": 0, "schema": None, "folders": [], "notes": {}}
         if versions := self._storage.names(f"{self.folder}/_index"):
-            self._index = json.loads(self._storage.read_text(f"{self.folder}/_index/{versions[-1]}"))
+            latest = self._storage.read_text(f"{self.folder}/_index/{versions[-1]}")
+            self._index = json.loads(latest)
 
     @property
     def exists(self) -> bool:
@@ -88,9 +91,7 @@ class StoredTable:
         """Those of `rows` that the table does not hold. Only their partitions are read."""
         if not self._index["folders"]:
             return rows
-        rows = materialize(rows)
-        stored = self.read(partitions_of(rows.select(*self.partition_by)))
-        return rows.join(stored, rows.columns, "left_anti")
+        return rows.join(self.read(self._touched_by(rows)), rows.columns, "left_anti")
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add `rows` and keep all others."""
@@ -101,21 +102,13 @@ class StoredTable:
     ) -> None:
         """Add `rows` in the place of the partitions that are `outdated`."""
         version = self._index["version"] + 1
-        written = [f"update={version}-{uuid.uuid4().hex[:12]}"]
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.folder}/{written[0]}")
-        for _ in self.partition_by:
-            written = [
-                f"{parent}/{name}"
-                for parent in written
-                for name in self._storage.names(f"{self.folder}/{parent}")
-            ]
-
-        kept = [old for old in self._index["folders"] if not outdated(partition_values(old))]
+        before = self._index["folders"]
+        kept = [folder for folder in before if not outdated(partition_values(folder))]
         index = {
             "version": version,
             "schema": rows.schema.jsonValue(),
             "partition_by": self.partition_by,
-            "folders": kept + written,
+            "folders": kept + self._write(rows, version),
             "notes": {**self.notes, **notes},
         }
         draft = f"{self.folder}/_index/_draft-{uuid.uuid4().hex}"
@@ -123,6 +116,11 @@ class StoredTable:
         self._storage.move(draft, f"{self.folder}/_index/{version:012d}.json")
         self._index = index
 
+        # The version before stays whole, for those who are still reading it.
+        in_use = {f"{self.folder}/{folder.split('/')[0]}" for folder in before + index["folders"]}
+        for update in self._storage.own_folders - in_use:
+            self._storage.remove_own(update)
+
     def reload(self, rows: DataFrame, scope: DataFrame) -> None:
         """Make `rows` the whole content of the partitions in `scope`, even if some get none."""
         if self._index["folders"]:
@@ -130,14 +128,32 @@ class StoredTable:
         else:
             self.append(rows)
 
-    def upsert(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
-        """Merge `rows` into the partitions they fall into, and leave the others unread.
-
-        `merge` reduces rows of the table's shape to one per key.
-        """
+    def upsert(self, rows: DataFrame, merge: Merge, **notes: Any) -> None:
+        """Merge `rows` into the partitions they fall into, and leave the others unread."""
         if not self._index["folders"]:
             self.append(merge(rows), **notes)
             return
-        changes = materialize(merge(rows))
-        touched = partitions_of(changes.select(*self.partition_by))
-        self.replace(merge(self.read(touched).unionByName(changes)), touched, **notes)
+        touched = self._touched_by(rows)
+        self.replace(merge(self.read(touched).unionByName(rows)), touched, **notes)
+
+    def _touched_by(self, rows: DataFrame) -> PartitionTest:
+        if not self.partition_by:
+            return every_partition
+        return partitions_of(rows.select(*self.partition_by))
+
+    def _write(self, rows: DataFrame, version: int) -> list[str]:
+        """Write a new update, and return the relative paths of its partitions."""
+        update = self._storage.new_folder(self.folder, f"update={version}")
+        if self.partition_by:
+            # An open Parquet file takes much memory, so a task finishes one before the next.
+            rows = rows.sortWithinPartitions(*self.partition_by)
+        rows.write.partitionBy(*self.partition_by).parquet(update, mode="append")
+
+        written = [update.removeprefix(f"{self.folder}/")]
+        for _ in self.partition_by:
+            written = [
+                f"{parent}/{name}"
+                for parent in written
+                for name in self._storage.names(f"{self.folder}/{parent}")
+            ]
+        return written

@@ -15,15 +15,15 @@ def write_lines(
     *,
     by: Sequence[str],
     line: str = "out_line",
-    order: Sequence[str] = ("line_id",),
+    order: Sequence[str] = (),
 ) -> None:
     """Write the column `line` into one subfolder per value of `by`.
 
-    All tasks write at once and nothing is shuffled. Each part file is sorted by `order`.
+    All tasks write at once and nothing is shuffled. Each part file is sorted by `order`, if given.
     """
     Storage(rows.sparkSession, folder).require_absent(folder)
-    ordered = rows.sortWithinPartitions(*by, *order).select(*by, line)
-    ordered.write.partitionBy(*by).option("maxRecordsPerFile", 0).text(folder)
+    ordered = rows.sortWithinPartitions(*by, *order) if order else rows
+    ordered.select(*by, line).write.partitionBy(*by).option("maxRecordsPerFile", 0).text(folder)
 
 
 def write_single_files(

@@ -12,7 +12,7 @@ from fleetfeed.feeds import ALL_FEEDS, Feed
 from fleetfeed.functions import times
 from fleetfeed.operators import parsing
 from fleetfeed.operators.rows import local_table, union_all
-from fleetfeed.session import tune_scans
+from fleetfeed.session import apply_file_settings
 from fleetfeed.sources.text import read_text_lines
 from fleetfeed.storage import Storage
 
@@ -39,7 +39,7 @@ class Archive:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        tune_scans(spark)
+        apply_file_settings(spark)
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._storage = Storage(spark, self.root)
@@ -125,8 +125,9 @@ class Archive:
         if self.has_line_table(feed):
             return self.lines(feed).select("src_file").distinct()
         folder = f"{self.root}/{feed.name}"
-        sizes = {name: self._storage.usage(f"{folder}/{name}")[1] for name in self._text_files(feed)}
-        return local_table(self.spark, [[name] for name in sizes if sizes[name]], "src_file string")
+        usage = {name: self._storage.usage(f"{folder}/{name}") for name in self._text_files(feed)}
+        with_lines = [[name] for name, (_, n_bytes) in usage.items() if n_bytes]
+        return local_table(self.spark, with_lines, "src_file string")
 
     def _text_files(self, feed: Feed) -> Sequence[str]:
         folder = f"{self.root}/{feed.name}"

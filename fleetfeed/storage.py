@@ -16,6 +16,7 @@ class Storage:
         self._gateway = spark.sparkContext._gateway
         self._path = getattr(self._gateway.jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.own_folders: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -73,12 +74,24 @@ class Storage:
         self.write_text(target, "")
         self._fs.concat(self._path(target), sources)
 
+    def new_folder(self, parent: str, prefix: str) -> str:
+        """Make a folder with a random name that begins with `prefix`."""
+        folder = f"{parent}/{prefix}-{uuid.uuid4().hex[:16]}"
+        self.require_absent(folder)
+        self._fs.mkdirs(self._path(folder))
+        self.own_folders.add(folder)
+        return folder
+
+    def remove_own(self, folder: str) -> None:
+        """Remove one of `own_folders`. Nothing else can be removed."""
+        self.own_folders.remove(folder)
+        self._fs.delete(self._path(folder), True)
+
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
         """A new hidden folder inside `parent`, which is removed again afterwards."""
-        folder = f"{parent}/_staging-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._path(folder))
+        folder = self.new_folder(parent, "_staging")
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            self.remove_own(folder)

@@ -25,7 +25,7 @@ def stream_id_assignment(
     Stand-ins are serial numbers rather than hashes, so two devices can never share one.
     """
     job = StreamJob(spark, source, output, pace)
-    table = job.table("stand_in_ids", [])
+    table = job.table("stand_in_ids")
     segments = parsing.segments(job.lines(FRAMED)).selectExpr(
         "device_id", "string(NULL) AS new_id", "1L AS n_segments", "event_time AS first_time"
     )

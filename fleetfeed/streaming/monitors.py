@@ -46,7 +46,7 @@ def stream_latest_position(
     The fix's own time decides, so a late arrival never replaces a newer position.
     """
     job = StreamJob(spark, source, output, pace)
-    table = job.table("latest_positions", ["feed"])
+    table = job.table("latest_positions")
     numbers = [positions.decimal_value(F.col(name)).alias(name) for name in ("lon", "lat", "speed")]
     fixes = union_all(
         parsing.fixes(job.lines(feed), feed).select(
@@ -83,7 +83,7 @@ def stream_feed_counts(
     who has been counted in each window, so late reports keep the vehicle counts exact.
     """
     job = StreamJob(spark, source, output, pace)
-    windows = job.table("windows", ["feed"])
+    windows = job.table("windows")
     counted = job.table("window_vehicles", ["event_date"])
     event_date = times.date_of(F.col("event_time"))
     window_start = times.period_no(F.col("event_time"), WINDOW_SECONDS) * WINDOW_SECONDS
@@ -111,7 +111,7 @@ def stream_feed_counts(
         if is_new_to(windows, batch_no):
             newcomers = first_sightings.withColumn("n_vehicles", F.lit(1))
             changes = sightings.unionByName(newcomers, allowMissingColumns=True).fillna(0)
-            windows.upsert(changes, _window_totals, batch_no=batch_no)
+            windows.upsert(changes.drop("vehicle", "event_date"), _window_totals, batch_no=batch_no)
         counted.append(first_sightings, batch_no=batch_no)
 
     job.for_each_batch(reports, "windows", add)

@@ -55,7 +55,7 @@ class StreamJob:
             path = f"{path[:-1]}[{path[-1]}]"
         return reader.parquet(path)
 
-    def table(self, name: str, partition_by: Sequence[str]) -> StoredTable:
+    def table(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
         return StoredTable(self.spark, f"{self.output}/{name}", partition_by)
 
     def append(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
