@@ -1,29 +1,42 @@
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from fleetfeed.session import build_session
-from tests.support.archives import write_archive
+from tests.support.archives import write_archive, write_large_fleet
 from tests.support.odd_archive import write_odd_archive
+from tests.support.runs import Run, run_job
 
 # Test queries are over before the JVM's optimising compiler would pay off.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
 
+# Nothing is small enough to be broadcast or to be merged into one partition.
+AS_ON_LARGE_DATA = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session in a zone far from UTC and with daylight saving, which must not matter."""
+    """A session in a zone far from UTC and with daylight saving, which must not matter.
+
+    It refuses any join that has no condition.
+    """
     session = build_session(
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.extraJavaOptions": QUICK_START,
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "8g",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -50,9 +63,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_on_large_data(configure: Callable[[str, object], None]) -> None:
-    """Nothing is small enough to be broadcast or to be merged into one partition."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    for key, value in AS_ON_LARGE_DATA.items():
+        configure(key, value)
 
 
 @pytest.fixture(params=["small", "large"])
@@ -72,17 +84,37 @@ def odd(tmp_path_factory: pytest.TempPathFactory) -> Path:
     return write_odd_archive(tmp_path_factory.mktemp("odd"))
 
 
-@pytest.fixture
-def odd_as_large(odd: Path, as_on_large_data: None) -> Path:
-    return odd
-
-
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> Path:
     return write_archive(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "odd", "odd_as_large", "empty"])
-def archive(request: pytest.FixtureRequest) -> Path:
-    """Each of the archives on which every job must be right."""
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def large_fleet(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return write_large_fleet(tmp_path_factory.mktemp("large_fleet"))
+
+
+@pytest.fixture(scope="session")
+def runs(
+    request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> dict[tuple[Callable, str], Future[Run]]:
+    """The finished runs of all selected tests. `<archive>_as_large` is run as on large data."""
+    as_large = spark.newSession()
+    for key, value in AS_ON_LARGE_DATA.items():
+        as_large.conf.set(key, value)
+
+    tests = (test for test in request.session.items if "run" in test.fixturenames)
+    outcomes = {}
+    with ThreadPoolExecutor(6) as pool:
+        for job, name in dict.fromkeys(test.callspec.params["run"] for test in tests):
+            session = as_large if name.endswith("_as_large") else spark
+            archive = request.getfixturevalue(name.removesuffix("_as_large"))
+            output = tmp_path_factory.mktemp(job.__name__)
+            outcomes[job, name] = pool.submit(run_job, session, job, archive, output)
+    return outcomes
+
+
+@pytest.fixture
+def run(request: pytest.FixtureRequest, runs: dict[tuple[Callable, str], Future[Run]]) -> Run:
+    """The run that `runs_of` has chosen for the test."""
+    return runs[request.param].result()

@@ -1,6 +1,7 @@
 """Building small archives. All vehicles, plates and addresses are made up for the tests."""
 
 import json
+import random
 import re
 from collections.abc import Mapping, Sequence
 from pathlib import Path
@@ -83,6 +84,20 @@ def write_archive(folder: Path, **contents: Files | Sequence[Sequence]) -> Path:
     return folder
 
 
+def write_large_fleet(folder: Path) -> Path:
+    """Three days of 60,000 devices, half of them new each day, and a few heavy senders."""
+    rng = random.Random(9)
+    files = {}
+    for day in range(3):
+        devices = [str(no) for no in range(30000 * day, 30000 * (day + 2))]
+        devices += ["heavy"] * 3000 + ["barely"] * 660 + ["light"] * 300
+        rng.shuffle(devices)
+        files[f"FcdBusProxyMessage.2016-12-1{day}.log"] = [
+            framed_line(*devices[start : start + 50]) for start in range(0, len(devices), 50)
+        ]
+    return write_archive(folder, framed=files)
+
+
 def write_text_files(folder: Path, files: Files) -> Path:
     folder.mkdir(parents=True, exist_ok=True)
     for name, lines in files.items():

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterable
+from functools import cache
 from operator import itemgetter
 from pathlib import Path
 
@@ -11,17 +12,18 @@ import pytest
 from pyspark.sql import DataFrame
 
 
-def _in_utc(table: pa.Table) -> pa.Table:
-    naive = pa.timestamp("us")
+def table_of(result: DataFrame) -> pa.Table:
+    """A result, with times as naive UTC."""
+    table, naive = result.toArrow(), pa.timestamp("us")
     fields = (f.with_type(naive) if pa.types.is_timestamp(f.type) else f for f in table.schema)
     return table.cast(pa.schema(fields))
 
 
 def rows_of(result: DataFrame) -> list[dict]:
-    """A result's rows, with times as naive UTC."""
-    return _in_utc(result.toArrow()).to_pylist()
+    return table_of(result).to_pylist()
 
 
+@cache
 def query(archive: Path, sql: str) -> pa.Table:
     """The result of DuckDB SQL over an archive's tables."""
     with duckdb.connect() as connection:
@@ -47,13 +49,13 @@ def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same column names, column types and rows."""
 
     def columns(table: pa.Table) -> list[tuple]:
         return [(f.name, getattr(f.type, "value_type", f.type)) for f in table.schema]
 
-    actual = _in_utc(result.toArrow())
+    actual = table_of(result) if isinstance(result, DataFrame) else result
     assert columns(actual) == columns(expected), f"{columns(actual)} is not {columns(expected)}"
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 

@@ -55,7 +55,8 @@ def record(line: str, feed: Feed) -> dict[str, str] | None:
         return None
     if not isinstance(sent, dict) or any(sent.get(field) is None for field in feed.fields):
         return None
-    values = {f: sent[f] if isinstance(sent[f], str) else compact_json(sent[f]) for f in feed.fields}
+    as_text = {key: text if type(text) is str else compact_json(text) for key, text in sent.items()}
+    values = {field: as_text[field] for field in feed.fields}
     values["time"] = " ".join(values["time"].split(" ")[:2])
     return values if real(values["time"], "%Y-%m-%d %H:%M:%S") else None
 
@@ -105,10 +106,12 @@ def dated_files(archive: Path, feed: Feed) -> dict[str, date]:
 
 @cache
 def templates(archive: Path, feed: Feed) -> dict[str, date]:
-    listed = {r["src_file"] for r in read_table(archive, "template_files") if r["feed"] == feed.name}
+    rows = read_table(archive, "template_files")
+    listed = {row["src_file"] for row in rows if row["feed"] == feed.name}
     return {name: day for name, day in dated_files(archive, feed).items() if name in listed}
 
 
+@cache
 def fleets(archive: Path, feed: Feed, by: str = "src_file") -> dict[object, set[str]]:
     found = defaultdict(set)
     for report in reports(archive, feed):

@@ -8,6 +8,7 @@ import pytest
 
 from fleetfeed.feeds import ALL_FEEDS, BUS, FRAMED, feed_named
 from fleetfeed.plans.synthesis import backfill, days
+from fleetfeed.plans.synthesis.audit import backfill_audit
 from fleetfeed.plans.synthesis.gaps import archive_gap_fill
 from fleetfeed.sinks.days import DayFolders
 from fleetfeed.sinks.tables import StoredTable
@@ -15,6 +16,7 @@ from fleetfeed.statements import statement_of
 from tests.support import model
 from tests.support.archives import (
     compact_json,
+    part_files,
     read_table,
     snapshot,
     taxi_line,
@@ -23,6 +25,7 @@ from tests.support.archives import (
     written_lines,
 )
 from tests.support.compare import assert_same_rows, grouped, query, rows_of
+from tests.support.runs import runs_of
 
 
 def covered_dates(archive):
@@ -61,66 +64,76 @@ def assert_framed_days(rows, archive, output):
     assert len(contents) == len(rows), "two dates share a mapping"
 
 
-def test_days_back(spark, odd, tmp_path):
-    rows = rows_of(backfill.framed_backfill_days_back(spark, odd, tmp_path))
+@runs_of(backfill.framed_backfill_days_back, on=["odd"])
+def test_days_back(run):
+    rows = run.rows
     assert sorted(row["days_back"] for row in rows) == list(range(245, 356))
     assert all(r["target_date"] + timedelta(r["days_back"]) == date(2016, 12, 21) for r in rows)
     uses = Counter(row["template_file"] for row in rows)
     assert len(uses) == 2 and min(uses.values()) > 35
-    assert_framed_days(rows, odd, tmp_path)
+    assert_framed_days(rows, run.archive, run.output)
 
 
 def test_days_back_without_templates(spark, empty):
     assert backfill.framed_backfill_days_back(spark, empty).isEmpty()
 
 
-def test_date_list(spark, archive, tmp_path):
-    rows = rows_of(backfill.framed_backfill_date_list(spark, archive, tmp_path))
-    expected = [(day, len(listed)) for (_, day), listed in model.listed_dates(archive, "framed").items()]
+@runs_of(backfill.framed_backfill_date_list)
+def test_date_list(spark, run):
+    rows = run.rows
+    wanted = model.listed_dates(run.archive, "framed")
+    expected = [(day, len(listed)) for (_, day), listed in wanted.items()]
     assert sorted((row["target_date"], row["n_listed"]) for row in rows) == sorted(expected)
-    assert_framed_days(rows, archive, tmp_path)
+    assert_framed_days(rows, run.archive, run.output)
 
-    n_valid = sum(map(len, model.listed_dates(archive, "taxi", "bus", "framed").values()))
-    rejected = StoredTable(spark, tmp_path / "rejected_run_dates").read()
-    assert rejected.count() == len(read_table(archive, "run_dates")) - n_valid
+    n_valid = sum(map(len, model.listed_dates(run.archive, "taxi", "bus", "framed").values()))
+    rejected = StoredTable(spark, run.output / "rejected_run_dates").read()
+    assert rejected.count() == len(read_table(run.archive, "run_dates")) - n_valid
 
 
-def test_json_feeds(spark, archive, tmp_path):
-    rows = rows_of(backfill.json_feeds_backfill(spark, archive, tmp_path))
-    wanted = model.listed_dates(archive, "taxi", "bus")
+@runs_of(backfill.json_feeds_backfill)
+def test_json_feeds(run):
+    rows = run.rows
+    wanted = model.listed_dates(run.archive, "taxi", "bus")
     assert sorted((row["feed"], row["target_date"]) for row in rows) == sorted(wanted)
     for row in rows:
         feed, day = feed_named(row["feed"]), row["target_date"]
         listed = model.real_date(wanted[feed.name, day][0]["prev_date"])
         assert row["prev_date"] == (listed or day - timedelta(1))
 
-        template = grouped(model.reports(archive, feed), "src_file")[row["template_file"]]
+        template = grouped(model.reports(run.archive, feed), "src_file")[row["template_file"]]
         assert row["n_previous"] == sum(r["time"][:10] != str(r["file_day"]) for r in template)
-        lines = assert_day_is_written(row, feed, archive, tmp_path)
+        lines = assert_day_is_written(row, feed, run.archive, run.output)
         dates = [day] * (len(lines) - row["n_previous"]) + [row["prev_date"]] * row["n_previous"]
         assert sorted(json.loads(line)["time"][:10] for line in lines) == sorted(map(str, dates))
 
 
-def test_ranges(spark, odd, tmp_path):
-    rows = rows_of(backfill.range_backfill(spark, odd, tmp_path))
-    assert sorted((row["feed"], row["target_date"]) for row in rows) == sorted(covered_dates(odd))
+@runs_of(backfill.range_backfill, on=["sample", "odd"])
+def test_ranges(run):
+    rows, wanted = run.rows, covered_dates(run.archive)
+    assert sorted((row["feed"], row["target_date"]) for row in rows) == sorted(wanted)
     for row in rows:
-        assert_day_is_written(row, feed_named(row["feed"]), odd, tmp_path)
+        assert_day_is_written(row, feed_named(row["feed"]), run.archive, run.output)
+
 
-    rejected = StoredTable(spark, tmp_path / "rejected_run_ranges").read()
+@runs_of(backfill.range_backfill, backfill.date_range_expansion, on=["odd"])
+def test_unusable_ranges_are_reported(spark, run):
+    rejected = StoredTable(spark, run.output / "rejected_run_ranges").read()
     problems = [row.problem for row in rejected.orderBy("range_id").collect()]
     assert problems == ["reversed", "bad_begin", "bad_end", "bad_begin", "unknown_feed"]
 
 
-def test_weekdays(spark, archive, tmp_path):
-    made = grouped(rows_of(backfill.bus_weekday_backfill(spark, archive, tmp_path)), "target_date")
-    assert set(made) == {day for feed, day in covered_dates(archive) if feed == "bus"}
-    templates = model.templates(archive, BUS)
+@runs_of(backfill.bus_weekday_backfill)
+def test_weekdays(run):
+    made = grouped(run.rows, "target_date")
+    assert set(made) == {day for feed, day in covered_dates(run.archive) if feed == "bus"}
+    templates = model.templates(run.archive, BUS)
+    files = grouped(model.reports(run.archive, BUS), "src_file")
     for day, rows in made.items():
         _, _, name = max((d.weekday() == day.weekday(), d, name) for name, d in templates.items())
-        records = {r["line_id"]: r for r in model.reports(archive, BUS) if r["src_file"] == name}
+        records = {record["line_id"]: record for record in files[name]}
         assert sorted(row["line_id"] for row in rows) == sorted(records)
-        written = written_lines(tmp_path / "bus" / str(day))
+        written = written_lines(run.output / "bus" / str(day))
         assert sorted(written) == sorted(row["out_line"] for row in rows)
 
         identities = {}
@@ -134,21 +147,22 @@ def test_weekdays(spark, archive, tmp_path):
             assert row["out_line"] == compact_json(old | image | {"time": time})
 
 
-def test_resuming_from_a_listing(spark, archive, tmp_path):
-    rows = rows_of(backfill.backfill_resume(spark, archive, tmp_path))
-    wanted = model.listed_dates(archive, "taxi", "bus", "framed")
+@runs_of(backfill.backfill_resume)
+def test_resuming_from_a_listing(run):
+    rows = run.rows
+    wanted = model.listed_dates(run.archive, "taxi", "bus", "framed")
     assert sorted((row["feed"], row["target_date"]) for row in rows) == sorted(wanted)
-    listing = {row["file_path"]: row["size_bytes"] for row in read_table(archive, "output_files")}
+    listing = {r["file_path"]: r["size_bytes"] for r in read_table(run.archive, "output_files")}
     for row in rows:
         folder = f"result/{row['feed']}/{row['target_date']}/"
         sizes = [size for path, size in listing.items() if path.startswith(folder)]
         assert (row["old_files"], row["old_bytes"]) == (len(sizes), sum(sizes))
         if f"{folder}_SUCCESS" in listing:
             assert (row["action"], row["template_file"], row["n_lines"]) == ("skipped", None, 0)
-            assert not (tmp_path / row["feed"] / str(row["target_date"])).exists()
+            assert not (run.output / row["feed"] / str(row["target_date"])).exists()
         else:
             assert row["action"] == ("redone" if sizes else "new")
-            assert_day_is_written(row, feed_named(row["feed"]), archive, tmp_path)
+            assert_day_is_written(row, feed_named(row["feed"]), run.archive, run.output)
 
 
 def test_a_stopped_run_is_finished_with_the_lines_of_an_unbroken_one(spark, odd, tmp_path):
@@ -170,9 +184,10 @@ def test_a_stopped_run_is_finished_with_the_lines_of_an_unbroken_one(spark, odd,
     write_text_files(stopped / "notes", {"part-0": ["nobody asked for this"]})
     untouched = snapshot(stopped / "framed") | snapshot(stopped / "notes")
 
-    resumed = grouped(rows_of(backfill.backfill_resume(spark, odd, stopped, listed_root="")), "action")
-    assert {action: len(rows) for action, rows in resumed.items()} == dict(skipped=1, redone=1, new=6)
-    assert (resumed["redone"][0]["old_files"], resumed["redone"][0]["old_bytes"]) == (2, 5)
+    resumed = rows_of(backfill.backfill_resume(spark, odd, stopped, listed_root=""))
+    assert Counter(row["action"] for row in resumed) == {"skipped": 1, "redone": 1, "new": 6}
+    (redone,) = grouped(resumed, "action")["redone"]
+    assert (redone["old_files"], redone["old_bytes"]) == (2, 5)
     assert day_contents(stopped) == day_contents(unbroken)
     assert untouched.items() <= snapshot(stopped).items()
     assert written_lines(stopped / "leftovers") == ["half"]
@@ -197,24 +212,89 @@ def test_a_day_does_not_depend_on_the_other_days_of_its_run(spark, odd, tmp_path
     assert sorted(written) == sorted(row.out_line for row in alone.collect())
 
 
-def test_gaps_are_filled_from_the_nearest_template(spark, archive, tmp_path):
+def traffic(lines, feed):
+    """The vehicles of good lines, and their reports without ids and dates."""
+    vehicles, reports = set(), Counter()
+    for line in lines:
+        if feed.is_json:
+            values = model.record(line, feed)
+            vehicles.add(values[feed.vehicle])
+            hidden = dict.fromkeys([*feed.identity, "vehicleNo"]) | {"time": values["time"][10:]}
+            reports[compact_json(values | hidden)] += 1
+            continue
+        for code, device, *rest in model.frame(line):
+            vehicles.add(device)
+            is_fix = len(rest) > 2 and model.is_fix({"lon": rest[1], "lat": rest[2]})
+            reports[line.split("*")[0][10:], code, *rest[: 3 if is_fix else 1]] += 1
+    return vehicles, reports
+
+
+@runs_of(backfill_audit)
+def test_an_audit_compares_each_day_with_its_template(run):
+    expected = []
+    for name, day in model.listed_dates(run.archive, "taxi", "bus", "framed"):
+        feed, folder = feed_named(name), run.output / name / str(day)
+        template = json.loads((folder / "_SYNTHETIC").read_text())["template_file"]
+        recorded = grouped(model.good_lines(run.archive, feed), "src_file")[template]
+        old_vehicles, old_reports = traffic((line["raw_line"] for line in recorded), feed)
+        vehicles, reports = traffic(written_lines(folder), feed)
+        expected.append(
+            {"feed": name, "target_date": day, "template_file": template}
+            | {"n_reports": reports.total(), "n_vehicles": len(vehicles)}
+            | {"n_merged": len(old_vehicles) - len(vehicles)}
+            | {"n_faulty": 0, "intact": reports == old_reports}
+        )
+        # Only a device that is named like a stamp lets a rewrite damage reports.
+        assert reports == old_reports or "20161207075959" in old_vehicles
+    assert_same_rows(run.rows, expected)
+
+
+def test_an_audit_notices_damaged_days(spark, tmp_path):
+    damages = {
+        "2016-03-01": (lambda text: text, 0, True),
+        "2016-03-02": (lambda text: text.replace("134.5", "134.6"), 0, False),
+        "2016-03-03": (lambda text: text.replace("2016-03", "2016-04"), 1, False),
+        "2016-03-04": (lambda text: text + text[:20], 1, False),
+        "2016-03-05": (lambda text: text * 3, 0, False),
+        "2016-03-06": (lambda text: "", 0, False),
+    }
+    source = write_archive(
+        tmp_path / "in",
+        taxi={"FCDGPS_01-06-16.txt": [taxi_line()]},
+        template_files=[("FCDGPS_01-06-16.txt", "taxi")],
+        run_dates=[(no, "taxi", day, None) for no, day in enumerate(damages)],
+    )
+    backfill.json_feeds_backfill(spark, source, tmp_path / "out")
+    for day, (damage, _, _) in damages.items():
+        (part,) = part_files(tmp_path / "out" / "taxi" / day)
+        part.write_text(damage(part.read_text()))
+        part.with_name(f".{part.name}.crc").unlink()
+
+    found = backfill_audit(spark, source, tmp_path / "out").collect()
+    verdicts = {str(row.target_date): (row.n_faulty, row.intact) for row in found}
+    assert verdicts == {day: damage[1:] for day, damage in damages.items()}
+
+
+@runs_of(archive_gap_fill)
+def test_gaps_are_filled_from_the_nearest_template(spark, run):
     expected = []
     for feed in ALL_FEEDS:
-        recorded = {day: name for name, day in model.dated_files(archive, feed).items()}
-        n_lines = model.count_by_file(model.good_lines(archive, feed))
-        n_reports = model.count_by_file(model.reports(archive, feed))
+        recorded = {day: name for name, day in model.dated_files(run.archive, feed).items()}
+        n_lines = model.count_by_file(model.good_lines(run.archive, feed))
+        n_reports = model.count_by_file(model.reports(run.archive, feed))
+        templates = model.templates(run.archive, feed)
         span = (max(recorded) - min(recorded)).days + 1 if recorded else 0
         for day in (min(recorded) + timedelta(no) for no in range(span)):
-            nearest = min((abs(d - day), d, n) for n, d in model.templates(archive, feed).items())
+            nearest = min((abs(d - day), d, n) for n, d in templates.items())
             name = recorded.get(day, nearest[2])
             expected.append(
                 {"feed": feed.name, "archive_day": day, "filled": day not in recorded}
                 | {"src_file": name, "n_lines": n_lines[name], "n_reports": n_reports[name]}
             )
-    assert_same_rows(rows_of(archive_gap_fill(spark, archive, tmp_path)), expected)
+    assert_same_rows(run.rows, expected)
 
-    lines = grouped(rows_of(StoredTable(spark, tmp_path / "lines").read()), "synthetic")
-    good = (line for feed in ALL_FEEDS for line in model.good_lines(archive, feed))
+    lines = grouped(rows_of(StoredTable(spark, run.output / "lines").read()), "synthetic")
+    good = (line for feed in ALL_FEEDS for line in model.good_lines(run.archive, feed))
     recorded_lines = sorted(line["raw_line"] for line in good if line["file_day"])
     assert sorted(row["line"] for row in lines[False]) == recorded_lines
     assert all(row["template_file"] == row["src_file"] for row in lines[True])

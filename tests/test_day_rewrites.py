@@ -16,6 +16,7 @@ from tests.support.archives import (
     compact_json,
     framed_line,
     numbered,
+    part_files,
     snapshot,
     taxi_line,
     write_archive,
@@ -23,13 +24,13 @@ from tests.support.archives import (
     written_lines,
 )
 from tests.support.compare import assert_same_rows, grouped, rows_of
+from tests.support.runs import runs_of
 
 NEW_DATE = date(2016, 12, 2)
 
 
-def by_template(result, archive, feed, output):
+def by_template(rows, archive, feed, output):
     """Each dated file's good lines joined to their rewrites, which must be what was written."""
-    rows = rows_of(result)
     rewritten = {row["line_id"]: row for row in rows}
     lines = [line for line in model.good_lines(archive, feed) if line["file_day"]]
     assert len(rows) == len(lines) and all(row["synthetic"] for row in rows)
@@ -52,9 +53,9 @@ def bus_identities(row):
     return old, (row["new_no"], row["new_id"], row["new_code"])
 
 
-def test_taxi_days(spark, archive, tmp_path):
-    result = days.taxi_day_rewrite(spark, archive, tmp_path)
-    for file in by_template(result, archive, TAXI, tmp_path):
+@runs_of(days.taxi_day_rewrite)
+def test_taxi_days(run):
+    for file in by_template(run.rows, run.archive, TAXI, run.output):
         mapping = model.as_mapping((row["old_id"], row["new_id"]) for row in file)
         model.assert_shuffled(mapping, {row["values"]["id"] for row in file})
         for row in file:
@@ -64,9 +65,9 @@ def test_taxi_days(spark, archive, tmp_path):
             assert row["out_line"] == compact_json(row["values"] | changes)
 
 
-def test_bus_days(spark, archive, tmp_path):
-    result = days.bus_day_rewrite(spark, archive, tmp_path)
-    for file in by_template(result, archive, BUS, tmp_path):
+@runs_of(days.bus_day_rewrite)
+def test_bus_days(run):
+    for file in by_template(run.rows, run.archive, BUS, run.output):
         pairs = [bus_identities(row) for row in file]
         by_plate = model.as_mapping((old[0], new) for old, new in pairs)
         assert len(set(by_plate.values())) == len(by_plate)
@@ -82,14 +83,14 @@ def test_matching_whole_identities_keeps_those_of_one_plate_apart(spark, odd, tm
     result = days.make_day(
         spark, odd, tmp_path, feed=BUS, new_date=NEW_DATE, template="all", whole_identity=True
     )
-    for file in by_template(result, odd, BUS, tmp_path):
+    for file in by_template(rows_of(result), odd, BUS, tmp_path):
         mapping = model.as_mapping(map(bus_identities, file))
         model.assert_shuffled(mapping, set(mapping))
 
 
-def test_framed_days(spark, archive, tmp_path):
-    result = days.framed_day_rewrite(spark, archive, tmp_path)
-    for file in by_template(result, archive, FRAMED, tmp_path):
+@runs_of(days.framed_day_rewrite)
+def test_framed_days(run):
+    for file in by_template(run.rows, run.archive, FRAMED, run.output):
         pairs = (pair for row in file for pair in zip(row["old_ids"], row["new_ids"], strict=True))
         mapping = model.as_mapping(pairs)
         ids = {fields[1] for row in file for fields in row["segments"]}
@@ -122,6 +123,13 @@ def test_a_listed_template_is_drawn_and_its_day_never_overwritten(spark, sample,
     assert snapshot(tmp_path) == before
 
 
+def test_part_files_can_keep_the_templates_order(spark, odd, as_on_large_data, tmp_path):
+    options = {"new_date": NEW_DATE, "template": "FCDGPS_02-06-16.txt", "keep_order": True}
+    result = days.make_day(spark, odd, tmp_path, feed=TAXI, **options).orderBy("line_id")
+    assert written_lines(tmp_path / "taxi") == [row.out_line for row in result.collect()]
+    assert len(part_files(tmp_path / "taxi")) > 1
+
+
 @pytest.mark.parametrize("template", [None, "FCDGPS_01-06-16.txt"])
 def test_a_day_needs_a_template(spark, empty, template):
     with pytest.raises(FleetFeedError):
@@ -147,9 +155,11 @@ def test_a_day_from_a_text_file_with_a_bad_line(spark, tmp_path):
     assert (bad.src_file, bad.reason, bad.raw_line) == (name, "not_object", "noise")
 
 
-def test_reconciliation_counts_what_a_rewrite_loses(spark, archive):
+@runs_of(rewrite_reconciliation)
+def test_reconciliation_counts_what_a_rewrite_loses(run):
     expected = []
-    for (name, day), file in grouped(model.reports(archive, TAXI), "src_file", "file_day").items():
+    files = grouped(model.reports(run.archive, TAXI), "src_file", "file_day")
+    for (name, day), file in files.items():
         if day:
             restored = sum((day - model.real_date(row["time"][:10])).days in (0, 1) for row in file)
             expected.append(
@@ -158,7 +168,7 @@ def test_reconciliation_counts_what_a_rewrite_loses(spark, archive):
                 | {"n_restored": restored, "n_dates_lost": len(file) - restored}
                 | {"n_plates_lost": sum(r["values"]["vehicleNo"] != r["vehicle"] for r in file)}
             )
-    assert_same_rows(rows_of(rewrite_reconciliation(spark, archive)), expected)
+    assert_same_rows(run.rows, expected)
 
 
 @pytest.mark.parametrize(

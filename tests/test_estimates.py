@@ -1,7 +1,6 @@
 """Estimates stay within their bounds, also for fleets far larger than the sketches."""
 
 import math
-import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from itertools import combinations, pairwise
@@ -11,47 +10,30 @@ import pytest
 from fleetfeed.feeds import ALL_FEEDS
 from fleetfeed.plans.quality import estimates
 from tests.support import model
-from tests.support.archives import framed_line, write_archive
 from tests.support.compare import grouped
+from tests.support.runs import runs_of
 
+ARCHIVES = ["sample", "odd", "empty", "large_fleet"]
 
-@pytest.fixture(scope="module")
-def large_fleet(tmp_path_factory):
-    """Three days of 60,000 devices, half of them new each day, and a few heavy senders."""
-    rng = random.Random(9)
-    files = {}
-    for day in range(3):
-        devices = [str(no) for no in range(30000 * day, 30000 * (day + 2))]
-        devices += ["heavy"] * 3000 + ["barely"] * 660 + ["light"] * 300
-        rng.shuffle(devices)
-        files[f"FcdBusProxyMessage.2016-12-1{day}.log"] = [
-            framed_line(*devices[start : start + 50]) for start in range(0, len(devices), 50)
-        ]
-    return write_archive(tmp_path_factory.mktemp("large"), framed=files)
 
-
-@pytest.fixture(params=["sample", "odd", "empty", "large_fleet"])
-def archive(request):
-    return request.getfixturevalue(request.param)
-
-
-def keyed(result, key_length):
-    rows = result.collect()
+def keyed(run, key_length):
+    rows = run.tuples
     found = {row[:key_length]: row for row in rows}
     assert len(found) == len(rows)
     return found
 
 
-def test_fleet_sizes(spark, archive):
+@runs_of(estimates.approx_fleet_size, on=ARCHIVES)
+def test_fleet_sizes(run):
     periods = defaultdict(list)
     for feed in ALL_FEEDS:
-        days = grouped((r for r in model.reports(archive, feed) if r["file_day"]), "file_day")
+        days = grouped((r for r in model.reports(run.archive, feed) if r["file_day"]), "file_day")
         for day, reports in days.items():
             starts = {"day": day, "week": day - timedelta(day.weekday()), "all": min(days)}
             for period, start in starts.items():
                 periods[feed.name, period, start] += [report["vehicle"] for report in reports]
 
-    found = keyed(estimates.approx_fleet_size(spark, archive), 3)
+    found = keyed(run, 3)
     assert found.keys() == periods.keys()
     for key, vehicles in periods.items():
         assert found[key].n_reports == len(vehicles)
@@ -65,22 +47,25 @@ def test_any_span_is_estimated_from_the_stored_sketches(spark, large_fleet, tmp_
     assert row.vehicles_estimate == pytest.approx(90003, rel=0.05)
 
 
-def test_fleet_overlaps(spark, archive):
+@runs_of(estimates.approx_fleet_overlap, on=ARCHIVES)
+def test_fleet_overlaps(run):
     expected = {}
     for feed in ALL_FEEDS:
-        fleets = model.fleets(archive, feed, "file_day")
+        fleets = model.fleets(run.archive, feed, "file_day")
         for a, b in combinations(sorted(filter(None, fleets)), 2):
             expected[feed.name, a, b] = len(fleets[a] & fleets[b]) / len(fleets[a] | fleets[b])
 
-    found = keyed(estimates.approx_fleet_overlap(spark, archive), 3)
-    assert {key: r.overlap_estimate for key, r in found.items()} == pytest.approx(expected, abs=0.05)
+    found = keyed(run, 3)
+    overlaps = {key: row.overlap_estimate for key, row in found.items()}
+    assert overlaps == pytest.approx(expected, abs=0.05)
     assert all(row.days_apart == (row.day_b - row.day_a).days for row in found.values())
 
 
-def test_heavy_senders(spark, archive):
-    found = keyed(estimates.approx_heavy_senders(spark, archive), 2)
+@runs_of(estimates.approx_heavy_senders, on=ARCHIVES)
+def test_heavy_senders(run):
+    found = keyed(run, 2)
     for feed in ALL_FEEDS:
-        counts = Counter(report["vehicle"] for report in model.reports(archive, feed))
+        counts = Counter(report["vehicle"] for report in model.reports(run.archive, feed))
         total = counts.total()
         for vehicle, count in counts.items():
             if row := found.pop((feed.name, vehicle), None):
@@ -91,14 +76,16 @@ def test_heavy_senders(spark, archive):
     assert not found
 
 
-def test_report_gaps(spark, archive):
+@runs_of(estimates.approx_report_gaps, on=ARCHIVES)
+def test_report_gaps(run):
     gaps = defaultdict(list)
     for feed in ALL_FEEDS:
-        for (name, _), rows in grouped(model.reports(archive, feed), "src_file", "vehicle").items():
+        tracks = grouped(model.reports(run.archive, feed), "src_file", "vehicle")
+        for (name, _), rows in tracks.items():
             for a, b in pairwise(sorted({datetime.fromisoformat(row["time"]) for row in rows})):
                 gaps[feed.name, name].append((b - a).total_seconds())
 
-    found = keyed(estimates.approx_report_gaps(spark, archive), 2)
+    found = keyed(run, 2)
     assert found.keys() == gaps.keys()
     for key, row in found.items():
         ordered = sorted(gaps[key])

@@ -3,56 +3,57 @@
 import math
 from collections import Counter
 
-import pytest
-
 from fleetfeed.feeds import BUS, FRAMED, TAXI
 from fleetfeed.plans.identities import permutations, relabel
 from fleetfeed.plans.loading.exports import vehicle_sample
 from tests.support import model
 from tests.support.archives import taxi_line, write_archive, written_lines
 from tests.support.compare import assert_same_rows, grouped, rows_of
+from tests.support.runs import runs_of
+
+RELABELLED_FEEDS = {
+    relabel.taxi_remap_by_list: TAXI,
+    relabel.bus_remap_by_list: BUS,
+    relabel.framed_remap_by_list: FRAMED,
+}
 
 
-def test_id_permutations(spark, archive, tmp_path):
-    feeds = grouped(rows_of(permutations.id_permutation_export(spark, archive, tmp_path)), "feed")
+@runs_of(permutations.id_permutation_export)
+def test_id_permutations(run):
+    feeds = grouped(run.rows, "feed")
     for feed in (TAXI, FRAMED):
         rows = feeds[feed.name]
-        n_reports = Counter(report["vehicle"] for report in model.reports(archive, feed))
+        n_reports = Counter(report["vehicle"] for report in model.reports(run.archive, feed))
         assert sorted((r["old_id"], r["n_reports"]) for r in rows) == sorted(n_reports.items())
         model.assert_shuffled({row["old_id"]: row["new_id"] for row in rows}, set(n_reports))
         pairs = [f"{row['old_id']},{row['new_id']}" for row in rows]
         assert [row["pair_text"] for row in rows] == pairs
-        assert sorted(written_lines(tmp_path / "id_pairs" / f"feed={feed.name}")) == sorted(pairs)
+        assert sorted(written_lines(run.output / "id_pairs" / f"feed={feed.name}")) == sorted(pairs)
 
 
-def test_bus_identity_permutation(spark, archive, tmp_path):
-    result = permutations.bus_identity_permutation(spark, archive, tmp_path)
-    rows = result.collect()
-    records = model.reports(archive, BUS)
+@runs_of(permutations.bus_identity_permutation)
+def test_bus_identity_permutation(spark, run):
+    rows = run.tuples
+    records = model.reports(run.archive, BUS)
     n_records = Counter(tuple(r["values"][field] for field in BUS.identity) for r in records)
     assert sorted((row[:3], row.n_records) for row in rows) == sorted(n_records.items())
     model.assert_shuffled({row[:3]: row[3:6] for row in rows}, set(n_records))
-    saved = spark.read.parquet(str(tmp_path / "bus_identity_pairs"))
-    assert_same_rows(rows_of(saved), rows_of(result))
+    saved = spark.read.parquet(str(run.output / "bus_identity_pairs"))
+    assert_same_rows(rows_of(saved), run.rows)
 
 
-@pytest.mark.parametrize(
-    ("feed", "job"),
-    [
-        (TAXI, relabel.taxi_remap_by_list),
-        (BUS, relabel.bus_remap_by_list),
-        (FRAMED, relabel.framed_remap_by_list),
-    ],
-)
-def test_relabelled_lines_are_written_by_source_file(spark, sample, tmp_path, feed, job):
-    for name, rows in grouped(rows_of(job(spark, sample, tmp_path)), "src_file").items():
-        written = written_lines(tmp_path / "relabelled" / feed.name / f"src_file={name}")
+@runs_of(*RELABELLED_FEEDS, on=["sample"])
+def test_relabelled_lines_are_written_by_source_file(run):
+    folder = run.output / "relabelled" / RELABELLED_FEEDS[run.job].name
+    for name, rows in grouped(run.rows, "src_file").items():
+        written = written_lines(folder / f"src_file={name}")
         assert sorted(written) == sorted(row["out_line"] for row in rows)
 
 
-def test_a_sample_holds_whole_vehicles(spark, archive, tmp_path):
-    rows = rows_of(vehicle_sample(spark, archive, tmp_path))
-    vehicles = grouped(model.reports(archive, TAXI), "vehicle")
+@runs_of(vehicle_sample)
+def test_a_sample_holds_whole_vehicles(run):
+    rows = run.rows
+    vehicles = grouped(model.reports(run.archive, TAXI), "vehicle")
     chosen = {row["id"] for row in rows if row["chosen"]}
     assert len(chosen) == math.ceil(len(vehicles) / 10)
     expected = [
@@ -62,7 +63,7 @@ def test_a_sample_holds_whole_vehicles(spark, archive, tmp_path):
     ]
     assert_same_rows(rows, expected)
     kept = [record["raw_line"] for vehicle in chosen for record in vehicles[vehicle]]
-    assert sorted(written_lines(tmp_path / "sample")) == sorted(kept)
+    assert sorted(written_lines(run.output / "sample")) == sorted(kept)
 
 
 def test_a_sample_has_its_exact_size_and_follows_the_seed(spark, tmp_path):

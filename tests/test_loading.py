@@ -142,11 +142,11 @@ def any_file_system(spark, request, tmp_path):
     assert can_join == (request.param == "joined parts")
 
 
-def test_each_day_is_one_sorted_file(spark, odd_as_large, any_file_system, tmp_path):
-    result = exports.framed_sorted_export(spark, odd_as_large, tmp_path)
+def test_each_day_is_one_sorted_file(spark, odd, as_on_large_data, any_file_system, tmp_path):
+    result = exports.framed_sorted_export(spark, odd, tmp_path)
     for day, rows in grouped(rows_of(result.orderBy("line_no")), "log_date").items():
         folder = tmp_path / "sorted" / f"log_date={day}"
         assert len(part_files(folder)) == 1
         assert written_lines(folder) == [row["raw_line"] for row in rows]
     with pytest.raises(OutputExistsError):
-        exports.framed_sorted_export(spark, odd_as_large, tmp_path)
+        exports.framed_sorted_export(spark, odd, tmp_path)

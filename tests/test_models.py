@@ -18,7 +18,8 @@ from fleetfeed.plans.models.speeds import taxi_speed_fill
 from fleetfeed.plans.models.volumes import hourly_volume_forecast
 from tests.support import model
 from tests.support.archives import compact_json, framed_line, taxi_line, write_archive
-from tests.support.compare import grouped, rows_of
+from tests.support.compare import grouped
+from tests.support.runs import runs_of
 
 
 def report_of(folder):
@@ -40,19 +41,21 @@ def speeds_of(archive):
     return wanted, training
 
 
-def test_every_wanted_speed_is_predicted(spark, archive):
-    rows = taxi_speed_fill(spark, archive).collect()
-    assert sorted(row[:2] for row in rows) == sorted(speeds_of(archive)[0].items())
+@runs_of(taxi_speed_fill)
+def test_every_wanted_speed_is_predicted(run):
+    rows = run.tuples
+    assert sorted(row[:2] for row in rows) == sorted(speeds_of(run.archive)[0].items())
     assert all(0 <= row.predicted_speed <= 200 for row in rows)
 
 
-def test_speeds_are_predicted_far_better_than_by_their_mean(spark, sample, tmp_path):
-    rows = taxi_speed_fill(spark, sample, tmp_path).dropna().collect()
-    mean = fmean(speeds_of(sample)[1].values())
+@runs_of(taxi_speed_fill, on=["sample"])
+def test_speeds_are_predicted_far_better_than_by_their_mean(run):
+    rows = [row for row in run.tuples if row.known_speed is not None]
+    mean = fmean(speeds_of(run.archive)[1].values())
     error = fmean(abs(row.predicted_speed - row.known_speed) for row in rows)
     assert error < 0.3 * fmean(abs(mean - row.known_speed) for row in rows)
-    assert report_of(tmp_path / "speed_model")["mean_error_kmh"] == pytest.approx(error)
-    assert LinearRegressionModel.load(str(tmp_path / "speed_model" / "model")).numFeatures
+    assert report_of(run.output / "speed_model")["mean_error_kmh"] == pytest.approx(error)
+    assert LinearRegressionModel.load(str(run.output / "speed_model" / "model")).numFeatures
 
 
 def test_held_out_speeds_change_no_prediction(spark, sample, tmp_path):
@@ -76,10 +79,11 @@ def test_speeds_with_next_to_nothing_to_learn_from(spark, tmp_path, training, ex
     assert [row.predicted_speed for row in taxi_speed_fill(spark, source).collect()] == [expected]
 
 
-def test_shift_clusters(spark, archive, tmp_path):
-    rows = shift_clusters(spark, archive, tmp_path).collect()
+@runs_of(shift_clusters)
+def test_shift_clusters(run):
+    rows = run.tuples
     expected = []
-    for key, records in grouped(model.reports(archive, TAXI), "src_file", "vehicle").items():
+    for key, records in grouped(model.reports(run.archive, TAXI), "src_file", "vehicle").items():
         if records[0]["file_day"] and len(records) >= 10:
             blocks = Counter(int(record["time"][11:13]) // 4 for record in records)
             expected.append((*key, len(records), [blocks[no] / len(records) for no in range(6)]))
@@ -94,7 +98,7 @@ def test_shift_clusters(spark, archive, tmp_path):
     assert (distances.argmin(axis=1) == clusters).mean() >= 0.95
     spread = ((profiles - profiles.mean(axis=0)) ** 2).sum()
     assert ((profiles - means[clusters]) ** 2).sum() <= 0.7 * spread
-    saved = KMeansModel.load(str(tmp_path / "shift_model" / "model")).clusterCenters()
+    saved = KMeansModel.load(str(run.output / "shift_model" / "model")).clusterCenters()
     assert np.allclose(saved, means, atol=0.02)
 
 
@@ -103,9 +107,10 @@ def test_a_single_profile_is_one_cluster(spark, tmp_path):
     assert [row.cluster for row in shift_clusters(spark, source).collect()] == [0]
 
 
-def test_every_device_of_an_even_day_has_two_scored_tracks(spark, archive):
-    rows = rows_of(resampled_track_detector(spark, archive))
-    segments = model.reports(archive, FRAMED)
+@runs_of(resampled_track_detector)
+def test_every_device_of_an_even_day_has_two_scored_tracks(run):
+    rows = run.rows
+    segments = model.reports(run.archive, FRAMED)
     tested = [s for s in segments if s["file_day"] and s["file_day"].day % 2 == 0]
     sizes = Counter((segment["src_file"], segment["vehicle"]) for segment in tested)
 
@@ -117,11 +122,11 @@ def test_every_device_of_an_even_day_has_two_scored_tracks(spark, archive):
     assert all(0 <= row["score"] <= 1 for row in rows)
 
 
-def test_resampled_tracks_score_higher_than_recorded_ones(spark, sample, tmp_path):
-    result = resampled_track_detector(spark, sample, tmp_path).where("n_segments >= 5")
-    kinds = grouped(rows_of(result), "kind")
+@runs_of(resampled_track_detector, on=["sample"])
+def test_resampled_tracks_score_higher_than_recorded_ones(run):
+    kinds = grouped((row for row in run.rows if row["n_segments"] >= 5), "kind")
     area = fmean(a["score"] > b["score"] for a in kinds["resampled"] for b in kinds["recorded"])
-    folder = tmp_path / "resampling_model"
+    folder = run.output / "resampling_model"
     assert area >= 0.95
     assert report_of(folder)["area_under_roc"] == pytest.approx(area, abs=0.01)
     assert LogisticRegressionModel.load(str(folder / "model")).numFeatures
@@ -141,10 +146,10 @@ def test_the_forecast_finds_the_weekly_pattern_despite_faulty_days(spark, tmp_pa
     files = {}
     for day in (date(2016, 6, 1) + timedelta(no) for no in range(22)):
         hours = {2: range(5), 9: [*range(8), *range(10, 24)]}.get(day.day, range(24))
-        files[f"FCDGPS_{day:%d-%m-%y}.txt"] = [
-            taxi_line(time=f"{day} {hour:02}:30:00") for hour in hours for _ in range(volume(day, hour))
-        ]
-    wanted = [(1, "taxi", "2016-12-01", None), (2, "taxi", "2016-12-04", None), (3, "bus", "x", None)]
+        times = (f"{day} {hour:02}:30:00" for hour in hours for _ in range(volume(day, hour)))
+        files[f"FCDGPS_{day:%d-%m-%y}.txt"] = [taxi_line(time=time) for time in times]
+    dates = [("taxi", "2016-12-01"), ("taxi", "2016-12-04"), ("bus", "x")]
+    wanted = [(no, feed, day, None) for no, (feed, day) in enumerate(dates)]
     source = write_archive(tmp_path / "in", taxi=files, run_dates=wanted)
 
     rows = hourly_volume_forecast(spark, source, tmp_path / "out").collect()
@@ -155,9 +160,10 @@ def test_the_forecast_finds_the_weekly_pattern_despite_faulty_days(spark, tmp_pa
     assert errors["mean_error"] == 0 < errors["mean_error_of_flat_forecast"]
 
 
-def test_the_forecast_covers_each_hour_of_each_wanted_date(spark, archive):
-    days = grouped(rows_of(hourly_volume_forecast(spark, archive)), "feed", "target_date")
-    assert days.keys() == model.listed_dates(archive, "taxi", "bus", "framed").keys()
+@runs_of(hourly_volume_forecast)
+def test_the_forecast_covers_each_hour_of_each_wanted_date(run):
+    days = grouped(run.rows, "feed", "target_date")
+    assert days.keys() == model.listed_dates(run.archive, "taxi", "bus", "framed").keys()
     for hours in days.values():
         assert sorted(hour["hour_of_day"] for hour in hours) == list(range(24))
         assert len({hour["template_file"] for hour in hours}) == 1

@@ -12,6 +12,7 @@ from fleetfeed.plans.synthesis.resample import framed_log_resample, framed_traje
 from tests.support import model
 from tests.support.archives import framed_line, part_files, write_archive, written_lines
 from tests.support.compare import grouped, rows_of
+from tests.support.runs import runs_of
 
 
 def kept_segments(segments):
@@ -28,10 +29,11 @@ def rebuilt(header, segments, ids):
     return header + "".join(f"*{','.join([f[0], new_id, *f[2:-1]])}#" for f, new_id in parts)
 
 
-def test_resampled_logs(spark, archive, tmp_path):
-    results = grouped(rows_of(framed_log_resample(spark, archive, tmp_path)), "src_file")
-    files = grouped(model.reports(archive, FRAMED), "src_file")
-    folder = tmp_path / "resampled" / "2016-12-02"
+@runs_of(framed_log_resample)
+def test_resampled_logs(run):
+    results = grouped(run.rows, "src_file")
+    files = grouped(model.reports(run.archive, FRAMED), "src_file")
+    folder = run.output / "resampled" / "2016-12-02"
     inputs = json.loads((folder / "_SYNTHETIC").read_text())["inputs"]
     assert set(results) <= set(files)
 

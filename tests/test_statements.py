@@ -1,12 +1,11 @@
 """Every job that has a SQL statement returns exactly what the statement says."""
 
-import pytest
-
 from fleetfeed.cli import JOBS
 from fleetfeed.statements import statement_of
 from tests.support.compare import assert_same_table, query
+from tests.support.runs import runs_of
 
 
-@pytest.mark.parametrize("job", list(filter(statement_of, JOBS)), ids=lambda job: job.__name__)
-def test_job_agrees_with_its_statement(spark, archive, job):
-    assert_same_table(job(spark, str(archive)), query(archive, statement_of(job)))
+@runs_of(*filter(statement_of, JOBS))
+def test_job_agrees_with_its_statement(run):
+    assert_same_table(run.table, query(run.archive, statement_of(run.job)))

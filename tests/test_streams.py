@@ -15,7 +15,8 @@ from fleetfeed.streaming.replay import replay_id_assignment
 from fleetfeed.streaming.runner import Pace
 from tests.support import model
 from tests.support.archives import framed_line, numbered, read_table, write_table
-from tests.support.compare import assert_same_table, grouped, query, rows_of
+from tests.support.compare import assert_same_table, grouped, query
+from tests.support.runs import runs_of
 from tests.support.stops import stopping_before_update
 
 STATEFUL = [
@@ -63,7 +64,8 @@ def test_state_survives_any_order_and_a_stop(spark, odd, tmp_path, job):
 
 
 @pytest.mark.parametrize(
-    ("job", "feed"), [(rewrites.stream_taxi_rewrite, TAXI), (rewrites.stream_framed_rebuild, FRAMED)]
+    ("job", "feed"),
+    [(rewrites.stream_taxi_rewrite, TAXI), (rewrites.stream_framed_rebuild, FRAMED)],
 )
 def test_rewrites_resume_and_quarantine_the_rest(spark, odd, tmp_path, job, feed):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
@@ -97,11 +99,12 @@ def test_a_late_line_joins_sessions_across_midnight(spark, tmp_path):
     assert sessions("late", "2016-12-07 23:55:00.000") == [3, 1]
 
 
-def test_every_device_gets_a_stand_in_of_its_own(spark, archive):
-    rows = rows_of(replay_id_assignment(spark, archive))
+@runs_of(replay_id_assignment)
+def test_every_device_gets_a_stand_in_of_its_own(run):
+    rows = run.rows
     expected = [
         (device, len(segments), datetime.fromisoformat(min(s["time"] for s in segments)))
-        for device, segments in grouped(model.reports(archive, FRAMED), "vehicle").items()
+        for device, segments in grouped(model.reports(run.archive, FRAMED), "vehicle").items()
     ]
     found = [(row["device_id"], row["n_segments"], row["first_time"]) for row in rows]
     assert sorted(found) == sorted(expected)

@@ -10,6 +10,7 @@ from fleetfeed.operators import track_matching
 from fleetfeed.operators.rows import local_table
 from fleetfeed.plans.quality.copies import similar_tracks
 from tests.support import model
+from tests.support.runs import runs_of
 
 
 def tracks_with_copies_and_a_depot():
@@ -42,7 +43,7 @@ def assert_finds_similar_pairs(found, tracks):
         if a[0] < b[0]
     }
     expected = {(*pair, value) for pair, value in similarities.items() if value >= 0.7}
-    rows = [tuple(row) for row in found.collect()]
+    rows = [tuple(row) for row in found]
     assert len(rows) == len(set(rows)) and set(rows) <= expected
     assert len(expected) - len(rows) <= math.ceil(sum(row[-1] < 1 for row in expected) / 100)
 
@@ -63,14 +64,15 @@ def test_best_matches_are_exact_with_crowded_items(spark, either_size):
 def test_similar_pairs_with_a_large_group_of_copies(spark, either_size):
     tracks = tracks_with_copies_and_a_depot()
     found = track_matching.similar_pairs(as_items(spark, tracks), 0.7, 10)
-    assert_finds_similar_pairs(found, tracks)
+    assert_finds_similar_pairs(found.collect(), tracks)
 
 
-def test_similar_taxi_tracks(spark, archive):
+@runs_of(similar_tracks)
+def test_similar_taxi_tracks(run):
     tracks = defaultdict(set)
-    for report in model.reports(archive, TAXI):
+    for report in model.reports(run.archive, TAXI):
         values = report["values"]
         if report["file_day"] and model.is_fix(values):
             cells = (math.floor(model.decimal(values[axis]) * 100) for axis in ("lon", "lat"))
             tracks[report["file_day"], values["id"]].add((values["time"][11:15], *cells))
-    assert_finds_similar_pairs(similar_tracks(spark, str(archive)), tracks)
+    assert_finds_similar_pairs(run.tuples, tracks)
