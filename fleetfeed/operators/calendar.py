@@ -38,6 +38,11 @@ def as_days(planned: DataFrame) -> list[Day]:
     return sorted(Day(*row) for row in rows)
 
 
+def broadcast_days(rows: DataFrame) -> DataFrame:
+    """Have a table broadcast that has one short row per feed and day, so a few hundred a year."""
+    return F.broadcast(rows)
+
+
 def date_series(first: str | Column, last: str | Column) -> Column:
     """A select item with one row for each date from `first` to `last`, both included."""
     return F.explode(F.sequence(first, last, F.expr("INTERVAL 1 DAY")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetfeed.feeds import Feed
 from fleetfeed.operators import parsing
-from fleetfeed.session import materialize
+from fleetfeed.session import materialize_measured
 
 
 @dataclass(frozen=True)
@@ -19,6 +19,7 @@ class Census:
     senders: DataFrame
     bad_lines: DataFrame
     files: DataFrame
+    n_reports: int
 
 
 def take_census(lines: DataFrame, feed: Feed, **measures: Column) -> Census:
@@ -28,11 +29,16 @@ def take_census(lines: DataFrame, feed: Feed, **measures: Column) -> Census:
     bad_line = [F.expr(f"if(is_good, NULL, {name}) AS {name}") for name in ("line_id", "raw_line")]
     aggregates = [measure.alias(name) for name, measure in measures.items()]
     groups = parsing.parts(lines, feed).groupBy("src_file", *sender, *bad_line)
-    found = materialize(groups.agg(F.bool_and("is_good").alias("is_good"), *aggregates))
+    found, totals = materialize_measured(
+        groups.agg(F.count_if("is_good").alias("n_good"), *aggregates),
+        n_reports=F.expr(f"coalesce(sum(if({feed.vehicle} IS NULL, 0, n_good)), 0)"),
+    )
+    bad = found.where("n_good = 0").withColumn("is_good", F.lit(False))
     return Census(
         feed,
         lines,
         senders=found.dropna(subset=feed.vehicle).select("src_file", *feed.identity, *measures),
-        bad_lines=parsing.with_reason(found.where("NOT is_good"), feed),
+        bad_lines=parsing.with_reason(bad, feed),
         files=found.select(F.lit(feed.name).alias("feed"), "src_file").distinct(),
+        n_reports=totals["n_reports"],
     )

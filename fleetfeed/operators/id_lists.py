@@ -39,10 +39,15 @@ def _entries_of(id_maps: DataFrame, feed: Feed) -> DataFrame:
     return entries.selectExpr(f"old_id AS {feed.vehicle}", "new_id AS listed_id")
 
 
-def with_listed_id(reports: DataFrame, feed: Feed, id_maps: DataFrame) -> DataFrame:
-    """Add `new_id`, the vehicle's listed id or else its own, and whether it was `mapped`."""
-    listed = LookupTable.of(_entries_of(id_maps, feed)).attach(reports, [feed.vehicle])
-    return listed.selectExpr(
+def with_listed_id(
+    reports: DataFrame, feed: Feed, id_maps: DataFrame, so_far: DataFrame | None = None
+) -> DataFrame:
+    """Add `new_id`, the vehicle's listed id or else its own, and whether it was `mapped`.
+
+    A stream of reports must come with those it has had `so_far`, which show its hot vehicles.
+    """
+    entries = LookupTable.of(_entries_of(id_maps, feed))
+    return entries.attach(reports, [feed.vehicle], so_far=so_far).selectExpr(
         "* EXCEPT (listed_id)",
         f"coalesce(listed_id, {feed.vehicle}) AS new_id",
         "listed_id IS NOT NULL AS mapped",

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Any, Self
+from typing import Any, Literal, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,18 +43,24 @@ class LookupTable:
         return replace(self, entries=reduce(self.entries))
 
     def attach(
-        self, rows: DataFrame, on: Sequence[str], how: str = "left", *, spread_by: str = "line_id"
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        how: Literal["left", "inner"] = "left",
+        *,
+        spread_by: str = "line_id",
+        so_far: DataFrame | None = None,
     ) -> DataFrame:
         """Join the entries to `rows`, by a left or inner join.
 
         A small table is broadcast. Otherwise both sides are shuffled: the rows of each hot key
         are dealt out by the column `spread_by`, and only those keys' entries are repeated. A
-        stream cannot be probed for hot keys; adaptive execution splits them batch by batch.
+        stream cannot be probed for hot keys, so it must come with the rows it has had `so_far`.
         """
         on = list(on)
         if self.is_small:
             return rows.join(F.broadcast(self.entries), on, how)
-        hot = None if rows.isStreaming else hot_keys(rows, on, spread_by)
+        hot = hot_keys(so_far if rows.isStreaming else rows, on, spread_by)
         if hot is None:
             return rows.join(self.entries.hint("merge"), on, how)
 

@@ -14,7 +14,6 @@ from fleetfeed.feeds import FRAMED
 from fleetfeed.functions import frames
 from fleetfeed.operators import parsing
 from fleetfeed.operators.lookup import LookupTable
-from fleetfeed.session import shuffle_partitions
 
 LETTER_OR_NUMBER = r"[\p{L}\p{N}]"
 
@@ -67,14 +66,14 @@ class IdSearch:
         )
         return self._table.attach(candidates, self._key, "inner")
 
-    def cut_at_ids(self, lines: DataFrame, *, by_range: bool = False) -> DataFrame:
+    def cut_at_ids(self, lines: DataFrame, *, n_ranges: int | None = None) -> DataFrame:
         """Each body as the `old_ids` in it, from left to right, and the `gaps` of text around them.
 
         Of overlapping ids the leftmost wins, then the longest. `replacements` has the column
         `replacement` of each one's entry.
 
-        With `by_range` a task gets consecutive lines of few files. That takes a pass more, which
-        pays if each file is then written to many folders.
+        With `n_ranges`, each of that many tasks gets consecutive lines of few files. That takes a
+        pass more, which pays if each file is then written to many folders.
         """
 
         def prefixes(window: Column) -> Column:
@@ -82,16 +81,16 @@ class IdSearch:
 
         windows = F.regexp_extract_all(_body(), F.lit(f"(?=({self._window}))"), 1)
         candidates = F.flatten(F.transform(F.array_distinct(windows), prefixes))
-        return _cut(self._with_found(lines, candidates, by_range))
+        return _cut(self._with_found(lines, candidates, n_ranges))
 
     def cut_at_tokens(self, lines: DataFrame) -> DataFrame:
         """Like `cut_at_ids`, for the ids that have no letter or number next to them."""
         token_start = f"(?={self._start})(?<!{LETTER_OR_NUMBER})"
         tokens = F.regexp_extract_all(_body(), F.lit(f"{token_start}{LETTER_OR_NUMBER}++"), 0)
-        found = self._with_found(lines, tokens, by_range=False)
+        found = self._with_found(lines, tokens, n_ranges=None)
         return _cut(found, f"$0(?<!{LETTER_OR_NUMBER}$0)(?!{LETTER_OR_NUMBER})")
 
-    def _with_found(self, lines: DataFrame, candidates: Column, by_range: bool) -> DataFrame:
+    def _with_found(self, lines: DataFrame, candidates: Column, n_ranges: int | None) -> DataFrame:
         """The lines with `found`: a map of the `candidates` that are ids to their replacements."""
         candidate = F.explode_outer(F.array_distinct(candidates)).alias("device_id")
         entries = self._table.attach(lines.select(*_LINE_KEY, candidate), self._key, "inner")
@@ -100,15 +99,10 @@ class IdSearch:
             entries.select(*_LINE_KEY, F.struct("device_id", "replacement").alias("entry")),
             allowMissingColumns=True,
         )
-        found = F.collect_list("entry").over(Window.partitionBy(*_LINE_KEY))
-
-        # A fixed number of tasks, because each line may yet be multiplied by many dates.
-        spread = parts.repartitionByRange if by_range else parts.repartition
-        return (
-            spread(shuffle_partitions(lines.sparkSession), *_LINE_KEY)
-            .withColumn("found", F.map_from_entries(found))
-            .where("raw_line IS NOT NULL")
-        )
+        if n_ranges:
+            parts = parts.repartitionByRange(n_ranges, *_LINE_KEY)
+        found = F.map_from_entries(F.collect_list("entry").over(Window.partitionBy(*_LINE_KEY)))
+        return parts.withColumn("found", found).where("raw_line IS NOT NULL")
 
 
 def filled(new_ids: Column, spelt: Callable[[Column], Column] = lambda text: text) -> Column:

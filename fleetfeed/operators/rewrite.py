@@ -5,6 +5,7 @@ with one entry per vehicle that holds its images for all dates. Lines are multip
 dates only after the last shuffle.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetfeed.feeds import FRAMED, TAXI, Feed
 from fleetfeed.functions import json_lines, positions, times
 from fleetfeed.operators import parsing
-from fleetfeed.operators.calendar import DAY_SCHEMA, Day
+from fleetfeed.operators.calendar import DAY_SCHEMA, Day, broadcast_days
 from fleetfeed.operators.census import Census
 from fleetfeed.operators.draws import permute
 from fleetfeed.operators.lookup import LookupTable
@@ -25,6 +26,9 @@ from fleetfeed.operators.rows import local_table
 
 ID_WIDTH = 10
 
+# About a gigabyte of framed log.
+SEGMENTS_PER_TASK = 12_000_000
+
 
 @dataclass(frozen=True)
 class SwapRule:
@@ -54,7 +58,7 @@ def rewrite_lines(census: Census, days: Sequence[Day], rule: SwapRule) -> DataFr
     mapping = draw_mapping(census, days, rule)
     if census.feed.is_json:
         return rewrite_records(lines, census.feed, LookupTable.of(mapping), days)
-    return rewrite_framed_lines(lines, mapping, days, rule)
+    return rewrite_framed_lines(lines, mapping, days, rule, _writing_tasks(census, days))
 
 
 def draw_mapping(census: Census, days: Sequence[Day], rule: SwapRule) -> DataFrame:
@@ -100,7 +104,7 @@ def rewrite_records(
 
 
 def rewrite_framed_lines(
-    lines: DataFrame, mapping: DataFrame, days: Sequence[Day], rule: SwapRule
+    lines: DataFrame, mapping: DataFrame, days: Sequence[Day], rule: SwapRule, n_tasks: int | None
 ) -> DataFrame:
     """Apply the `mapping` drawn for `days` to ids wherever they stand in framed lines.
 
@@ -111,8 +115,7 @@ def rewrite_framed_lines(
         return F.substring(new_id, 1, rule.id_width) if rule.cut_ids else new_id
 
     entries = mapping.withColumn("replacement", F.col("replacement.device_id"))
-    templates_are_reused = len(days) > len({day.src_file for day in days})
-    cut = IdSearch(entries, scope=["src_file"]).cut_at_ids(lines, by_range=templates_are_reused)
+    cut = IdSearch(entries, scope=["src_file"]).cut_at_ids(lines, n_ranges=n_tasks)
     return (
         _for_each_day(cut, days)
         .withColumn("new_time", times.with_date(F.col("time"), F.col("target_text")))
@@ -134,6 +137,15 @@ def untouched_part(feed: Feed) -> Column:
     return F.concat_ws(",", times.without_date(F.col("header")), code, stamp, position)
 
 
+def _writing_tasks(census: Census, days: Sequence[Day]) -> int | None:
+    """The tasks that the output needs, if it is larger than the input by which Spark would go."""
+    n_templates = len({day.src_file for day in days})
+    if len(days) == n_templates:
+        return None
+    by_size = math.ceil(census.n_reports * len(days) / n_templates / SEGMENTS_PER_TASK)
+    return max(by_size, census.lines.sparkSession.sparkContext.defaultParallelism)
+
+
 def _for_each_day(rows: DataFrame, days: Sequence[Day]) -> DataFrame:
     """Repeat a template's rows for its days, whose `turn` counts from 0 in the order of dates.
 
@@ -147,4 +159,4 @@ def _for_each_day(rows: DataFrame, days: Sequence[Day]) -> DataFrame:
         "string(target_date) AS target_text",
         "string(prev_date) AS prev_text",
     )
-    return rows.join(F.broadcast(dates), "src_file")
+    return rows.join(broadcast_days(dates), "src_file")

@@ -21,7 +21,7 @@ def id_list_check(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.count("*").alias("n_reports"))
     )
     entries = (
-        id_lists.usable_rows(archive.list("id_maps"))
+        id_lists.usable_rows(archive.read_list("id_maps"))
         .groupBy("feed", F.col("old_id").alias("id"))
         .agg(
             F.max_by("new_id", "map_id").alias("new_id"),
@@ -51,7 +51,7 @@ def id_map_chains(spark: SparkSession, source: str) -> DataFrame:
 
     This shows what applying the list again and again would do.
     """
-    links = id_lists.current_entries(Archive(spark, source).list("id_maps")).selectExpr(
+    links = id_lists.current_entries(Archive(spark, source).read_list("id_maps")).selectExpr(
         "struct(feed, old_id AS id) AS node", "struct(feed, new_id AS id) AS next"
     )
     return graphs.follow_links(links).selectExpr(

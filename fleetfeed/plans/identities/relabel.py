@@ -22,7 +22,7 @@ def taxi_remap_by_list(spark: SparkSession, source: str, output: str | None = No
     """Give the taxis in `id_maps` their listed id, as id and as plate; the others keep theirs."""
     archive = Archive(spark, source)
     records = parsing.good_lines(archive.lines(TAXI), TAXI)
-    relabelled = id_lists.relabel_taxis(records, archive.list("id_maps")).selectExpr(
+    relabelled = id_lists.relabel_taxis(records, archive.read_list("id_maps")).selectExpr(
         "line_id", "src_file", "id AS old_id", "new_id", "mapped", "out_line"
     )
     return _written(relabelled, output, TAXI)
@@ -32,7 +32,7 @@ def bus_remap_by_list(spark: SparkSession, source: str, output: str | None = Non
     """Relabel buses as `bus_maps` says for their whole identity, or else for their plate."""
     archive = Archive(spark, source)
     records = parsing.good_lines(archive.lines(BUS), BUS)
-    relabelled = id_lists.relabel_buses(records, archive.list("bus_maps")).selectExpr(
+    relabelled = id_lists.relabel_buses(records, archive.read_list("bus_maps")).selectExpr(
         "line_id",
         "src_file",
         "matched",
@@ -47,7 +47,8 @@ def bus_remap_by_list(spark: SparkSession, source: str, output: str | None = Non
 def framed_remap_by_list(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Replace the device ids in `id_maps` wherever they stand as whole tokens in framed lines."""
     archive = Archive(spark, source)
-    relabelled = id_lists.relabel_tokens(archive.lines(FRAMED), archive.list("id_maps")).select(
+    lines = archive.lines(FRAMED)
+    relabelled = id_lists.relabel_tokens(lines, archive.read_list("id_maps")).select(
         "line_id", "src_file", "n_replaced", "out_line"
     )
     return _written(relabelled, output, FRAMED)

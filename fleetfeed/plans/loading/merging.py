@@ -16,9 +16,8 @@ from fleetfeed.sources.archive import Archive
 
 def _offered(archive: Archive, feeds: Sequence[Feed], files: list[str] | None) -> list[Row]:
     """The dated files of `feeds` that are among `files`, oldest first."""
-    found = archive.dated_files(feeds).collect()
-    chosen = (file for file in found if files is None or file.src_file in files)
-    return sorted(chosen, key=lambda file: (file.file_day, file.feed))
+    found = archive.dated_files(feeds, files).collect()
+    return sorted(found, key=lambda file: (file.file_day, file.feed))
 
 
 def late_record_merge(

@@ -35,7 +35,7 @@ def hourly_volume_forecast(
     model.write.parquet(f"{folder.path}/model")
     folder.report(last_day=[row.asDict() for row in sorted(errors)])
 
-    targets = calendar.listed_targets(calendar.checked_dates(archive.list("run_dates")))
+    targets = calendar.listed_targets(calendar.checked_dates(archive.read_list("run_dates")))
     return (
         targets.withColumn("weekday", F.weekday("target_date"))
         .join(_with_closest_day(model, hours), ["feed", "weekday"])

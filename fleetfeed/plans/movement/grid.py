@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetfeed.feeds import JSON_FEEDS
 from fleetfeed.functions import positions, times
 from fleetfeed.operators import parsing
-from fleetfeed.operators.calendar import day_pairs
+from fleetfeed.operators.calendar import broadcast_days, day_pairs
 from fleetfeed.operators.rows import union_all
 from fleetfeed.session import materialize
 from fleetfeed.sources.archive import Archive
@@ -63,7 +63,7 @@ def day_pattern_distance(spark: SparkSession, source: str) -> DataFrame:
 
     # The distance is 1 minus the sum of the smaller shares, so only shared bins are visited.
     # Whole counts are summed, which keeps the result independent of the order of the bins.
-    shares = counts.join(F.broadcast(days), ["feed", "file_day"]).withColumn(
+    shares = counts.join(broadcast_days(days), ["feed", "file_day"]).withColumn(
         "share", F.expr("n / total")
     )
     common = (

@@ -27,7 +27,7 @@ def source_file_catalog(spark: SparkSession, source: str) -> DataFrame:
         )
     )
     listed = (
-        archive.list("template_files")
+        archive.read_list("template_files")
         .where(F.col("feed").isin([feed.name for feed in ALL_FEEDS]))
         .selectExpr("feed", "src_file", "true AS listed")
         .distinct()
@@ -98,10 +98,10 @@ def json_key_census(spark: SparkSession, source: str) -> DataFrame:
             F.count_distinct("src_file").alias("n_files"),
         )
     )
-    per_feed = keys.where("json_key IS NULL").selectExpr("feed", "n_lines AS n_objects")
+    one_per_feed = keys.where("json_key IS NULL").selectExpr("feed", "n_lines AS n_objects")
     return (
         keys.where("json_key IS NOT NULL")
-        .join(F.broadcast(per_feed), "feed")
+        .join(F.broadcast(one_per_feed), "feed")
         .withColumn("n_absent", F.expr("n_objects - n_lines"))
         .select("feed", "json_key", "known", "n_lines", "n_null", "n_absent", "n_files")
     )

@@ -16,7 +16,12 @@ from fleetfeed.plans.synthesis.backfill import Backfill
 
 
 def backfill_audit(
-    spark: SparkSession, source: str, output: str | None = None, *, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    run_dates: str | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Read the days of `run_dates` back and compare them with their templates.
 
@@ -25,7 +30,7 @@ def backfill_audit(
     vehicles it has lost, through ids that were cut or plates that stand for several identities.
     """
     run = Backfill(spark, source, output, seed)
-    planned = run.with_drawn_template(run.listed_targets(ALL_FEEDS), ALL_FEEDS)
+    planned = run.with_drawn_template(run.listed_targets(ALL_FEEDS, run_dates), ALL_FEEDS)
     days = run.make(calendar.as_days(planned))
     return union_all(
         _audit(run, feed, [day for day in days if day.feed == feed.name]) for feed in ALL_FEEDS
@@ -42,7 +47,7 @@ def _audit(run: Backfill, feed: Feed, days: Sequence[Day]) -> DataFrame:
         "NULL AS line_id", "string(target_date) AS src_file", "raw_line"
     )
     is_misdated = ~times.date_of(F.col("event_time")).isin(F.col("target_date"), F.col("prev_date"))
-    written = parsing.parts(lines, feed).join(F.broadcast(plan), "src_file")
+    written = parsing.parts(lines, feed).join(calendar.broadcast_days(plan), "src_file")
     recorded = parsing.parts(run.archive.lines(feed, [day.src_file for day in days]), feed)
 
     found = _traffic(written.withColumn("is_faulty", ~F.col("is_good") | is_misdated), feed)

@@ -3,6 +3,9 @@
 Each day goes to `<output>/<feed>/<yyyy-MM-dd>/`. Its template and its mapping depend only on the
 seed and its date, so a run that was stopped can be started again: finished days are left alone,
 and the others come out as they would have in an unbroken run.
+
+The lists `run_dates` and `run_ranges` are the archive's own, unless a job is given another path
+for them.
 """
 
 from collections.abc import Iterator, Sequence
@@ -30,8 +33,8 @@ from fleetfeed.sources.archive import Archive
 
 DEFAULT_RUN_DATE = date(2016, 12, 21)
 
-# Days are published after each job, so this is the most work that a stop can cost. It also
-# bounds the number of images that a vehicle's entry in a mapping holds.
+# Days are published after each job, so this is the most work that a stop can cost. It also bounds
+# the files that a task has open, and the images that a vehicle's entry in a mapping holds.
 DAYS_PER_JOB = OPEN_FILES_PER_TASK
 
 Batch = tuple[Day, ...]
@@ -49,15 +52,15 @@ class Backfill:
         self._censuses: dict[tuple[Feed, frozenset[str]], Census] = {}
         self._rewrites: dict[tuple[Feed, Batch], DataFrame] = {}
 
-    def listed_targets(self, feeds: Sequence[Feed]) -> DataFrame:
+    def listed_targets(self, feeds: Sequence[Feed], path: str | None) -> DataFrame:
         """The dates that `run_dates` asks for. Its rows that are not valid are reported."""
-        checked = calendar.checked_dates(self.archive.list("run_dates"))
+        checked = calendar.checked_dates(self.archive.read_list("run_dates", path))
         report_rejected_rows(checked, self.output, "run_dates")
         return calendar.listed_targets(checked).where(_is_one_of(feeds))
 
-    def covered_targets(self, feeds: Sequence[Feed]) -> DataFrame:
+    def covered_targets(self, feeds: Sequence[Feed], path: str | None) -> DataFrame:
         """The dates that `run_ranges` asks for. Its rows that are not valid are reported."""
-        checked = calendar.checked_ranges(self.archive.list("run_ranges"))
+        checked = calendar.checked_ranges(self.archive.read_list("run_ranges", path))
         report_rejected_rows(checked, self.output, "run_ranges")
         return calendar.covered_targets(checked).where(_is_one_of(feeds))
 
@@ -149,15 +152,25 @@ def framed_backfill_days_back(
 
 
 def framed_backfill_date_list(
-    spark: SparkSession, source: str, output: str | None = None, *, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    run_dates: str | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Make a framed log for each date in `run_dates`, once however often it is listed."""
     run = Backfill(spark, source, output, seed)
-    return _fill_framed(run, run.listed_targets([FRAMED]), "n_listed")
+    return _fill_framed(run, run.listed_targets([FRAMED], run_dates), "n_listed")
 
 
 def json_feeds_backfill(
-    spark: SparkSession, source: str, output: str | None = None, *, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    run_dates: str | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Make the taxi and bus days in `run_dates`, each with the previous date listed for it.
 
@@ -165,7 +178,7 @@ def json_feeds_backfill(
     template, because the written lines cannot tell when both dates are the same.
     """
     run = Backfill(spark, source, output, seed)
-    planned = run.with_drawn_template(run.listed_targets(JSON_FEEDS), JSON_FEEDS)
+    planned = run.with_drawn_template(run.listed_targets(JSON_FEEDS, run_dates), JSON_FEEDS)
     days = run.make(calendar.as_days(planned))
     senders = (run.census(feed, days).senders.select("src_file", "n_strays") for feed in JSON_FEEDS)
     strays = union_all(senders).groupBy("src_file").agg(F.sum("n_strays").alias("n_strays"))
@@ -181,19 +194,26 @@ def json_feeds_backfill(
     )
 
 
-def date_range_expansion(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def date_range_expansion(
+    spark: SparkSession, source: str, output: str | None = None, *, run_ranges: str | None = None
+) -> DataFrame:
     """List the dates that the ranges in `run_ranges` ask for, and report the unusable ranges."""
-    dates = Backfill(spark, source, output, DEFAULT_SEED).covered_targets(ALL_FEEDS)
+    dates = Backfill(spark, source, output, DEFAULT_SEED).covered_targets(ALL_FEEDS, run_ranges)
     midnight = times.compact_text(F.col("target_date"), F.lit("000000")).alias("compact_text")
     return dates.select("feed", "target_date", "prev_date", midnight, "n_ranges", "first_range_id")
 
 
 def range_backfill(
-    spark: SparkSession, source: str, output: str | None = None, *, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    run_ranges: str | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Make every day of every feed that a range in `run_ranges` covers, from drawn templates."""
     run = Backfill(spark, source, output, seed)
-    planned = run.with_drawn_template(run.covered_targets(ALL_FEEDS), ALL_FEEDS)
+    planned = run.with_drawn_template(run.covered_targets(ALL_FEEDS, run_ranges), ALL_FEEDS)
     written = run.folders.summarise(run.make(calendar.as_days(planned)), n_lines=F.count("*"))
     return written.selectExpr(
         "feed", "target_date", "src_file AS template_file", "n_lines", "true AS synthetic"
@@ -201,14 +221,19 @@ def range_backfill(
 
 
 def bus_weekday_backfill(
-    spark: SparkSession, source: str, output: str | None = None, *, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    run_ranges: str | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Make the bus days in `run_ranges` from templates of the same weekday.
 
     A random template would give Sundays the traffic of a working day. Returns the days' lines.
     """
     run = Backfill(spark, source, output, seed)
-    targets = run.covered_targets([BUS])
+    targets = run.covered_targets([BUS], run_ranges)
     planned = calendar.with_weekday_template(targets, run.archive.templates([BUS]))
     days = run.make(calendar.as_days(planned))
     return union_all(lines for _, lines in run.rewrites(BUS, days)).selectExpr(
@@ -246,6 +271,7 @@ def backfill_resume(
     source: str,
     output: str | None = None,
     *,
+    run_dates: str | None = None,
     seed: int = DEFAULT_SEED,
     listed_root: str = "result",
 ) -> DataFrame:
@@ -256,8 +282,8 @@ def backfill_resume(
     `output_files` is believed if the archive has one; its paths begin with `listed_root`.
     """
     run = Backfill(spark, source, output, seed)
-    planned = run.with_drawn_template(run.listed_targets(ALL_FEEDS), ALL_FEEDS)
-    listed = _inventory(run.archive.list("output_files", optional=True), listed_root)
+    planned = run.with_drawn_template(run.listed_targets(ALL_FEEDS, run_dates), ALL_FEEDS)
+    listed = _inventory(run.archive.read_list("output_files", optional=True), listed_root)
 
     outcomes, missing = [], []
     for row in planned.join(listed, ["feed", "target_date"], "left").collect():

@@ -62,11 +62,8 @@ def plan_day(
             return days
         raise FleetFeedError(f"the {feed.name} feed has no template to draw from")
 
-    days = sorted(
-        Day(feed.name, new_date, prev_date, file.src_file, file.file_day)
-        for file in archive.dated_files([feed]).collect()
-        if template in (EVERY_DAY, file.src_file)
-    )
+    files = archive.dated_files([feed], None if template == EVERY_DAY else [template]).collect()
+    days = sorted(Day(feed.name, new_date, prev_date, f.src_file, f.file_day) for f in files)
     if not days and template != EVERY_DAY:
         raise FleetFeedError(f"{template} is not a dated file of the {feed.name} feed")
     return days

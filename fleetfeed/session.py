@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,7 +18,9 @@ from fleetfeed.errors import FleetFeedError
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Stored intermediate results go away once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job is many short queries, whose planning and compiling these three make quicker.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -68,10 +71,14 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
+        in_use = context.getCheckpointDir()
+        if configured:
+            if urlsplit(configured).path.rstrip("/") + "/" not in (in_use or ""):
+                context.setCheckpointDir(configured)
+        elif in_use is None:
+            if not context.master.startswith("local"):
                 raise FleetFeedError("set spark.checkpoint.dir to a folder all executors share")
-            context.setCheckpointDir(configured or _temporary_folder())
+            context.setCheckpointDir(_temporary_folder())
     return configured or context.getCheckpointDir()
 
 

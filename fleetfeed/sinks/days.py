@@ -12,14 +12,13 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetfeed.errors import OutputExistsError
-from fleetfeed.operators.calendar import DAY_SCHEMA, Day
+from fleetfeed.operators.calendar import DAY_SCHEMA, Day, broadcast_days
 from fleetfeed.operators.rows import local_table
 from fleetfeed.session import run_together
 from fleetfeed.sinks.text import FINISHED_MARK, write_lines
-from fleetfeed.storage import Storage
+from fleetfeed.storage import Storage, Usage
 
 SYNTHETIC_MARK = "_SYNTHETIC"
 
@@ -53,8 +52,7 @@ class DayFolders:
     def exists(self, day: Day) -> bool:
         return self._storage.exists(self.path(day))
 
-    def usage(self, day: Day) -> tuple[int, int]:
-        """The number of files in a day's folder and their bytes."""
+    def usage(self, day: Day) -> Usage:
         return self._storage.usage(self.path(day))
 
     def is_finished(self, day: Day) -> bool:
@@ -114,7 +112,7 @@ class DayFolders:
 
     def read(self, days: Sequence[Day]) -> DataFrame:
         """The lines written for `days`, as `raw_line` and the fields of `Day`."""
-        return self._lines(days).join(F.broadcast(self._table(days)), "folder").drop("folder")
+        return self._lines(days).join(broadcast_days(self._table(days)), "folder").drop("folder")
 
     def summarise(self, days: Sequence[Day], **counts: Column) -> DataFrame:
         """`days` as a table, with `counts`, which are aggregates of their written `raw_line`."""

@@ -1,6 +1,6 @@
 """The folder from which all jobs read."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from typing import Self
 
@@ -11,7 +11,7 @@ from fleetfeed.errors import FleetFeedError
 from fleetfeed.feeds import ALL_FEEDS, Feed
 from fleetfeed.functions import times
 from fleetfeed.operators import parsing
-from fleetfeed.operators.rows import local_table, union_all
+from fleetfeed.operators.rows import evaluated_once, local_table, union_all
 from fleetfeed.session import apply_file_settings
 from fleetfeed.sources.text import read_text_lines
 from fleetfeed.storage import Storage
@@ -50,15 +50,12 @@ class Archive:
     def has_line_table(self, feed: Feed) -> bool:
         return self._storage.exists(self.line_table(feed))
 
-    def lines(self, feed: Feed, files: Iterable[str] | None = None) -> DataFrame:
+    def lines(self, feed: Feed, files: Collection[str] | None = None) -> DataFrame:
         """The lines of the named `files`, or of all the feed's files."""
-        wanted = None if files is None else set(files)
-        if self.has_line_table(feed):
-            lines = self.spark.read.schema(LINE_SCHEMA).parquet(self.line_table(feed))
-            return lines if wanted is None else lines.where(F.col("src_file").isin(sorted(wanted)))
-        names = [name for name in self._text_files(feed) if wanted is None or name in wanted]
-        paths = [f"{self.root}/{feed.name}/{name}" for name in names]
-        return read_text_lines(self.spark, paths, feed)
+        if not self.has_line_table(feed):
+            return read_text_lines(self.spark, list(self._text_files(feed, files).values()), feed)
+        lines = self.spark.read.schema(LINE_SCHEMA).parquet(self.line_table(feed))
+        return lines if files is None else lines.where(F.col("src_file").isin(sorted(set(files))))
 
     def dated_lines(self, feed: Feed) -> DataFrame:
         """The lines of the files that have a day in their name."""
@@ -78,27 +75,37 @@ class Archive:
         """The `reports` of the files that have a day in their name."""
         return self.reports(feeds, keep_all_lines=keep_all_lines).where("file_day IS NOT NULL")
 
-    def files(self, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
-        """`feed`, `src_file` and `file_day` of every file that has lines."""
+    def files(
+        self, feeds: Sequence[Feed] = ALL_FEEDS, among: Collection[str] | None = None
+    ) -> DataFrame:
+        """`feed`, `src_file` and `file_day` of the files that have lines, all or `among` some."""
         return union_all(
-            self._file_names(feed).select(
+            self._file_names(feed, among).select(
                 F.lit(feed.name).alias("feed"),
                 "src_file",
-                times.file_day(F.col("src_file"), feed).alias("file_day"),
+                evaluated_once({"file_day": times.file_day(F.col("src_file"), feed)}),
             )
             for feed in feeds
         )
 
-    def dated_files(self, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
+    def dated_files(
+        self, feeds: Sequence[Feed] = ALL_FEEDS, among: Collection[str] | None = None
+    ) -> DataFrame:
         """The `files` with a day in their name: at most one per feed and calendar day."""
-        return self.files(feeds).where("file_day IS NOT NULL")
+        return self.files(feeds, among).where("file_day IS NOT NULL")
 
     def templates(self, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
-        """The `dated_files` that `template_files` allows new days to be made from."""
-        listed = self.list("template_files")
-        return self.dated_files(feeds).join(listed, ["feed", "src_file"], "left_semi")
+        """The `dated_files` that `template_files` allows new days to be made from.
 
-    def files_lacking_from(self, other: Self, feed: Feed) -> Sequence[str]:
+        The list names files, not lines. It is fetched so that the scans can skip all other files.
+        """
+        listed = self.read_list("template_files").dropna().collect()
+        return union_all(
+            self.dated_files([feed], {row.src_file for row in listed if row.feed == feed.name})
+            for feed in feeds
+        )
+
+    def files_lacking_from(self, other: Self, feed: Feed) -> list[str]:
         """The names of the feed's files that `other` has and this archive lacks, oldest first."""
         files = other.files([feed])
         if self.has_line_table(feed):
@@ -110,27 +117,33 @@ class Archive:
         """Append to the feed's line table."""
         lines.write.mode("append").parquet(self.line_table(feed))
 
-    def list(self, name: str, *, optional: bool = False) -> DataFrame:
-        """One of the lists in `LIST_SCHEMAS`. An `optional` one is empty if it is missing."""
+    def read_list(self, name: str, path: str | None = None, *, optional: bool = False) -> DataFrame:
+        """One of the lists in `LIST_SCHEMAS`, from the archive or from a `path` elsewhere.
+
+        An `optional` list is empty if it is missing.
+        """
         reader = self.spark.read.schema(LIST_SCHEMAS[name])
-        if self._storage.exists(f"{self.root}/{name}.parquet"):
-            return reader.parquet(f"{self.root}/{name}.parquet")
-        if self._storage.exists(f"{self.root}/{name}.csv"):
-            return reader.csv(f"{self.root}/{name}.csv", header=True, enforceSchema=False)
+        places = [str(path)] if path else [f"{self.root}/{name}.parquet", f"{self.root}/{name}.csv"]
+        for place in places:
+            if Storage(self.spark, place).exists(place):
+                if place.endswith(".csv"):
+                    return reader.csv(place, header=True, enforceSchema=False)
+                return reader.parquet(place)
         if optional:
             return local_table(self.spark, [], LIST_SCHEMAS[name])
-        raise FleetFeedError(f"{self.root} has neither {name}.parquet nor {name}.csv")
+        raise FleetFeedError(f"found no {' or '.join(places)}")
 
-    def _file_names(self, feed: Feed) -> DataFrame:
+    def _file_names(self, feed: Feed, among: Collection[str] | None) -> DataFrame:
         if self.has_line_table(feed):
-            return self.lines(feed).select("src_file").distinct()
-        folder = f"{self.root}/{feed.name}"
-        usage = {name: self._storage.usage(f"{folder}/{name}") for name in self._text_files(feed)}
-        with_lines = [[name] for name, (_, n_bytes) in usage.items() if n_bytes]
+            return self.lines(feed, among).select("src_file").distinct()
+        paths = self._text_files(feed, among)
+        with_lines = [[name] for name, path in paths.items() if self._storage.usage(path).n_bytes]
         return local_table(self.spark, with_lines, "src_file string")
 
-    def _text_files(self, feed: Feed) -> Sequence[str]:
+    def _text_files(self, feed: Feed, among: Collection[str] | None) -> dict[str, str]:
+        """The paths of a feed's text files by their names."""
         folder = f"{self.root}/{feed.name}"
         if not self._storage.is_folder(folder):
             raise FleetFeedError(f"found neither {self.line_table(feed)} nor the folder {folder}")
-        return self._storage.names(folder)
+        names = self._storage.names(folder)
+        return {name: f"{folder}/{name}" for name in names if among is None or name in among}

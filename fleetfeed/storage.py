@@ -3,12 +3,20 @@
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from fleetfeed.errors import OutputExistsError
 
 
+class Usage(NamedTuple):
+    """What lies below a folder."""
+
+    n_files: int
+    n_bytes: int
+
+
 class Storage:
     """The Hadoop file system that holds `location`. Feed data never passes through this class."""
 
@@ -35,10 +43,9 @@ class Storage:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def usage(self, folder: str) -> tuple[int, int]:
-        """The number of files below a folder and their bytes."""
+    def usage(self, folder: str) -> Usage:
         summary = self._fs.getContentSummary(self._path(folder))
-        return summary.getFileCount(), summary.getLength()
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))

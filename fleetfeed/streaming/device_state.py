@@ -1,6 +1,7 @@
 """Following the devices of the framed log as its lines arrive."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from fleetfeed.operators.calendar import date_series
 from fleetfeed.operators.draws import DEFAULT_SEED, shuffled
 from fleetfeed.session import materialize, materialize_measured
 from fleetfeed.sinks.tables import PartitionTest, StoredTable
-from fleetfeed.streaming.runner import CATCH_UP, Pace, StreamJob, is_new_to
+from fleetfeed.streaming.runner import CATCH_UP, Pace, StreamJob
 
 STAND_IN_LENGTH = 10
 
@@ -29,12 +30,7 @@ def stream_id_assignment(
     segments = parsing.segments(job.lines(FRAMED)).selectExpr(
         "device_id", "string(NULL) AS new_id", "1L AS n_segments", "event_time AS first_time"
     )
-
-    def add(batch: DataFrame, batch_no: int) -> None:
-        if is_new_to(table, batch_no):
-            _issue_ids(table, batch, batch_no)
-
-    job.for_each_batch(segments, "stand_in_ids", add)
+    job.keep_up_to_date(table, segments, partial(_issue_ids, table))
     job.run()
     return table.read()
 
@@ -80,8 +76,6 @@ def stream_device_sessions(
     segments = parsing.segments(job.lines(FRAMED)).select("device_id", "event_time")
 
     def add(batch: DataFrame, batch_no: int) -> None:
-        if not is_new_to(table, batch_no):
-            return
         spells = _spells(batch, max_gap_seconds)
         if not table.exists:
             table.append(_joined(spells, max_gap_seconds), batch_no=batch_no)
@@ -91,7 +85,7 @@ def stream_device_sessions(
         known = table.read(nearby).select(*spells.columns).unionByName(spells)
         table.replace(_joined(known, max_gap_seconds), nearby, batch_no=batch_no)
 
-    job.for_each_batch(segments, "sessions", add)
+    job.keep_up_to_date(table, segments, add)
     job.run()
     return table.read().drop("start_date", "end_date")
 

@@ -30,10 +30,9 @@ def stream_bus_dedup(
     )
 
     def add(batch: DataFrame, batch_no: int) -> None:
-        if is_new_to(table, batch_no):
-            table.append(table.without_stored(batch.distinct()), batch_no=batch_no)
+        table.append(table.without_stored(batch.distinct()), batch_no=batch_no)
 
-    job.for_each_batch(records, "bus_records", add)
+    job.keep_up_to_date(table, records, add)
     job.run()
     return table.read().drop("event_date")
 
@@ -60,10 +59,9 @@ def stream_latest_position(
     )
 
     def add(batch: DataFrame, batch_no: int) -> None:
-        if is_new_to(table, batch_no):
-            table.upsert(batch, _latest_fixes, batch_no=batch_no)
+        table.upsert(batch, _latest_fixes, batch_no=batch_no)
 
-    job.for_each_batch(fixes, "latest_positions", add)
+    job.keep_up_to_date(table, fixes, add)
     job.run()
     return table.read()
 
@@ -97,8 +95,6 @@ def stream_feed_counts(
     sighting = ["feed", "window_start", "vehicle", "event_date"]
 
     def add(batch: DataFrame, batch_no: int) -> None:
-        if not is_new_to(counted, batch_no):
-            return
         sightings = materialize(
             batch.groupBy(*sighting).agg(
                 F.count("*").alias("n_reports"), F.count_if("is_stray").alias("n_stray")
@@ -114,7 +110,7 @@ def stream_feed_counts(
             windows.upsert(changes.drop("vehicle", "event_date"), _window_totals, batch_no=batch_no)
         counted.append(first_sightings, batch_no=batch_no)
 
-    job.for_each_batch(reports, "windows", add)
+    job.keep_up_to_date(counted, reports, add)
     job.run()
     return windows.read()
 

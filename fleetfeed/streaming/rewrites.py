@@ -33,13 +33,14 @@ def stream_taxi_rewrite(
     job = StreamJob(spark, source, output, pace)
     lines = job.lines(TAXI)
     records = parsing.good_lines(lines, TAXI).where("file_day IS NOT NULL")
+    so_far = parsing.good_lines(job.archive.dated_lines(TAXI), TAXI)
     target_date = F.date_add("file_day", shift_days)
     new_time = times.moved_time(
         F.col("time"), F.col("file_day"), target_date, F.date_sub(target_date, 1)
     )
     changes = identity_changes(TAXI, {"id": F.col("new_id")}) | {"time": F.col("new_time")}
     rewritten = (
-        id_lists.with_listed_id(records, TAXI, job.archive.list("id_maps"))
+        id_lists.with_listed_id(records, TAXI, job.archive.read_list("id_maps"), so_far)
         .withColumn("new_time", new_time)
         .select(
             "line_id",
@@ -70,7 +71,8 @@ def stream_framed_rebuild(
     """
     job = StreamJob(spark, source, output, pace)
     lines = job.lines(FRAMED)
-    listed = id_lists.with_listed_id(parsing.segments(lines), FRAMED, job.archive.list("id_maps"))
+    segments, so_far = parsing.segments(lines), parsing.segments(job.archive.lines(FRAMED))
+    listed = id_lists.with_listed_id(segments, FRAMED, job.archive.read_list("id_maps"), so_far)
     rebuilt = listed.select(
         "line_id",
         "segment_no",

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from fleetfeed.errors import FleetFeedError
 from fleetfeed.feeds import Feed
 from fleetfeed.session import output_folder
 from fleetfeed.sinks.tables import StoredTable
@@ -41,6 +42,10 @@ class StreamJob:
 
     def lines(self, feed: Feed) -> DataFrame:
         """The lines of the Parquet files that arrive in the feed's line table."""
+        path = self.archive.line_table(feed)
+        if not self.archive.has_line_table(feed):
+            raise FleetFeedError(f"found no {path}; text files must be imported before streaming")
+
         reader = self.spark.readStream.schema(LINE_SCHEMA)
         if self._pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._pace.files_per_batch)
@@ -49,8 +54,7 @@ class StreamJob:
 
         # Spark would skip a file that is a week older than the newest, as restored ones can be.
         reader = reader.option("maxFileAge", "36500d")
-        path = self.archive.line_table(feed)
-        if self.archive.has_line_table(feed) and not Storage(self.spark, path).is_folder(path):
+        if not Storage(self.spark, path).is_folder(path):
             # A table that is a single file can only be streamed through a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
         return reader.parquet(path)
@@ -68,18 +72,32 @@ class StreamJob:
         folder = f"{self.output}/{name}"
         return self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
-    def for_each_batch(
-        self, rows: DataFrame, name: str, apply: Callable[[DataFrame, int], None]
+    def keep_up_to_date(
+        self, table: StoredTable, rows: DataFrame, update: Callable[[DataFrame, int], None]
     ) -> None:
-        """Have `apply` called with each batch and its number; after a stop, possibly again."""
-        self._add(rows.writeStream.foreachBatch(apply), name)
+        """Have `update` called with each batch that the table lacks, and with its number.
+
+        It must end by updating the table with the note `batch_no`.
+        """
+        name = table.folder.removeprefix(f"{self.output}/")
+        if table.exists and not Storage(self.spark, self.output).exists(self._progress(name)):
+            raise FleetFeedError(f"{table.folder} cannot be continued without its progress folder")
+
+        def update_once(batch: DataFrame, batch_no: int) -> None:
+            if is_new_to(table, batch_no):
+                update(batch, batch_no)
+
+        self._add(rows.writeStream.foreachBatch(update_once), name)
+
+    def _progress(self, name: str) -> str:
+        return f"{self.output}/progress/{name}"
 
     def _add(self, writer: DataStreamWriter, name: str) -> None:
         if self._pace.interval:
             writer = writer.trigger(processingTime=self._pace.interval)
         else:
             writer = writer.trigger(availableNow=True)
-        self._writers.append(writer.option("checkpointLocation", f"{self.output}/progress/{name}"))
+        self._writers.append(writer.option("checkpointLocation", self._progress(name)))
 
     def run(self) -> None:
         """Run the streams side by side until all have ended. If one fails, all are stopped."""

@@ -198,6 +198,13 @@ def test_a_stopped_run_is_finished_with_the_lines_of_an_unbroken_one(spark, odd,
     assert snapshot(stopped) == before
 
 
+def test_the_date_list_may_lie_outside_the_archive(spark, odd, tmp_path):
+    dates = tmp_path / "dates.csv"
+    dates.write_text("run_id,feed,new_date,prev_date\n1,bus,2017-01-01,\n")
+    (day,) = backfill.json_feeds_backfill(spark, odd, run_dates=str(dates)).collect()
+    assert day[:3] == ("bus", date(2017, 1, 1), date(2016, 12, 31))
+
+
 def test_finished_days_are_reported_as_they_were_made(spark, odd, tmp_path):
     first = rows_of(backfill.json_feeds_backfill(spark, odd, tmp_path, seed=1))
     contents = day_contents(tmp_path)

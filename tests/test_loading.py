@@ -51,9 +51,9 @@ def test_text_lines_are_numbered_in_file_order_across_splits(spark, configure, t
 def test_lists_can_be_csv_and_missing_input_is_named(spark, tmp_path):
     (tmp_path / "id_maps.csv").write_text("map_id,feed,old_id,new_id\n1,taxi,007, 8\n")
     archive = Archive(spark, tmp_path)
-    assert [tuple(row) for row in archive.list("id_maps").collect()] == [(1, "taxi", "007", " 8")]
+    assert archive.read_list("id_maps").collect() == [(1, "taxi", "007", " 8")]
     with pytest.raises(FleetFeedError, match="run_dates"):
-        archive.list("run_dates")
+        archive.read_list("run_dates")
     with pytest.raises(FleetFeedError, match="taxi_lines"):
         archive.lines(TAXI)
 

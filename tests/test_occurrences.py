@@ -47,11 +47,11 @@ def replaced(cut):
     return [tuple(row) for row in rows.collect()]
 
 
-@pytest.mark.parametrize("by_range", [False, True])
-def test_the_leftmost_and_then_the_longest_id_wins(spark, either_size, images, texts, by_range):
+@pytest.mark.parametrize("n_ranges", [None, 5])
+def test_the_leftmost_and_then_the_longest_id_wins(spark, either_size, images, texts, n_ranges):
     search, lines = search_and_lines(spark, images, texts)
     expected = [model.replace_ids(text, images, None) for text in texts]
-    assert replaced(search.cut_at_ids(lines, by_range=by_range)) == expected
+    assert replaced(search.cut_at_ids(lines, n_ranges=n_ranges)) == expected
 
 
 def test_only_whole_tokens_are_replaced(spark, images, texts):

@@ -7,7 +7,9 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetfeed.errors import FleetFeedError
 from fleetfeed.feeds import ALL_FEEDS, FRAMED, TAXI
+from fleetfeed.sinks.tables import StoredTable
 from fleetfeed.sources.archive import LINE_SCHEMA
 from fleetfeed.statements import statement_of
 from fleetfeed.streaming import device_state, monitors, rewrites
@@ -88,6 +90,13 @@ def test_feeding_bus_records_twice_adds_nothing(spark, odd, tmp_path):
     assert_same_table(result, query(odd, statement_of(monitors.stream_bus_dedup)))
 
 
+def test_a_table_is_not_continued_without_its_progress(spark, tmp_path):
+    StoredTable(spark, tmp_path / "output" / "sessions").append(spark.range(1), batch_no=5)
+    inbox = deliver_framed(tmp_path / "inbox", "first", framed_line("a"))
+    with pytest.raises(FleetFeedError, match="progress"):
+        device_state.stream_device_sessions(spark, inbox, tmp_path / "output")
+
+
 def test_a_late_line_joins_sessions_across_midnight(spark, tmp_path):
     def sessions(name, *times):
         inbox = deliver_framed(tmp_path / "inbox", name, *(framed_line("a", time=t) for t in times))
