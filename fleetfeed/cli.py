@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
@@ -170,8 +171,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for parameter in _parameters(given["job"])
     }
     logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("fleetfeed").setLevel(logging.INFO)
+    log = logging.getLogger("fleetfeed")
+    log.setLevel(logging.INFO)
 
+    start = time.monotonic()
     spark = build_session()
     try:
         result = given["job"](spark, **options)
@@ -183,4 +186,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result = spark.read.parquet(given["save"])
     if given["show"]:
         result.show(given["show"], truncate=60)
+    log.info("finished in %.1f s", time.monotonic() - start)
     return 0

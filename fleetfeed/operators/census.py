@@ -1,5 +1,6 @@
 """All that a rewrite has to know about its input beforehand, learnt in a single pass."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ from fleetfeed.feeds import Feed
 from fleetfeed.operators import parsing
 from fleetfeed.session import materialize_measured
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Census:
@@ -32,7 +35,12 @@ def take_census(lines: DataFrame, feed: Feed, **measures: Column) -> Census:
     found, totals = materialize_measured(
         groups.agg(F.count_if("is_good").alias("n_good"), *aggregates),
         n_reports=F.expr(f"coalesce(sum(if({feed.vehicle} IS NULL, 0, n_good)), 0)"),
+        n_senders=F.count(feed.vehicle),
+        n_bad=F.expr("count_if(n_good = 0)"),
     )
+    counts = (totals[name] for name in ("n_reports", "n_senders", "n_bad"))
+    log.info("%s: %d reports from %d senders, and %d bad lines", feed.name, *counts)
+
     bad = found.where("n_good = 0").withColumn("is_good", F.lit(False))
     return Census(
         feed,

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from fleetfeed.operators.skew import hot_keys
 from fleetfeed.session import materialize_measured
 
+# For sessions that set no limit. Spark's own 10 MB allow for guessed sizes; these are measured.
+DEFAULT_BROADCAST_LIMIT = "64m"
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if it is off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", DEFAULT_BROADCAST_LIMIT)
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 

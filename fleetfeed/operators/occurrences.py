@@ -20,6 +20,9 @@ LETTER_OR_NUMBER = r"[\p{L}\p{N}]"
 # A text is proposed only if, in each of this many first places, some id has the same character.
 SCREENED_PLACES = 10
 
+# A fleet too large to be broadcast still has few *stems*, which are this many first characters.
+STEM_LENGTH = 5
+
 _LINE_KEY = ("src_file", "line_id")
 _NOTHING = "(?!)"
 
@@ -64,7 +67,7 @@ class IdSearch:
                 "substr(window, n + 2, 1) AS after",
             )
         )
-        return self._table.attach(candidates, self._key, "inner")
+        return self._entries_for(candidates)
 
     def cut_at_ids(self, lines: DataFrame, *, n_ranges: int | None = None) -> DataFrame:
         """Each body as the `old_ids` in it, from left to right, and the `gaps` of text around them.
@@ -90,10 +93,22 @@ class IdSearch:
         found = self._with_found(lines, tokens, n_ranges=None)
         return _cut(found, f"$0(?<!{LETTER_OR_NUMBER}$0)(?!{LETTER_OR_NUMBER})")
 
+    def _entries_for(self, candidates: DataFrame) -> DataFrame:
+        """Those of the `candidates` whose `device_id` is an id, with its entry.
+
+        Most false candidates are pieces of stamps. Their stems rule them out before any shuffle.
+        """
+        if not self._table.is_small:
+            stem = F.substring("device_id", 1, STEM_LENGTH).alias("stem")
+            stems = LookupTable.of(self._table.entries.select(stem).distinct())
+            if stems.is_small:
+                candidates = stems.attach(candidates.select("*", stem), ["stem"], "inner")
+        return self._table.attach(candidates.drop("stem"), self._key, "inner")
+
     def _with_found(self, lines: DataFrame, candidates: Column, n_ranges: int | None) -> DataFrame:
         """The lines with `found`: a map of the `candidates` that are ids to their replacements."""
         candidate = F.explode_outer(F.array_distinct(candidates)).alias("device_id")
-        entries = self._table.attach(lines.select(*_LINE_KEY, candidate), self._key, "inner")
+        entries = self._entries_for(lines.select(*_LINE_KEY, candidate))
         texts = parsing.good_lines(lines, FRAMED).select(*_LINE_KEY, "raw_line")
         parts = texts.unionByName(
             entries.select(*_LINE_KEY, F.struct("device_id", "replacement").alias("entry")),

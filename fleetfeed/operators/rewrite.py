@@ -26,8 +26,8 @@ from fleetfeed.operators.rows import local_table
 
 ID_WIDTH = 10
 
-# About a gigabyte of framed log.
-SEGMENTS_PER_TASK = 12_000_000
+# About 4 GB of framed log, which a task divides among all the days of its template.
+SEGMENTS_PER_TASK = 50_000_000
 
 
 @dataclass(frozen=True)

@@ -5,20 +5,23 @@ A day's tracks that are equal as sets are one *kind*. A kind is compared once, t
 id, so a large group of copies does not multiply the work.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetfeed.operators.lookup import LookupTable
-from fleetfeed.session import materialize
+from fleetfeed.session import materialize, materialize_measured
 
 # Tracks are paired directly through an item only if at most this many have it. Items with more
 # are *crowded*; they count just the same, but through kinds of tracks.
 CROWD_SIZE = 64
 
-# Two tracks of similarity s are compared with probability 1 - (1 - s ** HASHES_PER_BAND) ** BANDS,
-# which is 0.998 for 0.7, 0.76 for 0.5 and 0.002 for 0.1.
-BANDS = 22
-HASHES_PER_BAND = 4
+# The chance that a pair of tracks right at the threshold of similarity is never compared.
+MISS_RATE = 0.003
+
+# Bands are not lengthened beyond the point where more than this many would be needed.
+MOST_BANDS = 128
 
 _TRACK = ["day", "id"]
 _PAIR = ["day_a", "id_a", "day_b", "id_b"]
@@ -87,12 +90,15 @@ def similar_pairs(items: DataFrame, least_similarity: float, least_size: int) ->
     """Pairs of tracks on different days whose Jaccard `similarity` reaches the threshold.
 
     Candidates are found by min-hashing and then measured exactly, so no pair is wrong, and one is
-    missed only with the small probability given at `BANDS`. Tracks under `least_size` are ignored.
+    missed with no more than the `MISS_RATE`. Tracks under `least_size` are ignored.
     """
-    items = materialize(items.distinct())
+    if not 0 < least_similarity <= 1:
+        raise ValueError("least_similarity must be above 0 and at most 1")
+    items, found = materialize_measured(items.distinct(), n_items=F.count("*"))
+    n_bands, band_length = banding(found["n_items"], least_similarity)
     bands = (
-        ", ".join(f"min(xxhash64({band}, {no}, item))" for no in range(HASHES_PER_BAND))
-        for band in range(BANDS)
+        ", ".join(f"min(xxhash64({band * band_length + no}, item))" for no in range(band_length))
+        for band in range(n_bands)
     )
     buckets = f"array({', '.join(f'xxhash64({band})' for band in bands)}) AS buckets"
     tracks = materialize(
@@ -119,6 +125,24 @@ def similar_pairs(items: DataFrame, least_similarity: float, least_size: int) ->
     return similar.select(*_PAIR, "similarity")
 
 
+def banding(n_items: int, similarity: float) -> tuple[int, int]:
+    """The number of bands, and of min-hashes in each, for finding pairs of this `similarity`.
+
+    Two tracks are compared if they agree in a whole band. Chance agreements grow with the square
+    of the fleet, so from ten million items on, a band gets one hash more for every factor of ten.
+    """
+
+    def bands_needed(length: int) -> int:
+        disagreement = 1 - similarity**length
+        return math.ceil(math.log(MISS_RATE, disagreement)) if disagreement else 1
+
+    wanted_length = math.ceil(math.log10(max(n_items, 10**7))) - 3
+    length = 1
+    while length < wanted_length and bands_needed(length + 1) <= MOST_BANDS:
+        length += 1
+    return bands_needed(length), length
+
+
 def _fingerprint() -> Column:
     """128 bits that stand for a group's distinct items, whatever their order."""
     halves = (f"hex(bit_xor(xxhash64('{half}', item)))" for half in ("left", "right"))

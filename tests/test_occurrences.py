@@ -54,6 +54,16 @@ def test_the_leftmost_and_then_the_longest_id_wins(spark, either_size, images, t
     assert replaced(search.cut_at_ids(lines, n_ranges=n_ranges)) == expected
 
 
+def test_stems_of_a_large_fleet_rule_out_no_id(spark, configure, capsys, images, texts):
+    configure("spark.sql.autoBroadcastJoinThreshold", "3KB")
+    search, lines = search_and_lines(spark, images | {"111111": "<6>"}, texts)
+    cut = search.cut_at_ids(lines)
+    cut.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin [stem" in plan and "SortMergeJoin [device_id" in plan
+    assert replaced(cut) == [model.replace_ids(t, images | {"111111": "<6>"}, None) for t in texts]
+
+
 def test_only_whole_tokens_are_replaced(spark, images, texts):
     images = {old: new for old, new in images.items() if old.isalnum()}
     expected = []

@@ -5,6 +5,8 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import pytest
+
 from fleetfeed.feeds import TAXI
 from fleetfeed.operators import track_matching
 from fleetfeed.operators.rows import local_table
@@ -67,6 +69,22 @@ def test_similar_pairs_with_a_large_group_of_copies(spark, either_size):
     assert_finds_similar_pairs(found.collect(), tracks)
 
 
+@pytest.mark.parametrize("similarity", [0.01, 0.3, 0.7, 0.95, 1])
+@pytest.mark.parametrize("n_items", [0, 10**7, 10**12])
+def test_bands_keep_the_miss_rate_at_any_size_and_threshold(n_items, similarity):
+    n_bands, length = track_matching.banding(n_items, similarity)
+    assert (1 - similarity**length) ** n_bands <= track_matching.MISS_RATE
+
+
+def test_similar_pairs_with_the_long_bands_of_a_huge_fleet(spark, monkeypatch):
+    bands = track_matching.banding(10**11, 0.7)
+    assert bands[1] == 2 * track_matching.banding(1000, 0.7)[1]
+    monkeypatch.setattr(track_matching, "banding", lambda *arguments: bands)
+    tracks = tracks_with_copies_and_a_depot()
+    found = track_matching.similar_pairs(as_items(spark, tracks), 0.7, 10)
+    assert_finds_similar_pairs(found.collect(), tracks)
+
+
 @runs_of(similar_tracks)
 def test_similar_taxi_tracks(run):
     tracks = defaultdict(set)
