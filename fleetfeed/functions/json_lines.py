@@ -45,17 +45,23 @@ def is_plain(line: Column, feed: Feed) -> Column:
 def only_object(line: Column, object_type: str) -> Column:
     """The line as a struct or map; null unless it is exactly one JSON object.
 
-    `from_json` ignores whatever follows the first JSON value. Inside an envelope such text
-    either breaks the syntax or changes the number of items, so it is noticed.
+    `from_json` ignores whatever follows the first JSON value, so the line is read as the middle of
+    a list, between two seals. Text beside the object then breaks the syntax or displaces a seal.
+    The seal is a hash of the line, which the line itself cannot contain.
     """
+    mark = F.hex(F.xxhash64(line))
 
     def opened(envelope: Column) -> Column:
-        intact = envelope["closed"] & envelope["malformed"].isNull()
-        return F.when(intact & (F.size(envelope["items"]) == 2), F.get(envelope["items"], 0))
+        before, middle, after = (F.get(envelope["items"], place) for place in range(3))
+        is_sealed = (before["time"] == mark) & (after["time"] == mark)
+        return F.when(envelope["malformed"].isNull() & is_sealed, middle)
 
-    enveloped = F.concat(F.lit('{"items":['), line, F.lit(',null],"closed":true}'))
-    schema = f"items array<{object_type}>, closed boolean, malformed string"
+    seal = F.concat(F.lit('{"time":"'), mark, F.lit('"}'))
+    enveloped = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, line, seal), F.lit("]}"))
+    schema = f"items array<{object_type}>, malformed string"
     parsed = F.transform(F.array(F.from_json(enveloped, schema, _STRICT_JSON)), opened)
+
+    # Lines that were cut off are spared the parser, whose errors are slow.
     return F.when(line.endswith("}") | line.rlike(r"\}\s++\z"), F.get(parsed, 0))
 
 

@@ -5,7 +5,8 @@ and not null, and whose time is real. A framed line is good if it begins with a
 its segments have a device id. A *report* is a record or a segment of a good line. A *fix* is a
 record with a usable position.
 
-Nothing here shuffles, and everything works on streams too.
+Nothing here shuffles, and everything works on streams too. The expressions are large, so each is
+built once and cached.
 """
 
 from functools import cache
@@ -17,13 +18,19 @@ from fleetfeed.feeds import FRAMED, Feed
 from fleetfeed.functions import frames, json_lines, positions, times
 from fleetfeed.operators.rows import evaluated_once
 
-LINE_COLUMNS = ("line_id", "src_file", "raw_line")
+LINE_COLUMNS = ("line_id", "src_file", "raw_line", "file_day")
 
 Projection = list[Column | str]
 
 
+@cache
+def _file_day(feed: Feed) -> Column:
+    return times.file_day(F.col("src_file"), feed)
+
+
 @cache
 def _json_projections(feed: Feed) -> list[Projection]:
+    """The steps from a line to its fields. `parsed` is null for a plain line."""
     line = F.col("raw_line")
 
     def value(parsed: Column, field: str) -> Column:
@@ -37,7 +44,6 @@ def _json_projections(feed: Feed) -> list[Projection]:
         ["*", evaluated_once({"parsed": draft, "time": value(draft, "time")})],
         [
             *LINE_COLUMNS,
-            times.file_day(F.col("src_file"), feed).alias("file_day"),
             time.try_cast("date").isNotNull().alias("is_good"),
             times.utc_time(time).alias("event_time"),
             F.coalesce(F.to_json(parsed), line).alias("record"),
@@ -54,7 +60,6 @@ def _framed_projections() -> list[Projection]:
         ["*", evaluated_once({"event_time": time_if_good})],
         [
             *LINE_COLUMNS,
-            times.file_day(F.col("src_file"), FRAMED).alias("file_day"),
             F.col("event_time").isNotNull().alias("is_good"),
             "event_time",
             frames.header(line).alias("header"),
@@ -62,12 +67,19 @@ def _framed_projections() -> list[Projection]:
     ]
 
 
+def with_file_day(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Add the day of `src_file`, in a way that lets it be filtered on at no further cost."""
+    return rows.select("*", evaluated_once({"file_day": _file_day(feed)}))
+
+
 def classified(lines: DataFrame, feed: Feed) -> DataFrame:
     """Every line with `file_day`, `is_good` and, if it is good, `event_time`.
 
     Framed lines also get their `header`. Good JSON lines get `record`, the line in the standard
     layout, and one text column per field; those that no later step uses are never cut out.
     """
+    if "file_day" not in lines.columns:
+        lines = lines.withColumn("file_day", _file_day(feed))
     for projection in _json_projections(feed) if feed.is_json else _framed_projections():
         lines = lines.select(projection)
     return lines
@@ -134,7 +146,10 @@ def is_fix() -> Column:
 
 def fixes(lines: DataFrame, feed: Feed) -> DataFrame:
     """The records that have a usable position."""
-    return good_lines(lines, feed).where(is_fix())
+    records = good_lines(lines, feed)
+    position = {name: F.col(name) for name in ("lon", "lat")}
+    others = (name for name in records.columns if name not in position)
+    return records.select(*others, evaluated_once(position)).where(is_fix())
 
 
 @cache
@@ -152,10 +167,10 @@ def segments(lines: DataFrame, *, keep_all_lines: bool = False) -> DataFrame:
 
     With `keep_all_lines`, a line that gives no segment has one row in which these are null.
     """
-    pieces, parts = _segment_columns()
+    pieces, details = _segment_columns()
     explode = F.posexplode_outer if keep_all_lines else F.posexplode
     exploded = classified(lines, FRAMED).select("*", explode(pieces).alias("segment_no", "segment"))
-    return exploded.withColumns(parts)
+    return exploded.withColumns(details)
 
 
 def parts(lines: DataFrame, feed: Feed) -> DataFrame:

@@ -65,7 +65,8 @@ def _plausible(speed: Column) -> Column:
 def _fixes(archive: Archive) -> DataFrame:
     """Fixes whose `usable_speed`, the only speed the model gets to see, is null if held out."""
     known = positions.decimal_value(F.col("speed"))
-    held_out = times.slot_of_day(F.col("event_time"), 60) % HOLD_OUT_EVERY_MINUTES == 0
+    minute = times.slot_of_day(F.col("event_time"), times.SECONDS_PER_MINUTE)
+    held_out = minute % HOLD_OUT_EVERY_MINUTES == 0
     return parsing.fixes(archive.lines(TAXI), TAXI).select(
         *_MOMENT,
         "line_id",
@@ -94,7 +95,8 @@ def _described_moments(fixes: DataFrame) -> DataFrame:
         is_near = seconds <= MAX_GAP_SECONDS
         clues[f"covered_{name}"] = F.when(is_near & (covered <= TOP_SPEED_KMH), covered)
         clues[f"reported_{name}"] = F.when(is_near, side["usable_speed"])
-    linked = with_neighbours(moments, _TAXI, ["event_time", "lon", "lat", "usable_speed"])
+    seen_of_neighbours = ["event_time", "lon", "lat", "usable_speed"]
+    linked = with_neighbours(materialize(moments), _TAXI, seen_of_neighbours)
     return linked.withColumns(clues).select(*_MOMENT, "usable_speed", "is_wanted", *_CLUES)
 
 

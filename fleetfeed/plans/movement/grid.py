@@ -1,9 +1,11 @@
 """Where and when vehicles drive, on a grid of hundredths of a degree, whatever ids and dates."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetfeed.feeds import JSON_FEEDS
+from fleetfeed.feeds import JSON_FEEDS, Feed
 from fleetfeed.functions import positions, times
 from fleetfeed.operators import parsing
 from fleetfeed.operators.calendar import broadcast_days, day_pairs
@@ -14,14 +16,14 @@ from fleetfeed.sources.archive import Archive
 _BIN = ["hour_of_day", "cell_x", "cell_y"]
 
 
-def _binned_fixes(archive: Archive) -> DataFrame:
+def _binned_fixes(lines_of: Callable[[Feed], DataFrame]) -> DataFrame:
     place = [
         times.slot_of_day(F.col("event_time"), times.SECONDS_PER_HOUR).alias("hour_of_day"),
         positions.grid_cell(F.col("lon")).alias("cell_x"),
         positions.grid_cell(F.col("lat")).alias("cell_y"),
     ]
     return union_all(
-        parsing.fixes(archive.lines(feed), feed).select(
+        parsing.fixes(lines_of(feed), feed).select(
             F.lit(feed.name).alias("feed"),
             "src_file",
             "file_day",
@@ -36,7 +38,7 @@ def _binned_fixes(archive: Archive) -> DataFrame:
 def position_grid(spark: SparkSession, source: str) -> DataFrame:
     """Summarise each file's traffic by hour and grid cell, which a rewrite must leave as it is."""
     return (
-        _binned_fixes(Archive(spark, source))
+        _binned_fixes(Archive(spark, source).lines)
         .groupBy("feed", "src_file", *_BIN)
         .agg(
             F.count("*").alias("n_fixes"),
@@ -53,8 +55,7 @@ def day_pattern_distance(spark: SparkSession, source: str) -> DataFrame:
     two patterns equal: 0 for equal days, 1 for days with no bin in common.
     """
     counts = materialize(
-        _binned_fixes(Archive(spark, source))
-        .where("file_day IS NOT NULL")
+        _binned_fixes(Archive(spark, source).dated_lines)
         .groupBy("feed", "file_day", *_BIN)
         .agg(F.count("*").alias("n"))
     )

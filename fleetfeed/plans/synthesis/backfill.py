@@ -41,14 +41,20 @@ Batch = tuple[Day, ...]
 
 
 class Backfill:
-    """One run that reads the archive `source` and writes days below `output`."""
+    """One run that reads the archive `source` and writes days below `output`.
 
-    def __init__(self, spark: SparkSession, source: str, output: str | None, seed: int):
+    `measures` are taken of each sender in the census of the templates.
+    """
+
+    def __init__(
+        self, spark: SparkSession, source: str, output: str | None, seed: int, **measures: Column
+    ):
         self.spark = spark
         self.archive = Archive(spark, source)
         self.output = output_folder(spark, output)
         self.folders = DayFolders(spark, self.output)
         self.seed = seed
+        self._measures = measures
         self._censuses: dict[tuple[Feed, frozenset[str]], Census] = {}
         self._rewrites: dict[tuple[Feed, Batch], DataFrame] = {}
 
@@ -68,18 +74,17 @@ class Backfill:
         return calendar.with_drawn_template(targets, self.archive.templates(feeds), self.seed)
 
     def census(self, feed: Feed, days: Sequence[Day]) -> Census:
-        """The census of the feed's templates for `days`. It is taken only once.
-
-        `n_strays` counts a sender's reports from outside the template's day.
-        """
+        """The census of the feed's templates for `days`. It is taken only once."""
         key = feed, frozenset(day.src_file for day in days if day.feed == feed.name)
         if key not in self._censuses:
-            n_strays = F.count_if(times.date_of(F.col("event_time")) != F.col("file_day"))
-            self._censuses[key] = take_census(self.archive.lines(*key), feed, n_strays=n_strays)
+            self._censuses[key] = take_census(self.archive.lines(*key), feed, **self._measures)
         return self._censuses[key]
 
     def rewrites(self, feed: Feed, days: Sequence[Day]) -> Iterator[tuple[Batch, DataFrame]]:
-        """The feed's `days` in batches, each with its lines. Its mappings are drawn only once."""
+        """The feed's `days` in batches, each with its lines. Its mappings are drawn only once.
+
+        Without days there is one empty batch, whose lines still have the right columns.
+        """
         of_feed = sorted((day for day in days if day.feed == feed.name), key=attrgetter("file_day"))
         for batch in list(batched(of_feed, DAYS_PER_JOB)) or [()]:
             if (feed, batch) not in self._rewrites:
@@ -177,7 +182,8 @@ def json_feeds_backfill(
     `n_previous` counts the records that moved to the previous date. It is taken from the
     template, because the written lines cannot tell when both dates are the same.
     """
-    run = Backfill(spark, source, output, seed)
+    is_stray = times.date_of(F.col("event_time")) != F.col("file_day")
+    run = Backfill(spark, source, output, seed, n_strays=F.count_if(is_stray))
     planned = run.with_drawn_template(run.listed_targets(JSON_FEEDS, run_dates), JSON_FEEDS)
     days = run.make(calendar.as_days(planned))
     senders = (run.census(feed, days).senders.select("src_file", "n_strays") for feed in JSON_FEEDS)

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from fleetfeed.errors import FleetFeedError
 from fleetfeed.feeds import ALL_FEEDS, Feed
-from fleetfeed.functions import times
 from fleetfeed.operators import parsing
-from fleetfeed.operators.rows import evaluated_once, local_table, union_all
+from fleetfeed.operators.rows import local_table, union_all
 from fleetfeed.session import apply_file_settings
 from fleetfeed.sources.text import read_text_lines
 from fleetfeed.storage import Storage
@@ -53,13 +52,13 @@ class Archive:
     def lines(self, feed: Feed, files: Collection[str] | None = None) -> DataFrame:
         """The lines of the named `files`, or of all the feed's files."""
         if not self.has_line_table(feed):
-            return read_text_lines(self.spark, list(self._text_files(feed, files).values()), feed)
+            return read_text_lines(self.spark, self.root, feed, self._text_files(feed, files))
         lines = self.spark.read.schema(LINE_SCHEMA).parquet(self.line_table(feed))
         return lines if files is None else lines.where(F.col("src_file").isin(sorted(set(files))))
 
     def dated_lines(self, feed: Feed) -> DataFrame:
-        """The lines of the files that have a day in their name."""
-        return self.lines(feed).where(times.file_day(F.col("src_file"), feed).isNotNull())
+        """The lines of the files that have a day in their name, with that `file_day`."""
+        return parsing.with_file_day(self.lines(feed), feed).where("file_day IS NOT NULL")
 
     def reports(
         self, feeds: Sequence[Feed] = ALL_FEEDS, *, keep_all_lines: bool = False
@@ -73,17 +72,18 @@ class Archive:
         self, feeds: Sequence[Feed] = ALL_FEEDS, *, keep_all_lines: bool = False
     ) -> DataFrame:
         """The `reports` of the files that have a day in their name."""
-        return self.reports(feeds, keep_all_lines=keep_all_lines).where("file_day IS NOT NULL")
+        return union_all(
+            parsing.reports(self.dated_lines(feed), feed, keep_all_lines=keep_all_lines)
+            for feed in feeds
+        )
 
     def files(
         self, feeds: Sequence[Feed] = ALL_FEEDS, among: Collection[str] | None = None
     ) -> DataFrame:
         """`feed`, `src_file` and `file_day` of the files that have lines, all or `among` some."""
         return union_all(
-            self._file_names(feed, among).select(
-                F.lit(feed.name).alias("feed"),
-                "src_file",
-                evaluated_once({"file_day": times.file_day(F.col("src_file"), feed)}),
+            parsing.with_file_day(self._file_names(feed, among), feed).select(
+                F.lit(feed.name).alias("feed"), "src_file", "file_day"
             )
             for feed in feeds
         )

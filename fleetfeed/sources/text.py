@@ -1,7 +1,7 @@
 """Raw feed files as numbered lines."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,20 +15,24 @@ LINE_NO_BITS = 40
 _DAY_NUMBERS = 1 << 22
 
 
-def read_text_lines(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataFrame:
-    """The lines of text files, plain or compressed, as `line_id`, `src_file` and `raw_line`.
+def read_text_lines(spark: SparkSession, root: str, feed: Feed, names: Iterable[str]) -> DataFrame:
+    """The lines of the named files in `<root>/<feed>/`, as `line_id`, `src_file` and `raw_line`.
 
+    A file is plain or compressed text, or a folder of such parts in the order of their names.
     The low `LINE_NO_BITS` of `line_id` are the line's number in its file, however Spark splits
     the file; the high bits come from the file's name. The files are read only once, because the
     jobs pass over their input several times and must see the same numbers each time.
     """
+    paths = (f"{root}/{feed.name}/{name}" for name in names)
     not_as_patterns = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
+    below_folder = F.substring_index("_metadata.file_path", f"/{feed.name}/", -1)
+    name_in_url = F.replace(F.substring_index(below_folder, "/", 1), F.lit("+"), F.lit("%2B"))
     lines = materialize(
-        spark.read.text(not_as_patterns).selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS src_file",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS place",
-            "value AS raw_line",
+        spark.read.text(not_as_patterns).select(
+            F.url_decode(name_in_url).alias("src_file"),
+            F.struct("_metadata.file_name", "_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("raw_line"),
         )
     )
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("src_file").orderBy("split"))

@@ -31,7 +31,7 @@ def stream_taxi_rewrite(
     of files with no day to move from, go to `<output>/taxi_quarantine`.
     """
     job = StreamJob(spark, source, output, pace)
-    lines = job.lines(TAXI)
+    lines = parsing.with_file_day(job.lines(TAXI), TAXI)
     records = parsing.good_lines(lines, TAXI).where("file_day IS NOT NULL")
     so_far = parsing.good_lines(job.archive.dated_lines(TAXI), TAXI)
     target_date = F.date_add("file_day", shift_days)

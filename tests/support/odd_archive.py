@@ -47,6 +47,8 @@ def broken_json(line: str) -> list[str]:
     return [
         *("", "   ", "\t", "null", "[]", "{}", "noise }", line[:40], opening, f"[{line}]"),
         *(line + tail for tail in (" x", "}", "]", "]}", line, f",{line}", '],"x":[{}', " \t")),
+        *(line + tail for tail in (',null],"x":[{}', ',{"time":"0"}]}', '],"items":[{}')),
+        '{}],"items":[' + line,
         line.replace('"', "'"),
         line.replace('"lon"', '"Lon"'),
         line.replace('"lon"', '"\\u006con"'),
