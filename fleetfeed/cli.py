@@ -22,6 +22,7 @@ from fleetfeed.plans.movement import grid, tracks
 from fleetfeed.plans.quality import copies, estimates, profiles, screening
 from fleetfeed.plans.synthesis import audit, backfill, days, gaps, reconciliation, resample
 from fleetfeed.session import build_session
+from fleetfeed.sources.archive import LIST_SCHEMAS
 from fleetfeed.streaming import device_state, monitors, replay, rewrites
 from fleetfeed.streaming.runner import Pace
 
@@ -107,6 +108,22 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
 
 _CONVERTERS = {date: date.fromisoformat, Feed: feed_named}
 
+# The options that many jobs share. The others are explained in their job's description.
+_HELP = {
+    "source": "the folder to read, usually an archive",
+    "output": "the folder below which the job writes",
+    "feed": "taxi, bus or framed",
+    "files": "names of the files to read, if not all",
+    "template": f"the name of a dated file, or '{days.EVERY_DAY}'",
+    "new_date": "yyyy-MM-dd",
+    "prev_date": "yyyy-MM-dd",
+    "seed": "the same seed gives the same draws",
+    **dict.fromkeys(LIST_SCHEMAS, "a CSV or Parquet list to use instead of the archive's"),
+    "bytes_per_batch": "the most input that one batch takes",
+    "files_per_batch": "the same in files; overrides --bytes-per-batch",
+    "interval": "keep running and look for files this often, such as '1 minute'",
+}
+
 
 def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
     if get_origin(annotation) is UnionType:
@@ -121,12 +138,14 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, def
     else:
         settings = {"type": _CONVERTERS.get(annotation, annotation)}
 
+    explanation = _HELP.get(name, "")
     # A trial run's folder has a random name, which is of no use on a command line.
     if default is inspect.Parameter.empty or name == "output":
         settings["required"] = True
     elif default is not None:
-        settings |= {"default": default, "help": "default: %(default)s"}
-    parser.add_argument(f"--{name.replace('_', '-')}", **settings)
+        settings["default"] = default
+        explanation += " (default: %(default)s)"
+    parser.add_argument(f"--{name.replace('_', '-')}", help=explanation, **settings)
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:

@@ -15,7 +15,7 @@ from fleetfeed.operators.rewrite import identity_changes
 LISTED_FEEDS = (TAXI, FRAMED)
 
 # The names in a bus list, after `old_` or `new_`, of the fields of a bus's identity.
-_BUS_LIST_NAMES = {
+BUS_LIST_NAMES = {
     "vehicleNo": "vehicle_no",
     "vehicleId": "vehicle_id",
     "vehicleCode": "vehicle_code",
@@ -67,8 +67,8 @@ def relabel_buses(records: DataFrame, bus_maps: DataFrame) -> DataFrame:
 
     The newest list row for the whole identity counts, or else the newest for the plate.
     """
-    old = [f"old_{name} AS {field}" for field, name in _BUS_LIST_NAMES.items()]
-    new = [f"new_{name} AS {field}" for field, name in _BUS_LIST_NAMES.items()]
+    old = [f"old_{name} AS {field}" for field, name in BUS_LIST_NAMES.items()]
+    new = [f"new_{name} AS {field}" for field, name in BUS_LIST_NAMES.items()]
     by_identity = LookupTable.of(
         bus_maps.dropna()
         .selectExpr(*old, f"struct(map_id, struct({', '.join(new)}) AS image) AS entry")

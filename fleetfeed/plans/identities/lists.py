@@ -1,4 +1,4 @@
-"""Checking a hand-kept id list before it is used."""
+"""Checking a hand-kept id list before it is used: the archive's own, or one at a given path."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from fleetfeed.operators import graphs, id_lists
 from fleetfeed.sources.archive import Archive
 
 
-def id_list_check(spark: SparkSession, source: str) -> DataFrame:
+def id_list_check(spark: SparkSession, source: str, *, id_maps: str | None = None) -> DataFrame:
     """Compare `id_maps` with the taxi and framed feeds; a sound list gives no rows.
 
     The problems, and what `n` counts for them, are: `unlisted` vehicles (reports), `unused`
@@ -21,7 +21,7 @@ def id_list_check(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.count("*").alias("n_reports"))
     )
     entries = (
-        id_lists.usable_rows(archive.read_list("id_maps"))
+        id_lists.usable_rows(archive.read_list("id_maps", id_maps))
         .groupBy("feed", F.col("old_id").alias("id"))
         .agg(
             F.max_by("new_id", "map_id").alias("new_id"),
@@ -46,12 +46,13 @@ def id_list_check(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def id_map_chains(spark: SparkSession, source: str) -> DataFrame:
+def id_map_chains(spark: SparkSession, source: str, *, id_maps: str | None = None) -> DataFrame:
     """Follow each entry of `id_maps` to the id it finally leads to, or to the ring it runs into.
 
     This shows what applying the list again and again would do.
     """
-    links = id_lists.current_entries(Archive(spark, source).read_list("id_maps")).selectExpr(
+    listed = Archive(spark, source).read_list("id_maps", id_maps)
+    links = id_lists.current_entries(listed).selectExpr(
         "struct(feed, old_id AS id) AS node", "struct(feed, new_id AS id) AS next"
     )
     return graphs.follow_links(links).selectExpr(

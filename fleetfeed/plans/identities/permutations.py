@@ -1,6 +1,8 @@
 """Permutations of the whole archive's ids, saved so that a rewrite can be repeated or undone.
 
-Every new id is a real id of the same feed, so this is not anonymisation.
+Each is saved as a replacement list for the jobs in `relabel`; with its old and new columns
+exchanged, the list undoes itself. Every new id is a real id of the same feed, so this is not
+anonymisation.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +11,8 @@ from pyspark.sql import functions as F
 from fleetfeed.feeds import BUS
 from fleetfeed.operators import parsing
 from fleetfeed.operators.draws import DEFAULT_SEED, check_permutation, permute
-from fleetfeed.operators.id_lists import LISTED_FEEDS
-from fleetfeed.session import materialize, output_folder
+from fleetfeed.operators.id_lists import BUS_LIST_NAMES, LISTED_FEEDS
+from fleetfeed.session import materialize, output_folder, run_together
 from fleetfeed.sinks.text import write_lines
 from fleetfeed.sources.archive import Archive
 from fleetfeed.storage import Storage
@@ -28,7 +30,15 @@ def _checked_permutation(
 def id_permutation_export(
     spark: SparkSession, source: str, output: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Permute the taxi ids and the device ids, and save `old,new` lines in `<output>/id_pairs/`."""
+    """Permute the taxi ids and the device ids, and save `old,new` lines in `<output>/id_pairs/`.
+
+    The lines escape nothing. The list `<output>/id_permutation` holds the same pairs, and is
+    exact also for ids with commas or line breaks.
+    """
+    output = output_folder(spark, output)
+    text_folder, list_folder = f"{output}/id_pairs", f"{output}/id_permutation"
+    for folder in (text_folder, list_folder):
+        Storage(spark, output).require_absent(folder)
     ids = (
         Archive(spark, source)
         .reports(LISTED_FEEDS)
@@ -42,19 +52,23 @@ def id_permutation_export(
         "concat(old_id, ',', image.old_id) AS pair_text",
         "n_reports",
     )
-    folder = f"{output_folder(spark, output)}/id_pairs"
-    write_lines(pairs, folder, by=["feed"], line="pair_text", order=["old_id"])
+    as_list = pairs.selectExpr("0L AS map_id", "feed", "old_id", "new_id")
+    run_together(
+        spark,
+        lambda: write_lines(pairs, text_folder, by=["feed"], line="pair_text", order=["old_id"]),
+        lambda: as_list.write.parquet(list_folder),
+    )
     return pairs
 
 
 def bus_identity_permutation(
     spark: SparkSession, source: str, output: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Permute whole bus identities, and save the Parquet table `<output>/bus_identity_pairs`.
+    """Permute whole bus identities, and save them as the list `<output>/bus_permutation`.
 
     A plate, its id and its terminal code always move together.
     """
-    folder = f"{output_folder(spark, output)}/bus_identity_pairs"
+    folder = f"{output_folder(spark, output)}/bus_permutation"
     Storage(spark, folder).require_absent(folder)
     identities = (
         parsing.good_lines(Archive(spark, source).lines(BUS), BUS)
@@ -62,13 +76,9 @@ def bus_identity_permutation(
         .agg(F.count("*").alias("n_records"))
     )
     pairs = _checked_permutation(identities, list(BUS.identity), [], seed).selectExpr(
-        "vehicleNo AS old_no",
-        "vehicleId AS old_id",
-        "vehicleCode AS old_code",
-        "image.vehicleNo AS new_no",
-        "image.vehicleId AS new_id",
-        "image.vehicleCode AS new_code",
+        *(f"{field} AS old_{name}" for field, name in BUS_LIST_NAMES.items()),
+        *(f"image.{field} AS new_{name}" for field, name in BUS_LIST_NAMES.items()),
         "n_records",
     )
-    pairs.write.parquet(folder)
-    return pairs
+    pairs.selectExpr("0L AS map_id", "*").write.parquet(folder)
+    return pairs.toDF("old_no", "old_id", "old_code", "new_no", "new_id", "new_code", "n_records")

@@ -1,6 +1,7 @@
 """Relabelling a whole feed with a supplied list. Dates do not change.
 
-The lines go to `<output>/relabelled/<feed>/`, in one subfolder per source file.
+The list is the archive's own, unless a job is given another path for it. The lines go to
+`<output>/relabelled/<feed>/`, in one subfolder per source file.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,21 +19,27 @@ def _written(relabelled: DataFrame, output: str | None, feed: Feed) -> DataFrame
     return relabelled
 
 
-def taxi_remap_by_list(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def taxi_remap_by_list(
+    spark: SparkSession, source: str, output: str | None = None, *, id_maps: str | None = None
+) -> DataFrame:
     """Give the taxis in `id_maps` their listed id, as id and as plate; the others keep theirs."""
     archive = Archive(spark, source)
     records = parsing.good_lines(archive.lines(TAXI), TAXI)
-    relabelled = id_lists.relabel_taxis(records, archive.read_list("id_maps")).selectExpr(
+    listed = archive.read_list("id_maps", id_maps)
+    relabelled = id_lists.relabel_taxis(records, listed).selectExpr(
         "line_id", "src_file", "id AS old_id", "new_id", "mapped", "out_line"
     )
     return _written(relabelled, output, TAXI)
 
 
-def bus_remap_by_list(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def bus_remap_by_list(
+    spark: SparkSession, source: str, output: str | None = None, *, bus_maps: str | None = None
+) -> DataFrame:
     """Relabel buses as `bus_maps` says for their whole identity, or else for their plate."""
     archive = Archive(spark, source)
     records = parsing.good_lines(archive.lines(BUS), BUS)
-    relabelled = id_lists.relabel_buses(records, archive.read_list("bus_maps")).selectExpr(
+    listed = archive.read_list("bus_maps", bus_maps)
+    relabelled = id_lists.relabel_buses(records, listed).selectExpr(
         "line_id",
         "src_file",
         "matched",
@@ -44,11 +51,13 @@ def bus_remap_by_list(spark: SparkSession, source: str, output: str | None = Non
     return _written(relabelled, output, BUS)
 
 
-def framed_remap_by_list(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def framed_remap_by_list(
+    spark: SparkSession, source: str, output: str | None = None, *, id_maps: str | None = None
+) -> DataFrame:
     """Replace the device ids in `id_maps` wherever they stand as whole tokens in framed lines."""
     archive = Archive(spark, source)
-    lines = archive.lines(FRAMED)
-    relabelled = id_lists.relabel_tokens(lines, archive.read_list("id_maps")).select(
+    listed = archive.read_list("id_maps", id_maps)
+    relabelled = id_lists.relabel_tokens(archive.lines(FRAMED), listed).select(
         "line_id", "src_file", "n_replaced", "out_line"
     )
     return _written(relabelled, output, FRAMED)

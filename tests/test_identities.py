@@ -5,9 +5,10 @@ from collections import Counter
 
 from fleetfeed.feeds import BUS, FRAMED, TAXI
 from fleetfeed.plans.identities import permutations, relabel
+from fleetfeed.plans.identities.lists import id_list_check
 from fleetfeed.plans.loading.exports import vehicle_sample
 from tests.support import model
-from tests.support.archives import taxi_line, write_archive, written_lines
+from tests.support.archives import compact_json, taxi_line, write_archive, written_lines
 from tests.support.compare import assert_same_rows, grouped, rows_of
 from tests.support.runs import runs_of
 
@@ -38,8 +39,34 @@ def test_bus_identity_permutation(spark, run):
     n_records = Counter(tuple(r["values"][field] for field in BUS.identity) for r in records)
     assert sorted((row[:3], row.n_records) for row in rows) == sorted(n_records.items())
     model.assert_shuffled({row[:3]: row[3:6] for row in rows}, set(n_records))
-    saved = spark.read.parquet(str(run.output / "bus_identity_pairs"))
-    assert_same_rows(rows_of(saved), run.rows)
+    saved = spark.read.parquet(str(run.output / "bus_permutation")).drop("map_id")
+    assert_same_rows(rows_of(saved.toDF(*run.table.column_names)), run.rows)
+
+
+@runs_of(permutations.bus_identity_permutation, on=["odd"])
+def test_a_saved_bus_permutation_is_applied_and_undone(spark, run, tmp_path):
+    saved, inverse = str(run.output / "bus_permutation"), str(tmp_path / "inverse")
+    moved = relabel.bus_remap_by_list(spark, run.archive, bus_maps=saved).orderBy("line_id")
+    relabelled = write_archive(tmp_path, bus={"all": [row.out_line for row in moved.collect()]})
+
+    pairs = spark.read.parquet(saved)
+    other_side = {"old": "new", "new": "old"}
+    exchanged = (other_side.get(name[:3], name[:3]) + name[3:] for name in pairs.columns)
+    pairs.toDF(*exchanged).write.parquet(inverse)
+    undone = relabel.bus_remap_by_list(spark, relabelled, bus_maps=inverse).orderBy("line_id")
+
+    originals = [compact_json(record["values"]) for record in model.reports(run.archive, BUS)]
+    assert [row.out_line for row in undone.collect()] == originals
+    assert all(row.out_line != line for row, line in zip(moved.collect(), originals, strict=True))
+
+
+@runs_of(permutations.id_permutation_export, on=["odd"])
+def test_a_saved_id_permutation_is_a_sound_list(spark, run):
+    saved = str(run.output / "id_permutation")
+    assert id_list_check(spark, run.archive, id_maps=saved).isEmpty()
+    applied = relabel.taxi_remap_by_list(spark, run.archive, id_maps=saved).collect()
+    drawn = {(row.old_id, row.new_id) for row in run.tuples if row.feed == "taxi"}
+    assert {(row.old_id, row.new_id) for row in applied} == drawn
 
 
 @runs_of(*RELABELLED_FEEDS, on=["sample"])
