@@ -20,7 +20,7 @@ from fleetfeed.plans.loading import exports, ingest, merging
 from fleetfeed.plans.models import resampling, shifts, speeds, volumes
 from fleetfeed.plans.movement import grid, tracks
 from fleetfeed.plans.quality import copies, estimates, profiles, screening
-from fleetfeed.plans.synthesis import audit, backfill, days, gaps, reconciliation, resample
+from fleetfeed.plans.synthesis import audit, backfill, days, gaps, outages, reconciliation, resample
 from fleetfeed.session import build_session
 from fleetfeed.sources.archive import LIST_SCHEMAS
 from fleetfeed.streaming import device_state, monitors, replay, rewrites
@@ -44,6 +44,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     backfill.date_range_expansion,
     audit.backfill_audit,
     gaps.archive_gap_fill,
+    outages.outage_fill,
     reconciliation.rewrite_reconciliation,
     ingest.taxi_feed_ingest,
     ingest.bus_feed_ingest,

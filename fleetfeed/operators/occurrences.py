@@ -84,14 +84,14 @@ class IdSearch:
 
         windows = F.regexp_extract_all(_body(), F.lit(f"(?=({self._window}))"), 1)
         candidates = F.flatten(F.transform(F.array_distinct(windows), prefixes))
-        return _cut(self._with_found(lines, candidates, n_ranges))
+        return self._cut(self._with_found(lines, candidates, n_ranges))
 
     def cut_at_tokens(self, lines: DataFrame) -> DataFrame:
         """Like `cut_at_ids`, for the ids that have no letter or number next to them."""
         token_start = f"(?={self._start})(?<!{LETTER_OR_NUMBER})"
         tokens = F.regexp_extract_all(_body(), F.lit(f"{token_start}{LETTER_OR_NUMBER}++"), 0)
         found = self._with_found(lines, tokens, n_ranges=None)
-        return _cut(found, f"$0(?<!{LETTER_OR_NUMBER}$0)(?!{LETTER_OR_NUMBER})")
+        return self._cut(found, f"$0(?<!{LETTER_OR_NUMBER}$0)(?!{LETTER_OR_NUMBER})")
 
     def _entries_for(self, candidates: DataFrame) -> DataFrame:
         """Those of the `candidates` whose `device_id` is an id, with its entry.
@@ -119,6 +119,28 @@ class IdSearch:
         found = F.map_from_entries(F.collect_list("entry").over(Window.partitionBy(*_LINE_KEY)))
         return parts.withColumn("found", found).where("raw_line IS NOT NULL")
 
+    def _cut(self, lines: DataFrame, id_pattern: str = "$0") -> DataFrame:
+        """Cut each line by a regex of its own: `id_pattern` with each id `found` in it as `$0`."""
+        # In descending order, an id comes before those that it begins with.
+        longest_first = F.array_join(F.sort_array(F.map_keys("found"), asc=False), ",")
+        quoted = F.regexp_replace(longest_first, r"[^\w,]", r"\\$0")
+        patterns = F.regexp_replace(quoted, "[^,]+", id_pattern.replace("\\", r"\\"))
+        any_id = F.replace(patterns, F.lit(","), F.lit("|"))
+        screened = F.concat(F.lit(f"(?={self._start})(?:"), any_id, F.lit(")"))
+        n_ids = F.size("found")
+        pattern = F.when(n_ids == 0, _NOTHING).when(n_ids == 1, any_id).otherwise(screened)
+        return (
+            lines.withColumn("pattern", pattern)
+            .select(
+                *_LINE_KEY,
+                F.left("raw_line", F.lit(frames.HEADER_TIME_LENGTH)).alias("time"),
+                F.regexp_extract_all(_body(), F.col("pattern"), 0).alias("old_ids"),
+                F.split(_body(), F.col("pattern")).alias("gaps"),
+                "found",
+            )
+            .selectExpr("* EXCEPT (found)", "transform(old_ids, id -> found[id]) AS replacements")
+        )
+
 
 def filled(new_ids: Column, spelt: Callable[[Column], Column] = lambda text: text) -> Column:
     """The body that has `new_ids` between the `gaps` of a cut line. All take effect at once."""
@@ -126,26 +148,6 @@ def filled(new_ids: Column, spelt: Callable[[Column], Column] = lambda text: tex
     return F.array_join(pieces, "")
 
 
-def _cut(lines: DataFrame, id_pattern: str = "$0") -> DataFrame:
-    """Cut each line by a regex of its own: `id_pattern` with each id `found` in it as `$0`."""
-    # In descending order, an id comes before those that it begins with.
-    longest_first = F.array_join(F.sort_array(F.map_keys("found"), asc=False), ",")
-    quoted = F.regexp_replace(longest_first, r"[^\w,]", r"\\$0")
-    patterns = F.regexp_replace(quoted, "[^,]+", id_pattern.replace("\\", r"\\"))
-    any_id = F.replace(patterns, F.lit(","), F.lit("|"))
-    return (
-        lines.withColumn("pattern", F.when(F.size("found") > 0, any_id).otherwise(_NOTHING))
-        .select(
-            *_LINE_KEY,
-            F.left("raw_line", F.lit(frames.HEADER_TIME_LENGTH)).alias("time"),
-            F.regexp_extract_all(_body(), F.col("pattern"), 0).alias("old_ids"),
-            F.split(_body(), F.col("pattern")).alias("gaps"),
-            "found",
-        )
-        .selectExpr("* EXCEPT (found)", "transform(old_ids, id -> found[id]) AS replacements")
-    )
-
-
 def _body() -> Column:
     return F.substr("raw_line", F.lit(frames.HEADER_TIME_LENGTH + 1))
 

@@ -50,9 +50,9 @@ class SwapRule:
 
 
 def rewrite_lines(census: Census, days: Sequence[Day], rule: SwapRule) -> DataFrame:
-    """One row per good line and day made from it, with `target_date`, `new_time` and `out_line`.
+    """One row per good line and day made from it. The `census` must cover the days' templates.
 
-    The `census` must cover the templates of all `days`.
+    A row has the fields of its `Day`, `line_id`, the old `time`, `new_time` and `out_line`.
     """
     lines = census.lines.where(F.col("src_file").isin(sorted({day.src_file for day in days})))
     mapping = draw_mapping(census, days, rule)

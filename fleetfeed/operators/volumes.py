@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetfeed.functions import times
+from fleetfeed.feeds import FRAMED
+from fleetfeed.functions import frames, times
+
+QUARTER_SECONDS = 900
+
+# A slot is weak if the median day has more than this many times its reports.
+SHORTFALL = 5
 
 
 def is_on_file_day() -> Column:
@@ -24,3 +30,31 @@ def reports_per_slot(reports: DataFrame, seconds: int) -> DataFrame:
         .selectExpr("*", f"explode(sequence(0, {last_slot})) AS slot")
         .selectExpr(*file, "slot", "coalesce(counts[slot], 0) AS n_reports")
     )
+
+
+def weak_slots(slots: DataFrame, shortfall: int) -> DataFrame:
+    """The weak ones of `reports_per_slot`, with their `usual_reports`.
+
+    Consecutive ones have the same number `outage` within their day.
+    """
+    in_day = "PARTITION BY feed, file_day ORDER BY slot"
+    return (
+        slots.selectExpr("*", "median(n_reports) OVER (PARTITION BY feed, slot) AS usual_reports")
+        .where(F.col("n_reports") * shortfall < F.col("usual_reports"))
+        .selectExpr("*", f"slot - row_number() OVER ({in_day}) AS outage")
+    )
+
+
+def stretch_of_quarters() -> list[Column]:
+    """The aggregates `start_time` and `end_time` of quarter-hour slots grouped by `file_day`."""
+    day = F.col("file_day")
+    return [
+        times.time_on(day, F.min("slot") * QUARTER_SECONDS).alias("start_time"),
+        times.time_on(day, (F.max("slot") + 1) * QUARTER_SECONDS).alias("end_time"),
+    ]
+
+
+def line_counts() -> list[Column]:
+    """The aggregates `n_lines` and `n_reports` of rows that have a `feed` and a good `line`."""
+    reports = F.when(F.col("feed") == FRAMED.name, frames.segment_count(F.col("line"))).otherwise(1)
+    return [F.count("*").alias("n_lines"), F.sum(reports).alias("n_reports")]

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfeed.functions import times
-from fleetfeed.operators.volumes import is_on_file_day, reports_per_slot
+from fleetfeed.operators import volumes
+from fleetfeed.operators.volumes import QUARTER_SECONDS, SHORTFALL
 from fleetfeed.sources.archive import Archive
 
-QUARTER_SECONDS = 900
-
 
 def template_day_screening(
     spark: SparkSession, source: str, *, least_volume: float = 0.6, most_bad_share: float = 0.02
@@ -18,7 +17,7 @@ def template_day_screening(
     A day is `fit` to be a template if it has at least `least_volume` times the reports of its
     feed's median day and at most `most_bad_share` bad lines. Reports of other dates don't count.
     """
-    counts = is_on_file_day()
+    counts = volumes.is_on_file_day()
     hour = times.slot_of_day(F.col("event_time"), times.SECONDS_PER_HOUR)
     days = (
         Archive(spark, source)
@@ -37,25 +36,18 @@ def template_day_screening(
     return days.withColumn("volume_ratio", volume_ratio).withColumn("fit", fit.eqNullSafe(True))
 
 
-def feed_outages(spark: SparkSession, source: str, *, shortfall: int = 5) -> DataFrame:
+def feed_outages(spark: SparkSession, source: str, *, shortfall: int = SHORTFALL) -> DataFrame:
     """Find the stretches of each recorded day in which its feed nearly fell silent.
 
     A quarter of an hour is weak if the median day has more than `shortfall` times as many
     reports in it. Consecutive weak quarters make one outage.
     """
     reports = Archive(spark, source).dated_reports(keep_all_lines=True)
-    day = F.col("file_day")
     return (
-        reports_per_slot(reports, QUARTER_SECONDS)
-        .selectExpr("*", "median(n_reports) OVER (PARTITION BY feed, slot) AS usual_reports")
-        .where(F.col("n_reports") * shortfall < F.col("usual_reports"))
-        .selectExpr(
-            "*", "slot - row_number() OVER (PARTITION BY feed, file_day ORDER BY slot) AS outage"
-        )
+        volumes.weak_slots(volumes.reports_per_slot(reports, QUARTER_SECONDS), shortfall)
         .groupBy("feed", "src_file", "file_day", "outage")
         .agg(
-            times.time_on(day, F.min("slot") * QUARTER_SECONDS).alias("start_time"),
-            times.time_on(day, (F.max("slot") + 1) * QUARTER_SECONDS).alias("end_time"),
+            *volumes.stretch_of_quarters(),
             F.sum("n_reports").alias("n_reports"),
             F.sum("usual_reports").alias("usual_reports"),
         )

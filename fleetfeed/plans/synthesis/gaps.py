@@ -5,14 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetfeed.feeds import ALL_FEEDS, FRAMED, Feed
-from fleetfeed.functions import frames
+from fleetfeed.feeds import ALL_FEEDS, Feed
 from fleetfeed.operators import calendar, parsing
 from fleetfeed.operators.calendar import Day
 from fleetfeed.operators.census import take_census
 from fleetfeed.operators.draws import DEFAULT_SEED
 from fleetfeed.operators.rewrite import SwapRule, rewrite_lines
 from fleetfeed.operators.rows import union_all
+from fleetfeed.operators.volumes import line_counts
 from fleetfeed.session import materialize, output_folder, run_together
 from fleetfeed.sinks.tables import StoredTable
 from fleetfeed.sources.archive import Archive
@@ -56,12 +56,7 @@ def archive_gap_fill(
     renewed = days.where("used_file IS NOT NULL").select(*_DAY_KEY)
     table.reload(union_all(run_together(spark, *steps)), renewed)
 
-    reports = F.when(F.col("feed") == FRAMED.name, frames.segment_count(F.col("line"))).otherwise(1)
-    stored = (
-        table.read()
-        .groupBy(*_DAY_KEY, "src_file")
-        .agg(F.count("*").alias("n_lines"), F.sum(reports).alias("n_reports"))
-    )
+    stored = table.read().groupBy(*_DAY_KEY, "src_file").agg(*line_counts())
     return days.join(stored, _DAY_KEY, "left").selectExpr(
         *_DAY_KEY,
         "filled",

@@ -8,6 +8,7 @@ has one writer at a time, which removes those of its own updates that have been
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 from urllib.parse import unquote
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetfeed.errors import FleetFeedError
+from fleetfeed.operators.lookup import LookupTable
 from fleetfeed.storage import Storage
 
 PartitionTest = Callable[[Mapping[str, str]], bool]
@@ -23,13 +25,16 @@ PartitionTest = Callable[[Mapping[str, str]], bool]
 # Reduces rows of a table's shape to one per key.
 Merge = Callable[[DataFrame], DataFrame]
 
+# A partition is spread over no more folders than this, however often it is appended to.
+MOST_PIECES = 100
+
 # Spark's name for the folder of an empty partition value.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def partition_values(folder: str) -> dict[str, str]:
-    """The values spelt in a relative path such as `feed=taxi/file_day=2016-06-01`."""
-    pairs = (level.split("=", 1) for level in folder.split("/"))
+    """The partition values in a path such as `update=1-5f/feed=taxi/file_day=2016-06-01`."""
+    pairs = (level.split("=", 1) for level in folder.split("/")[1:])
     return {name: "" if value == _EMPTY_VALUE else unquote(value) for name, value in pairs}
 
 
@@ -87,15 +92,30 @@ class StoredTable:
         rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
         return rows.select(*schema.names).fillna("", self._index["partition_by"])
 
-    def without_stored(self, rows: DataFrame) -> DataFrame:
-        """Those of `rows` that the table does not hold. Only their partitions are read."""
+    def without_stored(self, rows: DataFrame, time: str) -> DataFrame:
+        """Those of `rows` that the table does not hold.
+
+        Only their partitions are read, and of these only rows with one of their values of `time`
+        are shuffled. A minute's rows are thus not joined to those of the whole day.
+        """
         if not self._index["folders"]:
             return rows
-        return rows.join(self.read(self._touched_by(rows)), rows.columns, "left_anti")
+        moments = LookupTable.of(rows.select(*self.partition_by, time).distinct())
+        stored = self.read(self._touched_by(moments.entries))
+        if moments.is_small:
+            stored = moments.attach(stored, moments.entries.columns, "inner")
+        return rows.join(stored, rows.columns, "left_anti")
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add `rows` and keep all others."""
-        self.replace(rows, lambda values: False, **notes)
+        """Add `rows` and keep all others. A partition that has come in many pieces is made one."""
+        pieces = Counter(tuple(values.values()) for values in self.partitions)
+
+        def is_scattered(values: Mapping[str, str]) -> bool:
+            return pieces[tuple(values.values())] >= MOST_PIECES
+
+        if any(map(is_scattered, self.partitions)):
+            rows = rows.unionByName(self.read(is_scattered))
+        self.replace(rows, is_scattered, **notes)
 
     def replace(
         self, rows: DataFrame, outdated: PartitionTest = every_partition, **notes: Any

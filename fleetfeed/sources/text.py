@@ -19,6 +19,8 @@ def read_text_lines(spark: SparkSession, root: str, feed: Feed, names: Iterable[
     """The lines of the named files in `<root>/<feed>/`, as `line_id`, `src_file` and `raw_line`.
 
     A file is plain or compressed text, or a folder of such parts in the order of their names.
+    Bytes that are not UTF-8 become replacement characters.
+
     The low `LINE_NO_BITS` of `line_id` are the line's number in its file, however Spark splits
     the file; the high bits come from the file's name. The files are read only once, because the
     jobs pass over their input several times and must see the same numbers each time.
@@ -32,7 +34,7 @@ def read_text_lines(spark: SparkSession, root: str, feed: Feed, names: Iterable[
             F.url_decode(name_in_url).alias("src_file"),
             F.struct("_metadata.file_name", "_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("raw_line"),
+            F.make_valid_utf8("value").alias("raw_line"),
         )
     )
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("src_file").orderBy("split"))

@@ -30,7 +30,7 @@ def stream_bus_dedup(
     )
 
     def add(batch: DataFrame, batch_no: int) -> None:
-        table.append(table.without_stored(batch.distinct()), batch_no=batch_no)
+        table.append(table.without_stored(batch.distinct(), "event_time"), batch_no=batch_no)
 
     job.keep_up_to_date(table, records, add)
     job.run()
@@ -100,7 +100,7 @@ def stream_feed_counts(
                 F.count("*").alias("n_reports"), F.count_if("is_stray").alias("n_stray")
             )
         )
-        first_sightings = counted.without_stored(sightings.select(*sighting))
+        first_sightings = counted.without_stored(sightings.select(*sighting), "window_start")
 
         # The windows come first: if the job stops between the two, the same vehicles are still
         # new when the batch is repeated.

@@ -10,6 +10,7 @@ from fleetfeed.feeds import ALL_FEEDS, BUS, FRAMED, feed_named
 from fleetfeed.plans.synthesis import backfill, days
 from fleetfeed.plans.synthesis.audit import backfill_audit
 from fleetfeed.plans.synthesis.gaps import archive_gap_fill
+from fleetfeed.plans.synthesis.outages import outage_fill
 from fleetfeed.sinks.days import DayFolders
 from fleetfeed.sinks.tables import StoredTable
 from fleetfeed.statements import statement_of
@@ -319,3 +320,26 @@ def test_recorded_days_replace_filled_ones_and_never_the_reverse(spark, tmp_path
     assert second_day(1, 3) == (True, "FCDGPS_01-06-16.txt", 1)
     assert second_day(1, 2, 3) == (False, "FCDGPS_02-06-16.txt", 2)
     assert second_day(1, 3) == (False, "FCDGPS_02-06-16.txt", 2)
+
+
+def test_a_patch_covers_its_outage_and_nothing_else(spark, tmp_path):
+    def file(day, *clocks):
+        return [taxi_line(taxi, f"2016-06-0{day} {clock}") for clock in clocks for taxi in "aab"]
+
+    usual = ["07:59:59", "08:00:00", "08:29:59", "08:30:00"]
+    files = {
+        "FCDGPS_01-06-16.txt": file(1, *usual) * 2,
+        "FCDGPS_02-06-16.txt": file(2, *usual) + file(1, "08:05:00"),
+        "FCDGPS_03-06-16.txt": file(3, usual[0], usual[-1]),
+    }
+    templates = [(name, "taxi") for name in files]
+    source = write_archive(tmp_path / "in", taxi=files, template_files=templates)
+    (outage,) = outage_fill(spark, source, tmp_path / "out").collect()
+
+    assert outage.template_file == "FCDGPS_02-06-16.txt"
+    patch = StoredTable(spark, tmp_path / "out" / "patches").read().orderBy("line_id").collect()
+    assert [row.line for row in patch] == [
+        taxi_line(taxi, f"2016-06-03 {clock}", vehicleNo=taxi)
+        for clock in usual[1:3]
+        for taxi in "bba"
+    ]

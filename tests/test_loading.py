@@ -32,7 +32,7 @@ def test_text_lines_are_numbered_in_file_order_across_splits(spark, configure, t
     texts = [f"line {no} 岚" * (no % 7) for no in range(900)]
     files = {FIRST: texts, "odd name+%41[1].log": texts[:300], "empty.log": []}
     folder = write_text_files(tmp_path / "taxi", files)
-    (folder / "packed.txt.gz").write_bytes(gzip.compress(b"a\r\nb"))
+    (folder / "packed.txt.gz").write_bytes(gzip.compress(b"a\r\nb\xff"))
     (folder / "_SUCCESS").touch()
     write_text_files(folder / SECOND, {"part-1": texts[100:], "part-0": texts[:100]})
     archive = Archive(spark, tmp_path)
@@ -42,7 +42,7 @@ def test_text_lines_are_numbered_in_file_order_across_splits(spark, configure, t
         name: [(row["line_id"] % 2**LINE_NO_BITS, row["raw_line"]) for row in rows]
         for name, rows in grouped(lines, "src_file").items()
     }
-    files |= {"packed.txt.gz": ["a", "b"], SECOND: texts}
+    files |= {"packed.txt.gz": ["a", "b\ufffd"], SECOND: texts}
     assert found == {name: list(enumerate(texts, 1)) for name, texts in files.items() if texts}
     assert len({row["line_id"] for row in lines}) == len(lines)
     assert {row.src_file for row in archive.files([TAXI]).collect()} == set(found)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from fleetfeed.sinks import tables
 from fleetfeed.sinks.tables import StoredTable
 from fleetfeed.storage import Storage
 
@@ -26,6 +27,17 @@ def test_a_writer_removes_only_its_own_superseded_updates(spark, tmp_path):
     assert begun_earlier.count() == table.read().count() == 2
 
 
+def test_many_small_appends_are_gathered(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(tables, "MOST_PIECES", 3)
+    table = StoredTable(spark, tmp_path, ["day"])
+    rows = list(enumerate(["quiet"] + ["busy"] * 5))
+    for no, day in rows:
+        table.append(spark.range(no, no + 1).selectExpr("id", f"'{day}' AS day"))
+
+    assert sorted(table.read().collect()) == rows
+    assert [values["day"] for values in table.partitions] == ["quiet", "busy", "busy"]
+
+
 def test_folders_of_others_cannot_be_removed(spark, tmp_path):
     with pytest.raises(KeyError):
         Storage(spark, str(tmp_path)).remove_own(str(tmp_path))
