@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from fleetfeed.errors import FleetFeedError
 from fleetfeed.feeds import Feed, feed_named
 from fleetfeed.plans.identities import buses, devices, lists, permutations, relabel, taxis
-from fleetfeed.plans.loading import exports, ingest, merging
+from fleetfeed.plans.loading import exports, ingest, merging, text_files
 from fleetfeed.plans.models import resampling, shifts, speeds, volumes
 from fleetfeed.plans.movement import grid, tracks
 from fleetfeed.plans.quality import copies, estimates, profiles, screening
@@ -53,7 +53,8 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     ingest.strict_file_load,
     merging.late_record_merge,
     merging.vehicle_registry_upsert,
-    exports.import_text_files,
+    text_files.import_text_files,
+    text_files.export_text_files,
     exports.json_fixed_layout,
     exports.framed_sorted_export,
     exports.vehicle_sample,

@@ -39,8 +39,11 @@ def best_later_matches(items: DataFrame, least_shared: int) -> DataFrame:
     pairs = _across_days(uncrowded, "item").groupBy(*_PAIR).agg(F.count("*").alias("n_shared"))
     if (recurring.measures["most_holders"] or 0) > CROWD_SIZE:
         crowded = recurring.entries.where(F.col("n_holders") > CROWD_SIZE).select(*items.columns)
-        through_kinds = _best_by_crowded_items(crowded, least_shared)
-        pairs = _with_crowded_items(pairs, crowded).unionByName(through_kinds)
+        pairs = (
+            _common_items(pairs, crowded)
+            .selectExpr(*_PAIR, "n_shared + n_common AS n_shared")
+            .unionByName(_best_by_crowded_items(crowded, least_shared))
+        )
 
     best = _best(pairs.where(F.col("n_shared") >= least_shared), ["day_a", "id_a", "day_b"])
     sizes = LookupTable.of(items.groupBy(*_TRACK).agg(F.count("*").alias("size")))
@@ -55,13 +58,6 @@ def _best(pairs: DataFrame, keys: list[str]) -> DataFrame:
     return pairs.groupBy(*keys).agg(winner).select(*keys, "winner.id_b", "winner.n_shared")
 
 
-def _with_crowded_items(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
-    """`pairs`, and once more with their full count those that also share `crowded` items."""
-    pairs = materialize(pairs)
-    full = _common_items(pairs, crowded).selectExpr(*_PAIR, "n_shared + n_common AS n_shared")
-    return pairs.unionByName(full)
-
-
 def _best_by_crowded_items(crowded: DataFrame, least_shared: int) -> DataFrame:
     """Each track's best later matches if only the `crowded` items counted.
 
@@ -75,9 +71,10 @@ def _best_by_crowded_items(crowded: DataFrame, least_shared: int) -> DataFrame:
         .drop("size")
     )
     kinds = tracks.groupBy("day", "fingerprint").agg(F.min("id").alias("id"))
+    kind_items = LookupTable.of(kinds).attach(crowded, _TRACK, "inner", spread_by="item")
     kind = ["day_a", "fingerprint_a"]
     kind_pairs = (
-        _across_days(_recurring(materialize(crowded.join(kinds, _TRACK)), "item"), "item")
+        _across_days(_recurring(materialize(kind_items), "item"), "item")
         .groupBy(*kind, "day_b", "id_b")
         .agg(F.count("*").alias("n_shared"))
     )
@@ -121,7 +118,8 @@ def similar_pairs(items: DataFrame, least_similarity: float, least_size: int) ->
     )
     for side in "ab":
         members = _side(tracks.select(*_TRACK, "fingerprint"), side)
-        similar = similar.join(members, [f"day_{side}", f"fingerprint_{side}"])
+        kind = [f"day_{side}", f"fingerprint_{side}"]
+        similar = LookupTable.of(similar).attach(members, kind, "inner", spread_by=f"id_{side}")
     return similar.select(*_PAIR, "similarity")
 
 
@@ -177,10 +175,13 @@ def _across_days(recurring: LookupTable, shared: str) -> DataFrame:
 
 
 def _common_items(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of `pairs` with `n_common`, for those whose tracks have `items` in common."""
-    return (
-        pairs.join(_side(items, "a", "item"), ["day_a", "id_a"])
-        .join(_side(items, "b", "item"), ["day_b", "id_b", "item"], "left_semi")
-        .groupBy(*pairs.columns)
-        .agg(F.count("*").alias("n_common"))
+    """Add to `pairs` the number `n_common` of the distinct `items` that both their tracks have."""
+    numbered = materialize(pairs.withColumn("pair_no", F.monotonically_increasing_id()))
+    tracks = numbered.selectExpr("pair_no", "stack(2, day_a, id_a, day_b, id_b) AS (day, id)")
+    held_twice = (
+        LookupTable.of(tracks)
+        .attach(items, _TRACK, "inner", spread_by="item")
+        .groupBy("pair_no")
+        .agg(F.expr("count(*) - count(DISTINCT item) AS n_common"))
     )
+    return numbered.join(held_twice, "pair_no", "left").fillna(0, ["n_common"]).drop("pair_no")

@@ -20,7 +20,11 @@ def _records(spark: SparkSession, source: str) -> DataFrame:
 
 
 def bus_plate_conflicts(spark: SparkSession, source: str) -> DataFrame:
-    """List the plates with several identities in one file, which a rewrite would merge into one."""
+    """List the plates with several identities in one file, which a rewrite would merge into one.
+
+    Returns a row per identity of such a plate. The one with the most records `is_main`; on ties it
+    is that with the smallest id, then code.
+    """
     plate = ["src_file", "vehicle_no"]
     rank = "struct(-n_records, vehicle_id, vehicle_code)"
     identities = LookupTable.of(

@@ -20,7 +20,11 @@ def _long_ids(lines: DataFrame, width: int) -> DataFrame:
 
 
 def id_cut_collisions(spark: SparkSession, source: str, *, id_width: int = ID_WIDTH) -> DataFrame:
-    """Find the device ids of a file that look alike once a rewrite cuts them to `id_width`."""
+    """Find the device ids of a file that look alike once a rewrite cuts them to `id_width`.
+
+    The devices that receive such ids become one in the synthetic day. Returns a row per file and
+    `cut_id` that two or more `device_ids` share.
+    """
     return (
         _long_ids(Archive(spark, source).lines(FRAMED), id_width)
         .groupBy("src_file", F.substring("device_id", 1, id_width).alias("cut_id"))

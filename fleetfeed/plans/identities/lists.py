@@ -50,6 +50,9 @@ def id_map_chains(spark: SparkSession, source: str, *, id_maps: str | None = Non
     """Follow each entry of `id_maps` to the id it finally leads to, or to the ring it runs into.
 
     This shows what applying the list again and again would do.
+
+    An entry has either a `final_id` and the `n_moves` to it, or the smallest id on its ring and the
+    `ring_size`. An id mapped to itself is a ring of one.
     """
     listed = Archive(spark, source).read_list("id_maps", id_maps)
     links = id_lists.current_entries(listed).selectExpr(

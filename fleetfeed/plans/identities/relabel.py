@@ -35,7 +35,11 @@ def taxi_remap_by_list(
 def bus_remap_by_list(
     spark: SparkSession, source: str, output: str | None = None, *, bus_maps: str | None = None
 ) -> DataFrame:
-    """Relabel buses as `bus_maps` says for their whole identity, or else for their plate."""
+    """Relabel buses as `bus_maps` says for their whole identity, or else for their plate.
+
+    Returns a row per record, which says whether it was `matched` by `identity`, by `plate` or by
+    `none`.
+    """
     archive = Archive(spark, source)
     records = parsing.good_lines(archive.lines(BUS), BUS)
     listed = archive.read_list("bus_maps", bus_maps)
@@ -54,7 +58,11 @@ def bus_remap_by_list(
 def framed_remap_by_list(
     spark: SparkSession, source: str, output: str | None = None, *, id_maps: str | None = None
 ) -> DataFrame:
-    """Replace the device ids in `id_maps` wherever they stand as whole tokens in framed lines."""
+    """Replace the device ids in `id_maps` wherever they stand as whole tokens in framed lines.
+
+    A token is a maximal run of letters and numbers. Unlike in a day's rewrite, new ids are never
+    cut and an id inside a longer token stays. Returns a row per good line.
+    """
     archive = Archive(spark, source)
     listed = archive.read_list("id_maps", id_maps)
     relabelled = id_lists.relabel_tokens(archive.lines(FRAMED), listed).select(

@@ -1,11 +1,11 @@
-"""Writing the archive out again: as line tables, or as text that is tidied, sorted or thinned."""
+"""Writing the archive out again as text that is tidied, sorted or thinned."""
 
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetfeed.feeds import FRAMED, JSON_FEEDS, TAXI, Feed
+from fleetfeed.feeds import FRAMED, JSON_FEEDS, TAXI
 from fleetfeed.functions import json_lines, times
 from fleetfeed.operators import parsing
 from fleetfeed.operators.draws import DEFAULT_SEED, shuffled
@@ -17,19 +17,6 @@ from fleetfeed.sinks.text import read_written_lines, write_lines, write_single_f
 from fleetfeed.sources.archive import Archive
 
 
-def import_text_files(
-    spark: SparkSession, source: str, output: str | None = None, *, feed: Feed
-) -> DataFrame:
-    """Append a feed's files to its line table in the archive `output`, unless they are in it.
-
-    Jobs read a line table faster than text, and the streams pick up what is appended to it.
-    Returns the files of the table with their numbers of lines.
-    """
-    origin, target = Archive(spark, source), Archive(spark, output_folder(spark, output))
-    target.add_lines(feed, origin.lines(feed, target.files_lacking_from(origin, feed)))
-    return target.lines(feed).groupBy("src_file").agg(F.count("*").alias("n_lines"))
-
-
 def json_fixed_layout(
     spark: SparkSession, source: str, output: str | None = None, *, escape: bool = True
 ) -> DataFrame:
@@ -62,6 +49,9 @@ def framed_sorted_export(spark: SparkSession, source: str, output: str | None =
     """Merge all framed logs into one sorted file per day, under `<output>/sorted/`.
 
     A line belongs to the date in its header, whichever file it came from.
+
+    Lines are sorted by their whole text, and so by time. Returns them with their `line_no` in the
+    written file.
     """
     lines = parsing.good_lines(Archive(spark, source).lines(FRAMED), FRAMED).select(
         "line_id", times.date_of(F.col("event_time")).alias("log_date"), "raw_line"
@@ -85,6 +75,8 @@ def vehicle_sample(
     """Write smaller taxi templates to `<output>/sample/`: all lines of a random share of the ids.
 
     Exactly that share is chosen, rounded up, and every id is equally likely.
+
+    Returns a row per id: whether it was `chosen`, and its lines as counted in the written sample.
     """
     if not 0 <= share <= 1:
         raise ValueError("share must lie between 0 and 1")

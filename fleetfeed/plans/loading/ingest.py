@@ -125,7 +125,12 @@ def framed_segment_ingest(
 
 
 def bad_line_quarantine(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Set aside the unusable lines of all feeds in `<output>/quarantine`, each with its reason."""
+    """Set aside the unusable lines of all feeds in `<output>/quarantine`, each with its reason.
+
+    A line of any feed may be `blank`. A JSON line may be `not_object`, have a `missing_field` or
+    `null_field`, which `field` names, or a `bad_time`. A framed line may have a `bad_header` or a
+    segment with `no_device_id`.
+    """
     archive = Archive(spark, source)
     output = output_folder(spark, output)
     quarantine_bad_lines({feed: archive.lines(feed) for feed in ALL_FEEDS}, output)
@@ -138,6 +143,8 @@ def strict_file_load(
     """Load files into `<output>/accepted_lines` all or nothing, and point to the first bad line.
 
     A file that is offered again replaces its earlier lines, with none if it is now rejected.
+
+    Returns a row per file. For a rejected one, `bad_line_no` is the place of that line in the file.
     """
     archive = Archive(spark, source)
     offered = {feed: archive.lines(feed, files) for feed in ALL_FEEDS}

@@ -36,7 +36,11 @@ def _binned_fixes(lines_of: Callable[[Feed], DataFrame]) -> DataFrame:
 
 
 def position_grid(spark: SparkSession, source: str) -> DataFrame:
-    """Summarise each file's traffic by hour and grid cell, which a rewrite must leave as it is."""
+    """Summarise each file's traffic by hour and grid cell, which a rewrite must leave as it is.
+
+    `cell_x` and `cell_y` are longitude and latitude in hundredths of a degree, rounded down.
+    `mean_speed` leaves out speeds that are junk.
+    """
     return (
         _binned_fixes(Archive(spark, source).lines)
         .groupBy("feed", "src_file", *_BIN)

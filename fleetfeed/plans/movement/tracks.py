@@ -57,6 +57,9 @@ def taxi_trips(
     """Cut taxi trajectories into hired trips, with their ends and lengths.
 
     A taxi is an id together with a plate, which tells apart those that share a factory id.
+
+    A trip is two or more consecutive fixes with `carry` 1 and no more than `max_gap_seconds`
+    between neighbours. `length_km` adds up the great-circle distances between them.
     """
     fixes = parsing.fixes(Archive(spark, source).lines(TAXI), TAXI).selectExpr(
         "src_file", "id", "vehicleNo AS vehicle_no", "carry = '1' AS hired", *_POINT
@@ -90,6 +93,9 @@ def bus_stop_visits(
     """Turn bus trajectories into stop visits, with the dwell time and the headway of each.
 
     The headway is the time since any bus of the route last arrived there in that direction.
+
+    A visit is a plate's consecutive records with the same route, direction and stop, and no more
+    than `max_gap_seconds` between neighbours.
     """
     stop = ["route_name", "is_link_up", "current_stop"]
     records = parsing.good_lines(Archive(spark, source).lines(BUS), BUS).withColumnsRenamed(

@@ -69,6 +69,9 @@ def copied_track_relink(spark: SparkSession, source: str, *, least_shared: int =
     """Recover the id mapping between a taxi day and its later copies from marks alone.
 
     That this works is why shuffled ids are not anonymous.
+
+    Returns for each track and later day the track that shares most marks with it, if at least
+    `least_shared`; on ties that with the smallest id.
     """
     fixes = parsing.fixes(Archive(spark, source).dated_lines(TAXI), TAXI)
     marks = fixes.select(F.col("file_day").alias("day"), "id", _mark().alias("item"))
@@ -84,6 +87,9 @@ def similar_tracks(
 
     Trajectories are compared by the grid cells they visit in each ten minutes of the day, which
     thinning and small changes to positions leave mostly as they are.
+
+    Returns the pairs whose Jaccard `similarity` is at least `least_similarity`. It is exact, but
+    about three in a thousand of the least similar pairs are missed.
     """
     fixes = parsing.fixes(Archive(spark, source).dated_lines(TAXI), TAXI)
     slot = times.slot_of_day(F.col("event_time"), SLOT_SECONDS)

@@ -38,6 +38,8 @@ def approx_fleet_size(spark: SparkSession, source: str, output: str | None = Non
     """Estimate each feed's distinct vehicles per day, per week and in all, to size id mappings.
 
     The daily sketches are kept in `<output>/daily_fleets`, for `fleet_size_between`.
+
+    Returns a row per feed and `period`: `day`, `week` (from Monday) or `all`. `n_reports` is exact.
     """
     table = StoredTable(spark, f"{output_folder(spark, output)}/daily_fleets")
     table.replace(
@@ -128,7 +130,11 @@ def approx_heavy_senders(spark: SparkSession, source: str, *, share: float = 0.0
 
 
 def approx_report_gaps(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate the quantiles of the seconds between a vehicle's reports, for each file."""
+    """Estimate the quantiles of the seconds between a vehicle's reports, for each file.
+
+    This tells how dense a template's trajectories are. Reports at the same time leave no gap.
+    `n_gaps` is exact, and `p50`, `p90` and `p99` are off by at most 0.05 % of it in rank.
+    """
     vehicle = ["feed", "src_file", "vehicle"]
     hour = times.period_no(F.col("event_time"), times.SECONDS_PER_HOUR).alias("hour")
 

@@ -46,7 +46,12 @@ def source_file_catalog(spark: SparkSession, source: str) -> DataFrame:
 
 
 def feed_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Count each file's lines, reports, vehicles and identities, and name its busiest vehicle."""
+    """Count each file's lines, reports, vehicles and identities, and name its busiest vehicle.
+
+    The vehicles give the size of the file's mapping, and the busiest shows how skewed a join to it
+    is. Identities differ from vehicles only for buses. `first_time` and `last_time` include wrong
+    clocks.
+    """
     rolled_up = [
         *(F.sum(name).alias(name) for name in ("n_lines", "n_bad", "n_reports", "n_identities")),
         F.min("first_time").alias("first_time"),
@@ -88,7 +93,12 @@ def feed_profile(spark: SparkSession, source: str) -> DataFrame:
 
 
 def json_key_census(spark: SparkSession, source: str) -> DataFrame:
-    """Count the keys that occur in the JSON feeds. Those not `known` are dropped by a rewrite."""
+    """Count the keys that occur in the JSON feeds. Those not `known` are dropped by a rewrite.
+
+    Every line that is one JSON object counts, good or bad. Returns a row per feed and top-level
+    key, with the lines that have it, have it as null, or lack it. This shows when a sender's format
+    drifts.
+    """
     archive = Archive(spark, source)
     counts = union_all(_key_counts(archive.lines(feed), feed) for feed in JSON_FEEDS)
     keys = materialize(
@@ -139,6 +149,9 @@ def spillover_profile(spark: SparkSession, source: str) -> DataFrame:
     """Measure how far the dates of taxi and bus records stray from their file's day.
 
     A rewrite knows only the new and the previous date, so any other offset is `distorted`.
+
+    Returns a row per file and `day_offset`, which is negative for late records, with its `share` of
+    the file and the date it is `moved_to`.
     """
     offset = F.date_diff(times.date_of(F.col("event_time")), "file_day").alias("day_offset")
     return (
@@ -187,6 +200,9 @@ def fleet_turnover(spark: SparkSession, source: str) -> DataFrame:
     """Count the vehicles that join and leave each feed from one recorded day to the next.
 
     This tells how fast the ids of a template go out of date.
+
+    Returns a row per dated file. `prior_day` is the feed's latest earlier file, however far back;
+    `n_first_seen` counts the vehicles that are in no earlier file.
     """
     # A day without reports has only the null vehicle, which keeps it in the result.
     by_last_sighting = (

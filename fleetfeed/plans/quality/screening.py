@@ -41,6 +41,8 @@ def feed_outages(spark: SparkSession, source: str, *, shortfall: int = SHORTFALL
 
     A quarter of an hour is weak if the median day has more than `shortfall` times as many
     reports in it. Consecutive weak quarters make one outage.
+
+    Returns a row per outage, with the reports it has and the `usual_reports` of the median day.
     """
     reports = Archive(spark, source).dated_reports(keep_all_lines=True)
     return (

@@ -142,7 +142,11 @@ def framed_backfill_days_back(
     most_days_back: int = 355,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Make a framed log for each date in a range of days before `run_date`."""
+    """Make a framed log for each date in a range of days before `run_date`.
+
+    Both ends of the range count, and each date draws its own template. Returns a row per date, with
+    the lines and segments that its folder is found to hold.
+    """
     if least_days_back > most_days_back:
         raise ValueError("least_days_back must not exceed most_days_back")
     targets = local_table(
@@ -164,7 +168,12 @@ def framed_backfill_date_list(
     run_dates: str | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Make a framed log for each date in `run_dates`, once however often it is listed."""
+    """Make a framed log for each date in `run_dates`, once however often it is listed.
+
+    Each date draws its own template. List rows that are not valid go to
+    `<output>/rejected_run_dates`. Returns a row per date, with the lines and segments that its
+    folder is found to hold.
+    """
     run = Backfill(spark, source, output, seed)
     return _fill_framed(run, run.listed_targets([FRAMED], run_dates), "n_listed")
 
@@ -203,7 +212,12 @@ def json_feeds_backfill(
 def date_range_expansion(
     spark: SparkSession, source: str, output: str | None = None, *, run_ranges: str | None = None
 ) -> DataFrame:
-    """List the dates that the ranges in `run_ranges` ask for, and report the unusable ranges."""
+    """List the dates that the ranges in `run_ranges` ask for, and report the unusable ranges.
+
+    Both ends of a range count, and times of day are ignored. A date comes once per feed, with the
+    number of ranges that cover it and the first of them. Unusable ranges go to
+    `<output>/rejected_run_ranges`, each with its `problem`.
+    """
     dates = Backfill(spark, source, output, DEFAULT_SEED).covered_targets(ALL_FEEDS, run_ranges)
     midnight = times.compact_text(F.col("target_date"), F.lit("000000")).alias("compact_text")
     return dates.select("feed", "target_date", "prev_date", midnight, "n_ranges", "first_range_id")
@@ -217,7 +231,10 @@ def range_backfill(
     run_ranges: str | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Make every day of every feed that a range in `run_ranges` covers, from drawn templates."""
+    """Make every day of every feed that a range in `run_ranges` covers, from drawn templates.
+
+    Returns a row per feed and date, with the lines that its folder is found to hold.
+    """
     run = Backfill(spark, source, output, seed)
     planned = run.with_drawn_template(run.covered_targets(ALL_FEEDS, run_ranges), ALL_FEEDS)
     written = run.folders.summarise(run.make(calendar.as_days(planned)), n_lines=F.count("*"))

@@ -124,7 +124,11 @@ def taxi_day_rewrite(
     prev_date: date | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Turn every recorded taxi day into a synthetic one, with its ids shuffled."""
+    """Turn every recorded taxi day into a synthetic one, with its ids shuffled.
+
+    This is `make_day` for all dated files at once, each with a mapping of its own. Returns a row
+    per record: `old_id`, `new_id`, `new_time` and the written `out_line`.
+    """
     dates = {"new_date": new_date, "prev_date": prev_date}
     return make_day(spark, source, output, feed=TAXI, template=EVERY_DAY, seed=seed, **dates)
 
@@ -138,7 +142,11 @@ def bus_day_rewrite(
     prev_date: date | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Turn every recorded bus day into a synthetic one, with whole identities shuffled."""
+    """Turn every recorded bus day into a synthetic one, with whole identities shuffled.
+
+    This is `make_day` for all dated files at once, each with a mapping of its own. Returns a row
+    per record: its old plate, its new plate, id and code, `new_time` and the written `out_line`.
+    """
     dates = {"new_date": new_date, "prev_date": prev_date}
     return make_day(spark, source, output, feed=BUS, template=EVERY_DAY, seed=seed, **dates)
 
@@ -152,7 +160,11 @@ def framed_day_rewrite(
     id_width: int = ID_WIDTH,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Turn every recorded framed day into a synthetic one, with ids swapped wherever they stand."""
+    """Turn every recorded framed day into a synthetic one, with ids swapped wherever they stand.
+
+    This is `make_day` for all dated files at once, each with a mapping of its own. Returns a row
+    per good line: the `old_ids` found in it, their uncut `new_ids` and the written `out_line`.
+    """
     options = {"new_date": new_date, "id_width": id_width}
     return make_day(spark, source, output, feed=FRAMED, template=EVERY_DAY, seed=seed, **options)
 
@@ -163,6 +175,9 @@ def framed_stamp_shift(
     """Move framed days to a new date together with the device stamps inside their segments.
 
     A plain rewrite changes only the header, which leaves the payload on the template's day.
+
+    Returns a row per good line of a dated file. Its stamps move by `shift_days`, from the file's
+    day to `new_date`; `n_shifted` counts those that were real times. Ids and the trailer stay.
     """
     line = F.col("raw_line")
     pieces = F.split(line, r"\*")

@@ -40,6 +40,8 @@ def framed_log_resample(
     segment unless `drop_ends` is false. The others get ids drawn from the file's devices and are
     merged by header. One sorted file per input goes to `<output>/resampled/<new_date>/`, which
     must not exist yet; its `_SYNTHETIC` note gives each input's numbers of segments and ids.
+
+    Returns the written lines with their `line_no`; `bare_line` is a line without its drawn ids.
     """
     output = output_folder(spark, output)
     folder = f"{output}/resampled/{new_date}"
@@ -103,6 +105,9 @@ def framed_trajectory_export(
 
     A line is a single value and must fit into one task. With `by_hour` a device gets one line
     per hour instead, for ids that so many terminals share that a day of them would not.
+
+    A `trajectory` is the device's segments in the order of time, each as `header*segment`, joined
+    by `@`.
     """
     segments = parsing.segments(Archive(spark, source).lines(FRAMED, files))
     hourly = trajectories.hourly_trajectories(segments)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetfeed.feeds import Feed
 from fleetfeed.storage import Storage
 
 FINISHED_MARK = "_SUCCESS"
@@ -52,6 +53,18 @@ def write_single_files(
     storage.write_text(f"{folder}/{FINISHED_MARK}", "")
 
 
+def write_day_files(lines: DataFrame, root: str, feed: Feed) -> None:
+    """Write dated files as `<root>/<feed>/<src_file>/`, in parts that keep the lines in order."""
+    storage = Storage(lines.sparkSession, root)
+    with storage.staging_folder(root) as staging:
+        staged = f"{staging}/{feed.name}"
+        ranges = lines.repartitionByRange("src_file", "line_id")
+        write_lines(ranges, staged, by=["src_file"], line="raw_line", order=["line_id"])
+        for name in storage.names(staged):
+            storage.move(f"{staged}/{name}", f"{staged}/{name.removeprefix('src_file=')}")
+        storage.move(staged, f"{root}/{feed.name}")
+
+
 def read_written_lines(spark: SparkSession, folder: str, by: str) -> DataFrame:
     """What `write_lines` wrote, as `raw_line` and the columns of the schema `by`."""
     lines = spark.read.schema(f"value string, {by}").text(folder, lineSep="\n")

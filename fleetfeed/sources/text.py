@@ -18,7 +18,7 @@ _DAY_NUMBERS = 1 << 22
 def read_text_lines(spark: SparkSession, root: str, feed: Feed, names: Iterable[str]) -> DataFrame:
     """The lines of the named files in `<root>/<feed>/`, as `line_id`, `src_file` and `raw_line`.
 
-    A file is plain or compressed text, or a folder of such parts in the order of their names.
+    A file is plain or compressed text, or a folder of such parts in the order of their numbers.
     Bytes that are not UTF-8 become replacement characters.
 
     The low `LINE_NO_BITS` of `line_id` are the line's number in its file, however Spark splits
@@ -37,7 +37,10 @@ def read_text_lines(spark: SparkSession, root: str, feed: Feed, names: Iterable[
             F.make_valid_utf8("value").alias("raw_line"),
         )
     )
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("src_file").orderBy("split"))
+
+    # Shorter names come first, so that part 99999 is before part 100000.
+    in_file = Window.partitionBy("src_file").orderBy(F.length("split.file_name"), "split")
+    lines_so_far = F.sum("n_lines").over(in_file)
     first_id = F.shiftleft(_file_number(feed), LINE_NO_BITS)
     offsets = (
         lines.groupBy("src_file", "split")

@@ -6,7 +6,7 @@ import pytest
 
 from fleetfeed.errors import FleetFeedError, OutputExistsError
 from fleetfeed.feeds import ALL_FEEDS, TAXI
-from fleetfeed.plans.loading import exports, ingest, merging
+from fleetfeed.plans.loading import exports, ingest, merging, text_files
 from fleetfeed.sinks.quarantine import quarantine_table
 from fleetfeed.sinks.tables import StoredTable
 from fleetfeed.sources.archive import Archive
@@ -16,12 +16,14 @@ from fleetfeed.storage import Storage
 from tests.support import model
 from tests.support.archives import (
     part_files,
+    read_table,
     taxi_line,
     write_archive,
     write_text_files,
     written_lines,
 )
 from tests.support.compare import assert_same_table, grouped, query, rows_of
+from tests.support.runs import runs_of
 from tests.support.stops import stopping_before_update
 
 FIRST, SECOND = "FCDGPS_01-06-16.txt", "FCDGPS_02-06-16.txt"
@@ -62,13 +64,22 @@ def test_lists_can_be_csv_and_missing_input_is_named(spark, tmp_path):
 def test_text_files_are_imported_once(spark, tmp_path):
     def imported(files):
         write_text_files(tmp_path / "in" / "taxi", files)
-        table = exports.import_text_files(spark, tmp_path / "in", tmp_path / "out", feed=TAXI)
+        table = text_files.import_text_files(spark, tmp_path / "in", tmp_path / "out", feed=TAXI)
         return dict(table.collect())
 
     assert imported({FIRST: ["a", "b"]}) == {FIRST: 2}
     assert imported({SECOND: ["c"]}) == imported({}) == {FIRST: 2, SECOND: 1}
 
 
+@runs_of(text_files.export_text_files, on=["odd_as_large"])
+def test_exported_files_keep_their_lines_in_order(run):
+    for feed in ALL_FEEDS:
+        files = grouped(read_table(run.archive, f"{feed.name}_lines"), "src_file")
+        for name in model.dated_files(run.archive, feed):
+            written = written_lines(run.output / "text" / feed.name / name)
+            assert written == [row["raw_line"] for row in files[name]]
+
+
 def test_loading_a_file_again_replaces_only_its_rows(spark, tmp_path):
     def load(contents, **options):
         source = write_archive(tmp_path / "in", taxi=contents)
