@@ -9,7 +9,7 @@ class Feed:
 
     A day's file is named by `file_prefix`, the day as `file_date_format` and `file_suffix`.
     `identity` lists the columns that identify a sender, the vehicle first. `fields` lists a JSON
-    feed's keys in the order in which they are written.
+    feed's keys in the order in which they are written. Those in `free_text` often hold quotes.
     """
 
     name: str
@@ -18,6 +18,7 @@ class Feed:
     file_suffix: str
     identity: tuple[str, ...]
     fields: tuple[str, ...] = ()
+    free_text: tuple[str, ...] = ()
 
     @property
     def vehicle(self) -> str:
@@ -68,6 +69,7 @@ BUS = Feed(
         "vehicleNo",
         "lat",
     ),
+    free_text=("currentStop", "routeName"),
 )
 FRAMED = Feed(
     name="framed",

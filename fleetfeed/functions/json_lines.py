@@ -1,9 +1,10 @@
 """Reading and writing the lines of the JSON feeds.
 
 The *standard layout* is `{"key":"value",...}` with a feed's fields in order, all as strings,
-without blanks and with no more escapes than JSON needs. A standard line without any escape is
-*plain*. Nearly all lines arrive plain, and their values are found by the keys around them, so a
-job pays only for the fields it reads or changes. The other lines go through `from_json`.
+without blanks and with no more escapes than JSON needs. A standard line is *plain* if it escapes
+nothing but quotes in free text. Nearly all lines arrive plain, and their values are found by the
+keys around them, so a job pays only for the fields it reads or changes. The other lines go through
+`from_json`.
 """
 
 from collections.abc import Mapping
@@ -37,7 +38,12 @@ def record_type(feed: Feed) -> str:
 
 def is_plain(line: Column, feed: Feed) -> Column:
     """Whether the line is plain and its time has the expected pattern."""
-    values = dict.fromkeys(feed.fields, f"[^{_ESCAPED}]*") | {"time": times.TIME_PATTERN}
+    unescaped = f"[^{_ESCAPED}]*"
+    values = (
+        dict.fromkeys(feed.fields, unescaped)
+        | dict.fromkeys(feed.free_text, rf'{unescaped}(?:\\"{unescaped})*+')
+        | {"time": times.TIME_PATTERN}
+    )
     members = ",".join(f'"{field}":"{value}"' for field, value in values.items())
     return times.matches(line, rf"\{{{members}\}}")
 
@@ -115,7 +121,8 @@ def _stretch(record: Column, feed: Feed, first: str, last: str) -> Column:
 
 def plain_value(line: Column, feed: Feed, field: str) -> Column:
     """One field of a plain line."""
-    return _stretch(line, feed, field, field)
+    text = _stretch(line, feed, field, field)
+    return F.replace(text, F.lit('\\"'), F.lit('"')) if field in feed.free_text else text
 
 
 def _escaped(text: Column) -> Column:

@@ -199,6 +199,18 @@ def test_a_stopped_run_is_finished_with_the_lines_of_an_unbroken_one(spark, odd,
     assert snapshot(stopped) == before
 
 
+def test_a_feed_without_templates_holds_up_no_other(spark, tmp_path):
+    source = write_archive(
+        tmp_path,
+        taxi={"FCDGPS_01-06-16.txt": [taxi_line()]},
+        template_files=[("FCDGPS_01-06-16.txt", "taxi"), ("BUSGPS_01-01-16.txt", "bus")],
+        run_dates=[(1, "bus", "2016-03-01", None), (2, "taxi", "2016-03-01", None)],
+    )
+    assert [row.feed for row in backfill.json_feeds_backfill(spark, source).collect()] == ["taxi"]
+    resumed = backfill.backfill_resume(spark, source).select("action", "template_file", "n_lines")
+    assert set(resumed.collect()) == {("new", None, 0), ("new", "FCDGPS_01-06-16.txt", 1)}
+
+
 def test_the_date_list_may_lie_outside_the_archive(spark, odd, tmp_path):
     dates = tmp_path / "dates.csv"
     dates.write_text("run_id,feed,new_date,prev_date\n1,bus,2017-01-01,\n")
