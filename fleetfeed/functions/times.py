@@ -67,7 +67,7 @@ def file_day(file_name: Column, feed: Feed) -> Column:
     return F.when(matches(file_name, pattern), F.concat_ws("-", year, month, day).try_cast("date"))
 
 
-def period_no(time: Column, seconds: int) -> Column:
+def period_no(time: Column, seconds: int | Column) -> Column:
     """The number of whole periods of `seconds` between 1970-01-01 and `time`."""
     return F.floor(F.unix_seconds(time) / seconds)
 

@@ -7,6 +7,7 @@ and then mend the seams from the blocks' ends alone. Their results are those of
 *Report order* is by `event_time`, then `line_id`.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -16,39 +17,45 @@ from pyspark.sql import functions as F
 from fleetfeed.functions import times
 from fleetfeed.operators.lookup import LookupTable
 from fleetfeed.operators.skew import hot_keys
-from fleetfeed.session import materialize
+from fleetfeed.session import materialize_measured, shuffle_partitions
 
 REPORT_ORDER = ("event_time", "line_id")
 
+# Blocks meet in tasks by chance, so they must be much smaller than a task to load them evenly.
+BLOCKS_PER_TASK = 8
 
-def _range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Blocks of even size, even if most rows are copies of one; `place` counts within each.
 
+def _sorted_ranges(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows in ranges of even size, even if most are copies of one, and their number.
+
+    `block` numbers the ranges. `place` rises with the order, in steps of one within a range.
     Spark draws new range bounds on each evaluation, so the result is stored.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(
-        ordered.selectExpr(
-            "*", "spark_partition_id() AS block", "monotonically_increasing_id() AS place"
-        )
-    )
+    numbers = {"block": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    ranges, found = materialize_measured(ordered.withColumns(numbers), n_rows=F.count("*"))
+    return ranges, found["n_rows"]
 
 
 def _report_blocks(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
     """The rows with their `block`, and whether any key had to be split into several.
 
-    Hot keys are split by the minute, which needs no pass of its own. Only if a single minute is
-    hot too, as with a stuck clock, are the rows sorted into ranges.
+    A hot key is split into periods, the shorter the larger it is, which needs no pass of its own.
+    Only if a single period is hot too, as with a stuck clock, are the rows sorted into ranges.
     """
     hot = hot_keys(rows, keys)
     if hot is None:
         return rows.withColumn("block", F.lit(0)), False
-    minute = times.period_no(F.col("event_time"), times.SECONDS_PER_MINUTE)
-    if hot_keys(rows.withColumn("minute", minute), [*keys, "minute"]) is not None:
-        return _range_blocks(rows, [*keys, *REPORT_ORDER]).drop("place"), True
-    marked = rows.join(F.broadcast(hot), list(keys), "left")
-    block = F.when(F.isnull("n_parts"), 0).otherwise(minute)
-    return marked.withColumn("block", block).drop("n_parts"), True
+
+    seconds = F.ceil(times.SECONDS_PER_DAY / (BLOCKS_PER_TASK * F.col("n_parts")))
+    period = F.coalesce(times.period_no(F.col("event_time"), seconds), F.lit(0))
+    periods = rows.join(F.broadcast(hot), list(keys), "left").withColumn("block", period)
+    if hot_keys(periods, [*keys, "block"]) is None:
+        return periods.drop("n_parts"), True
+
+    ranges, n_rows = _sorted_ranges(rows, [*keys, *REPORT_ORDER])
+    block_size = math.ceil(n_rows / (BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession)))
+    return ranges.withColumn("block", F.expr(f"place DIV {block_size}")).drop("place"), True
 
 
 def number_rows(rows: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -56,7 +63,7 @@ def number_rows(rows: DataFrame, within: Sequence[str], order: Sequence[str]) ->
 
     The columns in `order` must tell a group's rows apart, and those in `within` not be null.
     """
-    blocks = _range_blocks(rows, [*within, *order])
+    blocks, _ = _sorted_ranges(rows, [*within, *order])
     group = Window.partitionBy(*within)
     rows_so_far = F.sum("n_rows").over(group.orderBy("block"))
     offsets = (

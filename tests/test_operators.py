@@ -42,6 +42,13 @@ def test_neighbours_are_those_of_a_plain_window(skewed_reports, either_size):
     assert_same_rows(rows_of(found), rows_of(expected))
 
 
+def test_a_hot_vehicles_neighbours_are_found_by_many_tasks(skewed_reports, as_on_large_data):
+    linked = ordering.with_neighbours(skewed_reports, ["vehicle"], ["x"])
+    rows = rows_of(linked.withColumn("task", F.spark_partition_id()))
+    tasks = Counter(row["task"] for row in rows)
+    assert max(tasks.values()) < tasks.total() / 4
+
+
 def test_runs_are_joined_across_blocks(skewed_reports, either_size):
     climb = F.col("target.x") - F.col("origin.x")
     rule = ordering.RunRule(
