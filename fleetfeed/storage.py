@@ -26,6 +26,10 @@ class Storage:
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         self.own_folders: set[str] = set()
 
+    def uri(self, path: str) -> str:
+        """The full address of `path`, which means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
