@@ -112,9 +112,9 @@ def format_conversations(
     turns. Rows without a `conv_id` make one conversation. An empty table gives no rows. Other
     columns are ignored.
     """
-    role, text = (F.make_valid_utf8(or_empty(name)) for name in ("role", "text"))
+    role, text = (F.make_valid_utf8(or_empty(name)).alias(name) for name in ("role", "text"))
     part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
-    rows = turns.select("conv_id", part.alias("part"), "turn", role.alias("role"), text.alias("text"))
+    rows = turns.select("conv_id", part.alias("part"), "turn", role, text)
     escaped = _escaped_until_identical(F.col("role"), F.col("text"), template)
     rendered = rows.select("*", evaluated_once({"safe": escaped})).select(
         "conv_id",

@@ -72,7 +72,8 @@ def link_embeddings(
     partners = materialize(_range_join(classes, pivots, threshold, cell_size))
 
     degrees = partners.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    linked = classes.drop("vector").join(degrees, "node", "left").where("n_links > 0 OR n_copies > 1")
+    linked = classes.drop("vector").join(degrees, "node", "left")
+    linked = linked.where("n_links > 0 OR n_copies > 1")
     groups = with_component_id(linked, partners.selectExpr("node AS a", "root AS b")).selectExpr(
         "digest", "coalesce(n_links, 0) + n_copies - 1 AS n_links", "component_id"
     )
@@ -145,10 +146,11 @@ def _range_join(classes: DataFrame, pivots: np.ndarray, threshold: float, size:
         )
     )
     radii, n_blocks = np.full(len(pivots), -np.inf), np.zeros(len(pivots), int)
-    for cell, radius, count in placed.groupBy("cell").agg(F.max("distance"), F.count("*")).collect():
+    per_pivot = placed.groupBy("cell").agg(F.max("distance"), F.count("*"))
+    for cell, radius, count in per_pivot.collect():
         radii[cell], n_blocks[cell] = radius, math.ceil(count / size)
 
-    cells = _Cells(pivots, radii, arrays.offsets_of(n_blocks), math.sqrt(2 - 2 * threshold))
+    cells = Cells(pivots, radii, arrays.offsets_of(n_blocks), math.sqrt(2 - 2 * threshold))
     vector_type = placed.schema["vector"].dataType.simpleString()
     routed = placed.mapInArrow(
         cells.route, f"node long, n_copies long, vector {vector_type}, block long, visits boolean"
@@ -169,7 +171,7 @@ def _travels(origin: np.ndarray, target: np.ndarray | int) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class _Cells:
+class Cells:
     """The pivots, with the radius and the first block of each one's cell."""
 
     pivots: np.ndarray
@@ -190,8 +192,8 @@ class _Cells:
                 near = np.flatnonzero(visited[:, cell] | (home == cell))
                 for block in range(*blocks) if len(near) else ():
                     sent = near[(home[near] != cell) | ~_travels(block, own_block[near])]
-                    addressed = members.take(sent).append_column("block", pa.repeat(block, len(sent)))
-                    yield addressed.append_column("visits", pa.array(own_block[sent] != block))
+                    rows = members.take(sent).append_column("block", pa.repeat(block, len(sent)))
+                    yield rows.append_column("visits", pa.array(own_block[sent] != block))
 
     def _visited(self, vectors: pa.Array, home: np.ndarray) -> np.ndarray:
         """For each vector, the other cells in which it has to look for partners.

@@ -36,7 +36,7 @@ from fleetfeed.storage import Storage
 # Trigrams that a task sums up, or looks up, at a time.
 TRIGRAMS_AT_ONCE = 1 << 19
 
-_PARCELS = pa.schema({"shard": pa.int64(), "lane": pa.int64(), "block": pa.int64(), "rows": pa.binary()})
+_PARCELS = pa.schema(dict.fromkeys(["shard", "lane", "block"], pa.int64()) | {"rows": pa.binary()})
 _ANSWERS = pa.schema({"block": pa.int64(), "least": pa.int64(), "costs": pa.binary()})
 _BIGRAMS = pa.schema({"word": pa.int64(), "before": pa.int64(), "count": pa.int64()})
 _BASE = pa.schema(
@@ -262,7 +262,8 @@ def _scores(blocks: DataFrame, model: LanguageModel) -> DataFrame:
                 costs = trie.costs(Trigrams(*np.hstack(contents)), words, model.smoothing)
                 documents = [Trigrams(*content).number for content in contents]
                 parts = np.split(costs, np.cumsum([*map(len, documents)]))
-                yield pa.RecordBatch.from_pylist([*map(_answer, senders, documents, parts)], _ANSWERS)
+                answers = list(map(_answer, senders, documents, parts))
+                yield pa.RecordBatch.from_pylist(answers, _ANSWERS)
 
     def by_word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in Block.all_in(batches):

@@ -76,8 +76,8 @@ class Block(NamedTuple):
         for batch in batches:
             for row in batch.to_struct_array():
                 gaps, codes = (arrays.unsqueezed(row[name].as_py())[0] for name in ("ids", "codes"))
-                held_out, lengths = (np.asarray(row[name].values) for name in ("held_out", "lengths"))
-                yield cls(row["block"].as_py(), held_out, lengths, np.cumsum(gaps), codes)
+                documents = (np.asarray(row[name].values) for name in ("held_out", "lengths"))
+                yield cls(row["block"].as_py(), *documents, np.cumsum(gaps), codes)
 
 
 class DraftCorpus:
@@ -100,13 +100,14 @@ class DraftCorpus:
             self._parcels.groupBy("bucket").applyInArrow(_count_words, "word binary, count long")
         )
         is_end = F.col("word") == F.lit(END_SPELLING)
-        ranked = number_rows(counted.where(~is_end).selectExpr("*", "-count AS rarity"), [], ["rarity", "word"])
+        rarities = counted.where(~is_end).selectExpr("*", "-count AS rarity")
+        ranked = number_rows(rarities, [], ["rarity", "word"])
         words = ranked.selectExpr("word", "count", f"position - 1 + {FIRST_WORD} AS word_id")
         return words.unionByName(counted.where(is_end).withColumn("word_id", F.lit(END)))
 
     def coded(self, vocabulary: DataFrame) -> DataFrame:
         """The stored blocks in the ids of `vocabulary`, which `Block.all_in` reads."""
-        entries = vocabulary.selectExpr("word", "word_id", f"crc32(word) % {self._n_buckets} AS bucket")
+        entries = vocabulary.drop("count").withColumn("bucket", F.crc32("word") % self._n_buckets)
         ids = (
             self._parcels.drop("counts")
             .groupBy("bucket")

@@ -129,7 +129,7 @@ class LabelModel:
         """The probability that a document with these votes is good."""
         log_odds = F.lit(self.prior_log_odds())
         for vote, weight in zip(votes, self.weights(), strict=True):
-            log_odds += F.when(vote == GOOD, weight[GOOD]).when(vote == BAD, weight[BAD]).otherwise(0)
+            log_odds += F.lit([weight[BAD], weight[ABSTAIN], weight[GOOD]])[vote - BAD]
         return 1 / (1 + F.exp(-log_odds))
 
 
@@ -200,7 +200,8 @@ def assess_quality(
     patterns = {tuple(votes): count for votes, count in voted.groupBy("votes").count().collect()}
     model = fit_label_model(patterns, len(rules))
     quality = model.posterior([F.col("votes")[rule.name] for rule in rules])
-    failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
+    is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
+    failed = (F.col("n_words") < MIN_WORDS) | is_repetitive
     kept = ~failed & (quality >= min_probability)
     return unboxed(voted, *MEASURES, "votes", quality=quality, base_failed=failed, kept=kept)
 

@@ -77,7 +77,9 @@ def remove_repeats(
         texts.select(*_DOCUMENT, "digest", "n_bytes"), n_bytes=F.sum("n_bytes")
     )
     originals = materialize(
-        catalog.groupBy("digest", "text_key").agg(F.min("place").alias("place"), F.count("*").alias("n"))
+        catalog.groupBy("digest", "text_key").agg(
+            F.min("place").alias("place"), F.count("*").alias("n")
+        )
     )
     copied = LookupTable.of(originals.where("n > 1").selectExpr("digest", "place AS first"))
     whole_copies = (
@@ -177,11 +179,13 @@ def _compare_anchors(parcels: pa.Table) -> pa.Table:
 
     text_key, label = text_key[is_shared], label[is_shared].astype(np.int32)
     bounds = arrays.run_bounds(text_key)
-    return pa.table({"text_key": text_key[bounds[:-1]], "anchors": arrays.list_array(label, bounds)})
+    anchors = arrays.list_array(label, bounds)
+    return pa.table({"text_key": text_key[bounds[:-1]], "anchors": anchors})
 
 
 def _repeated_spans(texts: DataFrame, suspects: DataFrame, window: int, block: int) -> DataFrame:
-    hot = hot_keys(suspects.selectExpr("text_key", "explode(anchors) AS label"), ["label"], "text_key")
+    labels = suspects.selectExpr("text_key", "explode(anchors) AS label")
+    hot = hot_keys(labels, ["label"], "text_key")
     hot_labels = np.zeros(0, np.int32) if hot is None else hot.toArrow()["label"].to_numpy()
     cut = partial(_post_fragments, hot_labels=hot_labels, window=window)
     to_cut = texts.select(*_DOCUMENT, "content").join(suspects.hint("merge"), _DOCUMENT)
@@ -227,7 +231,8 @@ def _fragments(
             if one_by_one:
                 part = fragments.as_single_windows(part, data, window)
             start = part.start - offsets[part.text]
-            span = [place[part.text], text_key[part.text], start, start + part.n_windows + window - 1]
+            stop = start + part.n_windows + window - 1
+            span = [place[part.text], text_key[part.text], start, stop]
             route, content = part.anchor.astype(np.int32), fragments.contents(part, data, window)
             yield pa.record_batch([*span, route, content], FRAGMENTS)
 

@@ -17,7 +17,7 @@ from fleetfeed.llm.support import arrays
 WINDOWS_AT_ONCE = 1 << 15
 
 # A document's `place` is its id, and `text_key` a hash of its text. A span is a range of its bytes.
-SPANS = pa.schema({"place": pa.int64(), "text_key": pa.int64(), "start": pa.int64(), "stop": pa.int64()})
+SPANS = pa.schema(dict.fromkeys(["place", "text_key", "start", "stop"], pa.int64()))
 
 # A row without `content` is a span that is already known to be a repeat.
 FRAGMENTS = SPANS.append(pa.field("route", pa.int32())).append(pa.field("content", pa.binary()))

@@ -207,7 +207,7 @@ class _Sweep:
         # when each common-prefix length was last seen.
         self._clock = 0
         self._induced_at = disk_array(level.n_symbols, level.index_type)
-        self._seen_at = np.zeros(depth + 1, np.int64)
+        self._seen_at = np.zeros(depth + 1, level.index_type)
 
     def run(self, given: SortedSuffixes) -> SortedSuffixes:
         """Upwards, the falling suffixes from the seeds. Downwards, all from the falling ones."""
@@ -262,7 +262,9 @@ class _Sweep:
         self._queue.push(children[:, len(own) :])
         return page, is_given
 
-    def _ordered(self, queued: np.ndarray, known: np.ndarray, horizon: int) -> tuple[np.ndarray, ...]:
+    def _ordered(
+        self, queued: np.ndarray, known: np.ndarray, horizon: int
+    ) -> tuple[np.ndarray, ...]:
         """The sorted page with its own descendants, the given flags, and the descendants' places.
 
         Within a symbol, the queued tuples come first, then the descendants in the order of their
@@ -310,7 +312,8 @@ class _Sweep:
         common = page[COMMON]
         positions = np.append(self._last_position, page[POSITION])
         seams = np.flatnonzero(is_given & (common == 0))
-        common[seams] = self._level.common_prefix(positions[seams], positions[seams + 1], self._depth)
+        sides = positions[seams], positions[seams + 1]
+        common[seams] = self._level.common_prefix(*sides, self._depth)
 
         is_first = changes(symbols)
         since = np.where(is_first, 0, np.roll(parents, 1) + 1)
@@ -331,8 +334,9 @@ class _Sweep:
         while len(own) and not np.array_equal(better := lengths(slice(len(own))), common[own]):
             common[own] = better
 
-        np.maximum.at(self._induced_at, symbols, (self._clock + 1 + parents).astype(self._induced_at.dtype))
-        np.maximum.at(self._seen_at, common, self._clock + 1 + np.arange(len(common)))
+        times = self._clock + 1 + np.arange(len(common), dtype=self._level.index_type)
+        np.maximum.at(self._induced_at, symbols, times[parents])
+        np.maximum.at(self._seen_at, common, times)
         self._clock += len(common)
         self._last_position = positions[-1]
         return lengths(slice(None))

@@ -67,7 +67,9 @@ BASE_KINDS = [kind.name for kind in KINDS if kind.is_strong]
 _SPANS = "array<struct<kind: string, start: bigint, stop: bigint, partner: bigint>>"
 
 
-def find_secrets(docs: DataFrame, reach: int = 200, carry: Sequence[str] | None = None) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, reach: int = 200, carry: Sequence[str] | None = None
+) -> DataFrame:
     """Add `secrets`: structs of `kind`, `start`, `stop` and `partner`, in code points, in order.
 
     Every match of a strong kind is listed. A weak one is listed if a complementary part lies in
@@ -104,16 +106,14 @@ def find_secrets(docs: DataFrame, reach: int = 200, carry: Sequence[str] | None
 
 
 def redacted(text: Column, secrets: Column, mask: str = "[REDACTED]") -> Column:
-    """`text` with `mask` in place of each run of `secrets` that touch or overlap. Null stays null."""
-
-    def kept_spans(starts: Column) -> Column:
-        # Once as many spans have stopped as have started, the text is clear until the next start.
-        stops = F.array_prepend(F.sort_array(secrets["stop"]), 0)
-        gaps = F.zip_with(stops, starts, lambda a, b: F.struct(a.alias("start"), b.alias("stop")))
-        is_edge = [F.lit(0), F.size(secrets)]
-        return F.filter(gaps, lambda gap, place: (gap.start < gap.stop) | place.isin(is_edge))
-
-    kept = excerpts(text, kept_spans(F.array_append(secrets["start"], F.length(text))))
+    """`text` with `mask` for each run of `secrets` that touch or overlap. Null stays null."""
+    # Once as many spans have stopped as have started, the text is clear until the next start.
+    gaps = F.arrays_zip(
+        F.array_prepend(F.sort_array(secrets["stop"]), 0).alias("start"),
+        F.array_append(secrets["start"], F.length(text)).alias("stop"),
+    )
+    ends = [F.lit(0), F.size(secrets)]
+    kept = excerpts(text, F.filter(gaps, lambda gap, n: (gap.start < gap.stop) | n.isin(ends)))
     return F.when(F.size(secrets) > 0, F.array_join(kept, mask)).otherwise(text)
 
 
@@ -124,7 +124,8 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span.kind.isin(*names))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
+        spelt = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.stop))
+        return F.array_join(spelt, ",")
 
     return find_secrets(read_texts(spark, sf_dir), carry=["doc_id"]).select(
         "doc_id",

@@ -68,8 +68,7 @@ def group_near_duplicates(
         .agg(F.expr("min(struct(id IS NULL, id, row_no)) AS first"))
         .selectExpr("node", "first.id AS first_id", "first.row_no AS first_row")
     )
-    links = _links(classes.select("node"), _Ring(max_distance), bucket_size)
-    groups = LookupTable.of(with_component_id(classes, links).drop("first_id"))
+    groups = LookupTable.of(link_fingerprints(classes, max_distance, bucket_size).drop("first_id"))
     return unboxed(
         groups.attach(rows, ["node"], spread_by="row_no"),
         fingerprint=F.col("node"),
@@ -78,6 +77,12 @@ def group_near_duplicates(
     )
 
 
+def link_fingerprints(classes: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
+    """Add `component_id`, the smallest `first_id` reachable, to distinct fingerprints `node`."""
+    links = _links(classes.select("node"), _Ring(max_distance), bucket_size)
+    return with_component_id(classes, links)
+
+
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint, in hexadecimal, and its group of near duplicates."""
     return group_near_duplicates(read_texts(spark, sf_dir), carry=["doc_id"]).selectExpr(

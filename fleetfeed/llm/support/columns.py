@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

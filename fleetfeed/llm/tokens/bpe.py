@@ -160,7 +160,8 @@ class PairCodec(ChunkEncoder):
                     words.append("")
                     continue
                 text = normalizer.normalize_str(piece) if normalizer else piece
-                words += [word for word, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+                found = splitter.pre_tokenize_str(text) if splitter else [(text, None)]
+                words += [word for word, _ in found]
             first_words.append(len(words))
         return words, first_words, special_ids
 

@@ -29,9 +29,9 @@ def pack_sequences(
 
     A bin holds at most one piece of a cluster and `per_source` pieces of a source. Gives one row
     per piece: `doc_id`, `piece` (from 0), `start` (in the document), `n_tokens`, `source`,
-    `cluster`, `bin_id` and `bin_offset`. Pieces are dealt by hash into groups of `group_size`, which
-    are packed independently; every group thus gets its share of a hot source or cluster, and the
-    result does not depend on the partitioning.
+    `cluster`, `bin_id` and `bin_offset`. Pieces are dealt by hash into groups of `group_size`,
+    which are packed independently; every group thus gets its share of a hot source or cluster, and
+    the result does not depend on the partitioning.
 
     A document is cut only if it is longer than a bin, and loses nothing. One whose length is null
     or not positive gives a piece of no tokens in no bin. A null source or cluster conflicts with
@@ -42,9 +42,9 @@ def pack_sequences(
     if min(capacity, per_source, group_size) < 1:
         raise ValueError("capacity, per_source and group_size must be positive")
     ship_library(docs.sparkSession)
-    sized = docs.selectExpr("doc_id", "source", "cluster", "greatest(bigint(n_tokens), 0) AS length")
+    length = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("length")
     pieces = (
-        materialize(sized)
+        materialize(docs.select("doc_id", "source", "cluster", length))
         .selectExpr(
             "*", f"posexplode(sequence(0L, greatest(length - 1, 0), {capacity})) AS (piece, start)"
         )

@@ -18,7 +18,9 @@ import numpy as np
 
 BLOCK = 128
 
-_HEAD = np.dtype([("minimum", "<u4"), ("width", "u1"), ("n_exceptions", "u1"), ("patch_size", "u1")])
+_HEAD = np.dtype(
+    [("minimum", "<u4"), ("width", "u1"), ("n_exceptions", "u1"), ("patch_size", "u1")]
+)
 _EXCEPTION = np.dtype([("place", "u1"), ("high", "<u4")])
 
 
