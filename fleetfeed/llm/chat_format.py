@@ -122,13 +122,13 @@ def format_conversations(
         "turn",
         "safe",
         (F.col("role") == loss_role).alias("has_loss"),
-        (F.col("safe") != _turn(F.col("role"), F.col("text"))).alias("is_escaped"),
+        F.nullif(_turn(F.col("role"), F.col("text")), F.col("safe")).alias("before_escaping"),
     )
 
     piece = template.render(F.col("safe"))
     so_far = (
         Window.partitionBy("conv_id", "part")
-        .orderBy(F.asc_nulls_last("turn"), "safe")
+        .orderBy(F.asc_nulls_last("turn"), F.coalesce("before_escaping", "safe"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     stop = F.sum(F.length(piece)).over(so_far) - len(template.turn_end)
@@ -140,7 +140,7 @@ def format_conversations(
         .agg(
             F.array_join(pieces["piece"], "").alias("formatted"),
             F.sort_array(F.collect_list(F.when(F.col("has_loss"), span))).alias("loss_spans"),
-            F.count_if("is_escaped").alias("n_escaped"),
+            F.count("before_escaping").alias("n_escaped"),
         )
     )
 
