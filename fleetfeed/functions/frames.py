@@ -79,7 +79,7 @@ def without_ids(rebuilt_segments: Column) -> Column:
 
 
 def with_shifted_stamp(segment: Column, days: Column) -> Column:
-    """The segment with its third field moved by `days`; null if that is no real stamp."""
+    """The segment with its third field moved by `days`; null unless both are real stamps."""
     lead = F.substring_index(segment, ",", 2)
     start = F.length(lead) + 2
     stamp = F.substring_index(F.substr(segment, start), ",", 1)

@@ -49,8 +49,9 @@ def real_compact_time(text: Column) -> Column:
 
 
 def compact_text(day: Column, clock: Column) -> Column:
-    """A date and an HHmmss text as yyyyMMddHHmmss."""
-    return F.concat(F.replace(day.cast("string"), F.lit("-")), clock)
+    """A date and an HHmmss text as yyyyMMddHHmmss; null if the year is not from 1 to 9999."""
+    digits = F.replace(day.cast("string"), F.lit("-"))
+    return F.when(F.year(day).between(1, 9999), F.concat(digits, clock))
 
 
 def file_day(file_name: Column, feed: Feed) -> Column:

@@ -11,8 +11,8 @@ parts AS (
 shifted AS (
     SELECT *, CASE WHEN place > 1 AND place < trailer_no AND fields[3] SIMILAR TO '\d{14}'
         AND fields[3] > '0001'
-        THEN strftime(try_strptime(fields[3], '%Y%m%d%H%M%S') + to_days(shift_days), '%Y%m%d%H%M%S')
-    END AS stamp
+        THEN try_strptime(fields[3], '%Y%m%d%H%M%S') + to_days(shift_days)
+    END AS moved, if(year(moved) BETWEEN 1 AND 9999, strftime(moved, '%Y%m%d%H%M%S'), NULL) AS stamp
     FROM parts
 )
 SELECT line_id, src_file, shift_days, count(stamp) AS n_shifted,
