@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetfeed.operators.lookup import LookupTable
-from fleetfeed.session import materialize, materialize_measured
+from fleetfeed.operators.rows import union_all
+from fleetfeed.session import materialize
 
 # Tracks are paired directly through an item only if at most this many have it. Items with more
 # are *crowded*; they count just the same, but through kinds of tracks.
@@ -20,11 +21,16 @@ CROWD_SIZE = 64
 # The chance that a pair of tracks right at the threshold of similarity is never compared.
 MISS_RATE = 0.003
 
-# Bands are not lengthened beyond the point where more than this many would be needed.
-MOST_BANDS = 128
+# The min-hashes in a band. Longer bands compare fewer unlike tracks, and need more hashing.
+BAND_LENGTH = 5
+MOST_BANDS = 1000
+
+# Tracks with at most this many crowded items are matched through all subsets of these.
+FEW_ITEMS = 8
 
 _TRACK = ["day", "id"]
-_PAIR = ["day_a", "id_a", "day_b", "id_b"]
+_ASKER = ["day_a", "id_a", "day_b"]
+_PAIR = [*_ASKER, "id_b"]
 
 
 def best_later_matches(items: DataFrame, least_shared: int) -> DataFrame:
@@ -38,14 +44,14 @@ def best_later_matches(items: DataFrame, least_shared: int) -> DataFrame:
     uncrowded = recurring.narrowed(lambda rows: rows.where(F.col("n_holders") <= CROWD_SIZE))
     pairs = _across_days(uncrowded, "item").groupBy(*_PAIR).agg(F.count("*").alias("n_shared"))
     if (recurring.measures["most_holders"] or 0) > CROWD_SIZE:
-        crowded = recurring.entries.where(F.col("n_holders") > CROWD_SIZE).select(*items.columns)
+        crowded = recurring.entries.where(F.col("n_holders") > CROWD_SIZE)
         pairs = (
-            _common_items(pairs, crowded)
+            _common_items(pairs, crowded, crowded)
             .selectExpr(*_PAIR, "n_shared + n_common AS n_shared")
             .unionByName(_best_by_crowded_items(crowded, least_shared))
         )
 
-    best = _best(pairs.where(F.col("n_shared") >= least_shared), ["day_a", "id_a", "day_b"])
+    best = _best(pairs.where(F.col("n_shared") >= least_shared), _ASKER)
     sizes = LookupTable.of(items.groupBy(*_TRACK).agg(F.count("*").alias("size")))
     for side in "ab":
         of_side = sizes.narrowed(lambda rows, side=side: _side(rows, side))
@@ -68,31 +74,113 @@ def _best_by_crowded_items(crowded: DataFrame, least_shared: int) -> DataFrame:
         crowded.groupBy(*_TRACK)
         .agg(_fingerprint(), F.count("*").alias("size"))
         .where(F.col("size") >= least_shared)
-        .drop("size")
     )
-    kinds = tracks.groupBy("day", "fingerprint").agg(F.min("id").alias("id"))
-    kind_items = LookupTable.of(kinds).attach(crowded, _TRACK, "inner", spread_by="item")
-    kind = ["day_a", "fingerprint_a"]
-    kind_pairs = (
-        _across_days(_recurring(materialize(kind_items), "item"), "item")
-        .groupBy(*kind, "day_b", "id_b")
-        .agg(F.count("*").alias("n_shared"))
+    kinds = LookupTable.of(
+        tracks.groupBy("day", "fingerprint", "size").agg(F.min("id").alias("id")),
+        largest=F.max("size"),
     )
-    matches = LookupTable.of(_best(kind_pairs, [*kind, "day_b"]))
-    matched = matches.attach(_side(tracks, "a"), kind, "inner", spread_by="id_a")
+    kind_items = materialize(
+        kinds.attach(crowded, _TRACK, "inner", spread_by="item").drop("fingerprint")
+    )
+    is_short = F.col("size") <= FEW_ITEMS
+    short, long = kind_items.where(is_short), kind_items.where(~is_short)
+    offers = [_through_subsets(short, least_shared)]
+    if (kinds.measures["largest"] or 0) > FEW_ITEMS:
+        offers += [_through_rare_items(long, kind_items), _through_rare_items(short, long)]
+
+    best = _best(union_all(offers), _ASKER)
+    matches = best.join(_side(kinds.entries, "a"), ["day_a", "id_a"]).drop("id_a", "size_a")
+    kind = ["day_a", "fingerprint_a"]
+    matched = LookupTable.of(matches).attach(_side(tracks, "a"), kind, "inner", spread_by="id_a")
     return matched.select(*_PAIR, "n_shared")
 
 
-def similar_pairs(items: DataFrame, least_similarity: float, least_size: int) -> DataFrame:
+def _through_subsets(items: DataFrame, least_shared: int) -> DataFrame:
+    """Offers that include the best matches among tracks of `FEW_ITEMS`. No tracks are paired.
+
+    Each subset of a track's items is offered the smallest id of each later day that has it too.
+    """
+    subsets = materialize(
+        items.groupBy(*_TRACK)
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .selectExpr("*", "explode(sequence(1, shiftleft(1, size(items)) - 1)) AS choice")
+        .where(F.bit_count("choice") >= least_shared)
+        .selectExpr(*_TRACK, "filter(items, (item, no) -> getbit(choice, no) = 1) AS items")
+        .selectExpr(*_TRACK, "unhex(md5(to_json(items))) AS subset", "size(items) AS n_shared")
+    )
+    firsts = (
+        subsets.groupBy("subset", F.col("day").alias("day_b"))
+        .agg(F.min("id").alias("id_b"))
+        .groupBy("subset")
+        .agg(F.collect_list(F.struct("day_b", "id_b")).alias("firsts"))
+        .where("size(firsts) > 1")
+    )
+    return (
+        LookupTable.of(firsts)
+        .attach(subsets, ["subset"], "inner", spread_by="id")
+        .selectExpr("day AS day_a", "id AS id_a", "inline(firsts)", "bigint(n_shared) AS n_shared")
+        .where("day_a < day_b")
+    )
+
+
+def _through_rare_items(askers: DataFrame, holders: DataFrame) -> DataFrame:
+    """Offers that include the best later matches of the tracks `askers` among the `holders`.
+
+    A track's *tail* is as many of its commonest items as are also the commonest of a crowd of
+    other askers. Only its rarer items are paired with their holders. Any other holder can share
+    nothing but the tail, so the crowd asks for those once, with the tail as a track.
+    """
+    commonest_first = "OVER (PARTITION BY day, id ORDER BY n_holders DESC, item)"
+    ranked = materialize(
+        askers.select(*_TRACK, "item", "days", "n_holders", _fingerprint(commonest_first))
+    )
+    crowds = LookupTable.of(
+        ranked.groupBy("day", "fingerprint").count().where(F.col("count") > CROWD_SIZE),
+        n_tails=F.count("*"),
+    )
+    marked = crowds.attach(ranked, ["day", "fingerprint"], spread_by="id")
+    asking = (
+        marked.where("count IS NULL")
+        .selectExpr("day AS day_a", "id AS id_a", "item", "explode(days) AS day_b")
+        .where("day_a < day_b")
+    )
+    later = LookupTable.of(holders.selectExpr("day AS day_b", "id AS id_b", "item"))
+    paired = later.attach(asking, ["item", "day_b"], "inner", spread_by="id_a")
+    pairs = paired.groupBy(*_PAIR).agg(F.count("*").alias("n_shared"))
+    if not crowds.measures["n_tails"]:
+        return pairs
+
+    tail_items = materialize(marked.where("count IS NOT NULL").drop("count", "fingerprint"))
+    tails = materialize(tail_items.groupBy(*_TRACK).agg(_fingerprint()))
+    speakers = LookupTable.of(tails.groupBy("day", "fingerprint").agg(F.min("id").alias("id")))
+    spoken = _through_rare_items(
+        speakers.attach(tail_items, _TRACK, "inner", spread_by="item").drop("fingerprint"), holders
+    )
+    by_tail = _best(spoken, _ASKER).join(_side(speakers.entries, "a"), ["day_a", "id_a"])
+    for_crowds = LookupTable.of(by_tail.drop("id_a")).attach(
+        _side(tails, "a"), ["day_a", "fingerprint_a"], "inner", spread_by="id_a"
+    )
+    with_tails = _common_items(pairs, tail_items, holders).selectExpr(
+        *_PAIR, "n_shared + n_common AS n_shared"
+    )
+    return with_tails.unionByName(for_crowds.drop("fingerprint_a"))
+
+
+def similar_pairs(
+    items: DataFrame, least_similarity: float, least_size: int, band_length: int = BAND_LENGTH
+) -> DataFrame:
     """Pairs of tracks on different days whose Jaccard `similarity` reaches the threshold.
 
     Candidates are found by min-hashing and then measured exactly, so no pair is wrong, and one is
-    missed with no more than the `MISS_RATE`. Tracks under `least_size` are ignored.
+    missed with no more than the `MISS_RATE`. Whether it is depends only on its own two tracks.
+    Tracks under `least_size` are ignored.
     """
-    if not 0 < least_similarity <= 1:
-        raise ValueError("least_similarity must be above 0 and at most 1")
-    items, found = materialize_measured(items.distinct(), n_items=F.count("*"))
-    n_bands, band_length = banding(found["n_items"], least_similarity)
+    if not 0 < least_similarity <= 1 or band_length < 1:
+        raise ValueError("least_similarity must be above 0 and at most 1, and band_length positive")
+    n_bands = bands_needed(least_similarity, band_length)
+    if n_bands > MOST_BANDS:
+        raise ValueError(f"so low a similarity needs {n_bands} bands; choose a shorter band_length")
+    items = materialize(items.distinct())
     bands = (
         ", ".join(f"min(xxhash64({band * band_length + no}, item))" for no in range(band_length))
         for band in range(n_bands)
@@ -111,7 +199,7 @@ def similar_pairs(items: DataFrame, least_similarity: float, least_size: int) ->
     could_reach = F.expr("least(size_a, size_b) / greatest(size_a, size_b)") >= least_similarity
     candidates = _across_days(_recurring(kinds, "bucket"), "bucket").where(could_reach)
     similar = (
-        _common_items(candidates.drop("bucket").distinct(), items)
+        _common_items(candidates.drop("bucket").distinct(), items, items)
         .withColumn("similarity", F.expr("n_common / (size_a + size_b - n_common)"))
         .where(F.col("similarity") >= least_similarity)
         .drop("id_a", "id_b")
@@ -123,27 +211,15 @@ def similar_pairs(items: DataFrame, least_similarity: float, least_size: int) ->
     return similar.select(*_PAIR, "similarity")
 
 
-def banding(n_items: int, similarity: float) -> tuple[int, int]:
-    """The number of bands, and of min-hashes in each, for finding pairs of this `similarity`.
-
-    Two tracks are compared if they agree in a whole band. Chance agreements grow with the square
-    of the fleet, so from ten million items on, a band gets one hash more for every factor of ten.
-    """
-
-    def bands_needed(length: int) -> int:
-        disagreement = 1 - similarity**length
-        return math.ceil(math.log(MISS_RATE, disagreement)) if disagreement else 1
+def bands_needed(similarity: float, band_length: int) -> int:
+    """How many bands keep the `MISS_RATE`. Two tracks are compared if they agree in a whole one."""
+    agreement = similarity**band_length
+    return math.ceil(math.log(MISS_RATE) / math.log1p(-agreement)) if agreement < 1 else 1
 
-    wanted_length = math.ceil(math.log10(max(n_items, 10**7))) - 3
-    length = 1
-    while length < wanted_length and bands_needed(length + 1) <= MOST_BANDS:
-        length += 1
-    return bands_needed(length), length
 
-
-def _fingerprint() -> Column:
-    """128 bits that stand for a group's distinct items, whatever their order."""
-    halves = (f"hex(bit_xor(xxhash64('{half}', item)))" for half in ("left", "right"))
+def _fingerprint(window: str = "") -> Column:
+    """128 bits that stand for a group's or a `window`'s distinct items, whatever their order."""
+    halves = (f"hex(bit_xor(xxhash64('{half}', item)) {window})" for half in ("left", "right"))
     return F.expr(f"concat_ws('-', {', '.join(halves)}) AS fingerprint")
 
 
@@ -174,14 +250,20 @@ def _across_days(recurring: LookupTable, shared: str) -> DataFrame:
     return later.attach(asking, [shared, "day_b"], "inner", spread_by="id_a")
 
 
-def _common_items(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """Add to `pairs` the number `n_common` of the distinct `items` that both their tracks have."""
-    numbered = materialize(pairs.withColumn("pair_no", F.monotonically_increasing_id()))
-    tracks = numbered.selectExpr("pair_no", "stack(2, day_a, id_a, day_b, id_b) AS (day, id)")
+def _common_items(pairs: DataFrame, items_a: DataFrame, items_b: DataFrame) -> DataFrame:
+    """Add to `pairs` the number `n_common` of the distinct items that both their tracks have."""
+    numbered = LookupTable.of(pairs.withColumn("pair_no", F.monotonically_increasing_id()))
+
+    def held_by(side: str, items: DataFrame) -> DataFrame:
+        track = [f"{name}_{side} AS {name}" for name in _TRACK]
+        tracks = numbered.narrowed(lambda rows: rows.selectExpr("pair_no", *track))
+        return tracks.attach(items.select(*_TRACK, "item"), _TRACK, "inner", spread_by="item")
+
     held_twice = (
-        LookupTable.of(tracks)
-        .attach(items, _TRACK, "inner", spread_by="item")
+        held_by("a", items_a)
+        .unionByName(held_by("b", items_b))
         .groupBy("pair_no")
         .agg(F.expr("count(*) - count(DISTINCT item) AS n_common"))
     )
-    return numbered.join(held_twice, "pair_no", "left").fillna(0, ["n_common"]).drop("pair_no")
+    counted = numbered.entries.join(held_twice, "pair_no", "left")
+    return counted.fillna(0, ["n_common"]).drop("pair_no")

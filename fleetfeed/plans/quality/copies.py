@@ -81,7 +81,12 @@ def copied_track_relink(spark: SparkSession, source: str, *, least_shared: int =
 
 
 def similar_tracks(
-    spark: SparkSession, source: str, *, least_similarity: float = 0.7, least_bins: int = 10
+    spark: SparkSession,
+    source: str,
+    *,
+    least_similarity: float = 0.7,
+    least_bins: int = 10,
+    band_length: int = track_matching.BAND_LENGTH,
 ) -> DataFrame:
     """Find near-identical taxi trajectories on different days.
 
@@ -89,10 +94,11 @@ def similar_tracks(
     thinning and small changes to positions leave mostly as they are.
 
     Returns the pairs whose Jaccard `similarity` is at least `least_similarity`. It is exact, but
-    about three in a thousand of the least similar pairs are missed.
+    about three in a thousand of the least similar pairs are missed. A larger `band_length` saves
+    comparisons in a very large fleet, and a smaller one allows a lower `least_similarity`.
     """
     fixes = parsing.fixes(Archive(spark, source).dated_lines(TAXI), TAXI)
     slot = times.slot_of_day(F.col("event_time"), SLOT_SECONDS)
     place = positions.grid_bin(slot, F.col("lon"), F.col("lat"))
     bins = fixes.select(F.col("file_day").alias("day"), "id", place.alias("item"))
-    return track_matching.similar_pairs(bins, least_similarity, least_bins)
+    return track_matching.similar_pairs(bins, least_similarity, least_bins, band_length)

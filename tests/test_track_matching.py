@@ -3,6 +3,7 @@
 import math
 import random
 from collections import defaultdict
+from decimal import Decimal
 from itertools import combinations
 
 import pytest
@@ -50,8 +51,17 @@ def assert_finds_similar_pairs(found, tracks):
     assert len(expected) - len(rows) <= math.ceil(sum(row[-1] < 1 for row in expected) / 100)
 
 
-def test_best_matches_are_exact_with_crowded_items(spark, either_size):
-    tracks = tracks_with_copies_and_a_depot()
+def fleet_with_depots(size, n_marks):
+    """Two days of tracks with three depot marks, and `n_marks` more that about 100 tracks share."""
+    rng, marks = random.Random(size), range(3, 3 + size * n_marks // 50)
+    return {
+        (day, f"t{no}"): {0, 1, 2, *rng.sample(marks, n_marks)}
+        for day in range(2)
+        for no in range(size)
+    }
+
+
+def assert_finds_best_matches(spark, tracks):
     best = {}
     for a, b in combinations(sorted(tracks), 2):
         shared = len(tracks[a] & tracks[b])
@@ -63,6 +73,37 @@ def test_best_matches_are_exact_with_crowded_items(spark, either_size):
     assert sorted(map(tuple, rows)) == sorted(key + match for key, match in best.items())
 
 
+def test_best_matches_are_exact_with_crowded_items(spark, either_size):
+    assert_finds_best_matches(spark, tracks_with_copies_and_a_depot())
+
+
+def test_best_matches_are_exact_between_short_and_long_tracks_with_nested_tails(spark, monkeypatch):
+    monkeypatch.setattr(track_matching, "CROWD_SIZE", 4)
+    monkeypatch.setattr(track_matching, "FEW_ITEMS", 5)
+    rng = random.Random(7)
+    tracks = {
+        (day, f"t{no}"): {0} | {item for item in range(1, 200) if rng.random() < 1.3 / item}
+        for day in range(3)
+        for no in range(150)
+    }
+    assert_finds_best_matches(spark, tracks)
+
+
+@pytest.mark.parametrize("n_marks", [4, 7])
+def test_twice_the_fleet_gives_about_twice_the_candidates(spark, monkeypatch, n_marks):
+    best, n_candidates = track_matching._best, []
+
+    def counted(pairs, keys):
+        n_candidates[-1] += pairs.count()
+        return best(pairs, keys)
+
+    monkeypatch.setattr(track_matching, "_best", counted)
+    for size in (500, 1000):
+        n_candidates.append(0)
+        assert_finds_best_matches(spark, fleet_with_depots(size, n_marks))
+    assert n_candidates[1] < 2.5 * n_candidates[0]
+
+
 def test_similar_pairs_with_a_large_group_of_copies(spark, either_size):
     tracks = tracks_with_copies_and_a_depot()
     found = track_matching.similar_pairs(as_items(spark, tracks), 0.7, 10)
@@ -70,21 +111,31 @@ def test_similar_pairs_with_a_large_group_of_copies(spark, either_size):
 
 
 @pytest.mark.parametrize("similarity", [0.01, 0.3, 0.7, 0.95, 1])
-@pytest.mark.parametrize("n_items", [0, 10**7, 10**12])
-def test_bands_keep_the_miss_rate_at_any_size_and_threshold(n_items, similarity):
-    n_bands, length = track_matching.banding(n_items, similarity)
-    assert (1 - similarity**length) ** n_bands <= track_matching.MISS_RATE
+@pytest.mark.parametrize("length", [1, 3, 5])
+def test_bands_keep_the_miss_rate_at_any_length_and_threshold(length, similarity):
+    n_bands = track_matching.bands_needed(similarity, length)
+    assert (1 - Decimal(similarity) ** length) ** n_bands <= track_matching.MISS_RATE
 
 
-def test_similar_pairs_with_the_long_bands_of_a_huge_fleet(spark, monkeypatch):
-    bands = track_matching.banding(10**11, 0.7)
-    assert bands[1] == 2 * track_matching.banding(1000, 0.7)[1]
-    monkeypatch.setattr(track_matching, "banding", lambda *arguments: bands)
+def test_similar_pairs_with_long_bands(spark):
     tracks = tracks_with_copies_and_a_depot()
-    found = track_matching.similar_pairs(as_items(spark, tracks), 0.7, 10)
+    found = track_matching.similar_pairs(as_items(spark, tracks), 0.7, 10, band_length=8)
     assert_finds_similar_pairs(found.collect(), tracks)
 
 
+def test_unrelated_tracks_change_no_pair_that_is_found(spark):
+    pairs = spark.range(1500).selectExpr("id", "explode(array(0, 1)) AS day")
+    at_threshold = pairs.selectExpr(
+        "day", "id", "explode(sequence(20 * id + 3 * day, 20 * id + 3 * day + 16)) AS item"
+    )
+    unrelated = spark.range(-200_000, -20).selectExpr("0 AS day", "id DIV 20", "id AS item")
+    alone, among_others = (
+        set(track_matching.similar_pairs(items, 0.7, 10).collect())
+        for items in (at_threshold, at_threshold.union(unrelated))
+    )
+    assert alone == among_others and 1485 <= len(alone) < 1500
+
+
 @runs_of(similar_tracks)
 def test_similar_taxi_tracks(run):
     tracks = defaultdict(set)
