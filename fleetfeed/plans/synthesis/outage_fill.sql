@@ -22,9 +22,15 @@ offers AS (
     FROM weak JOIN (FROM counts SEMI JOIN templates USING (feed, src_file)) other USING (feed, slot)
     WHERE other.file_day != weak.file_day
     GROUP BY weak.feed, weak.file_day, outage, other.src_file, other.file_day
+    HAVING sum(other.n) > 0
+),
+outages AS (
+    SELECT feed, min(start_time) AS start_time, max(start_time) + INTERVAL 15 MINUTE AS end_time
+    FROM weak GROUP BY feed, file_day, outage
 )
-SELECT feed, start_time, end_time, template_file, n_reports, true AS synthetic
-FROM offers
+SELECT feed, start_time, end_time, template_file, coalesce(n_reports, 0) AS n_reports,
+    template_file IS NOT NULL AS synthetic
+FROM outages LEFT JOIN offers USING (feed, start_time, end_time)
 QUALIFY 1 = row_number() OVER (
-    PARTITION BY feed, start_time ORDER BY abs(n_missing - n_reports), template_day
+    PARTITION BY feed, start_time ORDER BY abs(n_missing - offers.n_reports), template_day
 )

@@ -31,16 +31,18 @@ def outage_fill(
 ) -> DataFrame:
     """Make a synthetic patch for each of the `feed_outages`, in the table `<output>/patches`.
 
-    A patch is the same stretch of another day, rewritten. It comes from the template whose reports
-    in that stretch are closest to the number that is missing, on ties the earliest. Recorded lines
-    are not touched. Returns the outages for which there is such a template, with what was written.
+    A patch is the same stretch of another day, rewritten. Of the templates that have reports in
+    that stretch, it comes from the one whose number is closest to the number that is missing, on
+    ties the earliest. Recorded lines are not touched. Returns every outage with what was written
+    for it; one that no template can patch has no `template_file` and is not `synthetic`.
     """
     archive = Archive(spark, source)
     outages = materialize(_outages_with_templates(archive, shortfall))
-    days = calendar.as_days(outages.select(*Day._fields).distinct())
+    patchable = outages.where("src_file IS NOT NULL")
+    days = calendar.as_days(patchable.select(*Day._fields).distinct())
     first, stop = (times.period_no(F.col(t), QUARTER_SECONDS) for t in ("start_time", "end_time"))
     quarter = F.explode(F.sequence(first, stop - 1)).alias("quarter")
-    wanted = LookupTable.of(outages.select("feed", "src_file", quarter, "start_time"))
+    wanted = LookupTable.of(patchable.select("feed", "src_file", quarter, "start_time"))
 
     table = StoredTable(spark, f"{output_folder(spark, output)}/patches", ["feed"])
     steps = (partial(_patches, archive, feed, days, wanted, seed) for feed in ALL_FEEDS)
@@ -53,7 +55,7 @@ def outage_fill(
         "end_time",
         "src_file AS template_file",
         "coalesce(n_reports, 0) AS n_reports",
-        "true AS synthetic",
+        "src_file IS NOT NULL AS synthetic",
     )
 
 
@@ -65,14 +67,14 @@ def _outages_with_templates(archive: Archive, shortfall: int) -> DataFrame:
         "feed", "slot", "struct(file_day, src_file) AS template", "n_reports AS n_offered"
     )
     misfit = F.expr("abs(sum(usual_reports - n_reports - n_offered)) AS misfit")
+    is_of_use = F.expr("sum(n_offered) > 0 AND template.file_day != file_day AS is_of_use")
     return (
         volumes.weak_slots(quarters, shortfall)
-        .join(offers, ["feed", "slot"])
-        .where("template.file_day != file_day")
+        .join(offers, ["feed", "slot"], "left")
         .groupBy("feed", "file_day", "outage", "template")
-        .agg(*volumes.stretch_of_quarters(), misfit)
+        .agg(*volumes.stretch_of_quarters(), misfit, is_of_use)
         .groupBy("feed", "start_time", "end_time", F.col("file_day").alias("target_date"))
-        .agg(F.expr("min(struct(misfit, template)).template AS template"))
+        .agg(F.expr("min(if(is_of_use, struct(misfit, template), NULL)).template AS template"))
         .selectExpr("* EXCEPT (template)", "date_sub(target_date, 1) AS prev_date", "template.*")
     )
 
