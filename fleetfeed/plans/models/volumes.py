@@ -22,13 +22,15 @@ def hourly_volume_forecast(
 ) -> DataFrame:
     """Forecast the reports per hour for each date in `run_dates`, and name the best template.
 
-    `template_file` is the fully recorded day whose hours come closest to the forecast, and
-    `template_reports` is what it has in that hour. The model goes to `<output>/volume_model/`,
-    with its error on each feed's last day when that day is left out of the training.
+    `template_file` is the listed template whose hours come closest to the forecast; for a feed
+    without templates it is the closest recorded day. `template_reports` is what it has in that
+    hour. The model goes to `<output>/volume_model/`, with its error on each feed's last day when
+    that day is left out of the training.
     """
     folder = ModelFolder(spark, output, "volume_model")
     archive = Archive(spark, source)
-    hours = materialize(_fully_recorded_hours(archive))
+    all_hours = materialize(_recorded_hours(archive))
+    hours = all_hours.where("is_full")
     model, errors = run_together(
         spark, lambda: materialize(learn_volumes(hours)), lambda: held_out_errors(hours).collect()
     )
@@ -38,7 +40,7 @@ def hourly_volume_forecast(
     targets = calendar.listed_targets(calendar.checked_dates(archive.read_list("run_dates")))
     return (
         targets.withColumn("weekday", F.weekday("target_date"))
-        .join(_with_closest_day(model, hours), ["feed", "weekday"])
+        .join(_with_closest_day(model, all_hours), ["feed", "weekday"])
         .select(
             "feed",
             "target_date",
@@ -50,13 +52,18 @@ def hourly_volume_forecast(
     )
 
 
-def _fully_recorded_hours(archive: Archive) -> DataFrame:
+def _recorded_hours(archive: Archive) -> DataFrame:
+    listed = archive.read_list("template_files", optional=True).distinct()
     return (
         reports_per_slot(archive.dated_reports(keep_all_lines=True), SECONDS_PER_HOUR)
         .selectExpr("*", "sum(n_reports) OVER (PARTITION BY feed, file_day) AS volume")
         .selectExpr("*", "median(volume) OVER (PARTITION BY feed) AS usual_volume")
-        .where(f"volume >= {LEAST_VOLUME} * usual_volume")
-        .selectExpr("feed", "src_file", "file_day", "slot AS hour_of_day", "n_reports")
+        .join(listed.withColumn("is_listed", F.lit(True)), ["feed", "src_file"], "left")
+        .selectExpr(
+            "* EXCEPT (slot, volume, usual_volume)",
+            "slot AS hour_of_day",
+            f"volume >= {LEAST_VOLUME} * usual_volume AS is_full",
+        )
     )
 
 
@@ -102,7 +109,8 @@ def held_out_errors(hours: DataFrame) -> DataFrame:
 
 def _with_closest_day(model: DataFrame, hours: DataFrame) -> DataFrame:
     miss = "sum(abs(forecast_reports - n_reports)) OVER (PARTITION BY feed, weekday, file_day)"
-    rank = "rank() OVER (PARTITION BY feed, weekday ORDER BY round(miss, 6), file_day)"
+    best_first = "is_listed NULLS LAST, round(miss, 6), file_day"
+    rank = f"rank() OVER (PARTITION BY feed, weekday ORDER BY {best_first})"
     return (
         model.join(hours, ["feed", "hour_of_day"])
         .withColumn("miss", F.expr(miss))

@@ -11,7 +11,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.regression import LinearRegressionModel
 
-from fleetfeed.feeds import FRAMED, TAXI
+from fleetfeed.feeds import FRAMED, TAXI, feed_named
 from fleetfeed.plans.models.resampling import resampled_track_detector
 from fleetfeed.plans.models.shifts import shift_clusters
 from fleetfeed.plans.models.speeds import taxi_speed_fill
@@ -164,7 +164,8 @@ def test_the_forecast_finds_the_weekly_pattern_despite_faulty_days(spark, tmp_pa
 def test_the_forecast_covers_each_hour_of_each_wanted_date(run):
     days = grouped(run.rows, "feed", "target_date")
     assert days.keys() == model.listed_dates(run.archive, "taxi", "bus", "framed").keys()
-    for hours in days.values():
+    for (feed, _), hours in days.items():
         assert sorted(hour["hour_of_day"] for hour in hours) == list(range(24))
-        assert len({hour["template_file"] for hour in hours}) == 1
+        (template,) = {hour["template_file"] for hour in hours}
+        assert template in model.templates(run.archive, feed_named(feed))
         assert all(hour["forecast_reports"] >= 0 for hour in hours)
