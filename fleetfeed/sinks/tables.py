@@ -4,6 +4,9 @@ Overwriting a partition in place loses its rows if the job stops halfway. Here e
 a new `update=` folder and then a small index of the partition folders that are current. An
 update that stops before its index is written has not happened and can simply be repeated. A table
 has one writer at a time, which removes those of its own updates that have been superseded.
+
+The updates lie in the hidden folder `_updates`. A plain Parquet reader, which would take superseded
+rows for current ones, therefore finds nothing and fails.
 """
 
 import json
@@ -61,6 +64,7 @@ class StoredTable:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.partition_by = list(partition_by)
+        self._updates = f"{self.folder}/_updates"
         self._storage = Storage(spark, self.folder)
         self._index = {"version": 0, "schema": None, "folders": [], "notes": {}}
         if versions := self._storage.names(f"{self.folder}/_index"):
@@ -85,11 +89,11 @@ class StoredTable:
             raise FleetFeedError(f"nothing has been stored in {self.folder}")
         schema = StructType.fromJson(self._index["schema"])
         paths = [
-            f"{self.folder}/{folder}"
+            f"{self._updates}/{folder}"
             for folder in self._index["folders"]
             if only(partition_values(folder))
         ]
-        rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
+        rows = self.spark.read.schema(schema).option("basePath", self._updates).parquet(*paths)
         return rows.select(*schema.names).fillna("", self._index["partition_by"])
 
     def without_stored(self, rows: DataFrame, time: str) -> DataFrame:
@@ -137,7 +141,7 @@ class StoredTable:
         self._index = index
 
         # The version before stays whole, for those who are still reading it.
-        in_use = {f"{self.folder}/{folder.split('/')[0]}" for folder in before + index["folders"]}
+        in_use = {f"{self._updates}/{path.split('/')[0]}" for path in before + index["folders"]}
         for update in self._storage.own_folders - in_use:
             self._storage.remove_own(update)
 
@@ -163,17 +167,19 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, version: int) -> list[str]:
         """Write a new update, and return the relative paths of its partitions."""
-        update = self._storage.new_folder(self.folder, f"update={version}")
+        update = self._storage.new_folder(self._updates, f"update={version}")
         if self.partition_by:
-            # An open Parquet file takes much memory, so a task finishes one before the next.
+            # A partition gets as many tasks, and so files, as its bytes need. An open Parquet file
+            # takes much memory, so a task finishes one before the next.
+            rows = rows.hint("rebalance", *self.partition_by)
             rows = rows.sortWithinPartitions(*self.partition_by)
         rows.write.partitionBy(*self.partition_by).parquet(update, mode="append")
 
-        written = [update.removeprefix(f"{self.folder}/")]
+        written = [update.removeprefix(f"{self._updates}/")]
         for _ in self.partition_by:
             written = [
                 f"{parent}/{name}"
                 for parent in written
-                for name in self._storage.names(f"{self.folder}/{parent}")
+                for name in self._storage.names(f"{self._updates}/{parent}")
             ]
         return written

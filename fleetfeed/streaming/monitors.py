@@ -78,10 +78,11 @@ def stream_feed_counts(
     """Count reports, distinct vehicles and stray reports per five minutes in `<output>/windows`.
 
     A report is stray if it came in the file of another day. `<output>/window_vehicles` remembers
-    who has been counted in each window, so late reports keep the vehicle counts exact.
+    who has been counted in each window, so late reports keep the vehicle counts exact. A batch
+    rewrites only the dates that it touches.
     """
     job = StreamJob(spark, source, output, pace)
-    windows = job.table("windows")
+    windows = job.table("windows", ["event_date"])
     counted = job.table("window_vehicles", ["event_date"])
     event_date = times.date_of(F.col("event_time"))
     window_start = times.period_no(F.col("event_time"), WINDOW_SECONDS) * WINDOW_SECONDS
@@ -100,21 +101,23 @@ def stream_feed_counts(
                 F.count("*").alias("n_reports"), F.count_if("is_stray").alias("n_stray")
             )
         )
-        first_sightings = counted.without_stored(sightings.select(*sighting), "window_start")
+        first_sightings = materialize(
+            counted.without_stored(sightings.select(*sighting), "window_start")
+        )
 
         # The windows come first: if the job stops between the two, the same vehicles are still
         # new when the batch is repeated.
         if is_new_to(windows, batch_no):
             newcomers = first_sightings.withColumn("n_vehicles", F.lit(1))
             changes = sightings.unionByName(newcomers, allowMissingColumns=True).fillna(0)
-            windows.upsert(changes.drop("vehicle", "event_date"), _window_totals, batch_no=batch_no)
+            windows.upsert(changes.drop("vehicle"), _window_totals, batch_no=batch_no)
         counted.append(first_sightings, batch_no=batch_no)
 
     job.keep_up_to_date(counted, reports, add)
     job.run()
-    return windows.read()
+    return windows.read().drop("event_date")
 
 
 def _window_totals(counts: DataFrame) -> DataFrame:
     totals = (F.sum(name).alias(name) for name in ("n_reports", "n_vehicles", "n_stray"))
-    return counts.groupBy("feed", "window_start").agg(*totals)
+    return counts.groupBy("feed", "window_start", "event_date").agg(*totals)

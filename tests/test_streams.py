@@ -135,3 +135,16 @@ def test_stand_ins_last_across_a_stop_and_differ_from_the_device_id(spark, tmp_p
         "a": ("S000000002", 2),
         "0": ("S000000003", 1),
     }
+
+
+def test_a_batch_of_counts_rewrites_only_the_dates_it_touches(spark, tmp_path):
+    def files_after(name, *days):
+        lines = (framed_line("a", time=f"{day} 08:00:00.000") for day in days)
+        inbox = deliver_framed(tmp_path / "inbox", name, *lines)
+        return set(monitors.stream_feed_counts(spark, inbox, tmp_path / "out").inputFiles())
+
+    for feed in ("taxi", "bus"):
+        write_table(tmp_path / "inbox" / f"{feed}_lines.parquet", LINE_SCHEMA, [])
+    before = files_after("first", "2016-12-07", "2016-12-08")
+    (kept,) = before & files_after("second", "2016-12-08")
+    assert "event_date=2016-12-07" in kept

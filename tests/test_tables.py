@@ -1,6 +1,7 @@
 """Updatable tables, and what they may remove."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from fleetfeed.sinks import tables
 from fleetfeed.sinks.tables import StoredTable
@@ -8,7 +9,8 @@ from fleetfeed.storage import Storage
 
 
 def updates_in(folder):
-    return sorted(int(path.name.split("=")[1].split("-")[0]) for path in folder.glob("update=*"))
+    updates = folder.glob("_updates/update=*")
+    return sorted(int(path.name.split("=")[1].split("-")[0]) for path in updates)
 
 
 def test_a_writer_removes_only_its_own_superseded_updates(spark, tmp_path):
@@ -38,6 +40,23 @@ def test_many_small_appends_are_gathered(spark, monkeypatch, tmp_path):
     assert [values["day"] for values in table.partitions] == ["quiet", "busy", "busy"]
 
 
+def test_a_plain_reader_fails_rather_than_see_superseded_rows(spark, tmp_path):
+    for _ in range(2):
+        StoredTable(spark, tmp_path, ["day"]).replace(spark.range(3).selectExpr("id", "1 AS day"))
+    assert StoredTable(spark, tmp_path).read().count() == 3
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path))
+
+
+def test_the_files_of_a_partition_follow_its_bytes(spark, configure, as_on_large_data, tmp_path):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    table = StoredTable(spark, tmp_path, ["day"])
+    rows = spark.range(0, 100_000, 1, 16).selectExpr("id", "least(id % 1000, 3) AS day")
+    table.replace(rows)
+    n_files = [sum(f"day={day}" in file for file in table.read().inputFiles()) for day in range(4)]
+    assert n_files[:3] == [1, 1, 1] and n_files[3] > 2
+
+
 def test_folders_of_others_cannot_be_removed(spark, tmp_path):
     with pytest.raises(KeyError):
         Storage(spark, str(tmp_path)).remove_own(str(tmp_path))
