@@ -1,6 +1,7 @@
 """Applying hand-kept replacement lists to the feeds.
 
-An entry is applied once: swapped ids trade places, and chains are not followed.
+An entry is applied once: swapped ids trade places, and chains are not followed. Relabelled lines
+come in `line_ranges`, so that they can be written in their order.
 """
 
 from pyspark.sql import DataFrame
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 
 from fleetfeed.feeds import BUS, FRAMED, TAXI, Feed
 from fleetfeed.functions import json_lines, times
+from fleetfeed.operators import parsing
 from fleetfeed.operators.lookup import LookupTable
 from fleetfeed.operators.occurrences import LETTER_OR_NUMBER, IdSearch, filled
+from fleetfeed.operators.ordering import joined_in_ranges
 from fleetfeed.operators.rewrite import identity_changes
 
 LISTED_FEEDS = (TAXI, FRAMED)
@@ -46,7 +49,12 @@ def with_listed_id(
 
     A stream of reports must come with those it has had `so_far`, which show its hot vehicles.
     """
-    entries = LookupTable.of(_entries_of(id_maps, feed))
+    return _with_entry(reports, feed, LookupTable.of(_entries_of(id_maps, feed)), so_far)
+
+
+def _with_entry(
+    reports: DataFrame, feed: Feed, entries: LookupTable, so_far: DataFrame | None = None
+) -> DataFrame:
     return entries.attach(reports, [feed.vehicle], so_far=so_far).selectExpr(
         "* EXCEPT (listed_id)",
         f"coalesce(listed_id, {feed.vehicle}) AS new_id",
@@ -54,16 +62,20 @@ def with_listed_id(
     )
 
 
-def relabel_taxis(records: DataFrame, id_maps: DataFrame) -> DataFrame:
-    """Add `new_id`, `mapped` and `out_line`. A listed taxi shows its new id as its plate too."""
+def relabel_taxis(lines: DataFrame, id_maps: DataFrame) -> DataFrame:
+    """The records with `new_id`, `mapped` and `out_line`. A listed id becomes the plate too."""
+    entries = LookupTable.of(_entries_of(id_maps, TAXI))
+    records = joined_in_ranges(
+        lines, entries, lambda rows: _with_entry(parsing.good_lines(rows, TAXI), TAXI, entries)
+    )
     record = F.col("record")
     changes = identity_changes(TAXI, {"id": F.col("new_id")})
     out_line = F.when(F.col("mapped"), json_lines.with_values(record, TAXI, changes))
-    return with_listed_id(records, TAXI, id_maps).withColumn("out_line", out_line.otherwise(record))
+    return records.withColumn("out_line", out_line.otherwise(record))
 
 
-def relabel_buses(records: DataFrame, bus_maps: DataFrame) -> DataFrame:
-    """Add the new identity `image`, how it was `matched`, and `out_line`.
+def relabel_buses(lines: DataFrame, bus_maps: DataFrame) -> DataFrame:
+    """The records with their new identity `image`, how it was `matched`, and `out_line`.
 
     The newest list row for the whole identity counts, or else the newest for the plate.
     """
@@ -78,8 +90,13 @@ def relabel_buses(records: DataFrame, bus_maps: DataFrame) -> DataFrame:
     by_plate = by_identity.narrowed(
         lambda entries: entries.groupBy(BUS.vehicle).agg(F.max("for_identity").alias("for_plate"))
     )
+
+    def with_entries(rows: DataFrame) -> DataFrame:
+        records = parsing.good_lines(rows, BUS)
+        return by_plate.attach(by_identity.attach(records, BUS.identity), [BUS.vehicle])
+
     own = f"struct({', '.join(BUS.identity)})"
-    matched = by_plate.attach(by_identity.attach(records, BUS.identity), [BUS.vehicle]).selectExpr(
+    matched = joined_in_ranges(lines, by_identity, with_entries).selectExpr(
         "* EXCEPT (for_identity, for_plate)",
         f"coalesce(for_identity.image, for_plate.image, {own}) AS image",
         """CASE WHEN for_identity IS NOT NULL THEN 'identity'

@@ -14,6 +14,8 @@ from fleetfeed.session import materialize_measured
 # For sessions that set no limit. Spark's own 10 MB allow for guessed sizes; these are measured.
 DEFAULT_BROADCAST_LIMIT = "64m"
 
+JoinType = Literal["left", "inner"]
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if it is off."""
@@ -49,7 +51,7 @@ class LookupTable:
         self,
         rows: DataFrame,
         on: Sequence[str],
-        how: Literal["left", "inner"] = "left",
+        how: JoinType = "left",
         *,
         spread_by: str = "line_id",
         so_far: DataFrame | None = None,

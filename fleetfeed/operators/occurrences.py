@@ -13,19 +13,34 @@ from pyspark.sql import functions as F
 from fleetfeed.feeds import FRAMED
 from fleetfeed.functions import frames
 from fleetfeed.operators import parsing
-from fleetfeed.operators.lookup import LookupTable
+from fleetfeed.operators.lookup import JoinType, LookupTable
+from fleetfeed.operators.ordering import line_ranges
+from fleetfeed.operators.rows import evaluated_once
 
 LETTER_OR_NUMBER = r"[\p{L}\p{N}]"
 
 # A text is proposed only if, in each of this many first places, some id has the same character.
 SCREENED_PLACES = 10
 
-# A fleet too large to be broadcast still has few *stems*, which are this many first characters.
+# An id's *stem* is its beginning, which tells how long an id that starts so can be. For a fleet
+# that is too large to be broadcast, stems have only this many characters, so that they are few.
 STEM_LENGTH = 5
 
 _LINE_KEY = ("src_file", "line_id")
 _NOTHING = "(?!)"
 
+# `found` is sorted by start and then longest first. An id counts if the last one has ended.
+_WITHOUT_OVERLAPS = """if(
+    array_contains(transform(found, (id, no) -> id.start < get(found, no - 1).stop), true),
+    aggregate(found, slice(found, 1, 1), (kept, id) ->
+        if(id.start < element_at(kept, -1).stop, kept, array_append(kept, id))),
+    found)"""
+
+# A gap lasts from the stop of one id to the start of the next.
+_GAPS = """zip_with(
+    array_prepend(found.stop, 1), array_append(found.start, length(body) + 1),
+    (start, stop) -> substr(body, start, stop - start))"""
+
 
 class IdSearch:
     """A search for the `device_id` of `entries`, each in the lines that share its `scope`.
@@ -35,16 +50,17 @@ class IdSearch:
 
     def __init__(self, entries: DataFrame, scope: Sequence[str] = ()):
         places = (f"collect_set(substr(device_id, {no + 1}, 1))" for no in range(SCREENED_PLACES))
-        self._key = [*scope, "device_id"]
+        self._scope = list(scope)
         self._table = LookupTable.of(
             entries,
             lengths=F.collect_set(F.length("device_id")),
             alphabets=F.expr(f"array({', '.join(places)})"),
         )
-        self._lengths = sorted(self._table.measures["lengths"]) or [0]
-        alphabets = self._table.measures["alphabets"][: self._lengths[0]]
+        lengths = self._table.measures["lengths"] or [0]
+        alphabets = self._table.measures["alphabets"][: min(lengths)]
         self._start = "".join(map(_one_of, alphabets)) or _NOTHING
-        self._window = f"{self._start}[^,*]{{0,{self._lengths[-1] - len(alphabets)}}}"
+        self._window = f"{self._start}[^,*]{{0,{max(lengths) - len(alphabets)}}}"
+        self._stem_length = min(lengths) if self._table.is_small else min(*lengths, STEM_LENGTH)
 
     def hits(self, lines: DataFrame) -> DataFrame:
         """One row per place at which an id starts, overlapping ones included.
@@ -54,94 +70,108 @@ class IdSearch:
         """
         in_context = F.lit(f"(?s)(?=(.{self._window}.?)).")
         from_last_digit = F.substr("raw_line", F.lit(frames.HEADER_TIME_LENGTH))
-        windows = F.regexp_extract_all(from_last_digit, in_context, 1)
+        contexts = F.regexp_extract_all(from_last_digit, in_context, 1)
         candidates = (
             parsing.good_lines(lines, FRAMED)
-            .select(*_LINE_KEY, F.explode_outer(windows).alias("window"))
-            .withColumn("n", F.explode(F.lit(self._lengths)))
-            .where("n < length(window)")
-            .selectExpr(
-                *_LINE_KEY,
-                "left(window, 1) AS before",
-                "substr(window, 2, n) AS device_id",
-                "substr(window, n + 2, 1) AS after",
-            )
+            .select(*_LINE_KEY, F.explode_outer(contexts).alias("context"))
+            .selectExpr(*_LINE_KEY, "left(context, 1) AS before", "substr(context, 2) AS window")
         )
-        return self._entries_for(candidates)
+        after = F.expr("substr(window, length(device_id) + 1, 1)")
+        return self._ids_that_begin(candidates, "inner").withColumn("after", after)
 
     def cut_at_ids(self, lines: DataFrame, *, n_ranges: int | None = None) -> DataFrame:
         """Each body as the `old_ids` in it, from left to right, and the `gaps` of text around them.
 
         Of overlapping ids the leftmost wins, then the longest. `replacements` has the column
-        `replacement` of each one's entry.
-
-        With `n_ranges`, each of that many tasks gets consecutive lines of few files. That takes a
-        pass more, which pays if each file is then written to many folders.
+        `replacement` of each one's entry. The result comes in `n_ranges` of `line_ranges`, which
+        is the only shuffle of the text.
         """
-
-        def prefixes(window: Column) -> Column:
-            return F.array(*(F.substring(window, 1, length) for length in self._lengths))
-
-        windows = F.regexp_extract_all(_body(), F.lit(f"(?=({self._window}))"), 1)
-        candidates = F.flatten(F.transform(F.array_distinct(windows), prefixes))
-        return self._cut(self._with_found(lines, candidates, n_ranges))
+        return self._cut(lines, f"(?=({self._window}))", self._ids_that_begin, n_ranges)
 
     def cut_at_tokens(self, lines: DataFrame) -> DataFrame:
         """Like `cut_at_ids`, for the ids that have no letter or number next to them."""
-        token_start = f"(?={self._start})(?<!{LETTER_OR_NUMBER})"
-        tokens = F.regexp_extract_all(_body(), F.lit(f"{token_start}{LETTER_OR_NUMBER}++"), 0)
-        found = self._with_found(lines, tokens, n_ranges=None)
-        return self._cut(found, f"$0(?<!{LETTER_OR_NUMBER}$0)(?!{LETTER_OR_NUMBER})")
-
-    def _entries_for(self, candidates: DataFrame) -> DataFrame:
-        """Those of the `candidates` whose `device_id` is an id, with its entry.
-
-        Most false candidates are pieces of stamps. Their stems rule them out before any shuffle.
-        """
-        if not self._table.is_small:
-            stem = F.substring("device_id", 1, STEM_LENGTH).alias("stem")
-            stems = LookupTable.of(self._table.entries.select(stem).distinct())
-            if stems.is_small:
-                candidates = stems.attach(candidates.select("*", stem), ["stem"], "inner")
-        return self._table.attach(candidates.drop("stem"), self._key, "inner")
-
-    def _with_found(self, lines: DataFrame, candidates: Column, n_ranges: int | None) -> DataFrame:
-        """The lines with `found`: a map of the `candidates` that are ids to their replacements."""
-        candidate = F.explode_outer(F.array_distinct(candidates)).alias("device_id")
-        entries = self._entries_for(lines.select(*_LINE_KEY, candidate))
-        texts = parsing.good_lines(lines, FRAMED).select(*_LINE_KEY, "raw_line")
-        parts = texts.unionByName(
-            entries.select(*_LINE_KEY, F.struct("device_id", "replacement").alias("entry")),
-            allowMissingColumns=True,
+        token = f"(?={self._start})(?<!{LETTER_OR_NUMBER})(?=({LETTER_OR_NUMBER}++))"
+        return self._cut(lines, token, self._ids_that_fill, n_ranges=None)
+
+    def _ids_that_begin(self, candidates: DataFrame, how: JoinType) -> DataFrame:
+        """Join each `window` to the ids that it begins with, trying only its stem's lengths."""
+
+        def lengths_by_stem(entries: DataFrame) -> DataFrame:
+            stem = F.substring("device_id", 1, self._stem_length).alias("stem")
+            return entries.select(*self._scope, stem, F.length("device_id").alias("n")).distinct()
+
+        stems = self._table.narrowed(lengths_by_stem)
+        if not stems.is_small:
+            stems = LookupTable.of(stems.entries)
+        with_stem = candidates.withColumn("stem", F.substring("window", 1, self._stem_length))
+        sized = stems.attach(with_stem, [*self._scope, "stem"], how).selectExpr(
+            "* EXCEPT (stem, n)", "if(n <= length(window), left(window, n), NULL) AS device_id"
         )
-        if n_ranges:
-            parts = parts.repartitionByRange(n_ranges, *_LINE_KEY)
-        found = F.map_from_entries(F.collect_list("entry").over(Window.partitionBy(*_LINE_KEY)))
-        return parts.withColumn("found", found).where("raw_line IS NOT NULL")
-
-    def _cut(self, lines: DataFrame, id_pattern: str = "$0") -> DataFrame:
-        """Cut each line by a regex of its own: `id_pattern` with each id `found` in it as `$0`."""
-        # In descending order, an id comes before those that it begins with.
-        longest_first = F.array_join(F.sort_array(F.map_keys("found"), asc=False), ",")
-        quoted = F.regexp_replace(longest_first, r"[^\w,]", r"\\$0")
-        patterns = F.regexp_replace(quoted, "[^,]+", id_pattern.replace("\\", r"\\"))
-        any_id = F.replace(patterns, F.lit(","), F.lit("|"))
-        screened = F.concat(F.lit(f"(?={self._start})(?:"), any_id, F.lit(")"))
-        n_ids = F.size("found")
-        pattern = F.when(n_ids == 0, _NOTHING).when(n_ids == 1, any_id).otherwise(screened)
+        return self._table.attach(sized, [*self._scope, "device_id"], how)
+
+    def _ids_that_fill(self, candidates: DataFrame, how: JoinType) -> DataFrame:
+        """Join each `window` to the id that it is."""
+        whole = candidates.withColumnRenamed("window", "device_id")
+        return self._table.attach(whole, [*self._scope, "device_id"], how)
+
+    def _cut(
+        self,
+        lines: DataFrame,
+        proposal: str,
+        look_up: Callable[[DataFrame, JoinType], DataFrame],
+        n_ranges: int | None,
+    ) -> DataFrame:
+        """Look up each line's candidates, and gather those that are ids beside its text again."""
+        if self._table.is_small:
+            parts = look_up(_parts(line_ranges(lines, n_ranges), proposal), "left")
+        else:
+            texts = parsing.good_lines(lines, FRAMED).select(*_LINE_KEY, "raw_line")
+            ids = look_up(_parts(lines, proposal).where("start > 0").drop("raw_line"), "inner")
+            parts = line_ranges(texts.unionByName(ids, allowMissingColumns=True), n_ranges)
+
+        entry = F.expr("""if(raw_line IS NULL, struct(
+            start, -length(device_id) AS rank, start + length(device_id) AS stop,
+            device_id, replacement), NULL)""")
+        found = F.sort_array(F.collect_list(entry).over(Window.partitionBy(*_LINE_KEY)))
         return (
-            lines.withColumn("pattern", pattern)
+            parts.where("raw_line IS NOT NULL OR replacement IS NOT NULL")
+            .withColumn("found", found)
+            .where("raw_line IS NOT NULL")
             .select(
                 *_LINE_KEY,
                 F.left("raw_line", F.lit(frames.HEADER_TIME_LENGTH)).alias("time"),
-                F.regexp_extract_all(_body(), F.col("pattern"), 0).alias("old_ids"),
-                F.split(_body(), F.col("pattern")).alias("gaps"),
-                "found",
+                evaluated_once({"body": _body(), "found": F.expr(_WITHOUT_OVERLAPS)}),
+            )
+            .selectExpr(
+                "* EXCEPT (body, found)",
+                "found.device_id AS old_ids",
+                f"{_GAPS} AS gaps",
+                "found.replacement AS replacements",
             )
-            .selectExpr("* EXCEPT (found)", "transform(old_ids, id -> found[id]) AS replacements")
         )
 
 
+def _parts(lines: DataFrame, proposal: str) -> DataFrame:
+    """For each good line, a row with its `raw_line`, and one for each candidate in its body.
+
+    `proposal` matches no text but looks ahead at a candidate's `window`. Its `start` counts from 1.
+    """
+    # With a separator in front, the pieces up to a candidate are as long as its start.
+    text = F.concat(F.lit("*"), _body())
+    starts = F.aggregate(
+        F.split(text, proposal),
+        F.array(F.lit(0)),
+        lambda so_far, piece: F.array_append(so_far, F.element_at(so_far, -1) + F.length(piece)),
+        lambda ends: F.slice(ends, 1, F.size(ends) - 1),
+    )
+    windows = F.array_prepend(F.regexp_extract_all(text, F.lit(proposal), 1), F.lit(None))
+    return (
+        parsing.good_lines(lines, FRAMED)
+        .select("*", F.inline_outer(F.arrays_zip(starts.alias("start"), windows.alias("window"))))
+        .selectExpr(*_LINE_KEY, "start", "window", "if(start = 0, raw_line, NULL) AS raw_line")
+    )
+
+
 def filled(new_ids: Column, spelt: Callable[[Column], Column] = lambda text: text) -> Column:
     """The body that has `new_ids` between the `gaps` of a cut line. All take effect at once."""
     pieces = F.zip_with("gaps", new_ids, lambda gap, new_id: F.concat_ws("", gap, spelt(new_id)))

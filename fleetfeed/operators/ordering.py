@@ -8,7 +8,7 @@ and then mend the seams from the blocks' ends alone. Their results are those of
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetfeed.functions import times
 from fleetfeed.operators.lookup import LookupTable
 from fleetfeed.operators.skew import hot_keys
-from fleetfeed.session import materialize_measured, shuffle_partitions
+from fleetfeed.session import materialize, materialize_measured, shuffle_partitions
 
 REPORT_ORDER = ("event_time", "line_id")
 
@@ -58,10 +58,13 @@ def _report_blocks(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, boo
     return ranges.withColumn("block", F.expr(f"place DIV {block_size}")).drop("place"), True
 
 
-def number_rows(rows: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
+def number_rows(
+    rows: DataFrame, within: Sequence[str], order: Sequence[str], *, keep_ranges: bool = False
+) -> DataFrame:
     """Add each row's `position` in its group, from 1, and the `group_size`.
 
-    The columns in `order` must tell a group's rows apart, and those in `within` not be null.
+    The columns in `order` must tell a group's rows apart, and those in `within` not be null. With
+    `keep_ranges`, the tasks are sure to hold consecutive ranges of the order.
     """
     blocks, _ = _sorted_ranges(rows, [*within, *order])
     group = Window.partitionBy(*within)
@@ -76,12 +79,45 @@ def number_rows(rows: DataFrame, within: Sequence[str], order: Sequence[str]) ->
             F.sum("n_rows").over(group).alias("group_size"),
         )
     )
-    return (
-        LookupTable.of(offsets)
-        .attach(blocks, [*within, "block"], spread_by="place")
-        .withColumn("position", F.expr("place + shift"))
-        .drop("block", "place", "shift")
-    )
+    shifts = LookupTable.of(offsets)
+    numbered = shifts.attach(blocks, [*within, "block"], spread_by="place")
+    if keep_ranges and not shifts.is_small:
+        numbered = numbered.repartitionByRange("place")
+    return numbered.withColumn("position", F.expr("place + shift")).drop("block", "place", "shift")
+
+
+def line_ranges(lines: DataFrame, n_ranges: int | None = None) -> DataFrame:
+    """Give each task consecutive lines of few files, and the earlier lines to the earlier tasks.
+
+    Without `n_ranges`, their number follows the bytes. There are at least two, since Spark takes a
+    single partition for no ranges at all and feels free to deal it out anew.
+    """
+    number = [max(n_ranges, 2)] if n_ranges else []
+    return lines.repartitionByRange(*number, "src_file", "line_id")
+
+
+def joined_in_ranges(
+    lines: DataFrame,
+    table: LookupTable,
+    join: Callable[[DataFrame], DataFrame],
+    n_ranges: int | None = None,
+) -> DataFrame:
+    """The result of `join`, which attaches `table` to lines, in `line_ranges`.
+
+    A broadcast leaves rows where they are. The ranges are then cut first, from the raw lines,
+    because Spark computes whatever it cuts twice.
+    """
+    if table.is_small:
+        return join(line_ranges(lines, n_ranges))
+    return line_ranges(join(lines), n_ranges)
+
+
+def ordered_digests(rows: DataFrame, within: Sequence[str], order: str, text: str) -> DataFrame:
+    """Each group's `content`: its `n_lines`, and a `digest` of its texts that knows their order."""
+    hashes = materialize(rows.select(*within, order, F.xxhash64(text).alias("hash")))
+    digest = F.sum(F.xxhash64("position", "hash").cast("decimal(28, 0)")).alias("digest")
+    content = F.struct(F.count("*").alias("n_lines"), digest).alias("content")
+    return number_rows(hashes, within, [order]).groupBy(*within).agg(content)
 
 
 def with_neighbours(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

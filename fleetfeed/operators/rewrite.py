@@ -2,7 +2,7 @@
 
 Any number of days are made in one pass. A template is parsed and joined to its mapping once,
 with one entry per vehicle that holds its images for all dates. Lines are multiplied by their
-dates only after the last shuffle.
+dates only after the last shuffle, which leaves each task a range of consecutive lines.
 """
 
 import math
@@ -22,12 +22,14 @@ from fleetfeed.operators.census import Census
 from fleetfeed.operators.draws import permute
 from fleetfeed.operators.lookup import LookupTable
 from fleetfeed.operators.occurrences import IdSearch, filled
+from fleetfeed.operators.ordering import joined_in_ranges
 from fleetfeed.operators.rows import local_table
 
 ID_WIDTH = 10
 
-# About 4 GB of framed log, which a task divides among all the days of its template.
-SEGMENTS_PER_TASK = 50_000_000
+# A task makes at most about a gigabyte of lines, and is not started for less than a few megabytes.
+MOST_REPORTS_PER_TASK = 4_000_000
+LEAST_REPORTS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -52,13 +54,21 @@ class SwapRule:
 def rewrite_lines(census: Census, days: Sequence[Day], rule: SwapRule) -> DataFrame:
     """One row per good line and day made from it. The `census` must cover the days' templates.
 
-    A row has the fields of its `Day`, `line_id`, the old `time`, `new_time` and `out_line`.
+    A row has the fields of its `Day`, `line_id`, the old `time`, `new_time` and `out_line`. The
+    rows come in `line_ranges`, however the mapping is joined.
     """
+    return apply_mapping(census, draw_mapping(census, days, rule), days, rule)
+
+
+def apply_mapping(
+    census: Census, mapping: DataFrame, days: Sequence[Day], rule: SwapRule
+) -> DataFrame:
+    """Like `rewrite_lines`, with any `mapping` that has the columns of a drawn one."""
     lines = census.lines.where(F.col("src_file").isin(sorted({day.src_file for day in days})))
-    mapping = draw_mapping(census, days, rule)
+    n_ranges = _writing_tasks(census, days)
     if census.feed.is_json:
-        return rewrite_records(lines, census.feed, LookupTable.of(mapping), days)
-    return rewrite_framed_lines(lines, mapping, days, rule, _writing_tasks(census, days))
+        return _rewrite_records(lines, census.feed, LookupTable.of(mapping), days, n_ranges)
+    return _rewrite_framed_lines(lines, mapping, days, rule, n_ranges)
 
 
 def draw_mapping(census: Census, days: Sequence[Day], rule: SwapRule) -> DataFrame:
@@ -88,12 +98,16 @@ def identity_changes(feed: Feed, image: Column | Mapping[str, Column]) -> dict[s
     return changes
 
 
-def rewrite_records(
-    lines: DataFrame, feed: Feed, mapping: LookupTable, days: Sequence[Day]
+def _rewrite_records(
+    lines: DataFrame, feed: Feed, mapping: LookupTable, days: Sequence[Day], n_ranges: int
 ) -> DataFrame:
     """Apply the `mapping` drawn for `days` to a JSON feed. Old fields stay beside the `image`."""
     match = [name for name in mapping.entries.columns if name != "replacement"]
-    records = mapping.attach(parsing.good_lines(lines, feed).drop("file_day"), match)
+
+    def with_replacement(rows: DataFrame) -> DataFrame:
+        return mapping.attach(parsing.good_lines(rows, feed).drop("file_day"), match)
+
+    records = joined_in_ranges(lines, mapping, with_replacement, n_ranges)
     new_time = times.moved_time(*map(F.col, ("time", "file_text", "target_text", "prev_text")))
     changes = identity_changes(feed, F.col("image")) | {"time": F.col("new_time")}
     return (
@@ -103,8 +117,8 @@ def rewrite_records(
     )
 
 
-def rewrite_framed_lines(
-    lines: DataFrame, mapping: DataFrame, days: Sequence[Day], rule: SwapRule, n_tasks: int | None
+def _rewrite_framed_lines(
+    lines: DataFrame, mapping: DataFrame, days: Sequence[Day], rule: SwapRule, n_ranges: int
 ) -> DataFrame:
     """Apply the `mapping` drawn for `days` to ids wherever they stand in framed lines.
 
@@ -115,7 +129,7 @@ def rewrite_framed_lines(
         return F.substring(new_id, 1, rule.id_width) if rule.cut_ids else new_id
 
     entries = mapping.withColumn("replacement", F.col("replacement.device_id"))
-    cut = IdSearch(entries, scope=["src_file"]).cut_at_ids(lines, n_ranges=n_tasks)
+    cut = IdSearch(entries, scope=["src_file"]).cut_at_ids(lines, n_ranges=n_ranges)
     return (
         _for_each_day(cut, days)
         .withColumn("new_time", times.with_date(F.col("time"), F.col("target_text")))
@@ -137,13 +151,12 @@ def untouched_part(feed: Feed) -> Column:
     return F.concat_ws(",", times.without_date(F.col("header")), code, stamp, position)
 
 
-def _writing_tasks(census: Census, days: Sequence[Day]) -> int | None:
-    """The tasks that the output needs, if it is larger than the input by which Spark would go."""
-    n_templates = len({day.src_file for day in days})
-    if len(days) == n_templates:
-        return None
-    by_size = math.ceil(census.n_reports * len(days) / n_templates / SEGMENTS_PER_TASK)
-    return max(by_size, census.lines.sparkSession.sparkContext.defaultParallelism)
+def _writing_tasks(census: Census, days: Sequence[Day]) -> int:
+    """The tasks that the output needs. Spark would go by the input, which may be far smaller."""
+    n_reports = census.n_reports * len(days) / max(len({day.src_file for day in days}), 1)
+    n_cores = census.lines.sparkSession.sparkContext.defaultParallelism
+    to_use_cores = min(n_cores, math.ceil(n_reports / LEAST_REPORTS_PER_TASK))
+    return max(math.ceil(n_reports / MOST_REPORTS_PER_TASK), to_use_cores, 1)
 
 
 def _for_each_day(rows: DataFrame, days: Sequence[Day]) -> DataFrame:

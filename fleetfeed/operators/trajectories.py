@@ -11,6 +11,8 @@ from fleetfeed.operators.census import Census, take_census
 from fleetfeed.operators.draws import drawn_position
 from fleetfeed.operators.lookup import LookupTable
 from fleetfeed.operators.ordering import number_rows
+from fleetfeed.operators.skew import hot_keys
+from fleetfeed.session import materialize
 
 DEVICE_KEY = ("src_file", "device_id")
 SEGMENT_ORDER = ("event_time", "line_id", "segment_no")
@@ -53,16 +55,12 @@ def with_drawn_ids(
 
 
 def merge_by_header(drawn: DataFrame, new_date: date) -> DataFrame:
-    """Rebuild segments with their `drawn_id` into one line per file and re-dated header.
-
-    `bare_line` is `out_line` with the ids left empty, which is the same for every seed.
-    """
+    """Rebuild segments with their `drawn_id` into one line per file and re-dated header."""
     rebuilt = F.struct(
         "line_id",
         "segment_no",
         frames.rebuilt_segment(F.col("fields"), F.col("drawn_id")).alias("text"),
     )
-    body = F.array_join("rebuilt.text", "")
     new_header = times.with_date(F.col("header"), F.lit(new_date)).alias("new_header")
     return (
         drawn.groupBy("src_file", new_header)
@@ -71,8 +69,7 @@ def merge_by_header(drawn: DataFrame, new_date: date) -> DataFrame:
             "src_file",
             "new_header",
             F.size("rebuilt").cast("long").alias("n_segments"),
-            F.concat("new_header", frames.without_ids(body)).alias("bare_line"),
-            F.concat("new_header", body).alias("out_line"),
+            F.concat("new_header", F.array_join("rebuilt.text", "")).alias("out_line"),
         )
     )
 
@@ -82,29 +79,42 @@ def _joined_in_order(order: tuple[str, ...], text: str) -> Column:
     return F.expr(f"array_join({items}.text, '@') AS trajectory")
 
 
-def hourly_trajectories(segments: DataFrame) -> DataFrame:
-    """Each hour of a device as one text: `header*segment` items joined by `@`."""
-    hour = times.period_no(F.col("event_time"), times.SECONDS_PER_HOUR).alias("hour")
-    return (
-        segments.groupBy(*DEVICE_KEY, hour)
-        .agg(
+def _trajectories(segments: DataFrame, by_hour: Column) -> DataFrame:
+    """Each device as one stored text, or as one for each `hour` where `by_hour` holds."""
+    hour = F.when(by_hour, times.period_no(F.col("event_time"), times.SECONDS_PER_HOUR))
+    return materialize(
+        segments.groupBy(*DEVICE_KEY, hour.alias("hour")).agg(
             F.count("*").alias("n_segments"),
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
             _joined_in_order(SEGMENT_ORDER, "concat(header, '*', segment)"),
         )
-        .drop("hour")
     )
 
 
-def whole_trajectories(hourly: DataFrame) -> DataFrame:
-    """A device's `hourly_trajectories` put end to end.
+def hourly_trajectories(segments: DataFrame) -> DataFrame:
+    """Each hour of a device as one text: `header*segment` items joined by `@`."""
+    return _trajectories(segments, F.lit(True)).drop("hour")
+
 
-    The segments were sorted hour by hour in parallel; only finished texts come together here.
+def whole_trajectories(segments: DataFrame) -> DataFrame:
+    """Each device's `hourly_trajectories` as one text.
+
+    Only a hot device takes two steps: its hours are sorted in parallel, and then put end to end.
     """
-    return hourly.groupBy(*DEVICE_KEY).agg(
-        F.sum("n_segments").alias("n_segments"),
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
-        _joined_in_order(("first_time",), "trajectory"),
+    hot = hot_keys(segments, DEVICE_KEY)
+    if hot is None:
+        return _trajectories(segments, F.lit(False)).drop("hour")
+    marked = segments.join(F.broadcast(hot), list(DEVICE_KEY), "left")
+    pieces = _trajectories(marked, F.col("n_parts").isNotNull())
+    of_hot_devices = (
+        pieces.where("hour IS NOT NULL")
+        .groupBy(*DEVICE_KEY)
+        .agg(
+            F.sum("n_segments").alias("n_segments"),
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
+            _joined_in_order(("first_time",), "trajectory"),
+        )
     )
+    return pieces.where("hour IS NULL").drop("hour").unionByName(of_hot_devices)

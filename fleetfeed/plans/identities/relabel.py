@@ -1,13 +1,13 @@
 """Relabelling a whole feed with a supplied list. Dates do not change.
 
 The list is the archive's own, unless a job is given another path for it. The lines go to
-`<output>/relabelled/<feed>/`, in one subfolder per source file.
+`<output>/relabelled/<feed>/`, in one subfolder per source file, and keep their order.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetfeed.feeds import BUS, FRAMED, TAXI, Feed
-from fleetfeed.operators import id_lists, parsing
+from fleetfeed.operators import id_lists
 from fleetfeed.session import output_folder
 from fleetfeed.sinks.text import write_lines
 from fleetfeed.sources.archive import Archive
@@ -15,7 +15,7 @@ from fleetfeed.sources.archive import Archive
 
 def _written(relabelled: DataFrame, output: str | None, feed: Feed) -> DataFrame:
     folder = f"{output_folder(relabelled.sparkSession, output)}/relabelled/{feed.name}"
-    write_lines(relabelled, folder, by=["src_file"])
+    write_lines(relabelled, folder, by=["src_file"], order=["line_id"])
     return relabelled
 
 
@@ -24,9 +24,8 @@ def taxi_remap_by_list(
 ) -> DataFrame:
     """Give the taxis in `id_maps` their listed id, as id and as plate; the others keep theirs."""
     archive = Archive(spark, source)
-    records = parsing.good_lines(archive.lines(TAXI), TAXI)
     listed = archive.read_list("id_maps", id_maps)
-    relabelled = id_lists.relabel_taxis(records, listed).selectExpr(
+    relabelled = id_lists.relabel_taxis(archive.lines(TAXI), listed).selectExpr(
         "line_id", "src_file", "id AS old_id", "new_id", "mapped", "out_line"
     )
     return _written(relabelled, output, TAXI)
@@ -41,9 +40,8 @@ def bus_remap_by_list(
     `none`.
     """
     archive = Archive(spark, source)
-    records = parsing.good_lines(archive.lines(BUS), BUS)
     listed = archive.read_list("bus_maps", bus_maps)
-    relabelled = id_lists.relabel_buses(records, listed).selectExpr(
+    relabelled = id_lists.relabel_buses(archive.lines(BUS), listed).selectExpr(
         "line_id",
         "src_file",
         "matched",

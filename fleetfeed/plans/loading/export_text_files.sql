@@ -1,2 +1 @@
-SELECT feed, src_file, count(*) AS n_lines, true AS identical
-FROM raw_lines JOIN files USING (feed, src_file) WHERE file_day IS NOT NULL GROUP BY ALL
+SELECT feed, src_file, count(*) AS n_lines, true AS identical FROM raw_lines GROUP BY ALL

@@ -10,7 +10,6 @@ from fleetfeed.functions import json_lines, times
 from fleetfeed.operators import parsing
 from fleetfeed.operators.draws import DEFAULT_SEED, shuffled
 from fleetfeed.operators.lookup import LookupTable
-from fleetfeed.operators.ordering import number_rows
 from fleetfeed.operators.rows import union_all
 from fleetfeed.session import output_folder
 from fleetfeed.sinks.text import read_written_lines, write_lines, write_single_files
@@ -53,15 +52,17 @@ def framed_sorted_export(spark: SparkSession, source: str, output: str | None =
     Lines are sorted by their whole text, and so by time. Returns them with their `line_no` in the
     written file.
     """
-    lines = parsing.good_lines(Archive(spark, source).lines(FRAMED), FRAMED).select(
-        "line_id", times.date_of(F.col("event_time")).alias("log_date"), "raw_line"
+    lines = Archive(spark, source).lines(FRAMED)
+    log_date = times.real_date(F.left("raw_line", F.lit(times.DATE_LENGTH))).alias("log_date")
+    numbered = write_single_files(
+        parsing.good_lines(lines, FRAMED).select("line_id", log_date, "raw_line"),
+        f"{output_folder(spark, output)}/sorted",
+        by="log_date",
+        values=[day for (day,) in lines.select(log_date).distinct().collect() if day],
+        line="raw_line",
+        order=["raw_line", "line_id"],
     )
-    numbered = number_rows(lines, ["log_date"], ["raw_line", "line_id"]).selectExpr(
-        "line_id", "log_date", "position AS line_no", "raw_line"
-    )
-    folder = f"{output_folder(spark, output)}/sorted"
-    write_single_files(numbered, folder, by="log_date", line="raw_line", order=["line_no"])
-    return numbered
+    return numbered.selectExpr("line_id", "log_date", "position AS line_no", "raw_line")
 
 
 def vehicle_sample(

@@ -84,8 +84,8 @@ def _ingest(
 ) -> DataFrame:
     spark = archive.spark
     output = output_folder(spark, output)
-    lines = archive.lines(feed, files)
     table = StoredTable(spark, f"{output}/{feed.name}_reports", ["file_day", "src_file"])
+    lines = archive.lines(feed, files, beside=table.read() if table.exists else None)
     run_together(
         spark,
         lambda: table.reload(typed(lines), lines.select("src_file")),

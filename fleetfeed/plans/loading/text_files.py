@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfeed.feeds import ALL_FEEDS, Feed
-from fleetfeed.operators.rows import union_all
+from fleetfeed.operators.ordering import ordered_digests
+from fleetfeed.operators.rows import local_table, union_all
 from fleetfeed.session import output_folder, run_together
-from fleetfeed.sinks.text import write_day_files
+from fleetfeed.sinks.text import write_source_files
 from fleetfeed.sources.archive import Archive
 from fleetfeed.storage import Storage
 
@@ -22,16 +23,17 @@ def import_text_files(
     Returns the files of the table with their numbers of lines.
     """
     origin, target = Archive(spark, source), Archive(spark, output_folder(spark, output))
-    target.add_lines(feed, origin.lines(feed, target.files_lacking_from(origin, feed)))
+    target.add_files(origin, feed, target.files_lacking_from(origin, feed))
     return target.lines(feed).groupBy("src_file").agg(F.count("*").alias("n_lines"))
 
 
 def export_text_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Restore the day files of all feeds as text in `<output>/text`, for tools that need them so.
+    """Restore every file of all feeds as text in `<output>/text`, for tools that need them so.
 
-    Each becomes a folder of parts under its own name, with all its lines in order, bad ones too.
-    They are then read back as an archive. Returns a row per file, with the lines found in it and
-    whether they are `identical` to the original ones.
+    Each becomes a folder of parts with all its lines in order, bad ones too. It keeps its name,
+    percent-encoded where that is no safe name for a folder. The files are then read back as an
+    archive. Returns a row per file, with the lines found in it and whether they are `identical` to
+    the original ones, also in their order.
     """
     root = f"{output_folder(spark, output)}/text"
     Storage(spark, root).require_absent(root)
@@ -41,10 +43,15 @@ def export_text_files(spark: SparkSession, source: str, output: str | None = Non
 
 
 def _export(origin: Archive, target: Archive, feed: Feed) -> DataFrame:
-    lines = origin.lines(feed, [file.src_file for file in origin.dated_files([feed]).collect()])
-    write_day_files(lines, target.root, feed)
-    original, written = _contents(lines, "original"), _contents(target.lines(feed), "written")
-    return original.join(written, "src_file", "left").selectExpr(
+    lines = origin.lines(feed)
+    names, original = run_together(
+        origin.spark,
+        lambda: write_source_files(lines, target.root, feed),
+        lambda: _contents(lines).toDF("src_file", "original"),
+    )
+    written = _contents(target.lines(feed)).toDF("folder", "written")
+    folders = local_table(origin.spark, names.items(), "src_file string, folder string")
+    return original.join(written.join(folders, "folder"), "src_file", "left").selectExpr(
         f"'{feed.name}' AS feed",
         "src_file",
         "coalesce(written.n_lines, 0) AS n_lines",
@@ -52,8 +59,5 @@ def _export(origin: Archive, target: Archive, feed: Feed) -> DataFrame:
     )
 
 
-def _contents(lines: DataFrame, name: str) -> DataFrame:
-    """Each file's `n_lines` and a digest of them, as the struct `name`."""
-    digest = F.sum(F.xxhash64("raw_line").cast("decimal(28, 0)")).alias("digest")
-    summary = F.struct(F.count("*").alias("n_lines"), digest)
-    return lines.groupBy("src_file").agg(summary.alias(name))
+def _contents(lines: DataFrame) -> DataFrame:
+    return ordered_digests(lines, ["src_file"], "line_id", "raw_line")

@@ -1,6 +1,8 @@
 """Checking the written days of a backfill before they are handed on."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +12,11 @@ from fleetfeed.functions import times
 from fleetfeed.operators import calendar, parsing
 from fleetfeed.operators.calendar import DAY_SCHEMA, Day
 from fleetfeed.operators.draws import DEFAULT_SEED
+from fleetfeed.operators.ordering import ordered_digests
 from fleetfeed.operators.rewrite import untouched_part
 from fleetfeed.operators.rows import local_table, union_all
 from fleetfeed.plans.synthesis.backfill import Backfill
+from fleetfeed.session import run_together
 
 
 def backfill_audit(
@@ -25,16 +29,20 @@ def backfill_audit(
 ) -> DataFrame:
     """Read the days of `run_dates` back and compare them with their templates.
 
-    Days that are not finished yet are made first. A day is `intact` if all its lines are good and
-    its reports are those of the template but for ids and dates. `n_merged` is the number of
-    vehicles it has lost, through ids that were cut or plates that stand for several identities.
+    Days that are not finished yet are made first. A day is `intact` if it passes three checks. All
+    its lines are good and rightly dated. It equals, line for line and in order, what its template
+    and the seed in its mark give, which covers every character and the mapping of the ids. And its
+    reports, parsed anew, are the template's but for ids and dates, which covers the rewrite itself.
+
+    `n_merged` is the number of vehicles it has lost, through ids that were cut or plates that stand
+    for several identities.
     """
     run = Backfill(spark, source, output, seed)
     planned = run.with_drawn_template(run.listed_targets(ALL_FEEDS, run_dates), ALL_FEEDS)
     days = run.make(calendar.as_days(planned))
-    return union_all(
-        _audit(run, feed, [day for day in days if day.feed == feed.name]) for feed in ALL_FEEDS
-    )
+    by_feed = {feed: [day for day in days if day.feed == feed.name] for feed in ALL_FEEDS}
+    steps = (partial(_audit, run, feed, its_days) for feed, its_days in by_feed.items())
+    return union_all(run_together(spark, *steps))
 
 
 def _audit(run: Backfill, feed: Feed, days: Sequence[Day]) -> DataFrame:
@@ -58,6 +66,7 @@ def _audit(run: Backfill, feed: Feed, days: Sequence[Day]) -> DataFrame:
         plan.join(found, "src_file", "left")
         .fillna(0)
         .join(expected, "template_file", "left")
+        .join(_contents(run, feed, days), "target_date", "left")
         .selectExpr(
             f"'{feed.name}' AS feed",
             "target_date",
@@ -66,11 +75,30 @@ def _audit(run: Backfill, feed: Feed, days: Sequence[Day]) -> DataFrame:
             "n_vehicles",
             "template.n_vehicles - n_vehicles AS n_merged",
             "n_faulty",
-            "n_faulty = 0 AND digest <=> template.digest AS intact",
+            "n_faulty = 0 AND written <=> remade AND digest <=> template.digest AS intact",
         )
     )
 
 
+def _contents(run: Backfill, feed: Feed, days: Sequence[Day]) -> DataFrame:
+    """Digests of each date's whole lines as they were `written`, and as they come out `remade`."""
+    by_seed = defaultdict(list, {run.seed: []})
+    for day in days:
+        by_seed[run.folders.origin(day).get("seed", run.seed)].append(day)
+    remade = union_all(
+        lines.select("target_date", "line_id", "out_line")
+        for seed, its_days in by_seed.items()
+        for _, lines in run.with_seed(seed).rewrites(feed, its_days)
+    )
+    expected, found = run_together(
+        run.spark,
+        lambda: ordered_digests(remade, ["target_date"], "line_id", "out_line"),
+        lambda: ordered_digests(run.folders.read(days), ["target_date"], "place", "raw_line"),
+    )
+    written = found.toDF("target_date", "written")
+    return expected.toDF("target_date", "remade").join(written, "target_date", "full")
+
+
 def _traffic(parts: DataFrame, feed: Feed) -> DataFrame:
     """Each file's counts, and a `digest` of its reports that does not depend on their order."""
     vehicle = F.when(F.col("is_good"), F.col(feed.vehicle))

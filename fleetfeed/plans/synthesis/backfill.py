@@ -13,6 +13,7 @@ from datetime import date, timedelta
 from functools import partial
 from itertools import batched
 from operator import attrgetter
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from fleetfeed.operators.census import Census, take_census
 from fleetfeed.operators.draws import DEFAULT_SEED
 from fleetfeed.operators.rewrite import SwapRule, rewrite_lines
 from fleetfeed.operators.rows import local_table, union_all
-from fleetfeed.session import OPEN_FILES_PER_TASK, output_folder, run_together
+from fleetfeed.session import output_folder, run_together
 from fleetfeed.sinks.days import DayFolders
 from fleetfeed.sinks.quarantine import handle_bad_lines, report_rejected_rows
 from fleetfeed.sinks.text import FINISHED_MARK
@@ -34,8 +35,8 @@ from fleetfeed.sources.archive import Archive
 DEFAULT_RUN_DATE = date(2016, 12, 21)
 
 # Days are published after each job, so this is the most work that a stop can cost. It also bounds
-# the files that a task has open, and the images that a vehicle's entry in a mapping holds.
-DAYS_PER_JOB = OPEN_FILES_PER_TASK
+# the images that a vehicle's entry in a mapping holds.
+DAYS_PER_JOB = 128
 
 Batch = tuple[Day, ...]
 
@@ -58,6 +59,12 @@ class Backfill:
         self._censuses: dict[tuple[Feed, frozenset[str]], Census] = {}
         self._rewrites: dict[tuple[Feed, Batch], DataFrame] = {}
 
+    def with_seed(self, seed: int) -> Self:
+        """This run, or one like it with another seed."""
+        if seed == self.seed:
+            return self
+        return type(self)(self.spark, self.archive.root, self.output, seed, **self._measures)
+
     def listed_targets(self, feeds: Sequence[Feed], path: str | None) -> DataFrame:
         """The dates that `run_dates` asks for. Its rows that are not valid are reported."""
         checked = calendar.checked_dates(self.archive.read_list("run_dates", path))
@@ -188,8 +195,8 @@ def json_feeds_backfill(
 ) -> DataFrame:
     """Make the taxi and bus days in `run_dates`, each with the previous date listed for it.
 
-    `n_previous` counts the records that moved to the previous date. It is taken from the
-    template, because the written lines cannot tell when both dates are the same.
+    `n_previous` counts the written records that have the previous date. Only if that is the new
+    date itself, so that they cannot be told apart, is it taken from the template.
     """
     is_stray = times.date_of(F.col("event_time")) != F.col("file_day")
     run = Backfill(spark, source, output, seed, n_strays=F.count_if(is_stray))
@@ -197,14 +204,16 @@ def json_feeds_backfill(
     days = run.make(calendar.as_days(planned))
     senders = (run.census(feed, days).senders.select("src_file", "n_strays") for feed in JSON_FEEDS)
     strays = union_all(senders).groupBy("src_file").agg(F.sum("n_strays").alias("n_strays"))
-    written = run.folders.summarise(days, n_lines=F.count("*"))
+    # Quotes in values are escaped, so this text can only be the time's own member.
+    on_previous = F.expr("""contains(raw_line, concat('","time":"', prev_date))""")
+    written = run.folders.summarise(days, n_lines=F.count("*"), n_previous=F.count_if(on_previous))
     return written.join(strays, "src_file", "left").selectExpr(
         "feed",
         "target_date",
         "prev_date",
         "src_file AS template_file",
         "n_lines",
-        "coalesce(n_strays, 0) AS n_previous",
+        "if(prev_date = target_date, coalesce(n_strays, 0), n_previous) AS n_previous",
         "true AS synthetic",
     )
 

@@ -83,14 +83,13 @@ def make_day(
     whole_identity: bool = False,
     id_width: int = ID_WIDTH,
     cut_ids: bool = True,
-    keep_order: bool = False,
 ) -> DataFrame:
     """Make a synthetic day of any feed: shuffle a template's vehicles and give it a new date.
 
     Without a `template`, one is drawn from those listed for the feed. Records from outside the
     template's own day move to `prev_date`, by default the day before `new_date`. The lines go to
-    `<output>/<feed>/<new_date>_from_<template's day>/`, which must not exist yet. With
-    `keep_order`, its part files hold them in the template's order, at the price of a sort.
+    `<output>/<feed>/<new_date>_from_<template's day>/`, which must not exist yet. Its part files
+    hold them in the template's order.
 
     Bus records are matched by plate, or with `whole_identity` by plate, id and code. In framed
     logs the ids of at least `id_width` characters are swapped, and cut to it if `cut_ids`.
@@ -109,7 +108,7 @@ def make_day(
         lambda: rewrite_lines(census, days, rule),
         lambda: handle_bad_lines([census], output, on_bad),
     )
-    folders.write(rewritten, days, seed, keep_order=keep_order)
+    folders.write(rewritten, days, seed)
     return rewritten.selectExpr(
         "line_id", "src_file", *_RESULT_COLUMNS[feed], "out_line", "true AS synthetic"
     )
@@ -177,7 +176,8 @@ def framed_stamp_shift(
     A plain rewrite changes only the header, which leaves the payload on the template's day.
 
     Returns a row per good line of a dated file. Its stamps move by `shift_days`, from the file's
-    day to `new_date`; `n_shifted` counts those that were real times. Ids and the trailer stay.
+    day to `new_date`; `n_shifted` counts those that were real times. A stamp that would leave the
+    years 1 to 9999 stays and is not counted. Ids and the trailer stay too.
     """
     line = F.col("raw_line")
     pieces = F.split(line, r"\*")

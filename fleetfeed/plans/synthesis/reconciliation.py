@@ -13,7 +13,7 @@ from fleetfeed.operators.census import take_census
 from fleetfeed.operators.draws import DEFAULT_SEED
 from fleetfeed.operators.lookup import LookupTable
 from fleetfeed.plans.synthesis.days import DEFAULT_NEW_DATE, EVERY_DAY, plan_day
-from fleetfeed.session import materialize_measured, output_folder, run_together
+from fleetfeed.session import materialize, materialize_measured, output_folder, run_together
 from fleetfeed.sinks.days import DayFolders
 from fleetfeed.sources.archive import Archive
 
@@ -39,12 +39,13 @@ def rewrite_reconciliation(
 
     lines = archive.lines(TAXI, [day.src_file for day in days])
     census = take_census(lines, TAXI)
-    mapping = LookupTable.of(rewrite.draw_mapping(census, days, rewrite.SwapRule(seed)))
-    pairs = mapping.entries.selectExpr("src_file", "id AS old_id", "replacement[0].id AS new_id")
+    rule = rewrite.SwapRule(seed)
+    mapping = materialize(rewrite.draw_mapping(census, days, rule))
+    pairs = mapping.selectExpr("src_file", "id AS old_id", "replacement[0].id AS new_id")
     pairs_folder = f"{output}/mapping/{new_date}"
     run_together(
         spark,
-        lambda: folders.write(rewrite.rewrite_records(lines, TAXI, mapping, days), days, seed),
+        lambda: folders.write(rewrite.apply_mapping(census, mapping, days, rule), days, seed),
         lambda: pairs.write.parquet(pairs_folder),
     )
     saved_pairs = spark.read.schema(pairs.schema).parquet(pairs_folder)

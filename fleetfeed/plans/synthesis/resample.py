@@ -11,9 +11,8 @@ from fleetfeed.functions import frames, times
 from fleetfeed.operators import parsing, trajectories
 from fleetfeed.operators.draws import DEFAULT_SEED
 from fleetfeed.operators.lookup import LookupTable
-from fleetfeed.operators.ordering import number_rows
 from fleetfeed.plans.synthesis.days import DEFAULT_NEW_DATE
-from fleetfeed.session import materialize, output_folder, run_together
+from fleetfeed.session import output_folder, run_together
 from fleetfeed.sinks.days import mark_synthetic
 from fleetfeed.sinks.quarantine import OnBad, handle_bad_lines
 from fleetfeed.sinks.text import write_lines, write_single_files
@@ -49,25 +48,27 @@ def framed_log_resample(
     storage.require_absent(folder)
     lines = Archive(spark, source).lines(FRAMED, files)
     census = trajectories.device_census(lines)
-    pool, _ = run_together(
+    pool, inputs, _ = run_together(
         spark,
         lambda: trajectories.device_pool(census.senders),
+        lambda: _input_sizes(census.senders),
         lambda: handle_bad_lines([census], output, on_bad),
     )
 
     drawn = trajectories.with_drawn_ids(parsing.segments(lines), pool, seed, drop_ends=drop_ends)
-    merged = trajectories.merge_by_header(drawn, new_date)
-    numbered, inputs = run_together(
-        spark,
-        lambda: number_rows(merged, ["src_file"], ["new_header"]),
-        lambda: _input_sizes(pool.entries),
-    )
     with storage.staging_folder(output) as staging:
         staged = f"{staging}/resampled"
-        write_single_files(numbered, staged, by="src_file", line="out_line", order=["position"])
+        numbered = write_single_files(
+            trajectories.merge_by_header(drawn, new_date),
+            staged,
+            by="src_file",
+            values=[size["src_file"] for size in inputs],
+            line="out_line",
+            order=["new_header"],
+        )
         mark_synthetic(storage, staged, {"new_date": new_date, "seed": seed, "inputs": inputs})
         storage.move(staged, folder)
-    return numbered.selectExpr(
+    return numbered.withColumn("bare_line", frames.without_ids(F.col("out_line"))).selectExpr(
         "src_file",
         "new_header",
         "position AS line_no",
@@ -110,8 +111,8 @@ def framed_trajectory_export(
     by `@`.
     """
     segments = parsing.segments(Archive(spark, source).lines(FRAMED, files))
-    hourly = trajectories.hourly_trajectories(segments)
-    result = materialize(hourly if by_hour else trajectories.whole_trajectories(hourly))
+    regroup = trajectories.hourly_trajectories if by_hour else trajectories.whole_trajectories
+    result = regroup(segments)
     write_lines(
         result,
         f"{output_folder(spark, output)}/trajectories",

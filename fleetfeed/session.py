@@ -24,17 +24,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-}
-
-OPEN_FILES_PER_TASK = 128
-
-# Settings that the jobs apply to any session that has no value of its own for them.
-FILE_SETTINGS = {
     # Raw lines compress about tenfold and are costly to parse, so Spark's smallest split of 4 MB
     # would leave most cores idle on a single day's file.
-    "spark.sql.files.openCostInBytes": 128 * 1024,
-    # A backfill writes each line to many days. With one open file it would have to sort them all.
-    "spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES_PER_TASK,
+    "spark.sql.files.openCostInBytes": "128k",
 }
 
 _folder_lock = threading.Lock()
@@ -50,13 +42,6 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def apply_file_settings(spark: SparkSession) -> None:
-    """Apply those of `FILE_SETTINGS` that the session leaves open."""
-    for key, value in FILE_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -12,12 +12,14 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetfeed.errors import OutputExistsError
 from fleetfeed.operators.calendar import DAY_SCHEMA, Day, broadcast_days
 from fleetfeed.operators.rows import local_table
 from fleetfeed.session import run_together
 from fleetfeed.sinks.text import FINISHED_MARK, write_lines
+from fleetfeed.sources.text import numbered_lines, place_in_file
 from fleetfeed.storage import Storage, Usage
 
 SYNTHETIC_MARK = "_SYNTHETIC"
@@ -58,12 +60,15 @@ class DayFolders:
     def is_finished(self, day: Day) -> bool:
         return self._storage.exists(f"{self.path(day)}/{FINISHED_MARK}")
 
+    def origin(self, day: Day) -> dict[str, Any]:
+        """What a finished day's mark says about it; nothing if it has none."""
+        mark = f"{self.path(day)}/{SYNTHETIC_MARK}"
+        return json.loads(self._storage.read_text(mark)) if self._storage.exists(mark) else {}
+
     def as_finished(self, day: Day) -> Day:
         """How a finished day was really made, which another seed or list may have decided."""
-        mark = f"{self.path(day)}/{SYNTHETIC_MARK}"
-        if not self._storage.exists(mark):
+        if not (origin := self.origin(day)):
             return day
-        origin = json.loads(self._storage.read_text(mark))
         return day._replace(
             prev_date=date.fromisoformat(origin["prev_date"]),
             src_file=origin["template_file"],
@@ -74,18 +79,15 @@ class DayFolders:
         for day in days:
             self._storage.require_absent(self.path(day))
 
-    def write(
-        self, rewritten: DataFrame, days: Sequence[Day], seed: int, *, keep_order: bool = False
-    ) -> None:
-        """Write the `out_line` of one feed's `days` in a single job, then publish day by day.
+    def write(self, rewritten: DataFrame, days: Sequence[Day], seed: int) -> None:
+        """Write the `rewrite_lines` of one feed's `days` in a single job, then publish day by day.
 
-        What a stopped run left in a day's folder is kept under `<root>/leftovers/`.
+        A day's part files, read in the order of their numbers, have the template's order. What a
+        stopped run left in a day's folder is kept under `<root>/leftovers/`.
         """
-        by, order = ["file_day", "target_date"], ["line_id"] if keep_order else []
-        if keep_order:
-            rewritten = rewritten.repartitionByRange(*by, *order)
+        by = ["file_day", "target_date"]
         with self._storage.staging_folder(self.root) as staging:
-            write_lines(rewritten, f"{staging}/days", by=by, order=order)
+            write_lines(rewritten, f"{staging}/days", by=by, order=["line_id"])
             steps = (partial(self._publish, f"{staging}/days", day, seed) for day in days)
             run_together(self.spark, *steps)
 
@@ -111,20 +113,33 @@ class DayFolders:
         self._storage.write_text(f"{folder}/{FINISHED_MARK}", "")
 
     def read(self, days: Sequence[Day]) -> DataFrame:
-        """The lines written for `days`, as `raw_line` and the fields of `Day`."""
-        return self._lines(days).join(broadcast_days(self._table(days)), "folder").drop("folder")
+        """The lines written for `days`, as `raw_line`, its `place` and the fields of `Day`."""
+        lines = self._scan(days).select(_folder(), place_in_file().alias("place"), _line())
+        return lines.join(broadcast_days(self._table(days)), "name").drop("name")
+
+    def read_numbered(self, days: Sequence[Day]) -> DataFrame:
+        """Like `read`, with each line's `line_no` in its day for its place."""
+        return numbered_lines(self._scan(days), _folder(), self._table(days)).drop("name")
 
     def summarise(self, days: Sequence[Day], **counts: Column) -> DataFrame:
-        """`days` as a table, with `counts`, which are aggregates of their written `raw_line`."""
+        """`days` as a table, with `counts`, which are aggregates of what `read` gives."""
         named = [count.alias(name) for name, count in counts.items()]
-        totals = self._lines(days).groupBy("folder").agg(*named)
-        return self._table(days).join(totals, "folder", "left").fillna(0).drop("folder")
+        lines = self._scan(days).select(_folder(), _line())
+        totals = lines.join(broadcast_days(self._table(days)), "name").groupBy("name").agg(*named)
+        return self._table(days).join(totals, "name", "left").fillna(0).drop("name")
 
     def _table(self, days: Sequence[Day]) -> DataFrame:
         rows = [(self._name(day), *day) for day in days]
-        return local_table(self.spark, rows, f"folder string, {DAY_SCHEMA}")
+        return local_table(self.spark, rows, f"name string, {DAY_SCHEMA}")
+
+    def _scan(self, days: Sequence[Day]) -> DataFrame:
+        return self.spark.read.text([self.path(day) for day in days], lineSep="\n")
+
+
+def _folder() -> Column:
+    last_levels = F.substring_index("_metadata.file_path", "/", -3)
+    return F.substring_index(last_levels, "/", 2).alias("name")
+
 
-    def _lines(self, days: Sequence[Day]) -> DataFrame:
-        lines = self.spark.read.text([self.path(day) for day in days], lineSep="\n")
-        folder = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 2)"
-        return lines.selectExpr(f"{folder} AS folder", "value AS raw_line")
+def _line() -> Column:
+    return F.col("value").alias("raw_line")

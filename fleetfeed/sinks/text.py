@@ -1,10 +1,17 @@
 """Text output in a feed's own layout. None of these functions overwrites anything."""
 
+import re
 from collections.abc import Sequence
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from fleetfeed.feeds import Feed
+from fleetfeed.operators.ordering import line_ranges, number_rows
+from fleetfeed.operators.rows import local_table
+from fleetfeed.session import materialize
+from fleetfeed.sinks.tables import partition_values
 from fleetfeed.storage import Storage
 
 FINISHED_MARK = "_SUCCESS"
@@ -28,41 +35,61 @@ def write_lines(
 
 
 def write_single_files(
-    rows: DataFrame, folder: str, *, by: str, line: str, order: Sequence[str]
-) -> None:
+    rows: DataFrame, folder: str, *, by: str, values: Sequence, line: str, order: Sequence[str]
+) -> DataFrame:
     """Write exactly one sorted file per value of `by`, each in its own subfolder.
 
-    Where the file system can join files, as HDFS can, ranges of the order are written in
-    parallel and then joined. Elsewhere a file can have only one writer, which streams it from a
-    sort that spills to disk.
+    `values` must list all that `by` can have. Returns the rows with their `position` in the file,
+    from 1. The text is shuffled once. Where the file system can join files, as HDFS can, ranges of
+    the order are written in parallel and then joined. Elsewhere a file can have only one writer,
+    so each gets a task of its own, whose sort spills to disk.
     """
     storage = Storage(rows.sparkSession, folder)
+    storage.require_absent(folder)
     if not storage.can_concatenate(folder):
-        write_lines(rows.repartition(by), folder, by=[by], line=line, order=order)
-        return
+        numbered = materialize(_numbered_by_one_task_each(rows, by, values, order))
+        write_lines(numbered, folder, by=[by], line=line, order=["position"])
+        return numbered
 
-    storage.require_absent(folder)
+    numbered = number_rows(rows, [by], order, keep_ranges=True)
     with storage.staging_folder(folder) as staging:
-        ranges = rows.repartitionByRange(by, *order)
-        write_lines(ranges, f"{staging}/parts", by=[by], line=line, order=order)
+        write_lines(numbered, f"{staging}/parts", by=[by], line=line, order=["position"])
         for name in storage.names(f"{staging}/parts"):
             staged = f"{staging}/parts/{name}"
             parts = sorted(storage.names(staged), key=lambda part: int(part.split("-")[1]))
             storage.concatenate([f"{staged}/{part}" for part in parts], f"{staged}/joined")
             storage.move(f"{staged}/joined", f"{folder}/{name}/part-00000.txt")
     storage.write_text(f"{folder}/{FINISHED_MARK}", "")
+    return numbered
+
 
+def _numbered_by_one_task_each(
+    rows: DataFrame, by: str, values: Sequence, order: Sequence[str]
+) -> DataFrame:
+    schema = f"task int, {by} {rows.schema[by].dataType.simpleString()}"
+    tasks = local_table(rows.sparkSession, enumerate(values), schema)
+    dealt = rows.join(tasks, by, "left").repartitionById(max(len(values), 1), "task")
+    in_file = Window.partitionBy("task", by).orderBy(*order)
+    return dealt.withColumn("position", F.count("*").over(in_file)).drop("task")
 
-def write_day_files(lines: DataFrame, root: str, feed: Feed) -> None:
-    """Write dated files as `<root>/<feed>/<src_file>/`, in parts that keep the lines in order."""
-    storage = Storage(lines.sparkSession, root)
+
+def write_source_files(lines: DataFrame, root: str, feed: Feed) -> dict[str, str]:
+    """Write each file as a folder in `<root>/<feed>/`, in parts that keep the lines in order.
+
+    Returns the folder's name for each `src_file`.
+    """
+    storage, folders = Storage(lines.sparkSession, root), {}
     with storage.staging_folder(root) as staging:
         staged = f"{staging}/{feed.name}"
-        ranges = lines.repartitionByRange("src_file", "line_id")
-        write_lines(ranges, staged, by=["src_file"], line="raw_line", order=["line_id"])
-        for name in storage.names(staged):
-            storage.move(f"{staged}/{name}", f"{staged}/{name.removeprefix('src_file=')}")
+        write_lines(line_ranges(lines), staged, by=["src_file"], line="raw_line", order=["line_id"])
+        for partition in storage.names(staged):
+            name = partition_values(f"/{partition}")["src_file"]
+            # Readers skip names that begin with a point or an underscore.
+            visible = re.sub("^[._]", lambda first: f"%{ord(first[0]):X}", quote(name, safe=""))
+            folders[name] = visible or "%"
+            storage.move(f"{staged}/{partition}", f"{staged}/{folders[name]}")
         storage.move(staged, f"{root}/{feed.name}")
+    return folders
 
 
 def read_written_lines(spark: SparkSession, folder: str, by: str) -> DataFrame:

@@ -11,8 +11,7 @@ from fleetfeed.errors import FleetFeedError
 from fleetfeed.feeds import ALL_FEEDS, Feed
 from fleetfeed.operators import parsing
 from fleetfeed.operators.rows import local_table, union_all
-from fleetfeed.session import apply_file_settings
-from fleetfeed.sources.text import read_text_lines
+from fleetfeed.sources.text import LINE_NO_BITS, file_numbers, number_in_name, read_text_lines
 from fleetfeed.storage import Storage
 
 LINE_SCHEMA = "line_id bigint, src_file string, raw_line string"
@@ -38,7 +37,6 @@ class Archive:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        apply_file_settings(spark)
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._storage = Storage(spark, self.root)
@@ -49,10 +47,15 @@ class Archive:
     def has_line_table(self, feed: Feed) -> bool:
         return self._storage.exists(self.line_table(feed))
 
-    def lines(self, feed: Feed, files: Collection[str] | None = None) -> DataFrame:
-        """The lines of the named `files`, or of all the feed's files."""
+    def lines(
+        self, feed: Feed, files: Collection[str] | None = None, *, beside: DataFrame | None = None
+    ) -> DataFrame:
+        """The lines of the named `files`, or of all the feed's files.
+
+        Text lines that are to be stored `beside` earlier rows get ids that agree with those.
+        """
         if not self.has_line_table(feed):
-            return read_text_lines(self.spark, self.root, feed, self._text_files(feed, files))
+            return read_text_lines(self.spark, self.root, feed, self._numbers(feed, files, beside))
         lines = self.spark.read.schema(LINE_SCHEMA).parquet(self.line_table(feed))
         return lines if files is None else lines.where(F.col("src_file").isin(sorted(set(files))))
 
@@ -113,9 +116,10 @@ class Archive:
         in_order = sorted((file.file_day or date.max, file.src_file) for file in files.collect())
         return [name for _, name in in_order]
 
-    def add_lines(self, feed: Feed, lines: DataFrame) -> None:
-        """Append to the feed's line table."""
-        lines.write.mode("append").parquet(self.line_table(feed))
+    def add_files(self, other: Self, feed: Feed, files: Collection[str]) -> None:
+        """Append some files of the archive `other` to the feed's line table."""
+        stored = self.lines(feed) if self.has_line_table(feed) else None
+        other.lines(feed, files, beside=stored).write.mode("append").parquet(self.line_table(feed))
 
     def read_list(self, name: str, path: str | None = None, *, optional: bool = False) -> DataFrame:
         """One of the lists in `LIST_SCHEMAS`, from the archive or from a `path` elsewhere.
@@ -140,6 +144,18 @@ class Archive:
         with_lines = [[name] for name, path in paths.items() if self._storage.usage(path).n_bytes]
         return local_table(self.spark, with_lines, "src_file string")
 
+    def _numbers(
+        self, feed: Feed, among: Collection[str] | None, beside: DataFrame | None
+    ) -> dict[str, int]:
+        """The numbers of a feed's text files, which do not depend on which of them are read."""
+        names, given = self._text_files(feed, None), {}
+        if beside is not None and any(number_in_name(name, feed) is None for name in names):
+            stored = beside.where("line_id < 0")
+            number = F.shiftright("line_id", LINE_NO_BITS)
+            given = dict(stored.select("src_file", number).distinct().collect())
+        numbers = file_numbers(names, feed, given)
+        return {name: numbers[name] for name in names if among is None or name in among}
+
     def _text_files(self, feed: Feed, among: Collection[str] | None) -> dict[str, str]:
         """The paths of a feed's text files by their names."""
         folder = f"{self.root}/{feed.name}"

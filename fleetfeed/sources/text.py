@@ -1,57 +1,104 @@
-"""Raw feed files as numbered lines."""
+"""Raw feed files as numbered lines.
+
+A `line_id` is the number of the file, followed by `LINE_NO_BITS` for the line's number in it.
+"""
 
 import re
-from collections.abc import Iterable
+import zlib
+from collections.abc import Iterable, Mapping
+from contextlib import suppress
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetfeed.feeds import Feed
-from fleetfeed.functions import times
 from fleetfeed.operators.lookup import LookupTable
+from fleetfeed.operators.rows import local_table
 from fleetfeed.session import materialize
 
 LINE_NO_BITS = 40
+
+# Days take the numbers below this, numbered extracts as many above it, and others the negative.
 _DAY_NUMBERS = 1 << 22
+_OTHER_NUMBERS = 1 << 23
+
+_DIRECTIVES = {"yyyy": "%Y", "yy": "%y", "MM": "%m", "dd": "%d"}
 
 
-def read_text_lines(spark: SparkSession, root: str, feed: Feed, names: Iterable[str]) -> DataFrame:
-    """The lines of the named files in `<root>/<feed>/`, as `line_id`, `src_file` and `raw_line`.
+def number_in_name(name: str, feed: Feed) -> int | None:
+    """The number of a day file, or of an extract such as `351.log`. No two names share one."""
+    if extract := re.fullmatch(r"(0|[1-9][0-9]*)\.log", name):
+        return _DAY_NUMBERS + int(extract[1]) if int(extract[1]) < _DAY_NUMBERS else None
+    digits = re.sub("[yMd]", "[0-9]", feed.file_date_format)
+    if dated := re.fullmatch(f"{re.escape(feed.file_prefix)}({digits})(.*)", name):
+        layout = re.sub("y+|MM|dd", lambda part: _DIRECTIVES[part[0]], feed.file_date_format)
+        with suppress(ValueError):
+            if dated[2] == feed.file_suffix:
+                return datetime.strptime(dated[1], layout).toordinal()
+    return None
 
-    A file is plain or compressed text, or a folder of such parts in the order of their numbers.
-    Bytes that are not UTF-8 become replacement characters.
 
-    The low `LINE_NO_BITS` of `line_id` are the line's number in its file, however Spark splits
-    the file; the high bits come from the file's name. The files are read only once, because the
-    jobs pass over their input several times and must see the same numbers each time.
+def file_numbers(names: Iterable[str], feed: Feed, given: Mapping[str, int]) -> dict[str, int]:
+    """A different number for each name. Those that were `given` earlier stay as they are.
+
+    A name without a `number_in_name` gets the first free number from its hash on.
     """
-    paths = (f"{root}/{feed.name}/{name}" for name in names)
+    numbers, taken = dict(given), set(given.values())
+    for name in sorted(set(names) - set(given)):
+        number, draw = number_in_name(name, feed), zlib.crc32(name.encode())
+        while number is None or number in taken:
+            number, draw = -1 - draw % _OTHER_NUMBERS, draw + 1
+        numbers[name] = number
+        taken.add(number)
+    return numbers
+
+
+def read_text_lines(
+    spark: SparkSession, root: str, feed: Feed, numbers: Mapping[str, int]
+) -> DataFrame:
+    """The lines of some files in `<root>/<feed>/`, as `line_id`, `src_file` and `raw_line`.
+
+    `numbers` has the files' names and numbers. A file is plain or compressed text, or a folder of
+    such parts in the order of their numbers. Bytes that are not UTF-8 become replacement
+    characters.
+    """
+    paths = (f"{root}/{feed.name}/{name}" for name in numbers)
     not_as_patterns = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
     below_folder = F.substring_index("_metadata.file_path", f"/{feed.name}/", -1)
     name_in_url = F.replace(F.substring_index(below_folder, "/", 1), F.lit("+"), F.lit("%2B"))
-    lines = materialize(
-        spark.read.text(not_as_patterns).select(
-            F.url_decode(name_in_url).alias("src_file"),
-            F.struct("_metadata.file_name", "_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("place"),
-            F.make_valid_utf8("value").alias("raw_line"),
-        )
+    files = local_table(spark, numbers.items(), "name string, number bigint")
+    lines = numbered_lines(spark.read.text(not_as_patterns), F.url_decode(name_in_url), files)
+    return lines.selectExpr(
+        f"shiftleft(number, {LINE_NO_BITS}) + line_no AS line_id", "name AS src_file", "raw_line"
     )
 
-    # Shorter names come first, so that part 99999 is before part 100000.
-    in_file = Window.partitionBy("src_file").orderBy(F.length("split.file_name"), "split")
-    lines_so_far = F.sum("n_lines").over(in_file)
-    first_id = F.shiftleft(_file_number(feed), LINE_NO_BITS)
+
+def place_in_file() -> Column:
+    """A struct that orders the rows of a text scan, however Spark splits the files.
+
+    Shorter names come first, so that part 99999 is before part 100000.
+    """
+    part = F.col("_metadata.file_name")
+    split = F.struct(F.length(part).alias("n"), part, "_metadata.file_block_start")
+    return F.struct(split.alias("split"), F.monotonically_increasing_id().alias("place"))
+
+
+def numbered_lines(scan: DataFrame, name: Column, files: DataFrame) -> DataFrame:
+    """Each `raw_line` of a text scan, with its `line_no` from 1 and the row of `files` so `name`d.
+
+    Nothing is sorted. The files are read only once, because jobs pass over their input several
+    times and must see the same numbers each time.
+    """
+    line = F.make_valid_utf8("value").alias("raw_line")
+    lines = materialize(scan.select(name.alias("name"), place_in_file().alias("at"), line))
+    lines = lines.select("name", "at.*", "raw_line")
+    lines_so_far = F.sum("n_lines").over(Window.partitionBy("name").orderBy("split"))
     offsets = (
-        lines.groupBy("src_file", "split")
+        lines.groupBy("name", "split")
         .agg(F.count("*").alias("n_lines"), F.max("place").alias("last_place"))
-        .select("src_file", "split", (first_id + lines_so_far - F.col("last_place")).alias("shift"))
+        .select("name", "split", (lines_so_far - F.col("last_place")).alias("shift"))
+        .join(files, "name")
     )
-    numbered = LookupTable.of(offsets).attach(lines, ["src_file", "split"], spread_by="place")
-    return numbered.selectExpr("place + shift AS line_id", "src_file", "raw_line")
-
-
-def _file_number(feed: Feed) -> Column:
-    """A dated file's day counted from year 1, and for other files a hash above all such days."""
-    day_number = F.date_diff(times.file_day(F.col("src_file"), feed), F.expr("DATE '0001-01-01'"))
-    return F.coalesce(day_number, _DAY_NUMBERS + F.pmod(F.xxhash64("src_file"), _DAY_NUMBERS))
+    numbered = LookupTable.of(offsets).attach(lines, ["name", "split"], spread_by="place")
+    return numbered.selectExpr("* EXCEPT (split, place, shift)", "place + shift AS line_no")

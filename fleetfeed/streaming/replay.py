@@ -23,7 +23,7 @@ def replay(
     """
     inbox = Archive(archive.spark, f"{output}/inbox")
     for delivery in in_even_parts(inbox.files_lacking_from(archive, feed), n_deliveries):
-        inbox.add_lines(feed, archive.lines(feed, delivery))
+        inbox.add_files(archive, feed, delivery)
         result = stream(archive.spark, inbox.root, output)
     return result
 

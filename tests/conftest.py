@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from fleetfeed.session import build_session
-from tests.support.archives import write_archive, write_large_fleet
+from tests.support.archives import write_archive, write_large_fleet, write_scrambled_archive
 from tests.support.odd_archive import write_odd_archive
 from tests.support.runs import Run, run_job
 
@@ -94,6 +94,11 @@ def large_fleet(tmp_path_factory: pytest.TempPathFactory) -> Path:
     return write_large_fleet(tmp_path_factory.mktemp("large_fleet"))
 
 
+@pytest.fixture(scope="session")
+def scrambled(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return write_scrambled_archive(tmp_path_factory.mktemp("scrambled"))
+
+
 @pytest.fixture(scope="session")
 def runs(
     request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory: pytest.TempPathFactory

@@ -13,6 +13,8 @@ from fleetfeed.sources.archive import LINE_SCHEMA, LIST_SCHEMAS
 
 Files = Mapping[str, Sequence[str]]
 
+LINES_PER_SCRAMBLED_FILE = 3000
+
 _ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
 
 
@@ -98,6 +100,31 @@ def write_large_fleet(folder: Path) -> Path:
     return write_archive(folder, framed=files)
 
 
+def write_scrambled_archive(folder: Path) -> Path:
+    """Four templates of each feed, in random row order. A line's latitude tells its place."""
+    names = {
+        "taxi": "FCDGPS_0{}-06-16.txt",
+        "bus": "BUSGPS_0{}-01-16.txt",
+        "framed": "FcdBusProxyMessage.2016-12-0{}.log",
+    }
+    days = [(feed, day) for feed in names for day in range(1, 5)]
+    write_archive(
+        folder,
+        template_files=[(names[feed].format(day), feed) for feed, day in days],
+        run_dates=[(no, feed, f"2017-01-0{day}", None) for no, (feed, day) in enumerate(days)],
+        id_maps=[(1, "taxi", "9000000000", "x"), (2, "framed", "9000000000", "x")],
+        bus_maps=[(1, "9000000000", "", "", "x", "y", "z")],
+    )
+    rng = random.Random(10)
+    for feed, line in zip(names, (taxi_line, bus_line, framed_line), strict=True):
+        vehicles = (max(rng.randrange(-25, 50), 0) for _ in range(LINES_PER_SCRAMBLED_FILE))
+        texts = (line(str(9_000_000_000 + vehicle)) for vehicle in vehicles)
+        lines = [text.replace("23.4", f"place{place}") for place, text in enumerate(texts)]
+        rows = numbered({names[feed].format(day): lines for day in range(1, 5)})
+        write_table(folder / f"{feed}_lines.parquet", LINE_SCHEMA, rng.sample(rows, len(rows)))
+    return folder
+
+
 def write_text_files(folder: Path, files: Files) -> Path:
     folder.mkdir(parents=True, exist_ok=True)
     for name, lines in files.items():

@@ -17,6 +17,7 @@ from fleetfeed.statements import statement_of
 from tests.support import model
 from tests.support.archives import (
     compact_json,
+    framed_line,
     part_files,
     read_table,
     snapshot,
@@ -269,6 +270,54 @@ def test_an_audit_compares_each_day_with_its_template(run):
     assert_same_rows(run.rows, expected)
 
 
+def tamper_with(folder, damage):
+    parts = part_files(folder)
+    damaged = damage("".join(part.read_text() for part in parts))
+    for part in parts:
+        part.write_text(damaged if part == parts[0] else "")
+        part.with_name(f".{part.name}.crc").unlink()
+
+
+def test_previous_dates_are_counted_in_the_written_lines(spark, tmp_path):
+    source = write_archive(
+        tmp_path / "in",
+        taxi={"FCDGPS_01-06-16.txt": [taxi_line()]},
+        template_files=[("FCDGPS_01-06-16.txt", "taxi")],
+        run_dates=[(1, "taxi", "2016-03-02", None)],
+    )
+    assert backfill.json_feeds_backfill(spark, source, tmp_path).first().n_previous == 0
+    tamper_with(tmp_path / "taxi", lambda text: text.replace("03-02", "03-01"))
+    assert backfill.json_feeds_backfill(spark, source, tmp_path).first().n_previous == 1
+
+
+def test_an_audit_notices_any_change_to_a_framed_day_whatever_its_seed(spark, tmp_path):
+    a, b, c = "1111111111", "2222222222", "3333333333"
+    header = "2016-12-07 09:00:00.000 - /10.0.0.2:4000:"
+    damages = [
+        lambda text: text,
+        lambda text: text.replace(",0,90,", ",999,999,"),
+        lambda text: text.replace("hello", "hullo"),
+        lambda text: text.replace("*end", "*"),
+        lambda text: text.replace("*end", "*e"),
+        lambda text: "".join(text.splitlines(True)[:-1]),
+        lambda text: "".join(text.splitlines(True)[::-1]),
+        lambda text: text.replace(a, "?").replace(b, a).replace("?", b),
+    ]
+    name = "FcdBusProxyMessage.2016-12-07.log"
+    source = write_archive(
+        tmp_path / "in",
+        framed={name: [framed_line(a, b, c), f"{header}*120,{a},now,hello#*end", header]},
+        template_files=[(name, "framed")],
+        run_dates=[(no, "framed", f"2016-03-1{no}", None) for no in range(len(damages))],
+    )
+    backfill.framed_backfill_date_list(spark, source, tmp_path / "out", seed=5)
+    for no, damage in enumerate(damages):
+        tamper_with(tmp_path / "out" / "framed" / f"2016-03-1{no}", damage)
+
+    found = backfill_audit(spark, source, tmp_path / "out").orderBy("target_date").collect()
+    assert [row.intact for row in found] == [True] + [False] * 7
+
+
 def test_an_audit_notices_damaged_days(spark, tmp_path):
     damages = {
         "2016-03-01": (lambda text: text, 0, True),
@@ -286,9 +335,7 @@ def test_an_audit_notices_damaged_days(spark, tmp_path):
     )
     backfill.json_feeds_backfill(spark, source, tmp_path / "out")
     for day, (damage, _, _) in damages.items():
-        (part,) = part_files(tmp_path / "out" / "taxi" / day)
-        part.write_text(damage(part.read_text()))
-        part.with_name(f".{part.name}.crc").unlink()
+        tamper_with(tmp_path / "out" / "taxi" / day, damage)
 
     found = backfill_audit(spark, source, tmp_path / "out").collect()
     verdicts = {str(row.target_date): (row.n_faulty, row.intact) for row in found}

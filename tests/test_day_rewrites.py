@@ -7,9 +7,11 @@ import pytest
 
 from fleetfeed.errors import BadLinesError, CheckFailedError, FleetFeedError, OutputExistsError
 from fleetfeed.feeds import ALL_FEEDS, BUS, FRAMED, TAXI
+from fleetfeed.operators import rewrite
 from fleetfeed.operators.rows import local_table
 from fleetfeed.plans.synthesis import days
 from fleetfeed.plans.synthesis.reconciliation import reconcile, rewrite_reconciliation
+from fleetfeed.sinks.quarantine import quarantine_table
 from fleetfeed.sources.archive import LINE_SCHEMA
 from tests.support import model
 from tests.support.archives import (
@@ -37,7 +39,8 @@ def by_template(rows, archive, feed, output):
     files = grouped((line | rewritten[line["line_id"]] for line in lines), "file_day")
     for day, file in files.items():
         folder = output / feed.name / f"2016-12-02_from_{day}"
-        assert sorted(written_lines(folder)) == sorted(row["out_line"] for row in file)
+        file.sort(key=lambda row: row["line_id"])
+        assert written_lines(folder) == [row["out_line"] for row in file]
         mark = json.loads((folder / "_SYNTHETIC").read_text())
         assert mark["synthetic"] and mark["template_file"] == file[0]["src_file"]
     return files.values()
@@ -123,8 +126,9 @@ def test_a_listed_template_is_drawn_and_its_day_never_overwritten(spark, sample,
     assert snapshot(tmp_path) == before
 
 
-def test_part_files_can_keep_the_templates_order(spark, odd, as_on_large_data, tmp_path):
-    options = {"new_date": NEW_DATE, "template": "FCDGPS_02-06-16.txt", "keep_order": True}
+def test_part_files_keep_the_templates_order(spark, odd, as_on_large_data, monkeypatch, tmp_path):
+    monkeypatch.setattr(rewrite, "MOST_REPORTS_PER_TASK", 100)
+    options = {"new_date": NEW_DATE, "template": "FCDGPS_02-06-16.txt"}
     result = days.make_day(spark, odd, tmp_path, feed=TAXI, **options).orderBy("line_id")
     assert written_lines(tmp_path / "taxi") == [row.out_line for row in result.collect()]
     assert len(part_files(tmp_path / "taxi")) > 1
@@ -151,7 +155,7 @@ def test_a_day_from_a_text_file_with_a_bad_line(spark, tmp_path):
         taxi_line("b", "2016-12-02 08:00:00", vehicleNo="b"),
         taxi_line("a", "2016-01-09 23:59:00", vehicleNo="a"),
     ]
-    (bad,) = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
+    (bad,) = quarantine_table(spark, tmp_path / "out").read().collect()
     assert (bad.src_file, bad.reason, bad.raw_line) == (name, "not_object", "noise")
 
 

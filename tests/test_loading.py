@@ -1,6 +1,7 @@
 """Loads can come in any order, be repeated and be stopped."""
 
 import gzip
+from urllib.parse import quote
 
 import pytest
 
@@ -9,6 +10,7 @@ from fleetfeed.feeds import ALL_FEEDS, TAXI
 from fleetfeed.plans.loading import exports, ingest, merging, text_files
 from fleetfeed.sinks.quarantine import quarantine_table
 from fleetfeed.sinks.tables import StoredTable
+from fleetfeed.sinks.text import write_source_files
 from fleetfeed.sources.archive import Archive
 from fleetfeed.sources.text import LINE_NO_BITS
 from fleetfeed.statements import statement_of
@@ -75,9 +77,36 @@ def test_text_files_are_imported_once(spark, tmp_path):
 def test_exported_files_keep_their_lines_in_order(run):
     for feed in ALL_FEEDS:
         files = grouped(read_table(run.archive, f"{feed.name}_lines"), "src_file")
-        for name in model.dated_files(run.archive, feed):
-            written = written_lines(run.output / "text" / feed.name / name)
-            assert written == [row["raw_line"] for row in files[name]]
+        for name, rows in files.items():
+            written = written_lines(run.output / "text" / feed.name / (quote(name, safe="") or "%"))
+            assert written == [row["raw_line"] for row in rows]
+
+
+def test_an_export_notices_a_reordered_file(spark, monkeypatch, tmp_path):
+    def reverse_and_write(lines, *arguments):
+        return write_source_files(lines.withColumn("line_id", -lines.line_id), *arguments)
+
+    monkeypatch.setattr(text_files, "write_source_files", reverse_and_write)
+    source = write_archive(tmp_path, taxi={FIRST: ["a", "b"], "_both: ways/1": ["a", "b", "a"]})
+    verdicts = text_files.export_text_files(spark, source).select("src_file", "identical")
+    assert dict(verdicts.collect()) == {FIRST: False, "_both: ways/1": True}
+
+
+def test_text_files_never_share_line_ids_and_keep_them_across_imports(spark, tmp_path):
+    # The last two names have the same CRC-32.
+    deliveries = [["351.log", "3367.log", "0351.log", FIRST, "plumless"], ["buckeroo"]]
+    imported, ingested = [], []
+    for names in deliveries:
+        write_text_files(tmp_path / "in" / "taxi", dict.fromkeys(names, [taxi_line()]))
+        text_files.import_text_files(spark, tmp_path / "in", tmp_path / "out", feed=TAXI)
+        table = ingest.taxi_feed_ingest(spark, tmp_path / "in", tmp_path / "out")
+        ingested.append(dict(table.select("line_id", "src_file").collect()))
+        lines = Archive(spark, tmp_path / "out").lines(TAXI)
+        imported.append(dict(lines.select("line_id", "src_file").collect()))
+
+    assert imported == ingested and [*map(len, imported)] == [5, 6]
+    assert imported[0].items() <= imported[1].items()
+    assert Archive(spark, tmp_path / "in").lines(TAXI).select("line_id").distinct().count() == 6
 
 
 def test_loading_a_file_again_replaces_only_its_rows(spark, tmp_path):

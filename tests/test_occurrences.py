@@ -64,6 +64,15 @@ def test_stems_of_a_large_fleet_rule_out_no_id(spark, configure, capsys, images,
     assert replaced(cut) == [model.replace_ids(t, images | {"111111": "<6>"}, None) for t in texts]
 
 
+def test_no_pattern_is_built_per_line(spark, capsys, images, texts):
+    junk = {"x" * length: "junk" for length in range(10, 160)}
+    search, lines = search_and_lines(spark, images | junk, texts)
+    cut = search.cut_at_ids(lines)
+    cut.explain()
+    assert "regexp_replace" not in capsys.readouterr().out
+    assert replaced(cut) == [model.replace_ids(text, images, None) for text in texts]
+
+
 def test_only_whole_tokens_are_replaced(spark, images, texts):
     images = {old: new for old, new in images.items() if old.isalnum()}
     expected = []

@@ -8,12 +8,15 @@ import pytest
 
 from fleetfeed.errors import FleetFeedError
 from fleetfeed.feeds import ALL_FEEDS, FRAMED, TAXI
-from fleetfeed.operators import parsing
+from fleetfeed.operators import parsing, trajectories
 from fleetfeed.operators.calendar import Day
 from fleetfeed.operators.census import take_census
 from fleetfeed.operators.rewrite import SwapRule, rewrite_lines
-from fleetfeed.plans.synthesis.resample import framed_log_resample
-from fleetfeed.session import FILE_SETTINGS, materialize, shared_folder
+from fleetfeed.plans.loading.exports import framed_sorted_export
+from fleetfeed.plans.synthesis.backfill import framed_backfill_date_list
+from fleetfeed.plans.synthesis.resample import framed_log_resample, framed_trajectory_export
+from fleetfeed.session import materialize, shared_folder
+from fleetfeed.sinks import text
 from fleetfeed.sources.archive import Archive
 from tests.support import model
 from tests.support.compare import assert_same_rows, rows_of
@@ -34,7 +37,8 @@ def test_lines_are_multiplied_by_their_dates_after_the_last_shuffle(spark, sampl
     plan = plan_of(rewrite_lines(census, days, SwapRule(seed=1)).select("out_line"), capsys)
 
     assert "Exchange" not in plan[: plan.index("BroadcastHashJoin")]
-    assert plan.count(" Exchange ") == (feed == FRAMED)
+    way_of_the_text, _ = plan.split("FileScan")
+    assert way_of_the_text.count(" Exchange ") == way_of_the_text.count("rangepartitioning") == 1
     assert not any(step in plan for step in ("Python", "NestedLoop", "Cartesian"))
 
 
@@ -69,8 +73,32 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_sessions_own_settings_are_kept(spark, configure, sample):
-    for key in FILE_SETTINGS:
-        configure(key, "7")
-    Archive(spark, sample)
-    assert {spark.conf.get(key) for key in FILE_SETTINGS} == {"7"}
+@pytest.mark.parametrize(
+    ("job", "module", "n_shuffles"),
+    [
+        (framed_sorted_export, text, [1, 0]),
+        (framed_log_resample, text, [2, 0]),
+        # The second shuffle takes only the hours of hot devices.
+        (framed_trajectory_export, trajectories, [1, 1]),
+    ],
+)
+def test_text_is_shuffled_once_to_be_grouped_and_once_to_be_sorted(
+    spark, sample, monkeypatch, capsys, job, module, n_shuffles
+):
+    plans = []
+
+    def explained(rows):
+        plans.append(plan_of(rows, capsys))
+        return materialize(rows)
+
+    monkeypatch.setattr(module, "materialize", explained)
+    plans.append(plan_of(job(spark, sample), capsys))
+    assert [plan.count(" Exchange ") for plan in plans] == n_shuffles
+
+
+def test_a_job_leaves_the_sessions_settings_alone(spark, odd):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.files.openCostInBytes")
+    before = session.conf.getAll
+    framed_backfill_date_list(session, odd).collect()
+    assert session.conf.getAll == before
