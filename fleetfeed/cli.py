@@ -20,7 +20,16 @@ from fleetfeed.plans.loading import exports, ingest, merging, text_files
 from fleetfeed.plans.models import resampling, shifts, speeds, volumes
 from fleetfeed.plans.movement import grid, tracks
 from fleetfeed.plans.quality import copies, estimates, profiles, screening
-from fleetfeed.plans.synthesis import audit, backfill, days, gaps, outages, reconciliation, resample
+from fleetfeed.plans.synthesis import (
+    audit,
+    backfill,
+    days,
+    gaps,
+    load_tests,
+    outages,
+    reconciliation,
+    resample,
+)
 from fleetfeed.session import build_session
 from fleetfeed.sources.archive import LIST_SCHEMAS
 from fleetfeed.streaming import device_state, monitors, replay, rewrites
@@ -32,6 +41,8 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     days.bus_day_rewrite,
     days.framed_day_rewrite,
     days.framed_stamp_shift,
+    load_tests.day_replay_schedule,
+    load_tests.fleet_overlay_day,
     resample.framed_log_resample,
     resample.framed_trajectory_export,
     resample.resample_loss,
