@@ -172,7 +172,8 @@ def _links(fingerprints: DataFrame, ring: _Ring, bucket_size: int) -> DataFrame:
         .agg(F.collect_list("node").alias("members"))
         .where("size(members) > 1")
     )
-    return map_batches(buckets.select("start", "members"), ring.link, _LINKS)
+    # A task that is repeated may choose another forest, so no shuffle may mix the two.
+    return materialize(map_batches(buckets.select("start", "members"), ring.link, _LINKS))
 
 
 def _without_crowds(members: DataFrame, ring: _Ring, bucket_size: int) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 import fleetfeed
-from fleetfeed.llm.support.files import published
 from fleetfeed.session import materialize, output_folder
 from fleetfeed.storage import Storage
 
@@ -31,10 +30,9 @@ def ship_library(spark: SparkSession) -> None:
             for module in sorted(root.rglob("*.py")):
                 archive.writestr(str(module.relative_to(root.parent)), module.read_bytes())
         path = f"{output_folder(spark)}/fleetfeed-tasks.zip"
-        uri = Storage(spark, path).uri(path)
-        with published(uri) as stream:
-            stream.write(content.getvalue())
-        context.addPyFile(uri)
+        storage = Storage(spark, path)
+        storage.write_bytes(path, content.getvalue())
+        context.addPyFile(storage.uri(path))
         _shipped_to.add(context.applicationId)
 
 
