@@ -36,6 +36,9 @@ BYTES_PER_BUCKET = 1 << 23
 # An anchor that one batch holds so often counts as shared at once, and spares its bucket the load.
 CROWD = 8
 
+# Sorting a shard takes about twenty times its size in spill space, so shards are kept small.
+SHARDS_PER_PARTITION = 2
+
 _DOCUMENT = ["place", "text_key"]
 _PARCELS = pa.schema({"bucket": pa.int64(), "text_keys": pa.binary(), "anchors": pa.binary()})
 _CUT = pa.struct(
@@ -191,7 +194,7 @@ def _repeated_spans(texts: DataFrame, suspects: DataFrame, window: int, block: i
     to_cut = texts.select(*_DOCUMENT, "content").join(suspects.hint("merge"), _DOCUMENT)
     shards = (
         map_batches(to_cut, cut, FRAGMENTS)
-        .repartition(shuffle_partitions(texts.sparkSession), "route")
+        .repartition(SHARDS_PER_PARTITION * shuffle_partitions(texts.sparkSession), "route")
         .sortWithinPartitions("route")
     )
     return map_batches(shards, partial(shard.repeated_spans, window=window, block=block), SPANS)

@@ -1,8 +1,8 @@
 """Cutting texts into fragments such that equal windows always meet in one shard.
 
-A *window* is a string of the least length that counts as a repeat. Its *anchor* is the smallest
-hash among the shorter strings inside it (a minimiser), so it depends on the window's content alone.
-Neighbouring windows mostly share their anchor, and a *fragment* is the text under such a run.
+A *window* is a string of the least length that counts as a repeat. Its *anchor* is the hash of a
+part of it, which is chosen by the window's content alone. Neighbouring windows mostly choose the
+same part, and a *fragment* is the text under such a run of windows.
 """
 
 from collections.abc import Iterator
@@ -16,6 +16,10 @@ from fleetfeed.llm.support import arrays
 
 WINDOWS_AT_ONCE = 1 << 15
 
+# The length of the strings whose hashes choose a window's anchor.
+_PICKER_BYTES = 7
+_MULTIPLIER = 0x9E3779B97F4A7C15
+
 # A document's `place` is its id, and `text_key` a hash of its text. A span is a range of its bytes.
 SPANS = pa.schema(dict.fromkeys(["place", "text_key", "start", "stop"], pa.int64()))
 
@@ -35,30 +39,47 @@ class Runs(NamedTuple):
         return Runs(*(column[which] for column in self))
 
 
-def _hashes(data: np.ndarray, starts: np.ndarray | slice, length: int) -> np.ndarray:
+def _hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """A hash of the `length` bytes at each of `starts`, taken eight at a time."""
     words, state = arrays.at_every_byte(data, "<u8"), np.uint64(0)
     for skip in (*range(0, length - 8, 8), length - 8):
-        state = (state ^ words[skip:][starts]) * np.uint64(0x9E3779B97F4A7C15)
+        state = (state ^ words[skip:][starts]) * np.uint64(_MULTIPLIER)
         state ^= state >> 29
-    return state
+    return arrays.mixed(state)
+
+
+def _anchor_starts(data: np.ndarray, n_windows: int, choices: int) -> np.ndarray:
+    """Where each window's anchor starts, which is at one of its first `choices` bytes.
+
+    The place of the smallest short hash in the window decides, modulo `choices`. That gives long
+    anchors, which seldom agree by chance, and yet long runs (Groot Koerkamp and Pibiri, "The
+    mod-minimizer", 2024).
+    """
+    pickers = arrays.at_every_byte(np.append(data, np.uint8(0)), "<u8") << 64 - 8 * _PICKER_BYTES
+    least = pickers * np.uint64(_MULTIPLIER) >> 16 << 16 | np.arange(len(pickers), dtype=np.uint64)
+    covered = 1
+    while covered < 2 * choices:
+        step = min(covered, 2 * choices - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    place = (least[:n_windows] & 0xFFFF).astype(np.int32)
+    return place - np.int32(choices) * (place - np.arange(n_windows, dtype=np.int32) >= choices)
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> Runs:
     """All windows of the texts between `offsets`, in runs of one anchor and of bounded length."""
-    gram = max(8, window // 16 * 8)
-    choices = window - gram + 1
+    choices = (window - _PICKER_BYTES + 1) // 2
     starts, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for strip in arrays.strips(len(data) - window + 1, WINDOWS_AT_ONCE):
-        least, covered = _hashes(data, slice(strip.start, strip.stop + choices - 1), gram), 1
-        while covered < choices:
-            step = min(covered, choices - covered)
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        begins = arrays.changes(least)
-        begins[offsets[slice(*offsets.searchsorted([strip.start, strip.stop]))] - strip.start] = True
-        found = np.flatnonzero(begins)
-        starts.append(strip.start + found)
-        anchors.append(arrays.mixed(least[found]))
+        part = data[strip.start : strip.stop + window - 1]
+        chosen = _anchor_starts(part, strip.stop - strip.start, choices)
+        first, last = offsets.searchsorted([strip.start, strip.stop])
+        opens_text = np.zeros(len(chosen), bool)
+        opens_text[offsets[first:last] - strip.start] = True
+        found = np.flatnonzero(arrays.changes(chosen) | opens_text)
+        hashes = _hashes(part, chosen[found], choices + _PICKER_BYTES)
+        begins = arrays.changes(hashes) | opens_text[found]
+        starts.append(strip.start + found[begins])
+        anchors.append(hashes[begins])
     start, anchor = np.concatenate(starts), np.concatenate(anchors)
 
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(start.searchsorted(offsets)))
@@ -73,7 +94,7 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> Runs:
 def as_single_windows(runs: Runs, data: np.ndarray, window: int) -> Runs:
     """Each window as a run of its own, anchored by all its bytes, which spreads a hot anchor."""
     start = arrays.ranges(runs.start, runs.n_windows)
-    anchor = arrays.mixed(_hashes(data, start, window))
+    anchor = _hashes(data, start, window)
     return Runs(np.repeat(runs.text, runs.n_windows), start, np.ones_like(start), anchor)
 
 

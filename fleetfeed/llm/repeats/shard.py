@@ -19,7 +19,8 @@ def repeated_spans(
 ) -> Iterator[pa.RecordBatch]:
     """The spans of a shard's fragments that lie under a window of an earlier document.
 
-    The fragments stream to disk, end to end. Nothing but blocks of them is ever held in memory.
+    The fragments come sorted by route and stream to disk, end to end. Nothing but blocks of them
+    is ever held in memory.
     """
     text, holders, origins = Tape(np.uint8), Tape(np.int64), Tape(np.int64)
     for batch in batches:
@@ -27,6 +28,12 @@ def repeated_spans(
         fragments, copies = split_off_copies(batch.drop_null())
         yield copies
 
+        # A fragment that is now alone on its route has nothing left to be compared with.
+        is_new = arrays.changes(fragments["route"].to_numpy())
+        is_alone = is_new & np.roll(is_new, -1)
+        is_alone[:1] = is_alone[-1:] = False
+        fragments = fragments.filter(~is_alone)
+
         coded = fragments["content"].dictionary_encode()
         data, offsets = arrays.bytes_of(coded.dictionary)
         place, text_key, start, stop = (fragments[name].to_numpy() for name in SPANS.names)
