@@ -23,8 +23,8 @@ from fleetfeed.llm.language_model.vocabulary import (
     END,
     UNKNOWN,
     Block,
-    DraftCorpus,
     WordCounts,
+    tokenised,
     word_counts,
 )
 from fleetfeed.llm.support import arrays, files
@@ -135,10 +135,10 @@ def train_and_score(
     spark = docs.sparkSession
     storage = Storage(spark, folder)
     storage.require_absent(folder)
-    draft = DraftCorpus(docs, held_out)
-    draft.vocabulary().write.parquet(f"{folder}/vocabulary")
-    vocabulary = spark.read.parquet(f"{folder}/vocabulary")
-    blocks, words = draft.coded(vocabulary), word_counts(vocabulary)
+    with tokenised(docs, held_out) as draft:
+        draft.vocabulary().write.parquet(f"{folder}/vocabulary")
+        vocabulary = spark.read.parquet(f"{folder}/vocabulary")
+        blocks, words = draft.coded(vocabulary), word_counts(vocabulary)
 
     n_shards = max(math.ceil(words.n_tokens / shard_tokens), 1)
     sharding = Sharding(n_shards, shard_tokens, _frequent_bigrams(blocks, words, shard_tokens))
@@ -151,7 +151,8 @@ def train_and_score(
 def score_documents(docs: DataFrame, folder: str) -> DataFrame:
     """Score texts with the model in `folder`, as `train_and_score` does those that it holds out."""
     spark = docs.sparkSession
-    blocks = DraftCorpus(docs, F.lit(True)).coded(spark.read.parquet(f"{folder}/vocabulary"))
+    with tokenised(docs, F.lit(True)) as draft:
+        blocks = draft.coded(spark.read.parquet(f"{folder}/vocabulary"))
     return _scores(blocks, LanguageModel.load(spark, folder))
 
 

@@ -7,6 +7,7 @@ by bucket, to be counted and to fetch their ids. Ids are given in order of falli
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -22,7 +23,8 @@ from fleetfeed.llm.support import arrays
 from fleetfeed.llm.support.columns import text_bytes
 from fleetfeed.llm.support.tasks import column_function, conclude, map_batches
 from fleetfeed.operators.ordering import number_rows
-from fleetfeed.session import materialize, shuffle_partitions
+from fleetfeed.session import shared_folder, shuffle_partitions
+from fleetfeed.storage import Storage
 
 # The end of a text, which is also what stands before its first word. It is spelt as no word can be.
 END, END_SPELLING = 0, b""
@@ -80,19 +82,29 @@ class Block(NamedTuple):
                 yield cls(row["block"].as_py(), *documents, np.cumsum(gaps), codes)
 
 
+@contextmanager
+def tokenised(docs: DataFrame, held_out: Column) -> Iterator["DraftCorpus"]:
+    """The texts as a draft in the shared folder. It is large, and so is removed afterwards."""
+    spark = docs.sparkSession
+    folder, n_buckets = shared_folder(spark), shuffle_partitions(spark)
+    texts = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        text_bytes().alias("content"),
+    )
+    drafts = map_batches(texts, partial(_draft_blocks, n_buckets=n_buckets), _DRAFTS)
+    drafts = drafts.withColumn("block", F.monotonically_increasing_id())
+    with Storage(spark, folder).staging_folder(folder) as staging:
+        drafts.write.option("parquet.enable.dictionary", False).parquet(f"{staging}/drafts")
+        yield DraftCorpus(spark.read.parquet(f"{staging}/drafts"), n_buckets)
+
+
 class DraftCorpus:
     """Tokenised texts that have no corpus-wide ids yet."""
 
-    def __init__(self, docs: DataFrame, held_out: Column):
-        self._n_buckets = shuffle_partitions(docs.sparkSession)
-        texts = docs.select(
-            F.col("doc_id").cast("long").alias("doc_id"),
-            F.coalesce(held_out, F.lit(False)).alias("held_out"),
-            text_bytes().alias("content"),
-        )
-        drafts = map_batches(texts, partial(_draft_blocks, n_buckets=self._n_buckets), _DRAFTS)
-        self._drafts = materialize(drafts.withColumn("block", F.monotonically_increasing_id()))
-        self._parcels = self._drafts.select("block", F.inline("parcels"))
+    def __init__(self, drafts: DataFrame, n_buckets: int):
+        self._drafts, self._n_buckets = drafts, n_buckets
+        self._parcels = drafts.select("block", F.inline("parcels"))
 
     def vocabulary(self) -> DataFrame:
         """Each `word` of the texts that are not held out, with its `count` and its `word_id`."""
@@ -133,7 +145,7 @@ def word_counts(vocabulary: DataFrame) -> WordCounts:
         .agg(F.min("word_id").alias("first_id"), F.count("*").alias("n_types"))
         .toArrow()
     )
-    first_ids, counts, n_types = (steps[name].to_numpy() for name in ("first_id", "count", "n_types"))
+    counts, _, first_ids, n_types = (column.to_numpy() for column in steps.columns)
     totals = int(counts @ n_types), int(n_types.sum())
     first_ids, order = np.unique(np.append(first_ids, [END, UNKNOWN]), return_index=True)
     return WordCounts(first_ids, np.append(counts, [0, 0])[order], *totals)
