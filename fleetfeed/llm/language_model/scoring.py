@@ -163,14 +163,19 @@ def document_scores(spark: SparkSession, sf_dir: str, output: str | None = None)
     return train_and_score(read_texts(spark, sf_dir), folder, held_out)
 
 
-def _trigrams(block: Block, training_only: bool) -> Trigrams:
-    """Each token with the two before it and the number of its document in the block."""
-    ids, document = block.ids[block.codes], np.repeat(np.arange(len(block.lengths)), block.lengths)
-    if training_only:
-        is_training = ~block.held_out[document]
-        ids, document = ids[is_training], document[is_training]
-    ids = np.append([END, END], ids)
-    return Trigrams(ids[2:], ids[1:-1], np.where(ids[1:-1] == END, END, ids[:-2]), document)
+def _trigrams(
+    batches: Iterator[pa.RecordBatch], training_only: bool
+) -> Iterator[tuple[int, Trigrams]]:
+    """A block's number, and some of its tokens with the two before each and its document."""
+    for block in Block.all_in(batches):
+        document = np.repeat(np.arange(len(block.lengths), dtype=np.int32), block.lengths)
+        is_wanted = ~block.held_out[document] if training_only else slice(None)
+        ids = np.append([END, END], block.ids[block.codes[is_wanted]])
+        document = document[is_wanted]
+        for strip in arrays.strips(len(document), TRIGRAMS_AT_ONCE):
+            word, before, earlier = (ids[skip:][strip] for skip in (2, 1, 0))
+            earlier = np.where(before == END, END, earlier)
+            yield block.number, Trigrams(word, before, earlier, document[strip])
 
 
 def _frequent_bigrams(blocks: DataFrame, words: WordCounts, least: int) -> dict[tuple, int]:
@@ -181,8 +186,7 @@ def _frequent_bigrams(blocks: DataFrame, words: WordCounts, least: int) -> dict[
     first_rare = words.first_ids[rare_steps].min(initial=np.iinfo(np.int64).max)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in Block.all_in(batches):
-            rows = _trigrams(block, training_only=True)
+        for _, rows in _trigrams(batches, training_only=True):
             word, before, *_ = rows.take(np.maximum(rows.word, rows.before) < first_rare)
             word, before, _, n = Trigrams(word, before, 0 * word, np.ones_like(word)).summed()
             yield pa.record_batch([word, before, n], _BIGRAMS)
@@ -225,10 +229,9 @@ def _build_tries(blocks: DataFrame, model: LanguageModel) -> None:
     """Write a trie for every shard, also for one that no trigram belongs to."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in Block.all_in(batches):
-            rows = _trigrams(block, training_only=True)
+        for block, rows in _trigrams(batches, training_only=True):
             counted = rows._replace(number=np.ones_like(rows.word)).summed()
-            yield _parcels(counted, model.sharding, block.number)
+            yield _parcels(counted, model.sharding, block)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, loads in groupby(_deliveries(batches), itemgetter(0)):
@@ -252,9 +255,8 @@ def _scores(blocks: DataFrame, model: LanguageModel) -> DataFrame:
     n_tasks, words = shuffle_partitions(blocks.sparkSession), model.words
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in Block.all_in(batches):
-            tokens = _trigrams(block, training_only=False)
-            yield _parcels(tokens, model.sharding, block.number, n_tasks)
+        for block, tokens in _trigrams(batches, training_only=False):
+            yield _parcels(tokens, model.sharding, block, n_tasks)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, loads in groupby(_deliveries(batches), itemgetter(0)):

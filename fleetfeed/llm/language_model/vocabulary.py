@@ -5,7 +5,6 @@ a block of texts against the block's own dictionary. Only the dictionaries are s
 by bucket, to be counted and to fetch their ids. Ids are given in order of falling count.
 """
 
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass

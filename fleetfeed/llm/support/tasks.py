@@ -43,7 +43,12 @@ def map_batches(
 ) -> DataFrame:
     """Apply `function` to the stream of Arrow batches of each partition."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, from_arrow_schema(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
+    return rows.mapInArrow(apply, from_arrow_schema(schema))
 
 
 def column_function(
@@ -56,10 +61,17 @@ def column_function(
         for values in batches:
             for part in function(values):
                 yield part.cast(result)
+        _release_memory()
 
     return F.arrow_udf(apply, from_arrow_type(result))
 
 
+def _release_memory() -> None:
+    """A worker outlives its task. Arrow and numpy would each hold on to their own peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def conclude(rows: DataFrame) -> DataFrame:
     """Store `rows` in the shared folder, and free the disk of the shuffles that led to them."""
     stored = materialize(rows)
