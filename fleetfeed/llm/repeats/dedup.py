@@ -26,6 +26,7 @@ from fleetfeed.llm.support import arrays
 from fleetfeed.llm.support.columns import boxed, quoted, read_texts, text_bytes, unboxed
 from fleetfeed.llm.support.tasks import column_function, conclude, map_batches
 from fleetfeed.operators.lookup import LookupTable
+from fleetfeed.operators.rows import evaluated_once
 from fleetfeed.operators.skew import hot_keys
 from fleetfeed.session import materialize, materialize_measured, shuffle_partitions
 
@@ -102,8 +103,9 @@ def remove_repeats(
     cut = column_function(docs.sparkSession, _cut_out, _CUT)
     to_cut = F.struct(F.expr("if(cuts IS NULL, NULL, content) AS content"), "cuts")
     kept_bytes = F.coalesce("cut.kept_bytes", "content")
+    with_cuts = rows.join(cuts.hint("merge"), _DOCUMENT, "left")
     return unboxed(
-        rows.join(cuts.hint("merge"), _DOCUMENT, "left").withColumn("cut", cut(to_cut)),
+        with_cuts.select("*", evaluated_once({"cut": cut(to_cut)})),
         "n_bytes",
         text=F.when(F.col("has_text"), F.coalesce("cut.kept_text", kept_bytes.cast("string"))),
         kept_bytes=kept_bytes,
