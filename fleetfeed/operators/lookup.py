@@ -7,6 +7,7 @@ from typing import Any, Literal, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from fleetfeed.operators.skew import hot_keys
 from fleetfeed.session import materialize_measured
@@ -24,6 +25,16 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def _bytes_of(column: StructField) -> str:
+    """SQL for about the room that a value takes in a row. Only nested values are spelt out."""
+    kind = column.dataType.typeName()
+    if kind in ("array", "map", "struct"):
+        return f"8L + coalesce(octet_length(to_json(`{column.name}`)), 0)"
+    if kind in ("string", "binary"):
+        return f"8L + coalesce(octet_length(`{column.name}`), 0)"
+    return "8L"
+
+
 @dataclass(frozen=True)
 class LookupTable:
     """A table that has been computed and measured, so that its joins can be chosen by size.
@@ -39,7 +50,7 @@ class LookupTable:
     @classmethod
     def of(cls, entries: DataFrame, **measures: Column) -> Self:
         """Compute `entries`, and evaluate the aggregates `measures` on the way."""
-        size = F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")
+        size = F.expr(f"coalesce(sum({' + '.join(map(_bytes_of, entries.schema))}), 0)")
         stored, values = materialize_measured(entries, n_bytes=size, **measures)
         return cls(stored, values["n_bytes"] <= broadcast_limit(entries.sparkSession), values)
 
