@@ -1,8 +1,8 @@
 """Operators that prepare a text corpus for training a language model.
 
-Document operators take a DataFrame with `doc_id` and `text`. Those that annotate documents return
-every input row once, repeated rows included, with all its columns. An input column that has the
-name of a result column is replaced by it; no other name is special.
+Document operators take a DataFrame with an integer `doc_id` and a `text`. Those that annotate
+documents return every input row once, repeated rows included, with all its columns. An input column
+that has the name of a result column is replaced by it; no other name is special.
 
 Nothing else in the library depends on this package.
 """
