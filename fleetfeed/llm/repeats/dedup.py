@@ -40,6 +40,9 @@ CROWD = 8
 # Sorting a shard takes about twenty times its size in spill space, so shards are kept small.
 SHARDS_PER_PARTITION = 2
 
+# What a bucket knows about one text's anchor.
+_UNDECIDED, _SHARED, _ANSWERED = range(3)
+
 _DOCUMENT = ["place", "text_key"]
 _PARCELS = pa.schema({"bucket": pa.int64(), "text_keys": pa.binary(), "anchors": pa.binary()})
 _CUT = pa.struct(
@@ -59,7 +62,8 @@ def remove_repeats(
     Strings are judged on the input and never cross documents. Replaces `text` by what is left,
     without any character that lost a byte. Adds `kept_bytes` (exactly what is left), `n_bytes`
     (the size before) and `removed` (the maximal runs cut, as `start` and `stop`). A task sorts
-    `block` suffixes at a time; the result does not depend on it.
+    `block` suffixes at a time; the result does not depend on it. `docs` is read four times, and
+    should be a stored table.
 
     A null text counts as empty and stays null. A text of any length counts whole. Rows with the
     same id, such as repeated rows, take nothing from each other. A null id counts as the largest
@@ -133,22 +137,23 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _shared_anchors(texts: DataFrame, n_bytes: int, window: int) -> DataFrame:
     """For each `text_key`, at least those of its `anchors` that another text has as well."""
     n_buckets = max(math.ceil(n_bytes / BYTES_PER_BUCKET), shuffle_partitions(texts.sparkSession))
-    posted = partial(_post_anchors, n_buckets=n_buckets, window=window)
+    posted = partial(post_anchors, n_buckets=n_buckets, window=window)
     return (
         map_batches(texts.select("text_key", "content"), posted, _PARCELS)
         .groupBy("bucket")
-        .applyInArrow(_compare_anchors, "text_key long, anchors array<int>")
+        .applyInArrow(compare_anchors, "text_key long, anchors array<int>")
         .repartition("text_key")
         .groupBy("text_key")
         .agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
     )
 
 
-def _post_anchors(
+def post_anchors(
     batches: Iterator[pa.RecordBatch], n_buckets: int, window: int
 ) -> Iterator[pa.RecordBatch]:
     """One parcel per bucket. An anchor's high half picks the bucket, and its low half is sent."""
-    for batch in _slices(batches):
+    for rows in _slices(batches):
+        batch = rows.take(np.unique(rows["text_key"], return_index=True)[1])
         runs = fragments.anchored_runs(*arrays.bytes_of(batch["content"]), window)
         text_keys, label = batch["text_key"].to_numpy(), runs.anchor.astype(np.uint32)
         order = arrays.stable_order(label)
@@ -169,23 +174,28 @@ def _post_anchors(
         yield pa.record_batch([*zip(*parcels, strict=True)], _PARCELS)
 
 
-def _compare_anchors(parcels: pa.Table) -> pa.Table:
-    label, flags = np.hstack([arrays.unsqueezed(part) for part in parcels["anchors"].to_pylist()])
-    senders = np.frombuffer(b"".join(parcels["text_keys"].to_pylist()), np.int64)
-    text_key = senders[np.cumsum(flags & 1) - 1]
-
-    order = arrays.stable_order(label)
-    is_first = arrays.changes(label[order])
-    group = np.cumsum(is_first) - 1
-    has_two_texts = np.zeros(len(order), bool)
-    has_two_texts[group[arrays.changes(text_key[order]) & ~is_first]] = True
-    is_shared = flags >= 2
-    is_shared[order[has_two_texts[group]]] = True
-
-    text_key, label = text_key[is_shared], label[is_shared].astype(np.int32)
-    bounds = arrays.run_bounds(text_key)
-    anchors = arrays.list_array(label, bounds)
-    return pa.table({"text_key": text_key[bounds[:-1]], "anchors": anchors})
+def compare_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tell the texts which of a bucket's anchors are shared. One entry per anchor is remembered."""
+    remembered = np.zeros((3, 0), np.int64)
+    for parcels in fragments.gathered(batches, BYTES_AT_ONCE):
+        label, flags = np.hstack([*map(arrays.unsqueezed, parcels["anchors"].to_pylist())])
+        senders = np.frombuffer(b"".join(parcels["text_keys"].to_pylist()), np.int64)
+        state = np.where(flags >= 2, _SHARED, _UNDECIDED)
+        entries = np.hstack([remembered, [label, senders[np.cumsum(flags & 1) - 1], state]])
+        label, text_key, state = entries.take(arrays.stable_order(entries[0]), axis=1)
+
+        is_first = arrays.changes(label)
+        is_proof = (arrays.changes(text_key) & ~is_first) | (state != _UNDECIDED)
+        group = np.cumsum(is_first) - 1
+        is_shared = np.bincount(group[is_proof], minlength=len(group))[group] > 0
+        remembered = np.stack([label, text_key, _ANSWERED * is_shared])[:, is_first]
+
+        news = np.flatnonzero(is_shared & (state != _ANSWERED))
+        news = news[np.argsort(text_key[news], kind="stable")]
+        news = news[arrays.changes(text_key[news], label[news])]
+        bounds = arrays.run_bounds(text_key[news])
+        anchors = arrays.list_array(label[news].astype(np.int32), bounds)
+        yield pa.record_batch({"text_key": text_key[news[bounds[:-1]]], "anchors": anchors})
 
 
 def _repeated_spans(texts: DataFrame, suspects: DataFrame, window: int, block: int) -> DataFrame:

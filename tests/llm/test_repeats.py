@@ -7,10 +7,12 @@ from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fleetfeed.llm.repeats import dedup
 from fleetfeed.llm.repeats.dedup import remove_repeats, repeat_removals
 from fleetfeed.llm.repeats.fragments import anchored_runs
 from fleetfeed.llm.repeats.induced_sort import SuffixQueue, sort_suffixes
@@ -93,6 +95,20 @@ def test_every_window_lies_in_one_run_and_equal_windows_share_their_anchor():
     assert len(set(zip(windows, anchors, strict=True))) == len(set(windows))
 
 
+def test_a_bucket_finds_shared_anchors_across_loads_and_ignores_copies(monkeypatch):
+    monkeypatch.setattr(dedup, "BYTES_AT_ONCE", 1)
+    texts = {1: prose(1), 2: prose(2), 3: prose(1) + "!"}
+    batches = (
+        pa.record_batch({"text_key": [key] * 20, "content": [texts[key].encode()] * 20})
+        for key in (1, 2, 3)
+    )
+    parcels = dedup.post_anchors(batches, n_buckets=1, window=50)
+    answers = pa.Table.from_batches(dedup.compare_anchors(parcels)).to_pylist()
+    (first,) = (row["anchors"] for row in answers if row["text_key"] == 1)
+    assert {row["text_key"] for row in answers} == {1, 3}
+    assert all(row["anchors"] == first for row in answers) and len(first) > len(texts[1]) / 30
+
+
 def test_the_query_agrees_with_brute_force(spark, corpus, corpus_documents):
     expected = [
         (doc_id, size, size - len(kept), len(runs), sha256(kept).hexdigest())
