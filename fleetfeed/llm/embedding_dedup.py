@@ -99,7 +99,8 @@ def _matrices(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
     Rows are scaled by a power of two, which is exact and keeps their squares finite.
     """
-    for length, indexes in arrays.grouped_indexes(vectors.value_lengths().to_numpy()):
+    lengths, order, bounds = arrays.grouped(vectors.value_lengths().to_numpy())
+    for length, indexes in zip(lengths, np.split(order, bounds[1:-1]), strict=True):
         matrix = vectors.take(indexes).flatten().to_numpy().astype(float).reshape(-1, length)
         yield indexes, np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 

@@ -8,8 +8,9 @@ its shard's file into memory and sends back one sum per document.
 import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import groupby
+from dataclasses import asdict, dataclass
+from functools import cached_property
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import Self
 
@@ -27,17 +28,18 @@ from fleetfeed.llm.language_model.vocabulary import (
     tokenised,
     word_counts,
 )
-from fleetfeed.llm.support import arrays, files
+from fleetfeed.llm.support import arrays, files, parcels
 from fleetfeed.llm.support.columns import read_texts
 from fleetfeed.llm.support.tasks import conclude, map_batches
 from fleetfeed.session import output_folder, shuffle_partitions
 from fleetfeed.storage import Storage
 
-# Trigrams that a task sums up, or looks up, at a time.
+# A task sends so many trigrams at a time, and opens parcels of so many bytes at a time.
 TRIGRAMS_AT_ONCE = 1 << 19
+LOAD_BYTES = 5 << 20
 
 _PARCELS = pa.schema(dict.fromkeys(["shard", "lane", "block"], pa.int64()) | {"rows": pa.binary()})
-_ANSWERS = pa.schema({"block": pa.int64(), "least": pa.int64(), "costs": pa.binary()})
+_ANSWERS = pa.schema({"block": pa.int64(), "costs": pa.binary()})
 _BIGRAMS = pa.schema({"word": pa.int64(), "before": pa.int64(), "count": pa.int64()})
 _BASE = pa.schema(
     {"block": pa.int64(), "n_known": pa.list_(pa.int64()), "base_score": pa.list_(pa.float64())}
@@ -57,30 +59,32 @@ class Sharding:
     split_bigrams: dict[tuple[int, int], int]
 
     def shards(self, rows: Trigrams) -> np.ndarray:
-        home = _bigram_hash(rows.word, rows.before)
-        shards = (home % self.n_shards).astype(np.int64)
+        hashes = _bigram_hash(rows.word, rows.before)
+        shards = hashes % self.n_shards
         if self.split_bigrams:
-            word, before, n_parts = self._splits()
-            order = np.argsort(_bigram_hash(word, before))
-            match = order.take(_bigram_hash(word, before)[order].searchsorted(home), mode="clip")
+            split_hashes, word, before, n_parts = self._splits
+            match = np.minimum(split_hashes.searchsorted(hashes), len(word) - 1)
             hot = np.flatnonzero((word[match] == rows.word) & (before[match] == rows.before))
             shards[hot] = (shards[hot] + rows.earlier[hot] % n_parts[match[hot]]) % self.n_shards
         return shards
 
     def split_bigrams_in(self, shard: int) -> dict[tuple[int, int], int]:
-        word, before, n_parts = self._splits()
-        home = (_bigram_hash(word, before) % self.n_shards).astype(np.int64)
-        is_here = (shard - home) % self.n_shards < n_parts
+        hashes, word, before, n_parts = self._splits
+        is_here = (shard - hashes) % self.n_shards < n_parts
         bigrams = zip(word[is_here].tolist(), before[is_here].tolist(), strict=True)
         return {bigram: self.split_bigrams[bigram] for bigram in bigrams}
 
+    @cached_property
     def _splits(self) -> np.ndarray:
+        """The split bigrams' hashes, in order, with their words and their numbers of parts."""
         rows = [(*pair, math.ceil(n / self.shard_tokens)) for pair, n in self.split_bigrams.items()]
-        return np.array(rows, np.int64).reshape(-1, 3).T
+        word, before, n_parts = np.array(rows, np.int64).reshape(-1, 3).T
+        hashes = _bigram_hash(word, before)
+        return np.stack([hashes, word, before, n_parts]).take(np.argsort(hashes), axis=1)
 
 
 def _bigram_hash(word: np.ndarray, before: np.ndarray) -> np.ndarray:
-    return arrays.mixed(word * 0x1_0000_000F + before)
+    return (arrays.mixed(word * 0x1_0000_000F + before) >> 1).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -106,7 +110,7 @@ class LanguageModel:
 
     def description(self) -> str:
         splits = [(*bigram, count) for bigram, count in self.sharding.split_bigrams.items()]
-        settings = vars(self.sharding) | {"smoothing": self.smoothing._asdict()}
+        settings = asdict(self.sharding) | {"smoothing": self.smoothing._asdict()}
         return json.dumps(settings | {"split_bigrams": splits})
 
     def trie_uri(self, shard: int) -> str:
@@ -195,34 +199,45 @@ def _frequent_bigrams(blocks: DataFrame, words: WordCounts, least: int) -> dict[
     return {(word, before): n for word, before, n in totals.where(totals[2] > least).collect()}
 
 
-def _parcels(rows: Trigrams, sharding: Sharding, block: int, n_tasks: int = 1) -> pa.RecordBatch:
-    """One parcel per shard. A shard with more than a task's share of the rows gets more lanes."""
-    parcels = []
-    for shard, members in arrays.grouped_indexes(sharding.shards(rows)):
-        lane = hash((block, shard)) % math.ceil(n_tasks * len(members) / len(rows.word))
-        content = arrays.squeezed(*rows.take(members))
-        parcels.append({"shard": shard, "lane": lane, "block": block, "rows": content})
-    return pa.RecordBatch.from_pylist(parcels, _PARCELS)
+def _parcels(
+    rows: Trigrams, rising: str, sharding: Sharding, block: int, n_tasks: int = 1
+) -> pa.RecordBatch:
+    """One parcel per shard. A shard with more than a task's share of the rows gets more lanes.
 
+    The rows must be sorted by the field `rising`.
+    """
+    shards, order, bounds = arrays.grouped(sharding.shards(rows))
+    n_lanes = np.ceil(n_tasks * np.diff(bounds) / len(order)).astype(np.int64)
+    rows = rows.take(order)
+    rows = rows._replace(**{rising: parcels.as_gaps(getattr(rows, rising), bounds)})
+    address = [shards, _bigram_hash(shards, block) % n_lanes, np.full(len(shards), block)]
+    return pa.record_batch([*address, parcels.packed(bounds, *rows)], _PARCELS)
+
+
+def _by_shard(posted: DataFrame) -> DataFrame:
+    n_tasks = shuffle_partitions(posted.sparkSession)
+    return posted.repartition(n_tasks, "shard", "lane").sortWithinPartitions("shard")
+
+
+def _deliveries(
+    batches: Iterator[pa.RecordBatch], rising: str
+) -> Iterator[tuple[int, Iterator[tuple[np.ndarray, Trigrams]]]]:
+    """Each shard with its opened `_parcels`, in loads of bounded size. Each row has its block."""
 
-def _by_shard(parcels: DataFrame) -> DataFrame:
-    n_tasks = shuffle_partitions(parcels.sparkSession)
-    return parcels.repartition(n_tasks, "shard", "lane").sortWithinPartitions("shard")
+    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            shards = batch["shard"].to_numpy()
+            for start, stop in pairwise(arrays.run_bounds(shards)):
+                yield int(shards[start]), batch[start:stop]
 
+    def opened(load: pa.RecordBatch) -> tuple[np.ndarray, Trigrams]:
+        columns, bounds = parcels.opened(load["rows"], len(Trigrams._fields))
+        rows = Trigrams(*np.ascontiguousarray(columns))
+        rows = rows._replace(**{rising: parcels.from_gaps(getattr(rows, rising), bounds)})
+        return np.repeat(load["block"].to_numpy(), np.diff(bounds)), rows
 
-def _deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[int], list]]:
-    """Opened parcels of one shard at a time, with their blocks, in loads of bounded size."""
-    rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-    for shard, parcels in groupby(rows, itemgetter("shard")):
-        blocks, contents, size = [], [], 0
-        for parcel in parcels:
-            if size >= TRIGRAMS_AT_ONCE:
-                yield shard, blocks, contents
-                blocks, contents, size = [], [], 0
-            blocks.append(parcel["block"])
-            contents.append(arrays.unsqueezed(parcel["rows"]))
-            size += contents[-1].shape[1]
-        yield shard, blocks, contents
+    for shard, parts in groupby(runs(), itemgetter(0)):
+        yield shard, map(opened, parcels.in_loads(map(itemgetter(1), parts), "rows", LOAD_BYTES))
 
 
 def _build_tries(blocks: DataFrame, model: LanguageModel) -> None:
@@ -231,24 +246,23 @@ def _build_tries(blocks: DataFrame, model: LanguageModel) -> None:
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows in _trigrams(batches, training_only=True):
             counted = rows._replace(number=np.ones_like(rows.word)).summed()
-            yield _parcels(counted, model.sharding, block)
+            yield _parcels(counted, "word", model.sharding, block)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, loads in groupby(_deliveries(batches), itemgetter(0)):
+        for shard, loads in _deliveries(batches, "word"):
             # Each part of a split bigram must know it, even a part that has none of its trigrams.
             splits = model.sharding.split_bigrams_in(shard)
             counted = np.array([(*pair, UNKNOWN, 0) for pair in splits], np.int64).reshape(-1, 4).T
-            for _, _, contents in loads:
-                counted = Trigrams(*np.hstack([counted, *contents])).summed()
+            for _, rows in loads:
+                counted = Trigrams(*np.hstack([counted, rows])).summed()
             with files.published(model.trie_uri(shard)) as stream:
                 stream.write(build_trie(counted, model.words, splits, model.smoothing))
             yield pa.record_batch({"shard": [shard]})
 
-    nothing = F.lit(arrays.squeezed(*np.zeros((4, 0), np.int64))).alias("rows")
     shards = blocks.sparkSession.range(model.sharding.n_shards)
-    empty = shards.selectExpr("id AS shard", "0L AS lane", "0L AS block").select("*", nothing)
-    parcels = map_batches(blocks, post, _PARCELS).unionByName(empty)
-    conclude(map_batches(_by_shard(parcels), build, pa.schema({"shard": pa.int64()})))
+    empty = shards.selectExpr("id AS shard", "0L AS lane", "0L AS block", "X'' AS rows")
+    posted = map_batches(blocks, post, _PARCELS).unionByName(empty)
+    conclude(map_batches(_by_shard(posted), build, pa.schema({"shard": pa.int64()})))
 
 
 def _scores(blocks: DataFrame, model: LanguageModel) -> DataFrame:
@@ -256,17 +270,13 @@ def _scores(blocks: DataFrame, model: LanguageModel) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, tokens in _trigrams(batches, training_only=False):
-            yield _parcels(tokens, model.sharding, block, n_tasks)
+            yield _parcels(tokens, "number", model.sharding, block, n_tasks)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, loads in groupby(_deliveries(batches), itemgetter(0)):
+        for shard, loads in _deliveries(batches, "number"):
             trie = Trie(files.mapped(model.trie_uri(shard)))
-            for _, senders, contents in loads:
-                costs = trie.costs(Trigrams(*np.hstack(contents)), words, model.smoothing)
-                documents = [Trigrams(*content).number for content in contents]
-                parts = np.split(costs, np.cumsum([*map(len, documents)]))
-                answers = list(map(_answer, senders, documents, parts))
-                yield pa.RecordBatch.from_pylist(answers, _ANSWERS)
+            for block, tokens in loads:
+                yield _answers(block, tokens.number, trie.costs(tokens, words, model.smoothing))
 
     def by_word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in Block.all_in(batches):
@@ -285,7 +295,7 @@ def _scores(blocks: DataFrame, model: LanguageModel) -> DataFrame:
         blocks.join(map_batches(blocks, by_word_counts, _BASE), "block")
         .join(costs, "block")
         .select(F.inline(F.arrays_zip(*columns)))
-        .withColumn("score", -F.col("cost") * UNIT)
+        .withColumn("score", F.least(-F.col("cost"), F.lit(0)) * UNIT)
         .selectExpr(
             "doc_ids AS doc_id",
             "held_out",
@@ -299,17 +309,17 @@ def _scores(blocks: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _answer(block: int, documents: np.ndarray, costs: np.ndarray) -> dict:
-    """The sums of a parcel's costs by document. They are sent as their excess over the least."""
-    starts = arrays.run_bounds(documents)[:-1]
-    sums, gaps = np.add.reduceat(costs, starts), np.diff(documents[starts], prepend=0)
-    return {"block": block, "least": sums.min(), "costs": arrays.squeezed(gaps, sums - sums.min())}
+def _answers(block: np.ndarray, document: np.ndarray, costs: np.ndarray) -> pa.RecordBatch:
+    """For each block, a parcel of its documents' costs. Their sign goes into the lowest bit."""
+    starts = arrays.run_bounds(block, document)[:-1]
+    sums, bounds = np.add.reduceat(costs, starts), arrays.run_bounds(block[starts])
+    content = parcels.packed(bounds, document[starts], sums << 1 ^ sums >> 63)
+    return pa.record_batch([block[starts[bounds[:-1]]], content], _ANSWERS)
 
 
 def _total_costs(answers: pa.Table) -> pa.Table:
     """Add up what the shards say about one block. Every document has a token, so all appear."""
-    opened = [arrays.unsqueezed(value) for value in answers["costs"].to_pylist()]
-    totals = np.zeros(max(gaps.sum() for gaps, _ in opened) + 1, np.int64)
-    for least, (gaps, excess) in zip(answers["least"].to_numpy(), opened, strict=True):
-        totals[np.cumsum(gaps)] += least + excess
+    (document, signed), _ = parcels.opened(answers["costs"].combine_chunks(), 2)
+    totals = np.zeros(document.max() + 1, np.int64)
+    np.add.at(totals, document, signed >> 1 ^ -(signed & 1))
     return pa.table({"block": answers["block"][:1], "cost": [totals]})

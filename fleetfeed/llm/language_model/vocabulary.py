@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetfeed.llm.support import arrays
+from fleetfeed.llm.support import arrays, parcels
 from fleetfeed.llm.support.columns import text_bytes
 from fleetfeed.llm.support.tasks import column_function, conclude, map_batches
 from fleetfeed.operators.ordering import number_rows
@@ -75,10 +75,11 @@ class Block(NamedTuple):
     @classmethod
     def all_in(cls, batches: Iterator[pa.RecordBatch]) -> Iterator["Block"]:
         for batch in batches:
-            for row in batch.to_struct_array():
-                gaps, codes = (arrays.unsqueezed(row[name].as_py())[0] for name in ("ids", "codes"))
-                documents = (np.asarray(row[name].values) for name in ("held_out", "lengths"))
-                yield cls(row["block"].as_py(), *documents, np.cumsum(gaps), codes)
+            for place, number in enumerate(batch["block"].to_pylist()):
+                row = batch.slice(place, 1)
+                documents = (np.asarray(row[name].flatten()) for name in ("held_out", "lengths"))
+                ids = np.cumsum(_numbers_in(row["ids"]))
+                yield cls(number, *documents, ids, _numbers_in(row["codes"]))
 
 
 @contextmanager
@@ -167,40 +168,46 @@ def _draft_block(texts: pa.RecordBatch, n_buckets: int) -> pa.RecordBatch:
     counts = np.bincount(codes[is_training], minlength=len(words)).astype(np.int32)
 
     bucket = np.fromiter(map(crc32, words.to_numpy(zero_copy_only=False)), np.int64) % n_buckets
-    order = arrays.stable_order(bucket)
-    bounds = arrays.run_bounds(bucket[order])
+    buckets, order, bounds = arrays.grouped(bucket)
     lists = (arrays.list_array(values, bounds) for values in (words.take(order), counts[order]))
-    parcels = pa.StructArray.from_arrays([bucket[order[bounds[:-1]]], *lists], type=_PARCEL)
+    by_bucket = pa.StructArray.from_arrays([buckets, *lists], type=_PARCEL)
 
     def as_one_list(values: pa.Array | np.ndarray) -> pa.Array:
         return arrays.list_array(values, np.array([0, len(values)]))
 
     documents = map(as_one_list, (texts["doc_id"], texts["held_out"], lengths.astype(np.int64)))
-    in_bucket_order = arrays.squeezed(arrays.stable_order(order)[codes])
-    return pa.record_batch([*documents, [in_bucket_order], as_one_list(parcels)], _DRAFTS)
+    in_bucket_order = _as_one_parcel(arrays.stable_order(order)[codes])
+    return pa.record_batch([*documents, in_bucket_order, as_one_list(by_bucket)], _DRAFTS)
 
 
-def _count_words(parcels: pa.Table) -> pa.Table:
-    rows = pa.table({name: pc.list_flatten(parcels[f"{name}s"]) for name in ("word", "count")})
+def _count_words(bucket: pa.Table) -> pa.Table:
+    rows = pa.table({name: pc.list_flatten(bucket[f"{name}s"]) for name in ("word", "count")})
     totals = rows.group_by("word", use_threads=False).aggregate([("count", "sum")])
     totals = totals.rename_columns({"count_sum": "count"})
     return totals.filter(pc.greater(totals["count"], 0))
 
 
-def _look_up(parcels: pa.Table, entries: pa.Table) -> pa.Table:
-    words = parcels["words"].combine_chunks()
+def _look_up(asked: pa.Table, entries: pa.Table) -> pa.Table:
+    words = asked["words"].combine_chunks()
     found = pc.index_in(words.flatten(), entries["word"].combine_chunks())
     ids = entries["word_id"].take(found).fill_null(UNKNOWN).to_numpy()
-    parts = np.split(ids, np.cumsum(words.value_lengths().to_numpy()))[:-1]
-    answers = pa.array([arrays.squeezed(part) for part in parts], pa.binary())
-    return parcels.select(["block", "bucket"]).append_column("ids", answers)
+    answers = parcels.packed(arrays.offsets_of(words.value_lengths().to_numpy()), ids)
+    return asked.select(["block", "bucket"]).append_column("ids", answers)
 
 
 def _recode(blocks: pa.StructArray) -> Iterator[pa.Array]:
     """Renumber each block's codes in the order of their ids, so that frequent ones are small."""
-    for block in blocks:
-        answers = np.hstack([arrays.unsqueezed(part)[0] for part in block["ids"].as_py()])
-        ids, renumbered = np.unique(answers, return_inverse=True)
-        codes = renumbered[arrays.unsqueezed(block["codes"].as_py())[0]]
-        gaps = np.diff(ids, prepend=0)
-        yield pa.array([{"ids": arrays.squeezed(gaps), "codes": arrays.squeezed(codes)}])
+    for place in range(len(blocks)):
+        answers, codes = blocks.slice(place, 1).flatten()
+        ids, renumbered = np.unique(_numbers_in(answers.flatten()), return_inverse=True)
+        columns = np.diff(ids, prepend=0), renumbered[_numbers_in(codes)]
+        yield pa.StructArray.from_arrays([*map(_as_one_parcel, columns)], ["ids", "codes"])
+
+
+def _as_one_parcel(numbers: np.ndarray) -> pa.Array:
+    return parcels.packed(np.array([0, len(numbers)]), numbers)
+
+
+def _numbers_in(values: pa.Array) -> np.ndarray:
+    (numbers,), _ = parcels.opened(values, 1)
+    return numbers

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fleetfeed.llm.repeats import fragments, induced_sort, shard
 from fleetfeed.llm.repeats.fragments import FRAGMENTS, SPANS
-from fleetfeed.llm.support import arrays
+from fleetfeed.llm.support import arrays, parcels
 from fleetfeed.llm.support.columns import boxed, quoted, read_texts, text_bytes, unboxed
 from fleetfeed.llm.support.tasks import column_function, conclude, map_batches
 from fleetfeed.operators.lookup import LookupTable
@@ -44,7 +44,9 @@ SHARDS_PER_PARTITION = 2
 _UNDECIDED, _SHARED, _ANSWERED = range(3)
 
 _DOCUMENT = ["place", "text_key"]
-_PARCELS = pa.schema({"bucket": pa.int64(), "text_keys": pa.binary(), "anchors": pa.binary()})
+_PARCELS = pa.schema(
+    {"bucket": pa.int64(), "text_keys": pa.list_(pa.int64()), "anchors": pa.binary()}
+)
 _CUT = pa.struct(
     {
         "kept_bytes": pa.binary(),
@@ -128,12 +130,6 @@ def repeat_removals(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, offsets = arrays.bytes_of(batch["content"])
-        yield from (batch[part] for part in arrays.strips_by_weight(offsets, BYTES_AT_ONCE))
-
-
 def _shared_anchors(texts: DataFrame, n_bytes: int, window: int) -> DataFrame:
     """For each `text_key`, at least those of its `anchors` that another text has as well."""
     n_buckets = max(math.ceil(n_bytes / BYTES_PER_BUCKET), shuffle_partitions(texts.sparkSession))
@@ -151,8 +147,12 @@ def _shared_anchors(texts: DataFrame, n_bytes: int, window: int) -> DataFrame:
 def post_anchors(
     batches: Iterator[pa.RecordBatch], n_buckets: int, window: int
 ) -> Iterator[pa.RecordBatch]:
-    """One parcel per bucket. An anchor's high half picks the bucket, and its low half is sent."""
-    for rows in _slices(batches):
+    """One parcel per bucket. An anchor's high half picks the bucket, and its low half is sent.
+
+    Two flags go with it: whether it is one of a crowd, and whether it comes from the parcel's next
+    text.
+    """
+    for rows in parcels.in_loads(batches, "content", BYTES_AT_ONCE):
         batch = rows.take(np.unique(rows["text_key"], return_index=True)[1])
         runs = fragments.anchored_runs(*arrays.bytes_of(batch["content"]), window)
         text_keys, label = batch["text_key"].to_numpy(), runs.anchor.astype(np.uint32)
@@ -165,23 +165,23 @@ def post_anchors(
         strays[order[bounds[:-1]]] = False
         address = (runs.anchor >> 32).astype(np.int64) ^ (text_keys[runs.text] * strays)
 
-        parcels = []
-        for bucket, members in arrays.grouped_indexes(address % n_buckets):
-            is_next_text = arrays.changes(runs.text[members])
-            senders = text_keys[runs.text[members[is_next_text]]]
-            flags = is_next_text + 2 * in_crowd[members]
-            parcels.append((bucket, senders.tobytes(), arrays.squeezed(label[members], flags)))
-        yield pa.record_batch([*zip(*parcels, strict=True)], _PARCELS)
+        buckets, order, bounds = arrays.grouped(address % n_buckets)
+        is_next_text = arrays.changes(runs.text[order])
+        is_next_text[bounds[:-1]] = True
+        senders = text_keys[runs.text[order[is_next_text]]]
+        senders = arrays.list_array(senders, arrays.offsets_of(is_next_text)[bounds])
+        flagged = label[order].astype(np.int64) << 2 | in_crowd[order] << 1 | is_next_text
+        yield pa.record_batch([buckets, senders, parcels.packed(bounds, flagged)], _PARCELS)
 
 
 def compare_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tell the texts which of a bucket's anchors are shared. One entry per anchor is remembered."""
     remembered = np.zeros((3, 0), np.int64)
-    for parcels in fragments.gathered(batches, BYTES_AT_ONCE):
-        label, flags = np.hstack([*map(arrays.unsqueezed, parcels["anchors"].to_pylist())])
-        senders = np.frombuffer(b"".join(parcels["text_keys"].to_pylist()), np.int64)
-        state = np.where(flags >= 2, _SHARED, _UNDECIDED)
-        entries = np.hstack([remembered, [label, senders[np.cumsum(flags & 1) - 1], state]])
+    for load in parcels.in_loads(batches, "anchors", BYTES_AT_ONCE):
+        (flagged,), _ = parcels.opened(load["anchors"], 1)
+        senders = load["text_keys"].flatten().to_numpy()[np.cumsum(flagged & 1) - 1]
+        state = np.where(flagged & 2, _SHARED, _UNDECIDED)
+        entries = np.hstack([remembered, [flagged >> 2, senders, state]])
         label, text_key, state = entries.take(arrays.stable_order(entries[0]), axis=1)
 
         is_first = arrays.changes(label)
@@ -224,8 +224,9 @@ def _post_fragments(
         before = batch.filter(batch["content"].is_null())
         return pa.concat_batches([firsts, before, pa.record_batch(settled, FRAGMENTS)])
 
-    cut = (part for batch in _slices(batches) for part in _fragments(batch, hot_labels, window))
-    return map(folded, fragments.gathered(map(folded, cut), 4 * BYTES_AT_ONCE))
+    loads = parcels.in_loads(batches, "content", BYTES_AT_ONCE)
+    cut = (part for load in loads for part in _fragments(load, hot_labels, window))
+    return map(folded, parcels.in_loads(map(folded, cut), "content", 4 * BYTES_AT_ONCE))
 
 
 def _fragments(

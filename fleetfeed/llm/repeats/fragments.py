@@ -5,7 +5,6 @@ part of it, which is chosen by the window's content alone. Neighbouring windows
 same part, and a *fragment* is the text under such a run of windows.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -123,16 +122,3 @@ def joined_spans(spans: pa.RecordBatch) -> pa.RecordBatch:
     begins[1:] |= (start[1:] > stop[:-1]) | (start[1:] < start[:-1]) | (stop[1:] < stop[:-1])
     ends = np.roll(begins, -1)
     return pa.record_batch([place[begins], text_key[begins], start[begins], stop[ends]], SPANS)
-
-
-def gathered(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of `n_bytes` or a little more, but for the last."""
-    waiting, size = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        size += batch.nbytes
-        if size >= n_bytes:
-            yield pa.concat_batches(waiting)
-            waiting, size = [], 0
-    if waiting:
-        yield pa.concat_batches(waiting)

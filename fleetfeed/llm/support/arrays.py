@@ -47,12 +47,11 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
     return packed & ((1 << index_bits) - 1)
 
 
-def grouped_indexes(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct integer with the indexes that hold it."""
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct integers, the `stable_order` of all, and the bounds of each one's run in it."""
     order = stable_order(keys)
     bounds = run_bounds(keys[order])
-    for start, stop in zip(bounds[:-1], bounds[1:], strict=True):
-        yield int(keys[order[start]]), order[start:stop]
+    return keys[order[bounds[:-1]]], order, bounds
 
 
 def strips(length: int, size: int) -> Iterator[slice]:
@@ -105,29 +104,3 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
 def in_slices(values: pa.Array, n_bytes: int) -> Iterator[pa.Array]:
     """Binary values in slices of about `n_bytes`. A value is never cut."""
     return (values[part] for part in strips_by_weight(bytes_of(values)[1], n_bytes))
-
-
-def squeezed(*columns: np.ndarray) -> bytes:
-    """Equally long columns of natural numbers as one small value, for a shuffle.
-
-    Bytes of the same significance are put together, which lets small numbers compress.
-    """
-    widths = [(int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns]
-    planes = b"".join(
-        column.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
-        for column, width in zip(columns, widths, strict=True)
-    )
-    head = len(columns[0]).to_bytes(4, "little") + bytes([len(widths), *widths])
-    return head + pa.compress(planes, "zstd", asbytes=True)
-
-
-def unsqueezed(value: bytes) -> np.ndarray:
-    """The columns of a `squeezed` value, as the rows of a matrix."""
-    length, widths = int.from_bytes(value[:4], "little"), list(value[5 : 5 + value[4]])
-    raw = pa.decompress(value[5 + len(widths) :], length * sum(widths), "zstd")
-    planes = iter(np.frombuffer(raw, np.uint8).reshape(sum(widths), length))
-    columns = np.zeros((len(widths), length, 8), np.uint8)
-    for column, width in zip(columns, widths, strict=True):
-        for byte in range(width):
-            column[:, byte] = next(planes)
-    return columns.view("<i8")[:, :, 0]
