@@ -137,10 +137,10 @@ def _shared_anchors(texts: DataFrame, n_bytes: int, window: int) -> DataFrame:
     return (
         map_batches(texts.select("text_key", "content"), posted, _PARCELS)
         .groupBy("bucket")
-        .applyInArrow(compare_anchors, "text_key long, anchors array<int>")
+        .applyInArrow(compare_anchors, "text_key long, label int")
         .repartition("text_key")
         .groupBy("text_key")
-        .agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
+        .agg(F.collect_list("label").alias("anchors"))
     )
 
 
@@ -190,12 +190,11 @@ def compare_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         is_shared = np.bincount(group[is_proof], minlength=len(group))[group] > 0
         remembered = np.stack([label, text_key, _ANSWERED * is_shared])[:, is_first]
 
+        # The copies of a text get one answer together.
         news = np.flatnonzero(is_shared & (state != _ANSWERED))
         news = news[np.argsort(text_key[news], kind="stable")]
         news = news[arrays.changes(text_key[news], label[news])]
-        bounds = arrays.run_bounds(text_key[news])
-        anchors = arrays.list_array(label[news].astype(np.int32), bounds)
-        yield pa.record_batch({"text_key": text_key[news[bounds[:-1]]], "anchors": anchors})
+        yield pa.record_batch({"text_key": text_key[news], "label": label[news].astype(np.int32)})
 
 
 def _repeated_spans(texts: DataFrame, suspects: DataFrame, window: int, block: int) -> DataFrame:

@@ -104,9 +104,9 @@ def test_a_bucket_finds_shared_anchors_across_loads_and_ignores_copies(monkeypat
     )
     parcels = dedup.post_anchors(batches, n_buckets=1, window=50)
     answers = pa.Table.from_batches(dedup.compare_anchors(parcels)).to_pylist()
-    (first,) = (row["anchors"] for row in answers if row["text_key"] == 1)
-    assert {row["text_key"] for row in answers} == {1, 3}
-    assert all(row["anchors"] == first for row in answers) and len(first) > len(texts[1]) / 30
+    first, second, third = ([r["label"] for r in answers if r["text_key"] == n] for n in texts)
+    assert len(first) == len(set(first)) > len(texts[1]) / 30
+    assert set(first) == set(third) and not second
 
 
 def test_the_query_agrees_with_brute_force(spark, corpus, corpus_documents):
