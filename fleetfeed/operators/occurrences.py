@@ -6,6 +6,8 @@ good lines are searched, and of them only the *body*, which is all that follows
 """
 
 from collections.abc import Callable, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,11 @@ LETTER_OR_NUMBER = r"[\p{L}\p{N}]"
 # A text is proposed only if, in each of this many first places, some id has the same character.
 SCREENED_PLACES = 10
 
+# Its *opening*, of this many characters, must also be that of an id, so that a few junk ids cannot
+# undo the screen. All characters beyond ASCII count as one here, which bounds the openings.
+OPENING_LENGTH = 3
+_ANY_OTHER = ","
+
 # An id's *stem* is its beginning, which tells how long an id that starts so can be. For a fleet
 # that is too large to be broadcast, stems have only this many characters, so that they are few.
 STEM_LENGTH = 5
@@ -29,6 +36,9 @@ STEM_LENGTH = 5
 _LINE_KEY = ("src_file", "line_id")
 _NOTHING = "(?!)"
 
+# Java looks behind by whole code points only if the pattern itself spells one beyond U+FFFF.
+_ANY_CHARACTER = "[\\x00-\U0010ffff]"
+
 # `found` is sorted by start and then longest first. An id counts if the last one has ended.
 _WITHOUT_OVERLAPS = """if(
     array_contains(transform(found, (id, no) -> id.start < get(found, no - 1).stop), true),
@@ -50,16 +60,20 @@ class IdSearch:
 
     def __init__(self, entries: DataFrame, scope: Sequence[str] = ()):
         places = (f"collect_set(substr(device_id, {no + 1}, 1))" for no in range(SCREENED_PLACES))
+        opening = F.substring("device_id", 1, OPENING_LENGTH)
         self._scope = list(scope)
         self._table = LookupTable.of(
             entries,
             lengths=F.collect_set(F.length("device_id")),
             alphabets=F.expr(f"array({', '.join(places)})"),
+            openings=F.collect_set(F.regexp_replace(opening, r"\P{ASCII}", _ANY_OTHER)),
         )
         lengths = self._table.measures["lengths"] or [0]
         alphabets = self._table.measures["alphabets"][: min(lengths)]
-        self._start = "".join(map(_one_of, alphabets)) or _NOTHING
-        self._window = f"{self._start}[^,*]{{0,{max(lengths) - len(alphabets)}}}"
+        first, *further = [*map(_one_of, alphabets)] or [_NOTHING]
+        openings = _any_of(sorted(self._table.measures["openings"]))
+        self._first_character = f"{first}(?={''.join(further)})(?<=(?={openings}){_ANY_CHARACTER})"
+        self._longest = max(lengths)
         self._stem_length = min(lengths) if self._table.is_small else min(*lengths, STEM_LENGTH)
 
     def hits(self, lines: DataFrame) -> DataFrame:
@@ -68,7 +82,7 @@ class IdSearch:
         A row has the `line_id`, the entry's columns and the characters `before` and `after` the
         id; the latter is empty at the end of the line.
         """
-        in_context = F.lit(f"(?s)(?=(.{self._window}.?)).")
+        in_context = F.lit(f"(?s)(?=(.{self._first_character}.{{0,{self._longest}}})).")
         from_last_digit = F.substr("raw_line", F.lit(frames.HEADER_TIME_LENGTH))
         contexts = F.regexp_extract_all(from_last_digit, in_context, 1)
         candidates = (
@@ -86,11 +100,11 @@ class IdSearch:
         `replacement` of each one's entry. The result comes in `n_ranges` of `line_ranges`, which
         is the only shuffle of the text.
         """
-        return self._cut(lines, f"(?=({self._window}))", self._ids_that_begin, n_ranges)
+        return self._cut(lines, self._first_character, self._ids_that_begin, n_ranges)
 
     def cut_at_tokens(self, lines: DataFrame) -> DataFrame:
         """Like `cut_at_ids`, for the ids that have no letter or number next to them."""
-        token = f"(?={self._start})(?<!{LETTER_OR_NUMBER})(?=({LETTER_OR_NUMBER}++))"
+        token = f"{self._first_character}(?<!{LETTER_OR_NUMBER}{_ANY_CHARACTER})"
         return self._cut(lines, token, self._ids_that_fill, n_ranges=None)
 
     def _ids_that_begin(self, candidates: DataFrame, how: JoinType) -> DataFrame:
@@ -110,8 +124,9 @@ class IdSearch:
         return self._table.attach(sized, [*self._scope, "device_id"], how)
 
     def _ids_that_fill(self, candidates: DataFrame, how: JoinType) -> DataFrame:
-        """Join each `window` to the id that it is."""
-        whole = candidates.withColumnRenamed("window", "device_id")
+        """Join each `window` to the id that is its whole first token."""
+        token = F.regexp_extract("window", f"{LETTER_OR_NUMBER}++", 0)
+        whole = candidates.withColumn("device_id", token)
         return self._table.attach(whole, [*self._scope, "device_id"], how)
 
     def _cut(
@@ -122,11 +137,13 @@ class IdSearch:
         n_ranges: int | None,
     ) -> DataFrame:
         """Look up each line's candidates, and gather those that are ids beside its text again."""
+        width = self._longest + 1
         if self._table.is_small:
-            parts = look_up(_parts(line_ranges(lines, n_ranges), proposal), "left")
+            parts = look_up(_parts(line_ranges(lines, n_ranges), proposal, width), "left")
         else:
             texts = parsing.good_lines(lines, FRAMED).select(*_LINE_KEY, "raw_line")
-            ids = look_up(_parts(lines, proposal).where("start > 0").drop("raw_line"), "inner")
+            candidates = _parts(lines, proposal, width).where("start > 0")
+            ids = look_up(candidates.drop("raw_line"), "inner")
             parts = line_ranges(texts.unionByName(ids, allowMissingColumns=True), n_ranges)
 
         entry = F.expr("""if(raw_line IS NULL, struct(
@@ -151,24 +168,29 @@ class IdSearch:
         )
 
 
-def _parts(lines: DataFrame, proposal: str) -> DataFrame:
+def _parts(lines: DataFrame, proposal: str, width: int) -> DataFrame:
     """For each good line, a row with its `raw_line`, and one for each candidate in its body.
 
-    `proposal` matches no text but looks ahead at a candidate's `window`. Its `start` counts from 1.
+    `proposal` matches a candidate's first character. The candidate has its `start`, counted from 1,
+    and the `window` of `width` characters from there on.
     """
-    # With a separator in front, the pieces up to a candidate are as long as its start.
-    text = F.concat(F.lit("*"), _body())
+    # `split` would be plainer, but it compiles its pattern anew for every row.
     starts = F.aggregate(
-        F.split(text, proposal),
+        F.regexp_extract_all(_body(), F.lit(rf"(?s)\G.*?{proposal}"), 0),
         F.array(F.lit(0)),
         lambda so_far, piece: F.array_append(so_far, F.element_at(so_far, -1) + F.length(piece)),
-        lambda ends: F.slice(ends, 1, F.size(ends) - 1),
     )
-    windows = F.array_prepend(F.regexp_extract_all(text, F.lit(proposal), 1), F.lit(None))
+    window = f"substr(raw_line, {frames.HEADER_TIME_LENGTH} + start, {width})"
     return (
         parsing.good_lines(lines, FRAMED)
-        .select("*", F.inline_outer(F.arrays_zip(starts.alias("start"), windows.alias("window"))))
-        .selectExpr(*_LINE_KEY, "start", "window", "if(start = 0, raw_line, NULL) AS raw_line")
+        .select(*_LINE_KEY, "raw_line", starts.alias("starts"))
+        .withColumn("start", F.explode_outer("starts"))
+        .selectExpr(
+            *_LINE_KEY,
+            "start",
+            f"if(start = 0, NULL, {window}) AS window",
+            "if(start = 0, raw_line, NULL) AS raw_line",
+        )
     )
 
 
@@ -184,3 +206,14 @@ def _body() -> Column:
 
 def _one_of(characters: Sequence[str]) -> str:
     return "[" + "".join(rf"\x{{{ord(character):x}}}" for character in sorted(characters)) + "]"
+
+
+def _any_of(openings: Sequence[str]) -> str:
+    """A regex for the sorted `openings` that branches character by character."""
+    if not all(openings):
+        return ""
+    branches = (
+        (r"\P{ASCII}" if first == _ANY_OTHER else _one_of(first)) + _any_of([o[1:] for o in group])
+        for first, group in groupby(openings, itemgetter(0))
+    )
+    return f"(?:{'|'.join(branches)})"

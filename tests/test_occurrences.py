@@ -16,7 +16,7 @@ from tests.support.archives import numbered
 TIME = "2016-12-07 08:00:00.001"
 
 # Few characters, so that ids overlap often, and those that mean something in a regex.
-ALPHABET = "111122a\\$.|(é🚌 "
+ALPHABET = "111122a\\$.|(é🚌𠀀 "
 
 
 def random_texts(rng, n, shortest, longest, alphabet):
@@ -69,7 +69,8 @@ def test_no_pattern_is_built_per_line(spark, capsys, images, texts):
     search, lines = search_and_lines(spark, images | junk, texts)
     cut = search.cut_at_ids(lines)
     cut.explain()
-    assert "regexp_replace" not in capsys.readouterr().out
+    plan = capsys.readouterr().out
+    assert "regexp_replace(" not in plan and "split(" not in plan
     assert replaced(cut) == [model.replace_ids(text, images, None) for text in texts]
 
 
