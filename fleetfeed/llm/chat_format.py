@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetfeed.llm.support.columns import excerpts, let, or_empty
+from fleetfeed.operators.lookup import LookupTable
 from fleetfeed.operators.rows import evaluated_once
 
+TURNS_PER_PART = 64
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -82,6 +85,10 @@ def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 
 
+def _part(turns_per_part: int | None) -> Column:
+    return (F.expr(f"turn DIV {turns_per_part}") if turns_per_part else F.expr("0L")).alias("part")
+
+
 def _escaped_until_identical(role: Column, text: Column, template: ChatTemplate) -> Column:
     """The turn under the mildest escape with which it survives rendering and parsing."""
 
@@ -96,16 +103,16 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     loss_role: str = "assistant",
-    turns_per_part: int | None = None,
+    turns_per_part: int | None = TURNS_PER_PART,
 ) -> DataFrame:
-    """Render rows of `conv_id`, `turn`, `role` and `text` as one text per conversation.
+    """Render rows of `conv_id`, `turn`, `role` and `text` as texts to train on.
 
     Gives `conv_id`, `part`, `formatted`, `loss_spans` (where the texts of `loss_role` stand in it:
     `start` and `stop` in code points) and `n_escaped` (the turns that needed escaping).
 
-    Turns are rendered and checked where they are read; only the final concatenation needs a
-    conversation in one task. With `turns_per_part`, each range of so many turn numbers is a `part`
-    of its own, so that no conversation is too large. The parts in order make up the whole text.
+    Turns are rendered and checked where they are read. Each range of `turns_per_part` turn numbers
+    then becomes a `part` of its own, so that a huge conversation is spread over many tasks; with
+    None it stays in one piece. The parts in order make up the whole text.
 
     A null role or text counts as empty, and any role is allowed. Texts are never cut. Rows without
     a turn number come last, ties are ordered by role and text, and repeated rows are repeated
@@ -113,8 +120,7 @@ def format_conversations(
     columns are ignored.
     """
     role, text = (F.make_valid_utf8(or_empty(name)).alias(name) for name in ("role", "text"))
-    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
-    rows = turns.select("conv_id", part.alias("part"), "turn", role, text)
+    rows = turns.select("conv_id", _part(turns_per_part), "turn", role, text)
     escaped = _escaped_until_identical(F.col("role"), F.col("text"), template)
     rendered = rows.select("*", evaluated_once({"safe": escaped})).select(
         "conv_id",
@@ -146,22 +152,39 @@ def format_conversations(
 
 
 def digest_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Format conversations, and digest what a reader gets back from the text and its loss mask."""
+    """Format conversations, and digest what a reader gets back from the text and its loss mask.
+
+    Each part is read back on its own. SHA-256 cannot be put together from parts, so the texts of
+    a conversation that has several must meet for it. Of all others only the digests are shuffled.
+    """
+    parsed = template.parse(F.col("formatted"))
     masked = F.transform(
         excerpts(F.col("formatted"), F.col("loss_spans")), lambda text: template.unescape(text)
     )
-    read_back = {"turns": template.parse(F.col("formatted")), "loss": F.array_join(masked, "")}
+    key = F.struct("conv_id").alias("key")
+    n_parts = turns.select(key, _part(TURNS_PER_PART)).distinct().groupBy("key").count()
+    split = LookupTable.of(n_parts.where("count > 1"))
+    parts = format_conversations(turns, template).select(
+        "*", key, evaluated_once({"parsed": parsed, "loss": F.array_join(masked, "")})
+    )
+    spelt = F.expr(r"array_join(transform(parsed, t -> concat(t.role, '\n', t.text, '\n')), '')")
+    is_whole = F.col("count").isNull()
+
+    def digest(text: Column) -> Column:
+        piece = F.when(is_whole, F.sha2(text, 256)).otherwise(text).alias("piece")
+        in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", piece)))
+        joined = F.array_join(in_order["piece"], "")
+        return F.when(F.bool_and(is_whole), joined).otherwise(F.sha2(joined, 256))
+
     return (
-        format_conversations(turns, template)
-        .select("*", evaluated_once(read_back))
-        .selectExpr(
-            "conv_id",
-            "bigint(size(turns)) AS n_turns",
-            r"""sha2(array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), ''), 256)
-                AS turns_sha256""",
-            "bigint(length(loss)) AS loss_chars",
-            "sha2(loss, 256) AS loss_sha256",
-            "bigint(length(formatted)) AS formatted_chars",
-            "n_escaped",
+        split.attach(parts, ["key"], spread_by="part")
+        .groupBy("conv_id")
+        .agg(
+            F.sum(F.size("parsed")).alias("n_turns"),
+            digest(spelt).alias("turns_sha256"),
+            F.sum(F.length("loss")).alias("loss_chars"),
+            digest(F.col("loss")).alias("loss_sha256"),
+            F.sum(F.length("formatted")).alias("formatted_chars"),
+            F.sum("n_escaped").alias("n_escaped"),
         )
     )
