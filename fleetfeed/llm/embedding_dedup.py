@@ -28,6 +28,9 @@ from fleetfeed.session import materialize, materialize_measured
 SAMPLE_PER_PIVOT = 16
 PIVOT_REFINEMENTS = 4
 
+# Every block of a cell gets all the cell's visitors, so cells are planned with room to spare.
+CELL_FILL = 0.8
+
 # Vectors compared with a cell, or with all pivots, at a time.
 TILE_ROWS = 512
 
@@ -42,14 +45,14 @@ _IS_USABLE = """coalesce(
 
 
 def link_embeddings(
-    vectors: DataFrame, threshold: float = 0.9, cell_size: int = 2048, max_pivots: int = 4096
+    vectors: DataFrame, threshold: float = 0.9, cell_size: int = 4096, max_pivots: int = 4096
 ) -> DataFrame:
     """Link all rows whose `embedding`s have a cosine of `threshold` or more, in double precision.
 
     Adds `n_links` (other rows linked directly), `component_id` (the smallest `vec_id` reachable,
-    the row's own included) and `kept` (the row has that id). There is a pivot for every
-    `cell_size` distinct vectors, up to `max_pivots`, fitted to `SAMPLE_PER_PIVOT` vectors each.
-    Fuller cells are split into blocks of that size.
+    the row's own included) and `kept` (the row has that id). There are enough pivots, up to
+    `max_pivots`, for cells of fewer than `cell_size` distinct vectors; they are fitted to
+    `SAMPLE_PER_PIVOT` vectors each. Cells that turn out fuller are split into blocks of that size.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing.
     Vectors of different lengths never link. Repeated rows are separate vectors that link with each
@@ -67,7 +70,7 @@ def link_embeddings(
         .withColumn("node", F.monotonically_increasing_id()),
         n_classes=F.count("*"),
     )
-    n_pivots = min(max(math.ceil(found["n_classes"] / cell_size), 1), max_pivots)
+    n_pivots = min(max(math.ceil(found["n_classes"] / (CELL_FILL * cell_size)), 1), max_pivots)
     pivots = _fit_pivots(classes, n_pivots)
     partners = materialize(_range_join(classes, pivots, threshold, cell_size))
 
