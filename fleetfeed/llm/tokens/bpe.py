@@ -19,12 +19,19 @@ from pyspark.sql import functions as F
 from fleetfeed.llm.support import arrays
 from fleetfeed.llm.support.columns import boxed, read_texts, text_bytes, unboxed
 from fleetfeed.llm.support.tasks import column_function
-from fleetfeed.llm.tokens.chunks import BYTES_AT_ONCE, ChunkEncoder, unpacked
+from fleetfeed.llm.tokens.chunks import (
+    BYTE_SIGNS,
+    BYTES_AT_ONCE,
+    CONTEXT_OPTIONS,
+    ChunkEncoder,
+    unpacked,
+)
 from fleetfeed.llm.tokens.merging import GAP, MergeTable, PairIndex
 
 # A larger partition is indexed in parts of so many bytes of text, which bounds a task's memory.
 BYTES_PER_INDEX = 1 << 24
 
+_BYTE_OF = {sign: byte for byte, sign in BYTE_SIGNS.items()}
 _ROUND_TRIP = pa.struct({"packed_ids": pa.binary(), "decoded": pa.string()})
 
 
@@ -97,11 +104,8 @@ class PairCodec(ChunkEncoder):
         model, added = spec["model"], spec["added_tokens"]
         self._decoder = (spec["decoder"] or {}).get("type")
         options = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
-        unsupported = [option for option in options if model.get(option)] + [
-            option
-            for option in ("single_word", "lstrip", "rstrip", "normalized")
-            if any(token[option] for token in added)
-        ]
+        unsupported = [option for option in options if model.get(option)]
+        unsupported += [option for option in CONTEXT_OPTIONS if any(t[option] for t in added)]
         if unsupported or model["type"] != "BPE" or self._decoder not in (None, "ByteLevel"):
             raise ValueError(f"not a plain BPE tokenizer: {unsupported or 'its model or decoder'}")
         self._vocabulary: dict[str, int] = model["vocab"]
@@ -184,12 +188,5 @@ class PairCodec(ChunkEncoder):
         return pa.array([spell(tokens[n]) if n in tokens else None for n in numbers], pa.binary())
 
 
-# Byte-level vocabularies write a printable byte as itself, and the others from U+0100 on.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
-    chr(0x100 + n): byte for n, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))
-}
-
-
 def _raw_bytes(token: str) -> bytes:
     return bytes(map(_BYTE_OF.get, token)) if set(token) <= _BYTE_OF.keys() else token.encode()

@@ -6,9 +6,10 @@ Texts are cut into *chunks* at places where the tokenizer provably ends a token.
 
 import json
 import os
+import re
 import string
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import chain, pairwise
 
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Token, Tokenizer
 
 from fleetfeed.llm.support import arrays
 from fleetfeed.llm.support.tasks import column_function, ship_library
@@ -48,6 +49,19 @@ _DROPS_SPACES = (
 )
 _KEEPS_SPACES = (None, _BYTE_LEVEL | {"use_regex": True})
 
+# The options of a special token that make its match depend on the text around it.
+CONTEXT_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
+
+# Byte-level vocabularies write a printable byte as itself, and the others from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_SIGNS = {byte: chr(byte) for byte in _PRINTABLE} | {
+    byte: chr(0x100 + n) for n, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))
+}
+
+_LATIN_WORD = re.compile("[ \n]?([A-Za-zÀ-ÖØ-öø-ÿ]+)").fullmatch
+_HAS_MARK = re.compile(r"[^\w\s]").search
+_LOWERED_AS_BYTES = ["".join(map(BYTE_SIGNS.get, chr(n).lower().encode())) for n in range(256)]
+
 
 class ChunkEncoder(ABC):
     """An encoder for the tokenizer that `definition`, the text of its JSON file, describes."""
@@ -77,20 +91,29 @@ class ChunkEncoder(ABC):
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _set_up(self) -> tuple | None:
+        """The normaliser and splitter, or None if the special tokens depend on their context."""
+        spec = json.loads(self.definition)
+        if not any(token[option] for token in spec["added_tokens"] for option in CONTEXT_OPTIONS):
+            return spec["normalizer"], spec["pre_tokenizer"]
+        return None
+
+    @cached_property
+    def _special_texts(self) -> list[str]:
+        return [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+
     @cached_property
     def _may_cut(self) -> np.ndarray:
         """For each two bytes, read as a little-endian number, whether a token ends between them."""
-        spec, cuts = json.loads(self.definition), np.zeros((256, 256), bool)
-        set_up, added = (spec["normalizer"], spec["pre_tokenizer"]), spec["added_tokens"]
-        options = ("single_word", "lstrip", "rstrip", "normalized")
-        is_plain = not any(token[option] for token in added for option in options)
-        if is_plain and set_up in (_DROPS_SPACES, _KEEPS_SPACES):
+        cuts = np.zeros((256, 256), bool)
+        if self._set_up in (_DROPS_SPACES, _KEEPS_SPACES):
             letters = list(string.ascii_letters.encode())
             cuts[np.ix_(letters, np.setdiff1d(range(128), letters))] = True
-            before_space = range(256) if set_up == _DROPS_SPACES else range(0x21, 0x7F)
+            before_space = range(256) if self._set_up == _DROPS_SPACES else range(0x21, 0x7F)
             cuts[np.ix_(before_space, list(string.whitespace.encode()))] = True
-        for token in added:
-            for pair in pairwise(token["content"].encode()):
+        for text in self._special_texts:
+            for pair in pairwise(text.encode()):
                 cuts[pair] = False
         return cuts.T.ravel()
 
@@ -126,12 +149,26 @@ class LibraryEncoder(ChunkEncoder):
     def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         lengths, ids = [], [np.zeros(0, np.uint32)]
         for strip in arrays.strips(len(chunks), 256):
-            encodings = self.tokenizer.encode_batch_fast(chunks[strip], add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
+            lists = list(map(self._ids, chunks[strip]))
             lengths += map(len, lists)
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
         return np.concatenate(ids), arrays.offsets_of(lengths)
 
+    @cached_property
+    def _word_model(self) -> Callable[[str], list[Token]] | None:
+        """The library's model, if all that happens to a word of Latin-1 letters is to be lowered.
+
+        Normalising and splitting take three quarters of the library's time.
+        """
+        if self._set_up == _DROPS_SPACES and all(map(_HAS_MARK, self._special_texts)):
+            return self.tokenizer.model.tokenize
+        return None
+
+    def _ids(self, chunk: str) -> list[int]:
+        if self._word_model and (word := _LATIN_WORD(chunk)):
+            return [token.id for token in self._word_model(word[1].translate(_LOWERED_AS_BYTES))]
+        return self.tokenizer.encode(chunk, add_special_tokens=False).ids
+
 
 def packed_ids(spark: SparkSession, content: Column, tokenizer: str | None = None) -> Column:
     """The packed ids that the `tokenizers` library gives to a column of UTF-8."""

@@ -40,6 +40,13 @@ def test_any_text_gets_the_ids_of_the_library(codecs, texts):
     assert all(ids_by(encoder, texts) == expected for encoder in encoders)
 
 
+def test_every_two_latin_characters_get_the_ids_of_the_library(codecs):
+    library, _, encoder = codecs
+    texts = [" ".join(chr(first) + chr(n) for n in range(0x110)) for first in range(0x110)]
+    expected = library.encode_batch_fast(texts, add_special_tokens=False)
+    assert ids_by(encoder, texts) == [encoding.ids for encoding in expected]
+
+
 def test_any_ids_get_the_text_of_the_library(codecs):
     library, codec, _ = codecs
     rng, size = random.Random(4), library.get_vocab_size()
