@@ -43,12 +43,17 @@ def _assignment(name: str, role: str, is_strong: bool, keys: str, value: str, le
 _SECRET_KEYS = "password|passwd|secret|token|api_?key"
 _IDENTIFIER_KEYS = "user(?:_?name)?|login|(?:client|key|account|tenant|app)[_-]?id"
 _ENDPOINT_KEYS = "host(?:name)?|server|endpoint"
+_HOST = r"[\w.-]++(?!://)(?::\d+)?"
 _BASE64 = "[A-Za-z0-9+/]"
 _RANDOM_LOOKING = (
     f"(?<!{_BASE64})(?={_BASE64}{{20}})"
     f"(?={_BASE64}*[0-9])(?={_BASE64}*[a-z])(?={_BASE64}*[A-Z])"
 )
 
+# The two halves of the login in an address like scheme://user:password@host.
+_URL_USER = r"""[^\s"'<>/?#@:]"""
+_URL_PASSWORD = r"""[^\s"'<>/?#]+(?=@)"""
+
 # Spans that start at the same place are listed in this order.
 KINDS = (
     _assignment("assign", SECRET, True, _SECRET_KEYS, "[A-Za-z0-9+/_.=-]+", 12),
@@ -57,8 +62,11 @@ KINDS = (
     _assignment("password", SECRET, False, f"{_SECRET_KEYS}|pwd", r"""[^\s"',;]+""", 4),
     Kind("opaque", SECRET, False, _RANDOM_LOOKING, f"{_BASE64}+={{0,2}}"),
     _assignment("account", IDENTIFIER, False, _IDENTIFIER_KEYS, r"[\w.@-]+", 2),
-    _assignment("host", ENDPOINT, False, _ENDPOINT_KEYS, r"[\w.-]++(?!://)(?::\d+)?", 2),
+    _assignment("host", ENDPOINT, False, _ENDPOINT_KEYS, _HOST, 2),
     Kind("url", ENDPOINT, False, r"(?<![A-Za-z])", r"""[A-Za-z]++://[^\s"'<>]+""", 1, ["://"]),
+    Kind("url_user", IDENTIFIER, False, "://", f"{_URL_USER}++(?=:{_URL_PASSWORD})", 1, ["://"]),
+    Kind("url_password", SECRET, False, f"://{_URL_USER}*+:", _URL_PASSWORD, 1, ["://"]),
+    Kind("url_host", ENDPOINT, False, f"://{_URL_USER}*+:{_URL_PASSWORD}@", _HOST, 1, ["://"]),
     # An empty line or a section heading like [default] begins a new scope.
     Kind("boundary", BOUNDARY, False, "", r"\n(?=[ \t\r]*+\n|\[[\w .-]++\][ \t\r]*+\n)"),
 )

@@ -7,7 +7,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from fleetfeed.llm.secret_scan import find_secrets, redacted, secret_findings
+from fleetfeed.llm.secret_scan import BOUNDARY, KINDS, SECRET, find_secrets, redacted, secret_findings
 from tests.llm.corpus import ODD_DOCUMENTS, assert_carried, assert_native, documents
 from tests.support.compare import rows_of
 
@@ -65,6 +65,13 @@ def test_weak_candidates_need_a_complement_nearby_and_in_scope(spark):
             ("url", "https://x.example/v1"),
             ("assign", OPAQUE),
         ],
+        "postgres://bob:a@b:c@db.example:5432/app": [
+            ("url_user", "bob"),
+            ("url_password", "a@b:c"),
+            ("url_host", "db.example:5432"),
+        ],
+        "redis://:abcd@cache.example": [("url_password", "abcd"), ("url_host", "cache.example")],
+        "ssh://bob@x.example:22 and http://x.example:80/bob@home": [],
     }
     result = {row["text"]: row["secrets"] for row in scanned(spark, enumerate(cases))}
     for text, spans in result.items():
@@ -72,6 +79,51 @@ def test_weak_candidates_need_a_complement_nearby_and_in_scope(spark):
     assert [span["partner"] for span in result[f"😀 {ACCESS} {OPAQUE}"]] == [None, 2]
 
 
+def linked_by_brute_force(text: str, reach: int) -> list[tuple[str, int, int, int | None]]:
+    """Compares every candidate with every other."""
+    matches = [
+        (*match.span(1), kind)
+        for kind in KINDS
+        for match in re.finditer(f"{kind.lead}({kind.value})", text, re.ASCII)
+        if len(match[1]) >= kind.min_length
+    ]
+    boundaries = [start for start, _, kind in matches if kind.role == BOUNDARY]
+    strong = [(start, stop) for start, stop, kind in matches if kind.is_strong]
+    parts = [
+        (start, stop, kind, sum(boundary < start for boundary in boundaries))
+        for start, stop, kind in sorted(matches, key=lambda match: match[0])
+        if kind.role != BOUNDARY
+        and (kind.is_strong or not any(a <= start and stop <= b for a, b in strong))
+    ]
+    spans = []
+    for start, stop, kind, scope in parts:
+        partners = [
+            (gap, a)
+            for a, b, other, its_scope in parts
+            if its_scope == scope
+            and (kind.role == SECRET) != (other.role == SECRET)
+            and 0 <= (gap := max(a - stop, start - b)) <= reach
+        ]
+        if kind.is_strong or partners:
+            spans.append((kind.name, start, stop, None if kind.is_strong else min(partners)[1]))
+    return spans
+
+
+@pytest.mark.parametrize("reach", [7, 60])
+def test_the_interval_join_agrees_with_brute_force(spark, reach):
+    rng = random.Random(reach)
+    bits = [ACCESS, OPAQUE, HEX, "user=bob", "pwd: abcd", f"token={OPAQUE}", "host=db:5432"]
+    bits += ["https://x.example/", "ftp://bob:abcd@x.example", "\n\n", "\n[next]\n", "é" * 25]
+    bits += [" ", "\n", " 😀 "] * 3
+    rows = [(n, "".join(rng.choices(bits, k=rng.randrange(40)))) for n in range(500)]
+    result = rows_of(find_secrets(documents(spark, rows), reach))
+    for row in result:
+        spans = [tuple(span.values()) for span in row["secrets"]]
+        assert spans == linked_by_brute_force(row["text"], reach)
+    reported = {span["kind"] for row in result for span in row["secrets"]}
+    assert reported == {kind.name for kind in KINDS if kind.role != BOUNDARY}
+
+
 def fuzzed() -> list[tuple[int, str]]:
     rng = random.Random(7)
     bits = ["token", "PassWd", "api_key", "ſecret", "AKIA", ACCESS, HEX, OPAQUE, *"==: \"'\né😀a"]
