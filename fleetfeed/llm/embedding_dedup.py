@@ -10,7 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, product
 from operator import itemgetter
 
 import numpy as np
@@ -31,8 +31,13 @@ PIVOT_REFINEMENTS = 4
 # Every block of a cell gets all the cell's visitors, so cells are planned with room to spare.
 CELL_FILL = 0.8
 
-# Vectors compared with a cell, or with all pivots, at a time.
+# A vector is sent once for each block that it visits, so blocks are as large as a task can easily
+# hold. This many components take 32 MB.
+COMPONENTS_PER_BLOCK = 1 << 22
+
+# Vectors compared with all pivots, or with so many of a block's residents, at a time.
 TILE_ROWS = 512
+TILE_RESIDENTS = 2048
 
 # Added to the bounds, so that rounding can only cause a needless visit.
 SLACK = 1e-6
@@ -45,14 +50,15 @@ _IS_USABLE = """coalesce(
 
 
 def link_embeddings(
-    vectors: DataFrame, threshold: float = 0.9, cell_size: int = 4096, max_pivots: int = 4096
+    vectors: DataFrame, threshold: float = 0.9, cell_size: int | None = None, max_pivots: int = 4096
 ) -> DataFrame:
     """Link all rows whose `embedding`s have a cosine of `threshold` or more, in double precision.
 
     Adds `n_links` (other rows linked directly), `component_id` (the smallest `vec_id` reachable,
     the row's own included) and `kept` (the row has that id). There are enough pivots, up to
-    `max_pivots`, for cells of fewer than `cell_size` distinct vectors; they are fitted to
-    `SAMPLE_PER_PIVOT` vectors each. Cells that turn out fuller are split into blocks of that size.
+    `max_pivots`, for a cell per core and for cells of fewer than `cell_size` distinct vectors, by
+    default `COMPONENTS_PER_BLOCK` components. They are fitted to `SAMPLE_PER_PIVOT` vectors each.
+    Cells that turn out fuller are split into blocks of that size.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing.
     Vectors of different lengths never link. Repeated rows are separate vectors that link with each
@@ -61,6 +67,8 @@ def link_embeddings(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine lies between -1 and 1")
+    if max_pivots < 1 or (cell_size is not None and cell_size < 1):
+        raise ValueError("cell_size and max_pivots must be positive")
     digest = F.when(F.expr(_IS_USABLE), F.unhex(F.sha2(F.col("embedding").cast("string"), 256)))
     rows = boxed(vectors, id=F.col("vec_id").cast("long"), vector=F.col("embedding"), digest=digest)
     classes, found = materialize_measured(
@@ -69,9 +77,12 @@ def link_embeddings(
         .agg(F.min("id").alias("first_id"), F.count("*").alias("n_copies"))
         .withColumn("node", F.monotonically_increasing_id()),
         n_classes=F.count("*"),
+        width=F.avg(F.size("vector")),
     )
-    n_pivots = min(max(math.ceil(found["n_classes"] / (CELL_FILL * cell_size)), 1), max_pivots)
-    pivots = _fit_pivots(classes, n_pivots)
+    cell_size = cell_size or math.ceil(COMPONENTS_PER_BLOCK / (found["width"] or 1))
+    n_cores = vectors.sparkSession.sparkContext.defaultParallelism
+    n_cells = max(math.ceil(found["n_classes"] / (CELL_FILL * cell_size)), n_cores)
+    pivots = _fit_pivots(classes, min(n_cells, max_pivots, found["n_classes"]))
     partners = materialize(_range_join(classes, pivots, threshold, cell_size))
 
     degrees = partners.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -159,7 +170,8 @@ def _range_join(classes: DataFrame, pivots: np.ndarray, threshold: float, size:
     routed = placed.mapInArrow(
         cells.route, f"node long, n_copies long, vector {vector_type}, block long, visits boolean"
     )
-    in_blocks = routed.repartition("block").sortWithinPartitions("block", "visits")
+    task_per_block = routed.repartitionById(max(int(n_blocks.sum()), 1), F.col("block").cast("int"))
+    in_blocks = task_per_block.sortWithinPartitions("block", "visits")
     return map_batches(in_blocks, partial(_join_blocks, threshold), _PARTNERS)
 
 
@@ -240,25 +252,45 @@ def _join_blocks(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterato
                     yield from hosts[key].link_visitors(nodes[rows], n_copies[rows], matrix)
 
 
+def _norms_and_directions(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows' lengths, and their unit vectors in single precision."""
+    norms = np.linalg.norm(matrix, axis=1)
+    return norms, (matrix / norms[:, None]).astype(np.float32)
+
+
 class _Residents:
     """The vectors of one length that live in a block. Links are counted here, never listed."""
 
     def __init__(self, nodes: np.ndarray, n_copies: np.ndarray, matrix: np.ndarray, least: float):
         self._nodes, self._n_copies, self._matrix, self._least = nodes, n_copies, matrix, least
-        self._norms = np.linalg.norm(matrix, axis=1)
+        self._norms, self._rough = _norms_and_directions(matrix)
         self._roots = np.arange(len(nodes))
 
     def _pairs(self, others: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for tile in arrays.strips(len(others), TILE_ROWS):
-            norms = np.linalg.norm(others[tile], axis=1, keepdims=True) * self._norms
-            other, resident = np.nonzero(others[tile] @ self._matrix.T / norms >= self._least)
-            yield other + tile.start, resident
+        """The indexes of linked others and residents, a tile at a time.
+
+        Single precision only rules out the vectors that miss the threshold by more than its
+        rounding can explain. Every link is decided in double precision.
+        """
+        norms, rough = _norms_and_directions(others)
+        hopeful = self._least - (others.shape[1] + 4) * float(np.finfo(np.float32).eps)
+        for tile, hosts in product(
+            arrays.strips(len(others), TILE_ROWS), arrays.strips(len(self._nodes), TILE_RESIDENTS)
+        ):
+            is_near = rough[tile] @ self._rough[hosts].T >= hopeful
+            if not is_near.any():
+                continue
+            a = tile.start + np.flatnonzero(is_near.any(axis=1))
+            b = hosts.start + np.flatnonzero(is_near.any(axis=0))
+            cosines = others[a] @ self._matrix[b].T / np.outer(norms[a], self._norms[b])
+            other, resident = np.nonzero(cosines >= self._least)
+            yield a[other], b[resident]
 
     def link_among_themselves(self) -> pa.RecordBatch:
-        everyone, n_links = np.arange(len(self._nodes)), np.zeros(len(self._nodes), np.int64)
+        n_links = np.zeros(len(self._nodes), np.int64)
         for a, b in self._pairs(self._matrix):
             np.add.at(n_links, a, self._n_copies[b] * (a != b))
-            self._roots = local_roots(len(everyone), np.r_[a, everyone], np.r_[b, self._roots])
+            self._roots = local_roots(len(n_links), self._roots[a], self._roots[b])[self._roots]
         return self._report(n_links)
 
     def link_visitors(

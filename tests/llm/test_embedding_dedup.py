@@ -43,6 +43,19 @@ def test_no_link_is_lost_between_cells_or_between_the_blocks_of_a_hot_one(spark,
     assert found == by_brute_force(vectors)
 
 
+def test_no_link_is_lost_between_the_tiles_of_a_large_block(spark):
+    vectors = np.random.default_rng(2).normal(size=(5000, 10))
+    assert linked(spark, enumerate(vectors.tolist()), max_pivots=2) == by_brute_force(vectors)
+
+
+def test_cosines_that_single_precision_cannot_tell_from_the_threshold(spark):
+    axes = np.linalg.qr(np.random.default_rng(3).normal(size=(400, 400)))[0]
+    cosines = 0.9 + np.tile([1e-12, -1e-12], 100)[:, None]
+    vectors = np.vstack([axes[:200], cosines * axes[:200] + np.sqrt(1 - cosines**2) * axes[200:]])
+    found = linked(spark, enumerate(vectors.tolist()))
+    assert sorted(vec_id for vec_id, n_links, *_ in found if n_links) == list(range(0, 400, 2))
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [
@@ -90,3 +103,5 @@ def test_an_empty_table_and_an_impossible_threshold(spark):
     assert not linked(spark, [])
     with pytest.raises(ValueError, match="cosine"):
         linked(spark, [], threshold=1.5)
+    with pytest.raises(ValueError, match="positive"):
+        linked(spark, [], cell_size=0)
