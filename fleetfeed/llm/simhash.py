@@ -65,15 +65,21 @@ def group_near_duplicates(
     rows = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
     classes = materialize(
         rows.groupBy("node")
-        .agg(F.expr("min(struct(id IS NULL, id, row_no)) AS first"))
-        .selectExpr("node", "first.id AS first_id", "first.row_no AS first_row")
+        .agg(F.expr("min(struct(id IS NULL, id, row_no)) AS first"), F.count("*").alias("n_rows"))
+        .selectExpr("node", "first.id AS first_id", "first.row_no AS first_row", "n_rows")
     )
-    groups = LookupTable.of(link_fingerprints(classes, max_distance, bucket_size).drop("first_id"))
+    # Most rows are alone with their fingerprint and first in their group. They need no entry.
+    groups = LookupTable.of(
+        link_fingerprints(classes, max_distance, bucket_size)
+        .where("n_rows > 1 OR NOT first_id <=> component_id")
+        .select("node", "first_row", "component_id")
+    )
+    component_id = F.coalesce("component_id", "id")
     return unboxed(
         groups.attach(rows, ["node"], spread_by="row_no"),
         fingerprint=F.col("node"),
-        component_id=F.col("component_id"),
-        kept=F.expr("row_no = first_row AND id <=> component_id"),
+        component_id=component_id,
+        kept=F.expr("row_no = coalesce(first_row, row_no)") & component_id.eqNullSafe(F.col("id")),
     )
 
 
