@@ -76,7 +76,7 @@ _SPANS = "array<struct<kind: string, start: bigint, stop: bigint, partner: bigin
 
 
 def find_secrets(
-    docs: DataFrame, reach: int = 200, carry: Sequence[str] | None = None
+    docs: DataFrame, reach: int = 200, carry: Sequence[str] | None = None, with_keys: bool = False
 ) -> DataFrame:
     """Add `secrets`: structs of `kind`, `start`, `stop` and `partner`, in code points, in order.
 
@@ -85,18 +85,21 @@ def find_secrets(
     nearest. Secrets complement identifiers and endpoints, and the other way round. A weak match
     inside a strong one adds nothing and is left out.
 
+    A span is the value alone, which is what has to be masked. `with_keys` makes that of a strong
+    assignment its whole match, from the key on. It does not change what is found or linked.
+
     Null and empty texts have no secrets. A text of any length is searched whole. Each row is
     scanned on its own, so repeated rows and null or repeated ids need no rule. An empty table gives
     no rows. The columns in `carry`, by default all, are carried along.
     """
     if reach < 1:
         raise ValueError("the reach must be positive")
-    matches = F.concat(*(_matches(or_empty("text"), number) for number in range(len(KINDS))))
+    matches = F.concat(*(_matches(or_empty("text"), no, with_keys) for no in range(len(KINDS))))
     rows = boxed(docs, carry, matches=matches).withColumn("row_no", F.monotonically_increasing_id())
     rows = materialize(rows)
 
     parts = _parts(rows)
-    strong = parts.where("is_strong").select("row_no", "kind_no", "start", "stop")
+    strong = parts.where("is_strong").selectExpr("row_no", "kind_no", "span_start AS start", "stop")
     reported = strong.unionByName(_linked(parts, reach), allowMissingColumns=True)
     in_order = F.sort_array(F.collect_list(F.struct("start", "kind_no", "stop", "partner")))
     named = F.transform(
@@ -126,7 +129,10 @@ def redacted(text: Column, secrets: Column, mask: str = "[REDACTED]") -> Column:
 
 
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:stop`, with counts and a digest of the strong ones."""
+    """Each document's secrets as `kind:start:stop`, with counts and a digest of the strong ones.
+
+    The span of a strong one is its whole match, so an `assign` starts at its key.
+    """
 
     def of_kinds(*names: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*names))
@@ -135,7 +141,7 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
         spelt = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.stop))
         return F.array_join(spelt, ",")
 
-    return find_secrets(read_texts(spark, sf_dir), carry=["doc_id"]).select(
+    return find_secrets(read_texts(spark, sf_dir), carry=["doc_id"], with_keys=True).select(
         "doc_id",
         *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in BASE_KINDS),
         F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
@@ -151,11 +157,19 @@ def _has_candidates() -> Column:
     return F.exists("matches", lambda match: _of_kind("role", match.kind_no) != BOUNDARY)
 
 
-def _matches(text: Column, kind_no: int) -> Column:
-    """The `length` of each match's value, and the `advance` from the end of the match before."""
+def _matches(text: Column, kind_no: int, with_keys: bool) -> Column:
+    """The `length` of each match's value, and the `advance` from the end of the match before.
+
+    `whole_length` is that of the match if its span is to include the key, and otherwise null.
+    """
     kind = KINDS[kind_no]
     pattern = f"{kind.lead}({kind.value})"
 
+    def whole_length(stretch: Column) -> Column:
+        if with_keys and kind.is_strong and kind.lead:
+            return F.length(F.regexp_extract(stretch, pattern, 0))
+        return F.lit(None).cast("int")
+
     def measured(values: Column) -> Column:
         stretches = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?){pattern}"), 0)
         described = F.transform(
@@ -165,6 +179,7 @@ def _matches(text: Column, kind_no: int) -> Column:
                 place.alias("place"),
                 F.length(stretch).alias("advance"),
                 F.length(values[place]).alias("length"),
+                whole_length(stretch).alias("whole_length"),
             ),
         )
         return F.when(F.size(values) > 0, described).otherwise(F.array())
@@ -190,7 +205,8 @@ def _parts(rows: DataFrame) -> DataFrame:
         .withColumn("scope", F.count_if(F.col("role") == BOUNDARY).over(in_text))
         .withColumn("covered_to", F.max(F.expr("if(is_strong, stop, 0)")).over(in_text))
         .where(f"role != '{BOUNDARY}' AND (is_strong OR stop > covered_to)")
-        .select("row_no", "scope", "kind_no", "role", "is_strong", "start", "stop")
+        .withColumn("span_start", F.expr("stop - coalesce(whole_length, length)"))
+        .select("row_no", "scope", "kind_no", "role", "is_strong", "span_start", "start", "stop")
     )
 
 
@@ -209,12 +225,12 @@ def _linked(parts: DataFrame, reach: int) -> DataFrame:
         "*", cells(f"start - {reach}", "start", "stop", f"stop + {reach}")
     )
     others = parts.selectExpr(
-        "row_no", "scope", "struct(role, start, stop) AS other", cells("start", "stop")
+        "row_no", "scope", "struct(role, span_start, start, stop) AS other", cells("start", "stop")
     )
     return (
         weak.join(others, ["row_no", "scope", "cell"])
         .withColumn("gap", F.expr("greatest(other.start - stop, start - other.stop)"))
         .where(f"gap BETWEEN 0 AND {reach} AND (role = '{SECRET}') != (other.role = '{SECRET}')")
         .groupBy("row_no", "kind_no", "start", "stop")
-        .agg(F.expr("min(struct(gap, other.start)).start AS partner"))
+        .agg(F.expr("min(struct(gap, other.start, other.span_start)).span_start AS partner"))
     )

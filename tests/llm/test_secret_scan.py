@@ -17,9 +17,9 @@ ASSIGN = r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za
 BASE = {"assign": (ASSIGN, 12), "access": ("(AKIA[A-Z0-9]+)", 18), "hex": ("([0-9a-f]+)", 16)}
 
 
-def base_spans(text) -> list[tuple[str, int, int]]:
+def base_spans(text, group=1) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, least) in BASE.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -38,13 +38,32 @@ def test_the_query_agrees_with_plain_regexes(spark, corpus, corpus_documents):
     result = {row["doc_id"]: row for row in rows_of(secret_findings(spark, str(corpus)))}
     assert len(result) == len(corpus_documents)
     for doc_id, text in corpus_documents:
-        spans, row = base_spans(text), result[doc_id]
+        spans, row = base_spans(text, group=0), result[doc_id]
         listed = [f"{kind}:{start}:{stop}" for kind, start, stop in spans]
         assert row["base_sha256"] == sha256(",".join(listed).encode()).hexdigest()
         assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in BASE)
         assert set(listed) <= set(row["spans"].split(","))
 
 
+def test_a_reported_assignment_starts_at_its_key(spark, tmp_path, either_size):
+    cases = {
+        f'😀 token = "{HEX}"': "assign:2:27,hex:11:27",
+        f"secret=short MY_API_KEY:{ACCESS}": "assign:16:42,access:24:42",
+        f"{HEX}apikey=madeUpForTests": "hex:0:17,assign:16:37",
+    }
+    documents(spark, list(enumerate(cases))).write.parquet(str(tmp_path / "documents.parquet"))
+    result = secret_findings(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, listed in zip(result, cases.values(), strict=True):
+        assert row.base_sha256 == sha256(listed.encode()).hexdigest()
+        assert [s for s in row.spans.split(",") if s.split(":")[0] in BASE] == listed.split(",")
+
+
+def test_a_partner_is_named_by_the_start_of_its_span(spark):
+    docs = documents(spark, [(1, f"user=bob token={OPAQUE}")])
+    spans = find_secrets(docs, with_keys=True).first().secrets
+    assert spans == [("account", 5, 8, 9), ("assign", 9, 38, None)]
+
+
 def test_weak_candidates_need_a_complement_nearby_and_in_scope(spark):
     cases = {
         f"just {OPAQUE}": [],
