@@ -27,8 +27,9 @@ from fleetfeed.operators.rows import local_table
 
 ID_WIDTH = 10
 
-# A task makes at most about a gigabyte of lines, and is not started for less than a few megabytes.
-MOST_REPORTS_PER_TASK = 4_000_000
+# A task sorts the lines that it makes, so it gets at most about 250 MB of them, which need not
+# spill. It is not started for less than a few megabytes.
+MOST_REPORTS_PER_TASK = 1_000_000
 LEAST_REPORTS_PER_TASK = 10_000
 
 

@@ -29,7 +29,7 @@ from fleetfeed.operators.rows import local_table, union_all
 from fleetfeed.session import output_folder, run_together
 from fleetfeed.sinks.days import DayFolders
 from fleetfeed.sinks.quarantine import handle_bad_lines, report_rejected_rows
-from fleetfeed.sinks.text import FINISHED_MARK
+from fleetfeed.sinks.text import FINISHED_MARK, Compression
 from fleetfeed.sources.archive import Archive
 
 DEFAULT_RUN_DATE = date(2016, 12, 21)
@@ -48,12 +48,18 @@ class Backfill:
     """
 
     def __init__(
-        self, spark: SparkSession, source: str, output: str | None, seed: int, **measures: Column
+        self,
+        spark: SparkSession,
+        source: str,
+        output: str | None,
+        seed: int,
+        compression: Compression = "none",
+        **measures: Column,
     ):
         self.spark = spark
         self.archive = Archive(spark, source)
         self.output = output_folder(spark, output)
-        self.folders = DayFolders(spark, self.output)
+        self.folders = DayFolders(spark, self.output, compression=compression)
         self.seed = seed
         self._measures = measures
         self._censuses: dict[tuple[Feed, frozenset[str]], Census] = {}
@@ -63,7 +69,8 @@ class Backfill:
         """This run, or one like it with another seed."""
         if seed == self.seed:
             return self
-        return type(self)(self.spark, self.archive.root, self.output, seed, **self._measures)
+        source, compression = self.archive.root, self.folders.compression
+        return type(self)(self.spark, source, self.output, seed, compression, **self._measures)
 
     def listed_targets(self, feeds: Sequence[Feed], path: str | None) -> DataFrame:
         """The dates that `run_dates` asks for. Its rows that are not valid are reported."""
@@ -239,12 +246,15 @@ def range_backfill(
     *,
     run_ranges: str | None = None,
     seed: int = DEFAULT_SEED,
+    compression: Compression = "gzip",
 ) -> DataFrame:
     """Make every day of every feed that a range in `run_ranges` covers, from drawn templates.
 
-    Returns a row per feed and date, with the lines that its folder is found to hold.
+    Ranges ask for many times the text that the archive holds, so the part files are gzipped unless
+    `compression` is "none". Returns a row per feed and date, with the lines that its folder is
+    found to hold.
     """
-    run = Backfill(spark, source, output, seed)
+    run = Backfill(spark, source, output, seed, compression)
     planned = run.with_drawn_template(run.covered_targets(ALL_FEEDS, run_ranges), ALL_FEEDS)
     written = run.folders.summarise(run.make(calendar.as_days(planned)), n_lines=F.count("*"))
     return written.selectExpr(

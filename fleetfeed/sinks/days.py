@@ -18,7 +18,7 @@ from fleetfeed.errors import OutputExistsError
 from fleetfeed.operators.calendar import DAY_SCHEMA, Day, broadcast_days
 from fleetfeed.operators.rows import local_table
 from fleetfeed.session import run_together
-from fleetfeed.sinks.text import FINISHED_MARK, write_lines
+from fleetfeed.sinks.text import FINISHED_MARK, Compression, write_lines
 from fleetfeed.sources.text import numbered_lines, place_in_file
 from fleetfeed.storage import Storage, Usage
 
@@ -35,12 +35,21 @@ class DayFolders:
     """The synthetic days below `root`.
 
     With `per_template`, a date can be made from several templates side by side, in folders
-    named `<yyyy-MM-dd>_from_<template's day>`.
+    named `<yyyy-MM-dd>_from_<template's day>`. New part files are written with `compression`;
+    plain and compressed ones are read alike.
     """
 
-    def __init__(self, spark: SparkSession, root: str, *, per_template: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        *,
+        per_template: bool = False,
+        compression: Compression = "none",
+    ):
         self.spark = spark
         self.root = root
+        self.compression = compression
         self._storage = Storage(spark, root)
         self._per_template = per_template
 
@@ -87,8 +96,9 @@ class DayFolders:
         """
         by = ["file_day", "target_date"]
         with self._storage.staging_folder(self.root) as staging:
-            write_lines(rewritten, f"{staging}/days", by=by, order=["line_id"])
-            steps = (partial(self._publish, f"{staging}/days", day, seed) for day in days)
+            staged = f"{staging}/days"
+            write_lines(rewritten, staged, by=by, order=["line_id"], compression=self.compression)
+            steps = (partial(self._publish, staged, day, seed) for day in days)
             run_together(self.spark, *steps)
 
     def _publish(self, staging: str, day: Day, seed: int) -> None:

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from typing import Literal
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,6 +17,8 @@ from fleetfeed.storage import Storage
 
 FINISHED_MARK = "_SUCCESS"
 
+Compression = Literal["none", "gzip"]
+
 
 def write_lines(
     rows: DataFrame,
@@ -24,6 +27,7 @@ def write_lines(
     by: Sequence[str],
     line: str = "out_line",
     order: Sequence[str] = (),
+    compression: Compression = "none",
 ) -> None:
     """Write the column `line` into one subfolder per value of `by`.
 
@@ -31,7 +35,8 @@ def write_lines(
     """
     Storage(rows.sparkSession, folder).require_absent(folder)
     ordered = rows.sortWithinPartitions(*by, *order) if order else rows
-    ordered.select(*by, line).write.partitionBy(*by).option("maxRecordsPerFile", 0).text(folder)
+    writer = ordered.select(*by, line).write.partitionBy(*by).option("maxRecordsPerFile", 0)
+    writer.text(folder, compression=compression)
 
 
 def write_single_files(

@@ -1,5 +1,6 @@
 """Building small archives. All vehicles, plates and addresses are made up for the tests."""
 
+import gzip
 import json
 import random
 import re
@@ -140,9 +141,10 @@ def part_files(folder: Path) -> list[Path]:
     return sorted(folder.rglob("part-*"))
 
 
-def written_lines(folder: Path) -> list[str]:
-    """The lines of all text part files below a folder."""
-    texts = (path.read_bytes().decode() for path in part_files(folder))
+def written_lines(folder: Path, gzipped: bool = False) -> list[str]:
+    """The lines of all text part files below a folder, which must all be plain or all `gzipped`."""
+    unpacked = gzip.decompress if gzipped else bytes
+    texts = (unpacked(path.read_bytes()).decode() for path in part_files(folder))
     return [line for text in texts for line in text.split("\n")[:-1]]
 
 

@@ -43,14 +43,14 @@ def day_contents(output):
     }
 
 
-def assert_day_is_written(row, feed, archive, output):
+def assert_day_is_written(row, feed, archive, output, gzipped=False):
     """The day's folder is finished and marked, and has as many lines as its template."""
     folder = output / feed.name / str(row["target_date"])
     assert row["template_file"] in model.templates(archive, feed)
     assert (folder / "_SUCCESS").exists()
     assert json.loads((folder / "_SYNTHETIC").read_text())["template_file"] == row["template_file"]
     n_good = model.count_by_file(model.good_lines(archive, feed))[row["template_file"]]
-    lines = written_lines(folder)
+    lines = written_lines(folder, gzipped)
     assert row["n_lines"] == len(lines) == n_good
     return lines
 
@@ -115,7 +115,27 @@ def test_ranges(run):
     rows, wanted = run.rows, covered_dates(run.archive)
     assert sorted((row["feed"], row["target_date"]) for row in rows) == sorted(wanted)
     for row in rows:
-        assert_day_is_written(row, feed_named(row["feed"]), run.archive, run.output)
+        assert_day_is_written(row, feed_named(row["feed"]), run.archive, run.output, gzipped=True)
+
+
+def test_a_range_holds_the_lines_of_plain_days_in_a_fraction_of_the_room(spark, tmp_path):
+    source = write_archive(
+        tmp_path / "in",
+        taxi={"FCDGPS_01-06-16.txt": [taxi_line(str(no)) for no in range(500)]},
+        template_files=[("FCDGPS_01-06-16.txt", "taxi")],
+        run_ranges=[(1, "taxi", "20160301", "20160303")],
+    )
+    packed, plain = tmp_path / "packed" / "taxi", tmp_path / "plain" / "taxi"
+    rows = rows_of(backfill.range_backfill(spark, source, packed.parent))
+    lines = written_lines(packed, gzipped=True)
+    assert len(lines) == 1500
+    assert 4 * sum(part.stat().st_size for part in part_files(packed)) < sum(map(len, lines))
+
+    # The second run finds the plain days finished, and only counts them.
+    for compression in ("none", "gzip"):
+        result = backfill.range_backfill(spark, source, plain.parent, compression=compression)
+        assert_same_rows(rows_of(result), rows)
+        assert written_lines(plain) == lines
 
 
 @runs_of(backfill.range_backfill, backfill.date_range_expansion, on=["odd"])
