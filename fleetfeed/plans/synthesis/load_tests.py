@@ -1,5 +1,6 @@
 """Synthetic days for load tests: one to replay against the clock, and one with a larger fleet."""
 
+import math
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import partial
@@ -17,16 +18,21 @@ from fleetfeed.operators.ordering import number_rows
 from fleetfeed.operators.rewrite import ID_WIDTH, SwapRule, apply_mapping, rewrite_lines
 from fleetfeed.operators.rows import union_all
 from fleetfeed.plans.synthesis.days import DEFAULT_NEW_DATE
-from fleetfeed.session import output_folder, run_together
+from fleetfeed.session import output_folder, run_together, shuffle_partitions
 from fleetfeed.sinks.days import DayFolders, mark_synthetic
 from fleetfeed.sinks.quarantine import handle_bad_lines
-from fleetfeed.sinks.text import write_lines
+from fleetfeed.sinks.text import Compression, write_lines
 from fleetfeed.sources.archive import Archive
 from fleetfeed.storage import Storage
 
 # New ids are counted from here. Dates, stamps and phone numbers do not begin like this.
 FIRST_NEW_ID = 7_000_000_000
 
+# A day's consecutive lines get their send times in blocks. A task gets about 150 MB of blocks,
+# which it can sort without spilling.
+LINES_PER_BLOCK = 50_000
+LINES_PER_TASK = 600_000
+
 _FILE = ["feed", "src_file"]
 
 
@@ -38,18 +44,21 @@ def day_replay_schedule(
     new_date: date = DEFAULT_NEW_DATE,
     prev_date: date | None = None,
     seed: int = DEFAULT_SEED,
+    compression: Compression = "gzip",
 ) -> DataFrame:
     """Rewrite every recorded day, and say when to send each line for a replay in real time.
 
-    The days are written as by `make_day` and read back. Lines are sent in their recorded order, so
-    a late record is late in the replay too. The nth line is sent at the nth earliest time of its
-    day, though not before `new_date` begins, which keeps the day's curve of load.
+    The days are written as by `make_day`, but gzipped unless `compression` is "none", and read
+    back. Lines are sent in their recorded order, so a late record is late in the replay too. The
+    nth line is sent at the nth earliest time of its day, though not before `new_date` begins, which
+    keeps the day's curve of load.
 
     The schedule goes to the Parquet table `<output>/schedule/<new_date>/`, divided by feed and
     template. Returns a row per line, with its `line_no`, its own `line_time` and its `send_time`.
     """
     archive, output = Archive(spark, source), output_folder(spark, output)
-    folders, table = DayFolders(spark, output, per_template=True), f"{output}/schedule/{new_date}"
+    folders = DayFolders(spark, output, per_template=True, compression=compression)
+    table = f"{output}/schedule/{new_date}"
     all_days = _days(archive.dated_files(), new_date, prev_date)
     folders.require_absent(all_days)
     Storage(spark, output).require_absent(table)
@@ -66,14 +75,11 @@ def day_replay_schedule(
         )
 
     lines = _for_each_feed(written, archive, all_days, output)
-    send_time = F.greatest("line_time", times.time_on(F.lit(new_date), F.lit(0)))
-    slots = number_rows(lines.drop("out_line"), _FILE, ["line_time", "line_no"]).select(
-        *_FILE, F.col("position").alias("line_no"), send_time.alias("send_time")
-    )
-    schedule = lines.join(slots, [*_FILE, "line_no"]).selectExpr(
+    schedule = _with_send_times(lines, new_date).selectExpr(
         *_FILE, "line_no", "line_time", "send_time", "out_line", "true AS synthetic"
     )
-    schedule.hint("rebalance", *_FILE).write.partitionBy(*_FILE).parquet(table)
+    in_order = schedule.sortWithinPartitions(*_FILE, "line_no")
+    in_order.write.partitionBy(*_FILE).parquet(table, compression="zstd")
     return spark.read.schema(schedule.schema).parquet(table).select(*schedule.columns)
 
 
@@ -149,6 +155,28 @@ def _for_each_feed(
     return union_all(results)
 
 
+def _with_send_times(lines: DataFrame, new_date: date) -> DataFrame:
+    """Add `send_time`. The text is shuffled once, in blocks that can be written where they land."""
+    block = [*_FILE, "block"]
+    send_time = F.greatest("line_time", times.time_on(F.lit(new_date), F.lit(0)))
+    ranked = number_rows(lines.drop("out_line"), _FILE, ["line_time", "line_no"])
+    least_tasks = shuffle_partitions(lines.sparkSession)
+    n_tasks = max(math.ceil(ranked.count() / LINES_PER_TASK), least_tasks)
+
+    def in_blocks(rows: DataFrame, number: str) -> DataFrame:
+        return rows.withColumn("block", F.expr(f"({number} - 1) DIV {LINES_PER_BLOCK}"))
+
+    send_times = F.sort_array(F.collect_list(send_time)).alias("send_times")
+    slots = in_blocks(ranked, "position").groupBy(*block).agg(send_times)
+    return (
+        in_blocks(lines, "line_no")
+        .repartition(n_tasks, *block)
+        .join(slots.repartition(n_tasks, *block).hint("shuffle_hash"), block)
+        .withColumn("send_time", F.expr(f"send_times[int((line_no - 1) % {LINES_PER_BLOCK})]"))
+        .drop("block", "send_times")
+    )
+
+
 def _overlaid(census: Census, days: Sequence[Day]) -> DataFrame:
     feed = census.feed
     lines = apply_mapping(census, _fresh_ids(census), days, SwapRule(DEFAULT_SEED))

@@ -6,12 +6,14 @@ from datetime import datetime
 from operator import itemgetter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fleetfeed.errors import OutputExistsError
 from fleetfeed.feeds import ALL_FEEDS
+from fleetfeed.plans.synthesis import load_tests
 from fleetfeed.plans.synthesis.load_tests import day_replay_schedule, fleet_overlay_day
 from tests.support import model
-from tests.support.archives import compact_json, written_lines
+from tests.support.archives import compact_json, taxi_line, write_archive, written_lines
 from tests.support.compare import grouped
 from tests.support.runs import runs_of
 
@@ -35,13 +37,32 @@ def test_lines_are_sent_in_their_recorded_order_at_the_days_own_times(run):
             assert [(row["line_no"], (row["line_time"], row["send_time"])) for row in rows] == list(
                 enumerate(zip(times, sent, strict=True), 1)
             )
-            written = written_lines(run.output / feed.name / f"2016-12-02_from_{day}")
+            written = written_lines(run.output / feed.name / f"2016-12-02_from_{day}", gzipped=True)
             assert [row["out_line"] for row in rows] == written
             table = run.output / f"schedule/2016-12-02/feed={feed.name}/src_file={name}"
             assert table.exists() == bool(rows)
     assert not schedules
 
 
+def test_a_schedule_of_many_blocks_shuffles_its_text_once(spark, tmp_path, monkeypatch, capsys):
+    minutes = [no * 7 % 11 for no in range(23)]
+    lines = [taxi_line(time=f"2016-06-01 08:{minute:02}:00") for minute in minutes]
+    source = write_archive(tmp_path, taxi={"FCDGPS_01-06-16.txt": lines})
+    write = DataFrameWriter.parquet
+
+    def explained(writer, path, **options):
+        if "/schedule/" in path:
+            writer._df.explain("formatted")
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    monkeypatch.setattr(load_tests, "LINES_PER_BLOCK", 4)
+    rows = day_replay_schedule(spark, source).orderBy("line_no").collect()
+    assert [(row.line_time - rows[0].line_time).seconds // 60 for row in rows] == minutes
+    assert [row.send_time for row in rows] == sorted(row.line_time for row in rows)
+    assert len(re.findall(r"\) Exchange\nInput .*out_line", capsys.readouterr().out)) == 1
+
+
 @runs_of(fleet_overlay_day)
 def test_each_vehicle_of_each_template_gets_an_unused_id(run):
     by_feed = grouped(sorted(run.rows, key=itemgetter("line_no")), "feed")
